@@ -1,0 +1,15 @@
+"""Writing a job's tables."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from ridgeloom.runtime import in_parallel
+from ridgeloom.sources.tables import write_table
+
+
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write each table to a new `<folder>/<name>`, side by side, and return the written rows by name."""
+    spark = next(iter(tables.values())).sparkSession
+    written = in_parallel(spark, (partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()))
+    return dict(zip(tables, written))
