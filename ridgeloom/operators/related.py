@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridgeloom.functions.arrays import merged_batches, slabs, to_binaries, to_lists, to_matrix, unit_rows
 from ridgeloom.functions.sampling import bucket, every_bucket, uniform
 from ridgeloom.operators.kmeans import cached_points, measure_centers
-from ridgeloom.operators.top_matches import CandidateIndex, Search, merge_matches, search_groups
+from ridgeloom.operators.top_matches import CandidateIndex, Search, merge_matches, search_groups, top_matches
 from ridgeloom.operators.words import DIMENSIONS, title_vectors
 from ridgeloom.runtime import broadcasted, checkpointed, memory_budget
 

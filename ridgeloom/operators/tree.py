@@ -88,14 +88,14 @@ class Tree:
             test = "false"
         return f"if({test}, {self._descend(2 * node_id, attribute)}, {self._descend(2 * node_id + 1, attribute)})"
 
-    def leaf_id(self) -> Column:
-        """The leaf that a row reaches. A null or unknown value fails its test and goes right."""
-        return F.expr(self._descend(1, "node_id"))
-
     def prediction(self) -> Column:
-        """The class of the leaf that a row reaches."""
+        """The class of the leaf that a row reaches. A null or unknown value fails its test and goes right."""
         return F.expr(self._descend(1, "prediction"))
 
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add the `leaf_id` that each row reaches and its `prediction`."""
+        return rows.withColumns({"leaf_id": F.expr(self._descend(1, "node_id")), "prediction": self.prediction()})
+
     def rule(self, node_id: int) -> str:
         """In words, the tests that lead from the root to a node."""
         if node_id == 1:

@@ -103,8 +103,7 @@ def best_split_per_feature(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_tree_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight's leaf and class under the served tree."""
-    leaf, prediction = SERVED_TREE.leaf_id().alias("leaf_id"), SERVED_TREE.prediction().alias("prediction")
-    return _flights(spark, folder).select("line_id", leaf, prediction)
+    return SERVED_TREE.classify(_flights(spark, folder)).select("line_id", "leaf_id", "prediction")
 
 
 def delay_error_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,10 +107,11 @@ prefixes AS (
     SELECT feature, sum(n) OVER so_far AS ln, sum(p) OVER so_far AS lp, sum(n) OVER whole AS tn, sum(p) OVER whole AS tp
     FROM counts
     WINDOW so_far AS (PARTITION BY feature ORDER BY position), whole AS (PARTITION BY feature))
-SELECT feature, count(*) AS value_count,
+SELECT feature, count(ln) AS value_count,
        coalesce(max(2 * (tp * (1 - tp / tn) - lp * (1 - lp / ln) - (tp - lp) * (1 - (tp - lp) / (tn - ln))) / tn)
                 FILTER (ln < tn), 0) AS gain
-FROM prefixes GROUP BY feature
+FROM unnest(['dom', 'dow', 'carrier', 'origin', 'dest', 'sched_dep', 'sched_arr', 'sched_elapsed']) features(feature)
+LEFT JOIN prefixes USING (feature) GROUP BY feature
 """
 
 DELAY_TREE_PREDICT = f"SELECT line_id, leaf_id, prediction FROM ({SCORED_FLIGHTS})"

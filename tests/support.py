@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -64,3 +65,16 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks(), tolerance)
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
+def read_written(path: Path) -> pd.DataFrame:
+    return pq.read_table(path).to_pandas()
+
+
+def assert_same_vectors(actual: dict, expected: dict) -> None:
+    assert actual.keys() == expected.keys()
+    np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), rtol=0, atol=1e-9)
