@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and NumPy matrices, for code that runs inside tasks."""
 
-import io
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -38,20 +38,13 @@ def to_binaries(matrix: np.ndarray) -> pa.BinaryArray:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Several arrays as one binary value."""
-    sink = io.BytesIO()
-    for array in arrays:
-        np.save(sink, array, allow_pickle=False)
-    return sink.getvalue()
+    """Several arrays as one binary value, for a later stage of the same job."""
+    return pickle.dumps(arrays, protocol=5)
 
 
-def unpack(value: pa.BinaryScalar) -> list[np.ndarray]:
+def unpack(value: pa.BinaryScalar) -> tuple[np.ndarray, ...]:
     """The arrays that `pack` was given."""
-    source = pa.BufferReader(value.as_buffer())
-    arrays = []
-    while source.tell() < source.size():
-        arrays.append(np.load(source))
-    return arrays
+    return pickle.loads(value.as_buffer())
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -68,8 +61,24 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def sum_by_label(labels: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     """The sum of the rows that carry each label in [0, count)."""
     width = rows.shape[1]
-    cells = labels[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), count * width).reshape(count, width)
+    sums = np.zeros((count, width))
+    order = labels.argsort(kind="stable")
+    for group, positions in equal_length_groups(np.bincount(labels), width):
+        sums[group] = rows.take(order[positions], axis=0).sum(axis=1)
+    return sums
+
+
+def take_best(merits: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's highest merits, best and leftmost first, which are overwritten on the way.
+
+    Minus infinity is never taken; such places get -1. For a small `count`, rescanning beats partitioning.
+    """
+    rows, best = np.arange(len(merits)), np.empty((len(merits), count), np.int32)
+    for place in range(count):
+        columns = merits.argmax(axis=1)
+        best[:, place] = np.where(merits[rows, columns] > -np.inf, columns, -1)
+        merits[rows, columns] = -np.inf
+    return best
 
 
 def slabs(rows: int, columns: int) -> Iterator[slice]:

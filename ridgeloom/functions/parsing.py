@@ -18,11 +18,3 @@ def parse_decimal(text: Column) -> Column:
     """A finite decimal number, which spaces may surround, as a double; null for other text."""
     value = text.try_cast("double")
     return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(value), value)
-
-
-def split_once(line: Column | str, separator: str, limit: int) -> Column:
-    """`split` as a one-row generator, so that a later filter reuses the pieces.
-
-    A plain projection is inlined into the filter, which then splits the line again for every field.
-    """
-    return F.explode(F.array(F.split(line, separator, limit)))

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from ridgeloom.jobs.outputs import write_tables
 from ridgeloom.operators.categories import Dictionary
 from ridgeloom.operators.delays import FEATURES, assign_splits, label_flights
-from ridgeloom.operators.tree import NODE_SCHEMA
+from ridgeloom.operators.tree import NODE_SCHEMA, Tree
 from ridgeloom.operators.tree_training import TreeSettings, fit_trees
 from ridgeloom.runtime import cached, frame_from_rows, in_parallel
 from ridgeloom.sources.flight_files import ingest_report, parse_flights
 from ridgeloom.sources.folders import require_new
-from ridgeloom.sources.tables import write_table
 
 TUNING_GRID = (
     TreeSettings("gini", 3, 500),
@@ -28,14 +27,16 @@ TUNING_SCHEMA = (
 )
 
 
-def describe_delays(lines: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """The node table of a tree fitted to all valid flights."""
+def fit_delay_tree(lines: DataFrame, settings: TreeSettings = TreeSettings()) -> Tree:
+    """A tree fitted to all valid flights, without rebalancing."""
     with cached(label_flights(parse_flights(lines).rows)) as examples:
         [tree] = fit_trees(examples, FEATURES, Dictionary.fit(examples, FEATURES.text), [settings])
-    return tree.to_table(lines.sparkSession)
+    return tree
 
 
-def train_delay_model(lines: DataFrame, folder: str, settings: TreeSettings = TreeSettings(), seed: int = 0) -> DataFrame:
+def train_delay_model(
+    lines: DataFrame, folder: str, settings: TreeSettings = TreeSettings(), seed: int = 0
+) -> DataFrame:
     """Rebalance and split the valid flights, fit a tree, and return `line_id, label, split_name, prediction`.
 
     The new folder gets those `predictions`, the `ingest_report`, the category `dictionary`, the `tree` and
@@ -59,7 +60,9 @@ def train_delay_model(lines: DataFrame, folder: str, settings: TreeSettings = Tr
         return write_tables(folder, predictions=predictions, tree=tree.to_table(spark), report=report)["predictions"]
 
 
-def compare_trees(lines: DataFrame, folder: str, grid: Sequence[TreeSettings] = TUNING_GRID, seed: int = 0) -> DataFrame:
+def compare_trees(
+    lines: DataFrame, folder: str, grid: Sequence[TreeSettings] = TUNING_GRID, seed: int = 0
+) -> DataFrame:
     """Fit every tree of `grid` on one rebalanced split, and return their train and test errors.
 
     The new folder gets each flight's split, as `splits`, and the nodes by `grid_pos`, as `trees`.

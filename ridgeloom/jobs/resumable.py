@@ -79,7 +79,7 @@ def _fit_missing(
             by_progress.setdefault(_last_saved(line.recorded, iterations), []).append(line)
     for done, group in by_progress.items():
         models = trainer.train([line.start_after(done) for line in group], iterations - done)
-        card = Scorecard.measure(models, in_splits(splits, "train", "validation"))
+        card = Scorecard.measure(models, splits, on=("train", "validation"))
         records = (partial(line.record, iterations, models[i], card, i) for i, line in enumerate(group))
         in_parallel(splits.sparkSession, records)
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.running import running_totals
-from ridgeloom.runtime import checkpointed, memory_budget, require_budget, row_bytes
+from ridgeloom.runtime import checkpointed, require_budget, row_bytes
 
 
 def category_values(frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +52,8 @@ class Dictionary:
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add `<feature>_code` for each feature; null for a value that the dictionary lacks."""
-        is_small = self.size <= memory_budget(frame.sparkSession)
         for feature in self.arities:
             entries = self.codes.where(F.col("feature") == feature)
             lookup = entries.select("category", "code").toDF(feature, f"{feature}_code")
-            frame = frame.join(F.broadcast(lookup) if is_small else lookup, feature, "left")
+            frame = lookup_join(frame, lookup, feature, "left", self.size)
         return frame

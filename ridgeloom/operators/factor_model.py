@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ridgeloom.functions.vectors import dot
 from ridgeloom.operators.catalog import movie_genres
-from ridgeloom.operators.ratings import SPLITS
+from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.operators.ratings import SPLITS, in_splits
 from ridgeloom.runtime import frame_from_rows, in_parallel
 from ridgeloom.sources.folders import require_new
 from ridgeloom.sources.tables import write_table
@@ -28,7 +29,7 @@ class FactorModel:
         """Add the unclipped `prediction`. Pairs without both vectors drop out, or get null if `how` is 'left'."""
         users = self.users.select("user_id", F.col("features").alias("user_vector"))
         movies = self.movies.select("movie_id", F.col("features").alias("movie_vector"))
-        joined = pairs.join(users, "user_id", how).join(movies, "movie_id", how)
+        joined = lookup_join(lookup_join(pairs, users, "user_id", how), movies, "movie_id", how)
         return joined.select(*pairs.columns, dot("user_vector", "movie_vector", self.rank).alias("prediction"))
 
     def to_table(self) -> DataFrame:
@@ -110,8 +111,8 @@ class Scorecard:
     errors: dict[tuple[int, str], Row]
 
     @classmethod
-    def measure(cls, models: Sequence[FactorModel], splits: DataFrame) -> "Scorecard":
-        """Score all models in one pass over the ratings. A rating counts once, even if its pair repeats."""
+    def measure(cls, models: Sequence[FactorModel], splits: DataFrame, on: Sequence[str] = SPLITS) -> "Scorecard":
+        """Score all models on some splits in one pass. A rating counts once, even if its pair repeats."""
         width = max(model.rank for model in models)
 
         def stacked(side: str) -> DataFrame:
@@ -125,7 +126,8 @@ class Scorecard:
             )
             return reduce(DataFrame.union, tables)
 
-        scored = splits.join(stacked("user"), "user_id").join(stacked("movie"), ["position", "movie_id"])
+        with_users = lookup_join(in_splits(splits, *on), stacked("user"), "user_id")
+        scored = lookup_join(with_users, stacked("movie"), ["position", "movie_id"])
         errors = (
             scored.withColumn("error", dot("user_vector", "movie_vector", width) - F.col("rating"))
             .groupBy("position", "split_name")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.vectors import is_finite
+from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.runtime import checkpointed
 
 SPLITS = ("train", "validation", "test")
 
@@ -32,7 +34,9 @@ def in_splits(splits: DataFrame, *names: str) -> DataFrame:
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's current rating of each movie: the latest valid one, and the higher of simultaneous ones."""
-    latest = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(F.expr("max(struct(ts, rating)) AS latest"))
+    # This aggregate sorts, and a sort is far faster when its first key alone tells the groups apart.
+    pairs = valid_ratings(ratings).groupBy(F.hash("user_id", "movie_id"), "user_id", "movie_id")
+    latest = pairs.agg(F.expr("max(struct(ts, rating)) AS latest"))
     return latest.select("user_id", "movie_id", "latest.rating", "latest.ts")
 
 
@@ -41,9 +45,9 @@ def split_coverage(splits: DataFrame) -> DataFrame:
 
     Users are never joined: their rows are counted per split before the only large shuffle.
     """
-    trained = in_splits(splits, "train").select("movie_id").distinct().withColumn("trained", F.lit(True))
+    trained = checkpointed(in_splits(splits, "train").selectExpr("movie_id", "true AS trained").distinct())
     per_user = (
-        splits.join(trained, "movie_id", "left")
+        lookup_join(splits, trained, "movie_id", "left")
         .groupBy("user_id")
         .agg(
             *(F.expr(f"count_if(split_name = '{name}') AS {name}_rows") for name in SPLITS),
@@ -81,5 +85,6 @@ def estimate_matrix_size(splits: DataFrame) -> DataFrame:
 
 def rating_history(ratings: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
     """The valid ratings of the given users, with the movie's `title`, or null if the catalog lacks it."""
-    rated = valid_ratings(ratings).join(users.select("user_id").distinct(), "user_id", "left_semi")
-    return rated.join(catalog, "movie_id", "left").select("user_id", "movie_id", "title", "rating", "ts")
+    rated = lookup_join(valid_ratings(ratings), users.select("user_id").distinct(), "user_id", "left_semi")
+    titled = lookup_join(rated, catalog.select("movie_id", "title"), "movie_id", "left")
+    return titled.select("user_id", "movie_id", "title", "rating", "ts")

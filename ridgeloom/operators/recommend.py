@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridgeloom.functions.sampling import uniform
 from ridgeloom.functions.text import folded
 from ridgeloom.operators.factor_model import FactorModel
+from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.top_matches import Search, top_matches
 from ridgeloom.runtime import checkpointed
 
@@ -31,7 +32,7 @@ def with_titles(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     """Insert the catalog's `title` after `movie_id`."""
     columns = list(lists.columns)
     columns.insert(columns.index("movie_id") + 1, "title")
-    return lists.join(catalog.select("movie_id", "title"), "movie_id", "left").select(*columns)
+    return lookup_join(lists, catalog.select("movie_id", "title"), "movie_id", "left").select(*columns)
 
 
 def recommend_for_users(
@@ -51,8 +52,8 @@ def recommend_for_requests(
     The candidates are the movies whose genres string contains the requested text, ignoring case; movies
     already rated stay in. The genre is applied before the best are taken.
     """
-    distinct = requests.select(F.col("request_id").alias("query_id"), "user_id", folded("genre").alias("needle")).distinct()
-    queries = distinct.join(model.users.selectExpr("user_id", "features AS vector"), "user_id")
+    distinct = requests.select("request_id", "user_id", folded("genre")).distinct().toDF("query_id", "user_id", "needle")
+    queries = lookup_join(distinct, model.users.selectExpr("user_id", "features AS vector"), "user_id")
     genres = catalog.select(F.col("movie_id").alias("match_id"), folded("genres").alias("text"))
     matches = top_matches(queries, _candidates(model.movies).join(genres, "match_id"), Search(k))
     lists = matches.selectExpr("query_id AS request_id", "place", "user_id", "match_id AS movie_id", "score")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.arrays import merged_batches, slabs, to_binaries, to_lists, to_matrix, unit_rows
+from ridgeloom.functions.arrays import merged_batches, slabs, take_best, to_binaries, to_lists, to_matrix, unit_rows
 from ridgeloom.functions.sampling import bucket, every_bucket, uniform
 from ridgeloom.operators.kmeans import cached_points, measure_centers
 from ridgeloom.operators.top_matches import CandidateIndex, Search, merge_matches, search_groups, top_matches
@@ -56,13 +56,13 @@ def _nearest_cells(vectors: np.ndarray, cells: np.ndarray, count: int) -> np.nda
     """Each vector's `count` nearest cells, the very nearest first."""
     nearest = np.empty((len(vectors), count), np.int32)
     for slab in slabs(len(vectors), len(cells)):
-        nearest[slab] = np.argpartition(-vectors[slab] @ cells.T, [0, count - 1], axis=1)[:, :count]
+        nearest[slab] = take_best(vectors[slab] @ cells.T, count)
     return nearest
 
 
 def _cells_to_visit(vectors: DataFrame, probes: pa.Table, cells: np.ndarray, search: Search, recall: float) -> int:
     """How many cells hold a `recall` share of the probes' true neighbours, which one pass finds."""
-    queries = probes.rename_columns(["query_id", "vector"]).combine_chunks().to_batches()[0]
+    queries = probes.rename_columns(["query_id", "vector"])
     with broadcasted(vectors.sparkSession, (queries, cells)) as shared:
 
         def exact_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,7 @@ def approximate_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, reca
     units = _unit_vectors(vectors)
     queries, candidates = units.toDF("query_id", "vector"), units.toDF("match_id", "vector")
     count, group_rows = units.count(), max(1, memory_budget(spark) // (8 * dimensions))
-    cell_count = min(count // MIN_CELL_SIZE, 4 * math.isqrt(count), group_rows // 2)
+    cell_count = min(count // MIN_CELL_SIZE, math.isqrt(count) // 2, group_rows // 2)
     if cell_count < 2:
         return top_matches(queries, candidates, search)
 

@@ -122,12 +122,12 @@ def leave_one_out(rows: DataFrame, width: int, regs: Sequence[float]) -> DataFra
 
         def squared_errors(batch: pa.RecordBatch) -> np.ndarray:
             basis, inverse, betas = shared.value
-            z, y = np.hsplit(to_matrix(batch["x"]), [-1])
+            z, y = np.hsplit(to_matrix(batch["x"].drop_null()).reshape(-1, width + 2), [-1])
             residuals = y - z @ betas
             leverages = np.square(z @ basis) @ inverse
             return np.square([residuals, residuals / (1 - leverages)]).sum(axis=1)
 
-        totals = sum_to_array(_augmented(rows, width).dropna(), squared_errors, 2 * len(regs))
+        totals = sum_to_array(_augmented(rows, width), squared_errors, 2 * len(regs))
     train, held_out = np.sqrt(totals / equations.rows_used).reshape(2, -1)
     return frame_from_columns(spark, [regs, train, held_out, np.arange(len(regs)) == held_out.argmin()], schema)
 

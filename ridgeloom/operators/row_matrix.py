@@ -1,6 +1,8 @@
 """Row matrices: tables with a feature array `x` and, for regression, a target `y`."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,10 @@ DEFECTS = ("null", "ragged", "non_finite", "no_target")
 
 def to_row_matrix(frame: DataFrame, key: str, features: Sequence[str], target: str, bias: bool = True) -> DataFrame:
     """`row_id, x, y` for the rows whose features and target are all finite; `bias` leads `x` with a 1."""
-    x = F.array(*(F.col(name).cast("double") for name in features))
-    rows = frame.select(
-        F.col(key).alias("row_id"),
-        (with_bias(x) if bias else x).alias("x"),
-        F.col(target).cast("double").alias("y"),
-    )
-    return rows.where(all_finite("x") & is_finite("y"))
+    *columns, y = (F.col(name).cast("double") for name in (*features, target))
+    x = F.array(*columns)
+    usable = frame.where(reduce(operator.and_, map(is_finite, [*columns, y])))
+    return usable.select(F.col(key).alias("row_id"), (with_bias(x) if bias else x).alias("x"), y.alias("y"))
 
 
 def defect(width: int, has_target: bool) -> Column:

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.text import tokens
+from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.words import DIMENSIONS, MIN_COUNT, title_vectors, word_counts
 from ridgeloom.runtime import checkpointed, memory_budget
 
 # The tokens that a training task should have at least, and at most.
 MIN_TASK_TOKENS = 8_000
 MAX_TASK_TOKENS = 20_000_000
+# By default the trainer cuts sentences into pieces of a thousand words.
+WHOLE_TITLES = 2**31 - 1
 
 
 class SkipGramSettings(NamedTuple):
@@ -59,7 +62,7 @@ def _train(titles: DataFrame, settings: SkipGramSettings, min_count: int, token_
         stepSize=settings.step,
         seed=settings.seed,
         numPartitions=tasks,
-        maxSentenceLength=titles.select(F.max(F.size(tokens("title")))).collect()[0][0],
+        maxSentenceLength=WHOLE_TITLES,
     ).fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
@@ -67,7 +70,7 @@ def _train(titles: DataFrame, settings: SkipGramSettings, min_count: int, token_
 def _from_contexts(titles: DataFrame, rare: DataFrame, trained: DataFrame, settings: SkipGramSettings) -> DataFrame:
     """Vectors for rare words: a small random start plus the mean trained vector of the titles they occur in."""
     embedded = title_vectors(titles, trained, settings.dimensions)
-    uses = embedded.select(F.explode(tokens("title")).alias("word"), "vector").join(rare, "word")
+    uses = lookup_join(embedded.select(F.explode(tokens("title")).alias("word"), "vector"), rare, "word", "left_semi")
     values = (
         f"avg(vector[{i}]) + xxhash64({settings.seed}, {i}, word) / pow(2, 64) / {settings.dimensions}"
         for i in range(settings.dimensions)

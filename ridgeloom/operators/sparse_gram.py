@@ -1,90 +1,115 @@
 """The Gram matrix of a sparse matrix, tile by tile.
 
 A self-join on the row key would shuffle every pair of entries of every row. Here the columns are hashed
-into bands of bounded width, and a row travels as one short list per band. Each pair of bands is a tile
-of the result: its products are added up in a dense array, and only the non-empty cells come out. A
-tile with too many entries for one task is shared among several, by row.
+into bands of bounded width, and each pair of bands is a tile of the result. A tile gets the rows that
+have entries in both of its bands, adds up their products in a dense array, and gives out only the
+non-empty cells. A tile with too many entries for one task is shared among several, by row.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeloom.functions.arrays import mix_bits, pack, unpack, whole_groups
 from ridgeloom.functions.sampling import bucket
 from ridgeloom.runtime import checkpointed, memory_budget
 
-# What one cell of a tile and one entry of a band's lists cost in a task, with working copies.
+# What one cell of a tile and one of its entries cost in a task, with working copies.
 CELL_BYTES = 128
 ENTRY_BYTES = 32
-PAIRS_PER_STEP = 2**21
-
-
-def _unlist(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A band's column ids, and the lists' lengths, column positions and values."""
-    entries = lists.combine_chunks()
-    columns, values = entries.flatten().flatten()
-    encoded = columns.dictionary_encode()
-    positions = encoded.indices.to_numpy().astype(np.int64)
-    return encoded.dictionary.to_numpy(), entries.value_lengths().to_numpy(), positions, values.to_numpy()
-
-
-def _entry_pairs(left_lengths: np.ndarray, right_lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the left and right entries that share a row, in steps of bounded size."""
-    partners = np.repeat(right_lengths, left_lengths)
-    first_partner = np.repeat(right_lengths.cumsum() - right_lengths, left_lengths)
+# Even a narrow matrix gets this many bands, so that ten tiles can run side by side.
+MIN_BANDS = 4
+BLOCK_ENTRIES = 500_000
+PAIRS_PER_STEP = 2**17
+
+
+class _Band(NamedTuple):
+    """The entries that consecutive rows have in one band."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def shared_with(self, other: "_Band") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = (self.lengths > 0) & (other.lengths > 0)
+        kept = rows.repeat(self.lengths)
+        return self.lengths[rows], self.columns[kept], self.values[kept]
+
+
+def _tile_inputs(block: pa.Table, shares: int) -> Iterator[pa.RecordBatch]:
+    """What some whole rows contribute to each tile, addressed to one of the tile's tasks."""
+    row_ids, rows = np.unique(block["row"].to_numpy(), return_inverse=True)
+    numbers, columns, values = (block[name].to_numpy() for name in ("band", "column", "value"))
+    share = int(mix_bits(row_ids[:1].astype(np.uint64))[0] * shares)
+    bands = {}
+    for number in np.unique(numbers).tolist():
+        inside = numbers == number
+        bands[number] = _Band(np.bincount(rows[inside], minlength=len(row_ids)), columns[inside], values[inside])
+    for first, second in combinations_with_replacement(bands, 2):
+        left, right = bands[first].shared_with(bands[second]), bands[second].shared_with(bands[first])
+        if len(left[0]):
+            task = (second * (second + 1) // 2 + first) * shares + share
+            yield pa.record_batch({"task": [task], "is_diagonal": [first == second], "rows": [pack(left, right)]})
+
+
+def _entry_pairs(left_lengths: np.ndarray, right_lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """In steps of bounded size: some left entries, how many right ones share each one's row, and those."""
+    partners = right_lengths.repeat(left_lengths)
+    first_partner = (right_lengths.cumsum() - right_lengths).repeat(left_lengths)
     ends = partners.cumsum()
-    steps = ends.searchsorted(np.arange(PAIRS_PER_STEP, ends[-1], PAIRS_PER_STEP))
-    for left in np.split(np.arange(len(partners)), steps):
+    stops = [*ends.searchsorted(np.arange(PAIRS_PER_STEP, ends[-1], PAIRS_PER_STEP)), len(ends)]
+    for left in map(slice, [0, *stops], stops):
         counts = partners[left]
-        shift = first_partner[left] - (counts.cumsum() - counts)
-        yield np.repeat(left, counts), np.repeat(shift, counts) + np.arange(counts.sum())
+        yield left, counts, (first_partner[left] - counts.cumsum() + counts).repeat(counts) + np.arange(counts.sum())
 
 
 def _tile_products(tile: pa.Table) -> pa.Table:
-    left_ids, left_lengths, left_columns, left_values = _unlist(tile["entries"])
-    right_ids, right_lengths, right_columns, right_values = _unlist(tile["other_entries"])
-    size = len(left_ids) * len(right_ids)
-    counts, sums = np.zeros(size, np.int64), np.zeros(size)
-    for left, right in _entry_pairs(left_lengths, right_lengths):
-        cells = left_columns[left] * len(right_ids) + right_columns[right]
-        counts += np.bincount(cells, minlength=size)
-        sums += np.bincount(cells, left_values[left] * right_values[right], size)
+    left, right = (_Band(*map(np.concatenate, zip(*side))) for side in zip(*map(unpack, tile["rows"])))
+    left_ids, left_places = np.unique(left.columns, return_inverse=True)
+    right_ids, right_places = np.unique(right.columns, return_inverse=True)
+    counts, sums = (np.zeros(len(left_ids) * len(right_ids), dtype) for dtype in (np.int64, np.float64))
+    for entries, repeats, partners in _entry_pairs(left.lengths, right.lengths):
+        cells = (left_places[entries] * len(right_ids)).repeat(repeats) + right_places[partners]
+        np.add.at(counts, cells, 1)
+        np.add.at(sums, cells, left.values[entries].repeat(repeats) * right.values[partners])
 
     filled = np.flatnonzero(counts)
     first, second = left_ids[filled // len(right_ids)], right_ids[filled % len(right_ids)]
     cells = pa.table(
         {"i": np.minimum(first, second), "j": np.maximum(first, second), "rows": counts[filled], "cell": sums[filled]}
     )
-    return cells.filter(first <= second) if tile["band"][0] == tile["other_band"][0] else cells
+    return cells.filter(first <= second) if tile["is_diagonal"][0].as_py() else cells
 
 
 def sparse_gram(entries: DataFrame, row: str, column: str, value: str) -> DataFrame:
     """`i, j, rows, cell` for the columns `i <= j` that share a row: how many they share, and their dot product.
 
-    `entries` has at most one value per row and column; the column ids are integers.
+    `entries` has integer ids and at most one value per row and column. So even the fullest row is no
+    longer than the diagonal of the result.
     """
     spark = entries.sparkSession
-    budget, cores = memory_budget(spark), spark.sparkContext.defaultParallelism
-    entry = F.struct(F.col(column).cast("bigint").alias("column"), F.col(value).cast("double").alias("value"))
-    entries = checkpointed(entries.select(F.col(row).alias("row"), entry.alias("entry")))
-    [(entry_count, columns)] = entries.select(F.count("*"), F.approx_count_distinct("entry.column")).collect()
-
-    bands = max(math.ceil(columns / math.sqrt(budget / CELL_BYTES)), min(math.isqrt(2 * cores), 4))
+    budget = memory_budget(spark)
+    typed = (F.col(row).cast("bigint"), F.col(column).cast("bigint"), F.col(value).cast("double"))
+    entries = checkpointed(entries.select(*typed).toDF("row", "column", "value"))
+    [(entry_count, columns)] = entries.selectExpr("count(*)", "hll_sketch_estimate(hll_sketch_agg(column))").collect()
+    bands = max(math.ceil(columns / math.sqrt(budget / CELL_BYTES)), MIN_BANDS)
     shares = max(1, math.ceil(2 * entry_count * ENTRY_BYTES / bands / budget))
-    lists = entries.groupBy("row", bucket(bands, "entry.column").alias("band")).agg(
-        F.collect_list("entry").alias("entries")
-    )
-    tiles = lists.join(lists.toDF("row", "other_band", "other_entries"), "row").where("band <= other_band")
-    tile_no = F.expr("bigint(other_band) * (other_band + 1) DIV 2 + band")
-    shared_out = tiles.withColumn("task", tile_no * shares + bucket(shares, "row")).drop("row")
 
-    tasks = bands * (bands + 1) // 2 * shares
-    groups = shared_out.repartition(min(2 * tasks, 16 * cores), "task").groupBy("task")
-    cells = groups.applyInArrow(_tile_products, "i bigint, j bigint, rows bigint, cell double")
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, "row", BLOCK_ENTRIES):
+            yield from _tile_inputs(block, shares)
+
+    by_row = entries.repartition("row").sortWithinPartitions("row").withColumn("band", bucket(bands, "column"))
+    addressed = by_row.mapInArrow(address, "task bigint, is_diagonal boolean, rows binary")
+    partitions = min(bands * (bands + 1) // 2 * shares, 16 * spark.sparkContext.defaultParallelism)
+    placed = addressed.withColumn("task", F.col("task").cast("int")).repartitionById(partitions, "task")
+    cells = placed.groupBy("task").applyInArrow(_tile_products, "i bigint, j bigint, rows bigint, cell double")
     if shares == 1:
         return cells
     return cells.groupBy("i", "j").agg(F.sum("rows").alias("rows"), F.sum("cell").alias("cell"))

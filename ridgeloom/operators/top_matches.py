@@ -9,6 +9,7 @@ shards' winners are merged.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridgeloom.functions.arrays import first_copies, row_dots, slabs, to_matrix, unit_rows
+from ridgeloom.functions.arrays import first_copies, merged_batches, row_dots, slabs, take_best, to_matrix, unit_rows
 from ridgeloom.functions.sampling import bucket, every_bucket
+from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.runtime import checkpointed, measure_bytes, memory_budget
 
 METRICS = ("dot", "cosine", "euclidean")
@@ -27,6 +29,9 @@ METRICS = ("dot", "cosine", "euclidean")
 # Cosines are compared to nine decimals, so that parallel vectors of different lengths tie.
 COSINE_SCALE = 1e9
 
+# Queries are searched this many at a time, so that each distinct needle is matched seldom.
+BATCH_QUERIES = 50_000
+
 # The columns of a query that steer the search; all others are passed through.
 SEARCH_COLUMNS = ("vector", "needle", "excluded")
 
@@ -106,30 +111,31 @@ class CandidateIndex:
             for rows, columns in barred:
                 inside = slice(*rows.searchsorted([slab.start, slab.stop]))
                 merits[rows[inside] - slab.start, columns[inside]] = -np.inf
-            each = np.arange(len(merits))
-            for place in range(winners.shape[1]):
-                best = merits.argmax(axis=1)
-                winners[slab, place] = np.where(merits[each, best] > -np.inf, best, -1)
-                merits[each, best] = -np.inf
+            winners[slab] = take_best(merits, winners.shape[1])
         return winners
 
-    def best(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def _scores(self, vectors: np.ndarray, winners: np.ndarray) -> np.ndarray:
+        """The winners' scores, each computed on its own so that it is the same in every batch and shard."""
+        scores = np.empty(winners.shape)
+        for slab in slabs(len(vectors), winners.shape[1] * vectors.shape[1]):
+            found = self.vectors.take(winners[slab], axis=0)
+            if self.search.metric == "euclidean":
+                scores[slab] = -np.square(found - vectors[slab, None]).sum(axis=2)
+            else:
+                scores[slab] = np.einsum("ijk,ik->ij", found, vectors[slab])
+        return np.where(winners >= 0, scores, -np.inf)
+
+    def best(self, table: pa.Table) -> Iterator[pa.RecordBatch]:
         """The queries' other columns with `place, match_id, score`, once for each match."""
-        for queries, penalty in self._by_needle(batch) if batch.num_rows else ():
+        batches = filter(len, table.combine_chunks().to_batches())
+        for queries, penalty in chain.from_iterable(map(self._by_needle, batches)):
             vectors = self._vectors(queries)
             winners = self._winners(queries, vectors, penalty)
+            scores = self._scores(vectors, winners)
             rows, places = np.nonzero(winners >= 0)
-            found = winners[rows, places]
-            if self.search.metric == "euclidean":
-                gaps = vectors[rows] - self.vectors[found]
-                scores = -row_dots(gaps, gaps)
-            else:
-                scores = row_dots(vectors[rows], self.vectors[found])
-            if self.search.metric != "cosine":
-                order = np.lexsort((found, -scores, rows))
-                found, scores = found[order], scores[order]
+            order = places if self.search.metric == "cosine" else np.lexsort((winners, -scores))[rows, places]
             kept = queries.select([name for name in queries.schema.names if name not in SEARCH_COLUMNS]).take(rows)
-            added = [pa.array(places + 1, pa.int32()), self.ids.take(found), pa.array(scores)]
+            added = [pa.array(places + 1, pa.int32()), self.ids.take(winners[rows, order]), scores[rows, order]]
             yield pa.record_batch(kept.columns + added, names=[*kept.schema.names, "place", "match_id", "score"])
 
 
@@ -152,7 +158,7 @@ def search_groups(
         if not asking.num_rows or not offered.num_rows:
             return nothing
         index = CandidateIndex(offered, search)
-        return pa.Table.from_batches([found for batch in asking.to_batches() for found in index.best(batch)])
+        return pa.Table.from_batches(index.best(asking))
 
     both = queries.unionByName(candidates, allowMissingColumns=True)
     return both.repartition(tasks, *keys).groupBy(*keys).applyInArrow(search_group, schema)
@@ -165,11 +171,13 @@ def merge_matches(matches: DataFrame, search: Search) -> DataFrame:
     return matches.withColumn("place", place).where(F.col("place") <= search.k)
 
 
-def _with_exclusions(queries: DataFrame, candidates: DataFrame, excluded: DataFrame | None, *keys: str) -> DataFrame:
+def _with_exclusions(
+    queries: DataFrame, excluded: DataFrame | None, candidates: DataFrame, size: int, *keys: str
+) -> DataFrame:
     """Attach the barred ids. Only those of `candidates` are kept, so a list is never longer than they are."""
     if excluded is None:
         return queries
-    known = excluded.join(candidates.select("match_id", *keys), "match_id")
+    known = lookup_join(excluded, candidates.select("match_id", *keys), "match_id", size=size)
     lists = known.groupBy("query_id", *keys).agg(F.collect_set("match_id").alias("excluded"))
     return queries.join(lists, ["query_id", *keys], "left")
 
@@ -179,9 +187,9 @@ def _search_broadcast(queries: DataFrame, candidates: DataFrame, search: Search)
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CandidateIndex(shared.value, search) if shared.value.num_rows else None
-        for batch in batches:
+        for queries_at_hand in merged_batches(batches, BATCH_QUERIES):
             if index:
-                yield from index.best(batch)
+                yield from index.best(queries_at_hand)
 
     return queries.mapInArrow(search_partition, _result_schema(queries, candidates))
 
@@ -197,15 +205,16 @@ def top_matches(
     """
     spark = queries.sparkSession
     budget = memory_budget(spark)
-    shards = math.ceil(measure_bytes(candidates) / budget)
+    size = measure_bytes(candidates)
+    shards = math.ceil(size / budget)
     if shards <= 1:
-        return _search_broadcast(_with_exclusions(queries, F.broadcast(candidates), excluded), candidates, search)
+        return _search_broadcast(_with_exclusions(queries, excluded, candidates, size), candidates, search)
 
     queries = checkpointed(queries)
     barred_bytes = 0 if excluded is None else measure_bytes(excluded)
     blocks = max(1, math.ceil((measure_bytes(queries) + barred_bytes / shards) / budget))
     sharded = candidates.withColumn("shard", bucket(shards, "match_id"))
-    asking = _with_exclusions(queries.withColumn("shard", every_bucket(shards)), sharded, excluded, "shard")
+    asking = _with_exclusions(queries.withColumn("shard", every_bucket(shards)), excluded, sharded, size, "shard")
     matches = search_groups(
         asking.withColumn("block", bucket(blocks, "query_id")),
         sharded.withColumn("block", every_bucket(blocks)),

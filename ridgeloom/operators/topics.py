@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeloom.operators.kmeans import assign_to_centers
+from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.top_matches import Search, top_matches
 from ridgeloom.operators.words import DIMENSIONS, title_vectors
-from ridgeloom.runtime import checkpointed, in_parallel, lookup_table
+from ridgeloom.runtime import checkpointed, in_parallel
 
 TOPIC_WORDS = 5
 MEMBERS_LISTED = 25
@@ -84,10 +85,10 @@ class TopicModel:
         return cls(spark.read.parquet(f"{folder}/word_vectors"), centers, dimensions or DIMENSIONS)
 
     def topics(self) -> DataFrame:
-        """`cluster_id, topic`, ready to be joined to a large table."""
+        """`cluster_id, topic`, computed once."""
         is_labelled = "topic" in self.centers.columns
         labelled = self.centers if is_labelled else label_centers(self.centers, self.word_vectors)
-        return lookup_table(labelled.select("cluster_id", "topic"))
+        return checkpointed(labelled.select("cluster_id", "topic"))
 
     def assign(self, titles: DataFrame) -> DataFrame:
         """Add `token_count, known_tokens, cluster_id, distance2` to `title_id, title` rows."""
@@ -96,4 +97,5 @@ class TopicModel:
     def label(self, titles: DataFrame) -> DataFrame:
         """`assign`, with each cluster's `topic` too."""
         members, topics = in_parallel(titles.sparkSession, [partial(self.assign, titles), self.topics])
-        return members.join(topics, "cluster_id")
+        # An inner join would add a null check on `cluster_id`, and compute every assignment twice for it.
+        return lookup_join(members, topics, "cluster_id", "left")

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeloom.functions.evaluation import interpreted
 from ridgeloom.runtime import frame_from_rows
 
 NODE_SCHEMA = (
@@ -18,6 +19,9 @@ NODE_SCHEMA = (
     "flight_count bigint, delayed_count bigint, prediction int, impurity double"
 )
 
+# The generated code of a larger tree is too long for the JVM to compile.
+MAX_COMPILED_NODES = 63
+
 
 class Node(NamedTuple):
     """A split, which has a `feature` and either a `threshold` or `left_values`, or a leaf."""
@@ -88,16 +92,28 @@ class Tree:
             test = "false"
         return f"if({test}, {self._descend(2 * node_id, attribute)}, {self._descend(2 * node_id + 1, attribute)})"
 
+    def _leaf_value(self, attribute: str) -> Column:
+        value = F.expr(self._descend(1, attribute))
+        return value if len(self.nodes) <= MAX_COMPILED_NODES else interpreted(value)
+
     def prediction(self) -> Column:
         """The class of the leaf that a row reaches. A null or unknown value fails its test and goes right."""
-        return F.expr(self._descend(1, "prediction"))
+        return self._leaf_value("prediction")
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the `leaf_id` that each row reaches and its `prediction`."""
-        return rows.withColumns({"leaf_id": F.expr(self._descend(1, "node_id")), "prediction": self.prediction()})
-
-    def rule(self, node_id: int) -> str:
-        """In words, the tests that lead from the root to a node."""
+        return rows.withColumns({"leaf_id": self._leaf_value("node_id"), "prediction": self.prediction()})
+
+    def to_rules(self, spark: SparkSession) -> DataFrame:
+        """One row per leaf, with the tests that lead to it spelled out as a `rule`."""
+        rules = [
+            (leaf.node_id, self._rule(leaf.node_id), leaf.flight_count, leaf.delayed_count, leaf.prediction)
+            for leaf in self.leaves()
+        ]
+        schema = "leaf_id int, rule string, flight_count bigint, delayed_count bigint, prediction int"
+        return frame_from_rows(spark, rules, schema)
+
+    def _rule(self, node_id: int) -> str:
         if node_id == 1:
             return "always"
         parent, went_right = self.nodes[node_id // 2], node_id % 2
@@ -105,4 +121,4 @@ class Tree:
             test = f"{parent.feature} {'>' if went_right else '<='} {parent.threshold!r}"
         else:
             test = f"{parent.feature} {'not in' if went_right else 'in'} {list(parent.left_values)!r}"
-        return test if parent.node_id == 1 else f"{self.rule(parent.node_id)} and {test}"
+        return test if parent.node_id == 1 else f"{self._rule(parent.node_id)} and {test}"

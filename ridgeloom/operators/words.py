@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgeloom.functions.arrays import equal_length_groups, to_lists, to_matrix
 from ridgeloom.functions.text import tokens
+from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.runtime import collect_if_small
 
 DIMENSIONS = 100
@@ -47,7 +48,7 @@ def vocabulary(titles: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 def look_up_words(words: DataFrame, word_vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Add to rows with a `word` whether it is `known`, and its `vector`, which is zero if it is not."""
-    joined = words.join(word_vectors.select("word", "vector"), "word", "left")
+    joined = lookup_join(words, word_vectors.select("word", "vector"), "word", "left")
     vector = F.coalesce(F.col("vector").cast("array<double>"), F.array_repeat(F.lit(0.0), dimensions))
     return joined.select(*words.columns, F.isnotnull("vector").alias("known"), vector.alias("vector"))
 
@@ -91,7 +92,7 @@ def title_vectors(titles: DataFrame, word_vectors: DataFrame, dimensions: int =
     """Add `token_count`, `known_tokens` and `vector`, the mean over all tokens with zeros for unknown ones.
 
     Word vectors within the memory budget are broadcast and the titles are not shuffled. More are joined
-    to the tokens, where adaptive execution splits the partitions of common words.
+    to the tokens, with common words salted.
     """
     counted = titles.withColumn("token_count", F.size(tokens("title")))
     small = collect_if_small(word_vectors.select("word", "vector"))

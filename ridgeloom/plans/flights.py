@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeloom.jobs import ingest
-from ridgeloom.jobs.delays import compare_trees, describe_delays, train_delay_model
+from ridgeloom.jobs.delays import compare_trees, fit_delay_tree, train_delay_model
 from ridgeloom.operators import delays, examples, splits
 from ridgeloom.operators.categories import Dictionary
 from ridgeloom.operators.delays import FEATURES, PUNCTUAL_SHARE, TRAIN_SHARE
@@ -83,12 +83,17 @@ def feature_bins_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_tree_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The splits and leaves of a Gini tree of depth 3, fitted to all flights."""
-    return describe_delays(flight_lines(spark, folder)).drop("impurity")
+    return fit_delay_tree(flight_lines(spark, folder)).to_table(spark).drop("impurity")
+
+
+def delay_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The same tree for people to read: one rule per leaf, with the flights that it covers."""
+    return fit_delay_tree(flight_lines(spark, folder)).to_rules(spark)
 
 
 def delay_tree_deep_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The splits and leaves of an entropy tree of depth 9 with 7,000 bins, fitted to all flights."""
-    return describe_delays(flight_lines(spark, folder), TreeSettings("entropy", 9, 7000))
+    return fit_delay_tree(flight_lines(spark, folder), TreeSettings("entropy", 9, 7000)).to_table(spark)
 
 
 def delay_tree_tuning(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,11 @@ def ratings_split(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.write_splits(read_table(spark, folder, "ratings"), scratch_folder(spark, "splits"))
 
 
+def union_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The training and validation ratings together, repeats included: all that a final fit may see."""
+    return in_splits(inputs.rating_splits(spark, folder), "train", "validation")
+
+
 def rating_split_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each split, and how much of it a model fitted to the training split cannot score."""
     return ratings.split_coverage(inputs.rating_splits(spark, folder))

@@ -60,6 +60,11 @@ QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY line_id DESC) = 1
 
 RATINGS_SPLIT = f"WITH {_SPLITS} SELECT * FROM splits"
 
+UNION_SPLITS = f"""
+WITH {_SPLITS}
+SELECT * FROM splits WHERE split_name = 'train' UNION ALL SELECT * FROM splits WHERE split_name = 'validation'
+"""
+
 RATING_SPLIT_COUNTS = f"""
 WITH {_SPLITS}, {_SPLIT_NAMES},
 flagged AS (

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MEMORY_BUDGET_SETTING = "spark.ridgeloom.memoryBudgetBytes"
 DEFAULT_MEMORY_BUDGET = 128 * 2**20
+LOCAL_PARTITION_BYTES = 2**19
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -108,10 +109,11 @@ def collect_if_small(frame: DataFrame) -> pa.Table | None:
     return frame.toArrow() if measure_bytes(frame) <= memory_budget(frame.sparkSession) else None
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """`frame` computed once, and marked for broadcast joins if it fits the memory budget."""
-    frame = checkpointed(frame)
-    return F.broadcast(frame) if measure_bytes(frame) <= memory_budget(frame.sparkSession) else frame
+def is_auto_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's own size check would broadcast `frame` in a join, so that measuring it is pointless."""
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimate <= min(threshold, memory_budget(frame.sparkSession))
 
 
 def require_budget(spark: SparkSession, size: int, what: str) -> None:
@@ -125,7 +127,8 @@ def frame_from_columns(spark: SparkSession, columns: Sequence, schema: str) -> D
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
     arrays = [pa.array(column, field.type) for column, field in zip(columns, layout, strict=True)]
-    return spark.createDataFrame(pa.table(arrays, schema=layout), struct)
+    table = pa.table(arrays, schema=layout)
+    return spark.createDataFrame(table, struct).coalesce(1 + table.nbytes // LOCAL_PARTITION_BYTES)
 
 
 def frame_from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.parsing import parse_decimal, parse_integer, split_once
+from ridgeloom.functions.evaluation import computed_once, with_value
+from ridgeloom.functions.parsing import parse_decimal, parse_integer
 from ridgeloom.sources.text import ParsedLines
 
 
@@ -23,16 +24,16 @@ def _day(last: int, usual_pattern: str) -> FieldType:
     return FieldType("int", usual_pattern, lambda text: parse_integer(text).between(1, last).eqNullSafe(True))
 
 
-_USUAL_DECIMAL = r"-?[0-9]{1,18}+(?:\.[0-9]*+)?+"
+_USUAL_DECIMAL = r"-?\d+(?:\.\d*)?"
 
-TEXT = FieldType("string", "[^,]*+")
-INTEGER = FieldType("int", "[0-9]{1,9}+", lambda text: parse_integer(text, "int").isNotNull())
+TEXT = FieldType("string", "[^,]*")
+INTEGER = FieldType("int", r"\d{1,9}", lambda text: parse_integer(text, "int").isNotNull())
 PLANNED = FieldType("double", _USUAL_DECIMAL, lambda text: parse_decimal(text).isNotNull())
 MEASURED = FieldType("double", _USUAL_DECIMAL, lambda text: parse_decimal(text).isNotNull() | (text == "NaN"))
 
 # The fields of a line, in order.
 FIELDS = {
-    "dom": _day(31, "(?:[12][0-9]|3[01]|[1-9])"),
+    "dom": _day(31, r"(?:[12]\d|3[01]|[1-9])"),
     "dow": _day(7, "[1-7]"),
     "carrier": TEXT,
     "tail_num": TEXT,
@@ -54,22 +55,28 @@ FIELDS = {
 FLIGHT_SCHEMA = ", ".join(["line_id bigint", *(f"{name} {field.data_type}" for name, field in FIELDS.items())])
 REJECTED_SCHEMA = "line_id bigint, line string, field_count int, reason string"
 
-# One match clears nearly every line; only the others are checked field by field.
+# One match clears nearly every line. In a line below this length, no run of digits overflows a double.
 _USUAL_LINE = r"\A" + ",".join(field.usual_pattern for field in FIELDS.values()) + r"(?:,|\z)"
+_USUAL_LENGTH = 300
 
 
-@cache
-def _rejection_reason() -> Column:
-    reason = F.when(F.col("line").rlike(_USUAL_LINE), None).when(F.size("fields") < len(FIELDS), "short")
+def _fields() -> Column:
+    return F.split(F.coalesce("line", F.lit("")), ",", len(FIELDS) + 1)
+
+
+def _first_fault(fields: Column) -> Column:
+    fault = F.when(F.size(fields) < len(FIELDS), "short")
     for position, (name, field) in enumerate(FIELDS.items()):
         if field.is_valid:
-            reason = reason.when(~field.is_valid(F.get("fields", position)), name)
-    return reason
+            fault = fault.when(~field.is_valid(F.get(fields, position)), name)
+    return fault
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    pieces = lines.select("line_id", "line", split_once("line", ",", len(FIELDS) + 1).alias("fields"))
-    return pieces.withColumn("reason", _rejection_reason())
+@cache
+def _rejection_reason() -> Column:
+    """Null for a valid line. Only unusual lines are split and checked field by field."""
+    is_usual = (F.octet_length("line") < _USUAL_LENGTH) & F.col("line").rlike(_USUAL_LINE)
+    return F.when(is_usual, None).otherwise(with_value(_fields(), _first_fault))
 
 
 def parse_flights(lines: DataFrame) -> ParsedLines:
@@ -77,21 +84,22 @@ def parse_flights(lines: DataFrame) -> ParsedLines:
 
     A rejected line has its `field_count` and a `reason`: 'short', or the name of its first bad field.
     """
-    checked = _checked(lines)
+    checked = lines.withColumn("reason", _rejection_reason())
+    valid = checked.where("reason IS NULL").select("line_id", computed_once(_fields()).alias("fields"))
     typed = (
         f"try_cast(get(fields, {position}) AS {field.data_type}) AS {name}"
         for position, (name, field) in enumerate(FIELDS.items())
     )
     field_count = "length(line) - length(replace(line, ',')) + 1 AS field_count"
     return ParsedLines(
-        rows=checked.where("reason IS NULL").selectExpr("line_id", *typed),
+        rows=valid.selectExpr("line_id", *typed),
         rejected=checked.where("reason IS NOT NULL").selectExpr("line_id", "line", field_count, "reason"),
     )
 
 
 def ingest_report(lines: DataFrame) -> DataFrame:
     """One row of `total_lines, valid_lines, bad_lines, bad_pct`."""
-    counts = _checked(lines).agg(F.count("*").alias("total_lines"), F.count("reason").alias("bad_lines"))
+    counts = lines.agg(F.count("*").alias("total_lines"), F.count(_rejection_reason()).alias("bad_lines"))
     return counts.selectExpr(
         "total_lines",
         "total_lines - bad_lines AS valid_lines",

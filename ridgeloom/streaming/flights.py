@@ -9,7 +9,7 @@ from ridgeloom.operators.categories import Dictionary, category_values
 from ridgeloom.operators.delays import DELAY_MINUTES, FEATURES
 from ridgeloom.operators.examples import threshold_label
 from ridgeloom.operators.tree import Tree
-from ridgeloom.runtime import checkpointed, in_parallel
+from ridgeloom.runtime import checkpointed, in_parallel, spread
 from ridgeloom.sources.flight_files import FLIGHT_SCHEMA, REJECTED_SCHEMA, parse_flights
 from ridgeloom.sources.folders import VersionedFolder
 from ridgeloom.streaming.base import StreamJob, TotalsTable, UpsertTable
@@ -25,7 +25,7 @@ class FlightIngest(StreamJob):
         self.counts = TotalsTable(spark, f"{folder}/counts", "total_lines bigint, bad_lines bigint", keys=[])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_flights(batch)
+        parsed = parse_flights(spread(batch))
         writes = [
             partial(self.flights.write, batch_id, parsed.rows),
             partial(self.quarantine.write, batch_id, parsed.rejected),
@@ -83,7 +83,7 @@ class GrowingDictionary(StreamJob):
         if self.dictionary.has(batch_id):
             return
         stored = self.dictionary.read_latest()
-        arrived = category_values(parse_flights(batch).rows, FEATURES.text).withColumn("flight_count", F.lit(1))
+        arrived = category_values(parse_flights(spread(batch)).rows, FEATURES.text).withColumn("flight_count", F.lit(1))
         merged = checkpointed(
             stored.unionByName(arrived, allowMissingColumns=True)
             .groupBy("feature", "category")

@@ -10,7 +10,7 @@ from ridgeloom.operators.kmeans import load_centers, nearest_centers
 from ridgeloom.operators.partials import sum_to_array
 from ridgeloom.operators.topics import TopicModel, label_centers
 from ridgeloom.operators.words import title_vectors
-from ridgeloom.runtime import broadcasted, frame_from_columns
+from ridgeloom.runtime import broadcasted, frame_from_columns, spread
 from ridgeloom.sources.folders import VersionedFolder
 from ridgeloom.streaming.base import StreamJob, TotalsTable
 
@@ -28,7 +28,7 @@ class TopicCounts(StreamJob):
         self.model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dated = self.model.assign(batch).selectExpr(
+        dated = self.model.assign(spread(batch)).selectExpr(
             f"date_from_unix_date(int(floor({PUBLISHED_DAY}))) AS published_on", "bigint(cluster_id) AS cluster_id"
         )
         self.counts.add(batch_id, dated.groupBy(*dated.columns).agg(F.count("*").alias("title_count")))
@@ -66,7 +66,7 @@ class DriftingCenters(StreamJob):
     def _member_sums(self, batch: DataFrame, centers: np.ndarray, today: float) -> np.ndarray:
         """For each center, its new members' count, their total weight and their weighted vector sum."""
         age = F.greatest(today - F.expr(PUBLISHED_DAY), F.lit(0.0))
-        vectors = title_vectors(batch, self.model.word_vectors, self.model.dimensions)
+        vectors = title_vectors(spread(batch), self.model.word_vectors, self.model.dimensions)
         weighted = vectors.select("vector", F.pow(0.5, age / self.half_life_days).alias("weight"))
         with broadcasted(self.spark, centers) as shared:
 

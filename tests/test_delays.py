@@ -117,6 +117,14 @@ def test_small_tree_is_sound(spark, any_tables):
     assert assert_sound_tree(nodes, brute_force.labelled_flights(any_tables), gini, 3) <= 0.9
 
 
+def test_each_rule_selects_the_flights_of_its_leaf(spark, odd_tables):
+    rules = to_pandas(flights.delay_tree_rules(spark, odd_tables))
+    examples = brute_force.labelled_flights(odd_tables).astype({"dom": str, "dow": str})
+    covered = [examples.query(rule).label for rule in rules.rule]
+    assert [(len(labels), labels.sum()) for labels in covered] == list(zip(rules.flight_count, rules.delayed_count))
+    assert rules.flight_count.sum() == len(examples)
+
+
 def test_deep_tree_is_sound_and_scores_from_its_table(spark, any_tables):
     table, examples = flights.delay_tree_deep_fit(spark, any_tables), brute_force.labelled_flights(any_tables)
     nodes = to_pandas(table)

@@ -16,6 +16,10 @@ STATEMENTS = {
 
 # With a budget this small, these queries can hold none of their models in memory.
 TIGHT_BUDGETS = {
+    "rating_split_counts": 50,
+    "user_rating_history": 10,
+    "saved_model_rmse": 100,
+    "rmse_by_genre": 100,
     "recommend_by_genre": 1200,
     "recommend_unseen": 900,
     "top5_ranking_quality": 900,
@@ -31,6 +35,7 @@ TIGHT_BUDGETS = {
     "rating_gram_matrix": 2000,
     "stream_topic_counts": 8000,
 }
+NO_SHORTCUTS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -47,5 +52,5 @@ def test_query_matches_its_sql_without_rows(spark, empty_tables, name):
 
 @pytest.mark.parametrize("name", TIGHT_BUDGETS)
 def test_query_matches_its_sql_beyond_the_memory_budget(spark, odd_tables, budget, configured, name):
-    with budget(TIGHT_BUDGETS[name]), configured({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with budget(TIGHT_BUDGETS[name]), configured(NO_SHORTCUTS):
         assert_same_table(QUERIES[name](spark, odd_tables), run_sql(STATEMENTS[name], odd_tables))

@@ -18,7 +18,7 @@ from ridgeloom.streaming.base import UpsertTable
 from ridgeloom.streaming.flights import FlightIngest
 from ridgeloom.streaming.topics import DriftingCenters
 from tests import brute_force
-from tests.support import assert_same_table, assert_same_vectors, load, rows, run_sql, to_pandas
+from tests.support import assert_same_table, assert_same_vectors, load, rows, run_sql
 
 SOURCES = {
     "stream_flight_ingest": "flight_lines",
