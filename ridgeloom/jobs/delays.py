@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.jobs.outputs import write_tables
 from ridgeloom.operators.categories import Dictionary
 from ridgeloom.operators.delays import FEATURES, assign_splits, label_flights
 from ridgeloom.operators.tree import NODE_SCHEMA, Tree
@@ -14,6 +13,7 @@ from ridgeloom.operators.tree_training import TreeSettings, fit_trees
 from ridgeloom.runtime import cached, frame_from_rows, in_parallel
 from ridgeloom.sources.flight_files import ingest_report, parse_flights
 from ridgeloom.sources.folders import require_new
+from ridgeloom.sources.tables import write_tables
 
 TUNING_GRID = (
     TreeSettings("gini", 3, 500),

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from ridgeloom.jobs.outputs import write_tables
 from ridgeloom.operators.catalog import current_catalog
 from ridgeloom.operators.ratings import split_ratings
 from ridgeloom.sources.flight_files import parse_flights
 from ridgeloom.sources.movie_files import parse_movies, parse_ratings
-from ridgeloom.sources.tables import write_table
+from ridgeloom.sources.tables import write_table, write_tables
 
 
 def load_ratings(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:

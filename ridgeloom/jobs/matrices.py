@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ridgeloom.jobs.outputs import write_tables
 from ridgeloom.operators.gram import gram_matrix
 from ridgeloom.operators.ridge import l1_error, normal_equations
 from ridgeloom.operators.row_matrix import unusable_rows
 from ridgeloom.runtime import frame_from_rows
 from ridgeloom.sources.folders import require_new
+from ridgeloom.sources.tables import write_tables
 from ridgeloom.sources.text import MalformedInputError
 
 # A fit is accepted if its coefficients are within this L1 distance of the expected ones.

@@ -7,125 +7,113 @@ from itertools import product
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeloom.operators.als import AlsStart, BroadcastTrainer, JoinTrainer, als_trainer
-from ridgeloom.operators.factor_model import FactorModel, Scorecard
-from ridgeloom.operators.kmeans import cached_points, load_centers, measure_centers
+from ridgeloom.operators.als import AlsStart, Trainer, als_trainer
+from ridgeloom.operators.factor_model import FACTORS_SCHEMA, FactorModel
+from ridgeloom.operators.kmeans import Points, load_centers, measure_centers
 from ridgeloom.operators.ratings import in_splits
 from ridgeloom.runtime import frame_from_rows, in_parallel
 from ridgeloom.sources.folders import VersionedFolder
 
-FACTORS_SCHEMA = "side string, id bigint, features array<double>"
 CENTERS_SCHEMA = "cluster_id bigint, center array<double>, member_count bigint, cost double"
 SCORES_SCHEMA = "validation_scored bigint, train_rmse double, validation_rmse double"
 
 
-def _stops(done: int, iterations: int, save_every: int) -> list[int]:
-    """The iteration counts after `done` at which progress is saved."""
-    return [*range(done + save_every, iterations, save_every), iterations] if done < iterations else []
+def _stops(iterations: int, save_every: int) -> list[int]:
+    """The iteration counts at which progress is saved."""
+    if min(iterations, save_every) < 1:
+        raise ValueError(f"iterations and save_every must be positive, got {iterations} and {save_every}")
+    return [*range(save_every, iterations, save_every), iterations]
 
 
 def _last_saved(progress: VersionedFolder, iterations: int) -> int:
     return max((version for version in progress.versions() if version <= iterations), default=0)
 
 
-def _model_folder(folder: str, start: AlsStart) -> str:
-    return f"{folder}/rank{start.rank}-reg{float(start.reg)}"
-
-
-def retrain_factors(
-    ratings: DataFrame, start: AlsStart, folder: str, iterations: int = 10, save_every: int = 5
-) -> FactorModel:
-    """Run ALS on valid ratings from `start`, saving the model every `save_every` iterations."""
-    progress = VersionedFolder(ratings.sparkSession, _model_folder(folder, start), FACTORS_SCHEMA)
-    done = _last_saved(progress, iterations)
-    model = FactorModel.from_table(progress.read(done), start.rank) if done else None
-    if done < iterations:
-        with als_trainer(ratings, [start.rank]) as trainer:
-            for stop in _stops(done, iterations, save_every):
-                [model] = trainer.train([start._replace(movies=model.movies) if model else start], stop - done)
-                model, done = FactorModel.from_table(progress.write(stop, model.to_table()), start.rank), stop
-    return model
-
-
-class _GridLine:
-    """The recorded models of one rank and penalty, by number of iterations."""
+class _FactorProgress:
+    """The saved models and scores of one start, by number of iterations."""
 
     def __init__(self, spark: SparkSession, folder: str, start: AlsStart):
+        home = f"{folder}/rank{start.rank}-reg{float(start.reg)}"
+        self.models = VersionedFolder(spark, f"{home}/models", FACTORS_SCHEMA)
+        self.scores = VersionedFolder(spark, f"{home}/scores", SCORES_SCHEMA)
         self.start = start
-        self.models = VersionedFolder(spark, f"{_model_folder(folder, start)}/models", FACTORS_SCHEMA)
-        self.recorded = VersionedFolder(spark, f"{_model_folder(folder, start)}/scores", SCORES_SCHEMA)
-        self.scores = {count: tuple(self.recorded.read(count).first()) for count in self.recorded.versions()}
 
     def model(self, iterations: int) -> FactorModel:
         return FactorModel.from_table(self.models.read(iterations), self.start.rank)
 
-    def start_after(self, iterations: int) -> AlsStart:
-        return self.start._replace(movies=self.model(iterations).movies) if iterations else self.start
-
-    def record(self, iterations: int, model: FactorModel, card: Scorecard, position: int) -> None:
-        scores = (card.scored(position, "validation"), card.rmse(position, "train"), card.rmse(position, "validation"))
-        self.models.write(iterations, model.to_table())
-        self.recorded.write(iterations, frame_from_rows(self.models.spark, [scores], SCORES_SCHEMA))
-        self.scores[iterations] = scores
+    def train_to(self, trainer: Trainer, iterations: int) -> None:
+        """Save the model of `iterations`, going on from the longest shorter one."""
+        done = _last_saved(self.models, iterations)
+        if done < iterations:
+            start = self.start._replace(movies=self.model(done).movies) if done else self.start
+            self.models.write(iterations, trainer.train(start, iterations - done).to_table())
+
+    def train_and_score(self, trainer: Trainer, iteration_counts: Sequence[int], splits: DataFrame) -> None:
+        for iterations in sorted(set(iteration_counts) - self.scores.versions().keys()):
+            self.train_to(trainer, iterations)
+            scored = self.model(iterations).predict(in_splits(splits, "train", "validation"))
+            scores = scored.selectExpr("split_name = 'train' AS seen", "prediction - rating AS error").selectExpr(
+                "count_if(NOT seen) AS validation_scored",
+                "sqrt(avg(error * error) FILTER (WHERE seen)) AS train_rmse",
+                "sqrt(avg(error * error) FILTER (WHERE NOT seen)) AS validation_rmse",
+            )
+            self.scores.write(iterations, scores)
 
 
-def _fit_missing(
-    trainer: BroadcastTrainer | JoinTrainer, lines: Sequence[_GridLine], iterations: int, splits: DataFrame
-) -> None:
-    """Record every line's model of `iterations`, continuing the longest shorter one that it has."""
-    by_progress = {}
-    for line in lines:
-        if iterations not in line.scores:
-            by_progress.setdefault(_last_saved(line.recorded, iterations), []).append(line)
-    for done, group in by_progress.items():
-        models = trainer.train([line.start_after(done) for line in group], iterations - done)
-        card = Scorecard.measure(models, splits, on=("train", "validation"))
-        records = (partial(line.record, iterations, models[i], card, i) for i, line in enumerate(group))
-        in_parallel(splits.sparkSession, records)
+def retrain_factors(
+    ratings: DataFrame, start: AlsStart, folder: str, iterations: int = 10, save_every: int = 5
+) -> FactorModel:
+    """Run ALS on valid ratings from `start`, saving the model every `save_every` iterations."""
+    progress = _FactorProgress(ratings.sparkSession, folder, start)
+    done = _last_saved(progress.models, iterations)
+    stops = [stop for stop in _stops(iterations, save_every) if stop > done]
+    if stops:
+        with als_trainer(ratings, start.rank) as trainer:
+            for stop in stops:
+                progress.train_to(trainer, stop)
+    return progress.model(iterations)
 
 
 def search_factor_grid(
     splits: DataFrame, folder: str, ranks: Sequence[int], regs: Sequence[float], iteration_counts: Sequence[int]
 ) -> DataFrame:
     """Score every combination on 'train' and 'validation', fitting only those not yet recorded in `folder`."""
-    lines = [_GridLine(splits.sparkSession, folder, AlsStart(rank, reg)) for rank, reg in product(ranks, regs)]
+    spark = splits.sparkSession
+    lines = [_FactorProgress(spark, folder, AlsStart(rank, reg)) for rank, reg in product(ranks, regs)]
     grid = list(product(lines, iteration_counts))
-    if any(count not in line.scores for line, count in grid):
-        with als_trainer(in_splits(splits, "train"), [line.start.rank for line in lines]) as trainer:
-            for count in sorted(iteration_counts):
-                _fit_missing(trainer, lines, count, splits)
+    if not all(line.scores.has(count) for line, count in grid):
+        with als_trainer(in_splits(splits, "train"), max(ranks)) as trainer:
+            in_parallel(spark, (partial(line.train_and_score, trainer, iteration_counts, splits) for line in lines))
 
-    errors = [line.scores[count][-1] for line, count in grid]
-    best = np.argmin([np.inf if error is None else error for error in errors])
+    scores = in_parallel(spark, (line.scores.read(count).first for line, count in grid))
+    best = np.argmin([np.inf if row.validation_rmse is None else row.validation_rmse for row in scores])
     report = [
-        (position, line.start.rank, line.start.reg, count, *line.scores[count], position == best)
+        (position, line.start.rank, line.start.reg, count, *scores[position], position == best)
         for position, (line, count) in enumerate(grid)
     ]
     schema = f"grid_pos int, factor_rank int, reg double, iterations int, {SCORES_SCHEMA}, is_best boolean"
-    return frame_from_rows(splits.sparkSession, report, schema)
+    return frame_from_rows(spark, report, schema)
 
 
 def refit_centers(
-    points: DataFrame, centers: DataFrame, folder: str, iterations: int = 25, save_every: int = 5
+    points: Points, centers: DataFrame, folder: str, iterations: int = 25, save_every: int = 5
 ) -> DataFrame:
     """Run k-means from given `cluster_id, center` rows, keeping their ids and saving every `save_every`.
 
     A center without members stays where it is, and the fit ends early once no center moves. Returns
     `cluster_id, center, member_count, cost`.
     """
-    spark = points.sparkSession
+    spark = centers.sparkSession
     progress = VersionedFolder(spark, folder, CENTERS_SCHEMA)
-    done = _last_saved(progress, iterations)
+    stops, done = _stops(iterations, save_every), _last_saved(progress, iterations)
     saved = progress.read(done) if done else centers
     if done == iterations:
         return saved
     cluster_ids, matrix = load_centers(saved)
-    with cached_points(points) as blocks:
+    with points as blocks:
         [fit] = measure_centers(blocks, [matrix])
-        for stop in _stops(done, iterations, save_every):
-            while done < stop and not np.array_equal(fit.means, fit.centers):
-                [fit], done = measure_centers(blocks, [fit.means]), done + 1
-            if done < stop:
-                break
-            progress.write(stop, fit.to_table(spark, cluster_ids))
+        while done < iterations and not np.array_equal(fit.means, fit.centers):
+            [fit], done = measure_centers(blocks, [fit.means]), done + 1
+            if done in stops:
+                progress.write(done, fit.to_table(spark, cluster_ids))
     return progress.write(iterations, fit.to_table(spark, cluster_ids))

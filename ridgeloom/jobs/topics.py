@@ -5,14 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.jobs.outputs import write_tables
 from ridgeloom.operators.kmeans import fit_kmeans
 from ridgeloom.operators.skip_gram import SkipGramSettings, fit_word_vectors
 from ridgeloom.operators.topics import TopicModel, first_members, label_centers
-from ridgeloom.operators.words import title_vectors
+from ridgeloom.operators.words import cached_title_vectors
 from ridgeloom.runtime import frame_from_rows
 from ridgeloom.sources.folders import require_new
-from ridgeloom.sources.tables import write_table
+from ridgeloom.sources.tables import write_table, write_tables
 
 TOPIC_COUNT = 100
 MAX_ITERATIONS = 25
@@ -29,7 +28,8 @@ def train_topic_model(
     spark = titles.sparkSession
     require_new(spark, folder)
     words = write_table(fit_word_vectors(titles, settings), f"{folder}/word_vectors")
-    [fit] = fit_kmeans(title_vectors(titles, words, settings.dimensions), [k], MAX_ITERATIONS, seed=settings.seed)
+    points = cached_title_vectors(titles, words, settings.dimensions)
+    [fit] = fit_kmeans(points, [k], MAX_ITERATIONS, seed=settings.seed)
     summary = (int(fit.counts.sum()), len(fit.centers), fit.costs.sum())
     written = write_tables(
         folder,

@@ -2,49 +2,58 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.runtime import checkpointed, memory_budget, row_bytes
+from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.runtime import checkpointed, row_bytes
+
+# Adds the current `direction` to any table that has the unknowns' key columns.
+WithDirection = Callable[[DataFrame], DataFrame]
 
 
 class NotConvergedError(RuntimeError):
     """An iterative solver used up its iterations before it reached the requested accuracy."""
 
 
+def _after_step(sums: Sequence[float], step: float) -> float:
+    """The squared length of `residual - step * product`, from the three inner products of the two.
+
+    Cancellation blurs a result far below the previous length, so none is reported.
+    """
+    return max(sums[0] - 2 * step * sums[1] + step * step * sums[2], 1e-14 * sums[0])
+
+
 def solve_positive_definite(
     system: DataFrame,
-    keys: Sequence[str],
-    multiply: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    multiply: Callable[[WithDirection], DataFrame],
     tolerance: float,
     uniform: float = 0.0,
     max_iterations: int = 1000,
 ) -> DataFrame:
     """Solve `A weight = rhs` by conjugate gradients, until the residual's length is within `tolerance`.
 
-    `system` has one row per unknown, with its `keys`, `rhs` and `scale`, a positive estimate of A's
-    diagonal. A is a sparse matrix plus `uniform` in every cell; `multiply` maps `keys, direction` rows to
-    the sparse part's `keys, product` rows. The result is `system` with `weight` for `rhs` and `scale`.
+    The checkpointed `system` has one row per unknown, with its `keys`, `rhs` and `scale`, a positive
+    estimate of A's diagonal. A is a sparse matrix plus `uniform` in every cell, and `multiply` gives the
+    sparse part times the direction as `keys, product` rows. In the result, `weight` replaces `rhs` and `scale`.
 
     An iteration is one product and one aggregate: the next residual's norms follow from the current
     ones, so they need no pass of their own. Only those few numbers leave the executors.
     """
     others = [name for name in system.columns if name not in ("rhs", "scale")]
-    state = checkpointed(
-        system.selectExpr(*others, "scale", "0D AS weight", "rhs AS residual", "rhs / scale AS direction")
-    )
+    state = system.selectExpr(*others, "scale", "0D AS weight", "rhs AS residual", "rhs / scale AS direction")
     [(squared_length, direction_sum, size)] = state.select(
-        F.expr("sum(residual * residual)"), F.sum("direction"), F.sum(row_bytes(state))
+        F.expr("coalesce(sum(residual * residual), 0D)"), F.sum("direction"), F.sum(row_bytes(state))
     ).collect()
-    is_small = (size or 0) <= memory_budget(system.sparkSession)
 
     for _ in range(max_iterations):
-        if math.sqrt(squared_length or 0.0) <= tolerance:
+        if math.sqrt(squared_length) <= tolerance:
             return state.select(*others, "weight")
-        directions = state.select(*keys, "direction")
-        products = multiply(F.broadcast(directions) if is_small else directions)
-        joined = products.join(F.broadcast(state) if is_small else state, list(keys))
+        products = multiply(partial(lookup_join, table=state.select(*keys, "direction"), on=keys, size=size))
+        joined = lookup_join(products, state, keys, size=size)
         state = checkpointed(joined.withColumn("product", F.col("product") + uniform * direction_sum))
         [sums] = state.selectExpr(
             "sum(direction * product) AS curvature",
@@ -56,8 +65,7 @@ def solve_positive_definite(
 
         step = sums.scaled[0] / sums.curvature if sums.curvature else 0.0
         turn = _after_step(sums.scaled, step) / sums.scaled[0] if step else 0.0
-        # Cancellation can only hide a residual below this fraction of the previous one.
-        squared_length = max(_after_step(sums.plain, step), 1e-12 * sums.plain[0])
+        squared_length = _after_step(sums.plain, step)
         direction_sum = sums.linear[0] - step * sums.linear[1] + turn * sums.linear[2]
         state = state.selectExpr(
             *others,
@@ -67,8 +75,3 @@ def solve_positive_definite(
             f"(residual - {step!r}D * product) / scale + {turn!r}D * direction AS direction",
         )
     raise NotConvergedError(f"The residual is still {math.sqrt(squared_length)} after {max_iterations} iterations")
-
-
-def _after_step(sums: Sequence[float], step: float) -> float:
-    """The squared length of `residual - step * product`, from the three inner products of the two."""
-    return max(sums[0] - 2 * step * sums[1] + step * step * sums[2], 0.0)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,15 @@ from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.ratings import SPLITS, in_splits
 from ridgeloom.runtime import frame_from_rows, in_parallel
 from ridgeloom.sources.folders import require_new
-from ridgeloom.sources.tables import write_table
+from ridgeloom.sources.tables import write_tables
+
+SIDES = ("user", "movie")
+FACTORS_SCHEMA = "side string, id bigint, features array<double>"
+
+
+def side_schema(side: str) -> str:
+    """The columns of a model's 'user' or 'movie' table."""
+    return f"{side}_id bigint, features array<double>"
 
 
 @dataclass(frozen=True)
@@ -40,25 +48,26 @@ class FactorModel:
     @classmethod
     def from_table(cls, table: DataFrame, rank: int) -> "FactorModel":
         """The inverse of `to_table`."""
-        sides = (table.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "features") for side in ("user", "movie"))
+        sides = (table.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "features") for side in SIDES)
         return cls(rank, *sides)
 
     def save(self, folder: str) -> None:
         """Write the model to a folder that must not exist. The rank goes last, so a partial copy cannot load."""
         spark = self.users.sparkSession
         require_new(spark, folder)
-        as_doubles = F.col("features").cast("array<double>")
-        tables = {"users": self.users.select("user_id", as_doubles), "movies": self.movies.select("movie_id", as_doubles)}
-        in_parallel(spark, (partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()))
-        write_table(frame_from_rows(spark, [(self.rank,)], "rank int"), f"{folder}/settings")
+        as_doubles = "cast(features AS array<double>) AS features"
+        write_tables(
+            folder,
+            users=self.users.selectExpr("bigint(user_id) AS user_id", as_doubles),
+            movies=self.movies.selectExpr("bigint(movie_id) AS movie_id", as_doubles),
+        )
+        write_tables(folder, settings=frame_from_rows(spark, [(self.rank,)], "rank int"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
         """Read a saved model."""
         [(rank,)] = spark.read.schema("rank int").parquet(f"{folder}/settings").collect()
-        users = spark.read.schema("user_id bigint, features array<double>").parquet(f"{folder}/users")
-        movies = spark.read.schema("movie_id bigint, features array<double>").parquet(f"{folder}/movies")
-        return cls(rank, users, movies)
+        return cls(rank, *(spark.read.schema(side_schema(side)).parquet(f"{folder}/{side}s") for side in SIDES))
 
 
 def join_actuals(predictions: DataFrame, ratings: DataFrame) -> DataFrame:

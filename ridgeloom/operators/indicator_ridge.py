@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.vectors import all_finite
-from ridgeloom.operators.conjugate_gradient import solve_positive_definite
+from ridgeloom.operators.conjugate_gradient import WithDirection, solve_positive_definite
 from ridgeloom.operators.ridge import solve_ridge
 from ridgeloom.runtime import checkpointed, frame_from_columns, memory_budget, row_bytes
 
@@ -72,12 +72,12 @@ def _solve_on_executors(cells: DataFrame, target: str, reg: float, tolerance: fl
     upper = cells.where(~is_moment).withColumn("cell", F.col("cell") + F.when(is_diagonal, reg).otherwise(0.0))
     matrix = upper.union(upper.where(~is_diagonal).select(*OTHER_TERM, *TERM, "cell"))
 
-    def multiply(directions: DataFrame) -> DataFrame:
-        terms = matrix.join(directions.toDF(*OTHER_TERM, "direction"), OTHER_TERM)
-        return terms.groupBy(*TERM).agg(F.expr("sum(cell * direction) AS product"))
+    def multiply(with_direction: WithDirection) -> DataFrame:
+        return with_direction(matrix).groupBy(*OTHER_TERM).agg(F.expr("sum(cell * direction)")).toDF(*TERM, "product")
 
     # No eigenvalue is below reg, so this residual bounds every coefficient's error by the tolerance.
-    return solve_positive_definite(system, TERM, multiply, reg * tolerance).withColumnRenamed("weight", "beta")
+    weights = solve_positive_definite(checkpointed(system), TERM, multiply, reg * tolerance)
+    return weights.withColumnRenamed("weight", "beta")
 
 
 def fit_indicator_ridge(

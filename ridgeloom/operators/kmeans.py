@@ -27,11 +27,21 @@ from ridgeloom.functions.arrays import (
 )
 from ridgeloom.operators.partials import Blocks, cached_blocks
 from ridgeloom.operators.top_matches import Search, top_matches
-from ridgeloom.runtime import broadcasted, collect_if_small, frame_from_columns, memory_budget, require_budget
+from ridgeloom.runtime import (
+    broadcasted,
+    collect_if_small,
+    collect_model,
+    frame_from_columns,
+    memory_budget,
+    require_budget,
+)
 
 SEED_POINTS_PER_CENTER = 50
 SEED_ITERATIONS = 8
 
+# Points that are cached, as blocks of one matrix each, for as long as a fit needs them.
+Points = AbstractContextManager[Blocks]
+
 
 class Clustering(NamedTuple):
     """Centers with the number, squared distance and mean of their nearest points.
@@ -48,7 +58,8 @@ class Clustering(NamedTuple):
         """`cluster_id, center, member_count, cost`, numbered from 0 unless ids are given."""
         ids, id_type = (range(len(self.centers)), "int") if cluster_ids is None else (cluster_ids, "bigint")
         schema = f"cluster_id {id_type}, center array<double>, member_count bigint, cost double"
-        return frame_from_columns(spark, [ids, to_lists(self.centers), self.counts.astype(np.int64), self.costs], schema)
+        columns = [ids, to_lists(self.centers), self.counts.astype(np.int64), self.costs]
+        return frame_from_columns(spark, columns, schema)
 
 
 def nearest_centers(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +77,8 @@ def nearest_centers(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray
     return labels, distances
 
 
-def cached_points(points: DataFrame) -> AbstractContextManager[Blocks]:
-    """Cache the `vector` column as matrices, for the passes inside a `with` block."""
+def cached_points(points: DataFrame) -> Points:
+    """The `vector` column as points for one fit."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray]]:
         return ((to_matrix(batch["vector"]),) for batch in batches)
@@ -149,7 +160,7 @@ def _settle(sample: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def fit_kmeans(
-    points: DataFrame, ks: Sequence[int], max_iterations: int = 25, tolerance: float = 0.003, seed: int = 0
+    points: Points, ks: Sequence[int], max_iterations: int = 25, tolerance: float = 0.003, seed: int = 0
 ) -> list[Clustering]:
     """Cluster all points once for each k, with fewer centers only if there are fewer distinct points.
 
@@ -158,8 +169,8 @@ def fit_kmeans(
     """
     if min(ks) < 1:
         raise ValueError(f"k must be positive, got {min(ks)}")
-    spark = points.sparkSession
-    with cached_points(points) as blocks:
+    with points as blocks:
+        spark = blocks.frame.sparkSession
         row_count, width = point_shape(blocks)
         if row_count == 0:
             return [Clustering(np.empty((0, 0)), np.empty(0), np.empty(0), np.empty((0, 0))) for _ in ks]
@@ -187,9 +198,9 @@ def _as_arrays(centers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def load_centers(centers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the matrix of `cluster_id, center` rows, in id order, as the start of a fit."""
-    table = collect_if_small(centers.select("cluster_id", "center"))
+    table = collect_model(centers.select("cluster_id", "center"), "The table of centers")
     if not table:
-        raise ValueError("A fit needs at least one center, and no more than fit the memory budget")
+        raise ValueError("A fit needs at least one center")
     return _as_arrays(table)
 
 

@@ -1,7 +1,7 @@
 """Sums of model-sized arrays over a table: the step that Gram matrices, k-means and ALS share.
 
 Each task adds its rows into one array, so no key can be hot and the table itself is never shuffled.
-The tasks' arrays are cut into chunks and added in a tree of bounded fan-in.
+The tasks' arrays are cut into chunks and added in a tree.
 """
 
 import math
@@ -35,27 +35,32 @@ def _task_sums(frame: DataFrame, term: BatchTerm) -> DataFrame:
     return frame.mapInArrow(add_batches, "lane bigint, chunk bigint, values binary")
 
 
-def _merge_lanes(partials: DataFrame, lanes: int, target: int) -> DataFrame:
-    def add_group(group: pa.Table) -> pa.Table:
-        total = to_matrix(group["values"]).sum(axis=0)
-        return group.select(["lane", "chunk"]).slice(0, 1).append_column("values", [[total.tobytes()]])
+def _merge_lanes(partials: DataFrame, lanes: int) -> DataFrame:
+    def add_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(to_matrix(batch["values"]).sum(axis=0) for batch in batches)
+        yield pa.record_batch({"lane": [key[0]], "chunk": [key[1]], "values": [total.tobytes()]})
 
-    while lanes > target:
+    groups = partials.withColumn("lane", F.col("lane") % lanes).groupBy("lane", "chunk")
+    return groups.applyInArrow(add_group, partials.schema)
+
+
+def _collect_sum(partials: DataFrame, size: int, lanes: int) -> np.ndarray:
+    while lanes > max(1, min(FAN_IN, memory_budget(partials.sparkSession) // (8 * size))):
         lanes = math.ceil(lanes / FAN_IN)
-        groups = partials.withColumn("lane", F.col("lane") % lanes).groupBy("lane", "chunk")
-        partials = groups.applyInArrow(add_group, partials.schema)
-    return partials
+        partials = _merge_lanes(partials, lanes)
+    table, total = partials.toArrow(), np.zeros(size)
+    for chunk, values in zip(table["chunk"].to_pylist(), table["values"]):
+        total[chunk * CHUNK_SIZE : (chunk + 1) * CHUNK_SIZE] += np.frombuffer(values.as_buffer())
+    return total
 
 
 def sum_to_array(frame: DataFrame, term: BatchTerm, size: int, tasks: int | None = None) -> np.ndarray:
     """The sum of `term(batch)` over all batches, as `size` numbers. The caller has checked `size`."""
-    tasks = frame.rdd.getNumPartitions() if tasks is None else tasks
-    collectable = max(1, min(FAN_IN, memory_budget(frame.sparkSession) // (8 * size)))
-    partials = _merge_lanes(_task_sums(frame, term), tasks, collectable).toArrow()
-    total = np.zeros(size)
-    for chunk, values in zip(partials["chunk"].to_pylist(), partials["values"]):
-        total[chunk * CHUNK_SIZE : (chunk + 1) * CHUNK_SIZE] += np.frombuffer(values.as_buffer())
-    return total
+    if tasks is not None:
+        return _collect_sum(_task_sums(frame, term), size, tasks)
+    # Asking for the number of tasks runs any shuffle in `frame`, and the cache keeps that work.
+    with cached(_task_sums(frame, term)) as partials:
+        return _collect_sum(partials, size, partials.rdd.getNumPartitions())
 
 
 def sum_to_table(frame: DataFrame, term: BatchTerm) -> DataFrame:
@@ -67,33 +72,36 @@ def sum_to_table(frame: DataFrame, term: BatchTerm) -> DataFrame:
                 values = np.frombuffer(packed.as_buffer())
                 yield pa.record_batch({"position": chunk * CHUNK_SIZE + np.arange(len(values)), "value": values})
 
-    lanes = max(2, frame.rdd.getNumPartitions())
-    return _merge_lanes(_task_sums(frame, term), lanes, 1).mapInArrow(to_rows, "position bigint, value double")
+    totals = _merge_lanes(_merge_lanes(_task_sums(frame, term), FAN_IN), 1)
+    return totals.mapInArrow(to_rows, "position bigint, value double")
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table regrouped into rows that each hold a few NumPy arrays.
+    """A table regrouped into rows that each hold a few NumPy arrays, which `decode` gets out of them.
 
     A trainer that reads its input many times pays for the conversion from Spark rows only once.
     """
 
     frame: DataFrame
     tasks: int
+    decode: Callable[[pa.BinaryScalar], tuple] = unpack
 
     def sum(self, term: Callable[..., np.ndarray], size: int) -> np.ndarray:
         """The sum of `term(*arrays)` over all blocks, as `size` numbers."""
+        decode = self.decode
 
         def add_blocks(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(term(*unpack(block)) for block in batch["block"])
+            return sum(term(*decode(block)) for block in batch["block"])
 
         return sum_to_array(self.frame, add_blocks, size, self.tasks)
 
     def map(self, to_rows: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
         """The rows of `to_rows(*arrays)` for all blocks."""
+        decode = self.decode
 
         def map_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (to_rows(*unpack(block)) for batch in batches for block in batch["block"])
+            return (to_rows(*decode(block)) for batch in batches for block in batch["block"])
 
         return self.frame.mapInArrow(map_blocks, schema)
 

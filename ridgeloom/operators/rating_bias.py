@@ -6,15 +6,30 @@ intercept: at the optimum it is the sum of the levels over one more than their n
 leaves a positive definite system in the levels alone, which conjugate gradients solves in a few passes.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.operators.conjugate_gradient import solve_positive_definite
+from ridgeloom.operators.conjugate_gradient import WithDirection, solve_positive_definite
+from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.runtime import cached, checkpointed, frame_from_rows
 
 SCHEMA = "side string, id bigint, rating_count bigint, weight double"
 
 
+def _user_weights(cells: DataFrame, target: str, reg: float) -> DataFrame:
+    """`user_id, user_count, user_weight`: the penalized weight that best explains `target` on a user's cells."""
+    weight = F.expr(f"sum(n * ({target}))") / (F.sum("n") + reg)
+    return cells.groupBy("user_id").agg(F.sum("n").alias("user_count"), weight.alias("user_weight"))
+
+
+def _by_movie(cells: DataFrame, target: str, reg: float, *sums: str) -> DataFrame:
+    """Sums over each movie's cells, which may use those user weights."""
+    joined = cells.join(_user_weights(cells, target, reg).hint("shuffle_hash"), "user_id")
+    return joined.groupBy("movie_id").agg(*map(F.expr, sums))
+
+
 def fit_rating_bias(ratings: DataFrame, reg: float, tolerance: float = 0.01) -> DataFrame:
     """`side, id, rating_count, weight` for the intercept and every user and movie of the valid `ratings`.
 
@@ -22,42 +37,29 @@ def fit_rating_bias(ratings: DataFrame, reg: float, tolerance: float = 0.01) ->
     """
     if reg <= 0:
         raise ValueError(f"reg must be positive, got {reg}")
-    spark, reg = ratings.sparkSession, float(reg)
-    merged = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    reg = float(reg)
+    # Merging repeats first leaves even the busiest user with no more cells than there are movies.
+    merged = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
     with cached(merged.repartition("user_id")) as cells:
-        shrunk_count = F.sum("n") + reg
-
-        def per_movie(per_user: DataFrame, *sums: str) -> DataFrame:
-            joined = cells.join(per_user.hint("shuffle_hash"), "user_id")
-            return joined.groupBy("movie_id").agg(*map(F.expr, sums))
-
-        users = cells.groupBy("user_id").agg(shrunk_count.alias("mass"), (F.sum("total") / shrunk_count).alias("mean"))
+        scale = f"sum(n - n / (user_count + {reg}D) * n) + {reg}D AS scale"
         system = checkpointed(
-            per_movie(
-                users,
-                "sum(n) AS rating_count",
-                "sum(total - n * mean) AS rhs",
-                f"sum(n - n / mass * n) + {reg}D AS scale",
-            )
+            _by_movie(cells, "mean", reg, "sum(n) AS rating_count", "sum(n * (mean - user_weight)) AS rhs", scale)
         )
-        [(movie_count, rating_count)] = system.select(F.count("*"), F.sum("rating_count")).collect()
+        [(movie_count, rating_count)] = system.selectExpr("count(*)", "coalesce(sum(rating_count), 0)").collect()
 
-        def multiply(directions: DataFrame) -> DataFrame:
-            moved = cells.join(directions, "movie_id")
-            shifts = moved.groupBy("user_id").agg((F.expr("sum(n * direction)") / shrunk_count).alias("shift"))
-            joined = moved.join(shifts.hint("shuffle_hash"), "user_id").groupBy("movie_id")
-            return joined.agg(F.expr(f"sum(n * (direction - shift)) + {reg}D * first(direction) AS product"))
+        def multiply(with_direction: WithDirection) -> DataFrame:
+            product = f"sum(n * (direction - user_weight)) + {reg}D * first(direction) AS product"
+            return _by_movie(with_direction(cells), "direction", reg, product)
 
-        # The full objective has no curvature below reg, and its gradient is the residual and the residual's sum.
-        accuracy = reg * tolerance / 2
+        # The objective's curvature is at least reg, and its gradient is the residual together with the residual's sum.
+        accuracy = reg * tolerance / math.sqrt(movie_count + 1)
         levels = solve_positive_definite(system, ["movie_id"], multiply, accuracy, uniform=-reg / (movie_count + 1))
-        intercept = (levels.select(F.sum("weight")).collect()[0][0] or 0.0) / (movie_count + 1)
-
-        explained = cells.join(levels.select("movie_id", "weight"), "movie_id").groupBy("user_id")
-        user_weights = checkpointed(explained.agg(F.sum("n"), F.expr("sum(total - n * weight)") / shrunk_count))
+        [(intercept,)] = levels.selectExpr(f"coalesce(sum(weight), 0D) / {movie_count + 1}").collect()
+        levelled = lookup_join(cells, levels.select("movie_id", "weight"), "movie_id", size=16 * movie_count)
+        users = checkpointed(_user_weights(levelled, "mean - weight", reg))
 
     return (
-        frame_from_rows(spark, [("intercept", 0, rating_count or 0, intercept)], SCHEMA)
+        frame_from_rows(ratings.sparkSession, [("intercept", 0, rating_count, intercept)], SCHEMA)
         .union(levels.select(F.lit("movie"), "movie_id", "rating_count", F.col("weight") - intercept))
-        .union(user_weights.select(F.lit("user"), "*"))
+        .union(users.select(F.lit("user"), "*"))
     )

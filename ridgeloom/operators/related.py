@@ -100,14 +100,13 @@ def _search_cells(routed: DataFrame, search: Search, group_rows: int, tasks: int
     filed = routed.selectExpr("id AS match_id", "vector", "cells[0] AS cell")
     members = filed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k + 1).drop("copy_no")
 
+    kept = f"least(count_if(visit = 0), {search.k + 1} * approx_count_distinct(fingerprint) FILTER (WHERE visit = 0))"
     # One row per cell, and the cells' far larger directions fit the memory budget.
     tiling = F.broadcast(
-        routed.select(F.posexplode("cells").alias("visit", "cell"))
+        routed.select(F.xxhash64("vector").alias("fingerprint"), "cells")
+        .select("fingerprint", F.posexplode("cells").alias("visit", "cell"))
         .groupBy("cell")
-        .agg(
-            F.ceil(F.count("*") / group_rows).alias("blocks"),
-            F.greatest(F.ceil(F.count_if(F.col("visit") == 0) / group_rows), F.lit(1)).alias("shards"),
-        )
+        .agg(F.expr(f"1 + count(*) DIV {group_rows} AS blocks"), F.expr(f"1 + {kept} DIV {group_rows} AS shards"))
     )
     asking = visitors.join(tiling, "cell").withColumn("block", bucket(F.col("blocks"), "query_id"))
     offered = members.join(tiling, "cell").withColumn("shard", bucket(F.col("shards"), "match_id"))

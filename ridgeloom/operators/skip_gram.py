@@ -1,6 +1,5 @@
 """Learning word vectors from titles with `pyspark.ml`'s skip-gram trainer."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.ml.feature import Word2Vec
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from ridgeloom.functions.text import tokens
 from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.words import DIMENSIONS, MIN_COUNT, title_vectors, word_counts
-from ridgeloom.runtime import checkpointed, memory_budget
+from ridgeloom.runtime import checkpointed, memory_budget, task_count
 
 # The tokens that a training task should have at least, and at most.
 MIN_TASK_TOKENS = 8_000
@@ -46,8 +45,7 @@ def _trainable_count(counts: DataFrame, capacity: int) -> int:
 
 
 def _train(titles: DataFrame, settings: SkipGramSettings, min_count: int, token_count: int) -> DataFrame:
-    cores = titles.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(token_count / MIN_TASK_TOKENS)), math.ceil(token_count / MAX_TASK_TOKENS))
+    tasks = task_count(titles.sparkSession, token_count, MIN_TASK_TOKENS, MAX_TASK_TOKENS)
     # A fixed, shuffled order keeps the layout of the input files from affecting the result.
     ordered = titles.repartition(tasks, "title_id").sortWithinPartitions(F.xxhash64("title_id"))
     sentences = ordered.select(tokens("title").alias("sentence"))
@@ -67,10 +65,11 @@ def _train(titles: DataFrame, settings: SkipGramSettings, min_count: int, token_
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def _from_contexts(titles: DataFrame, rare: DataFrame, trained: DataFrame, settings: SkipGramSettings) -> DataFrame:
-    """Vectors for rare words: a small random start plus the mean trained vector of the titles they occur in."""
+def _from_contexts(titles: DataFrame, trained: DataFrame, settings: SkipGramSettings) -> DataFrame:
+    """Vectors for other words: a small random start plus the mean trained vector of the titles they occur in."""
     embedded = title_vectors(titles, trained, settings.dimensions)
-    uses = lookup_join(embedded.select(F.explode(tokens("title")).alias("word"), "vector"), rare, "word", "left_semi")
+    contexts = embedded.select(F.explode(tokens("title")).alias("word"), "vector")
+    uses = lookup_join(contexts, trained.select("word"), "word", "left_anti")
     values = (
         f"avg(vector[{i}]) + xxhash64({settings.seed}, {i}, word) / pow(2, 64) / {settings.dimensions}"
         for i in range(settings.dimensions)
@@ -100,6 +99,5 @@ def fit_word_vectors(titles: DataFrame, settings: SkipGramSettings = SkipGramSet
     else:
         vectors = counts.limit(0).selectExpr("word", "cast(NULL AS array<double>) AS vector")
     if word_count > capacity:
-        rare = counts.where(F.col("occurrences") < min_count)
-        vectors = vectors.union(_from_contexts(titles, rare, vectors, settings))
+        vectors = vectors.union(_from_contexts(titles, vectors, settings))
     return counts.join(vectors, "word")

@@ -29,30 +29,28 @@ BLOCK_ENTRIES = 500_000
 PAIRS_PER_STEP = 2**17
 
 
-class _Band(NamedTuple):
-    """The entries that consecutive rows have in one band."""
+class _Rows(NamedTuple):
+    """The entries that some rows have in one band, and how many each row has."""
 
     lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
-    def shared_with(self, other: "_Band") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = (self.lengths > 0) & (other.lengths > 0)
-        kept = rows.repeat(self.lengths)
-        return self.lengths[rows], self.columns[kept], self.values[kept]
-
 
 def _tile_inputs(block: pa.Table, shares: int) -> Iterator[pa.RecordBatch]:
     """What some whole rows contribute to each tile, addressed to one of the tile's tasks."""
     row_ids, rows = np.unique(block["row"].to_numpy(), return_inverse=True)
-    numbers, columns, values = (block[name].to_numpy() for name in ("band", "column", "value"))
+    bands, columns, values = (block[name].to_numpy() for name in ("band", "column", "value"))
     share = int(mix_bits(row_ids[:1].astype(np.uint64))[0] * shares)
-    bands = {}
-    for number in np.unique(numbers).tolist():
-        inside = numbers == number
-        bands[number] = _Band(np.bincount(rows[inside], minlength=len(row_ids)), columns[inside], values[inside])
-    for first, second in combinations_with_replacement(bands, 2):
-        left, right = bands[first].shared_with(bands[second]), bands[second].shared_with(bands[first])
+    numbers, sizes = np.unique(bands, return_counts=True)
+    entries = dict(zip(numbers.tolist(), np.split(bands.argsort(kind="stable"), sizes.cumsum()[:-1])))
+
+    def shared_rows(band: int, other_band: int) -> tuple:
+        kept = entries[band][np.isin(rows[entries[band]], rows[entries[other_band]], kind="table")]
+        return np.unique(rows[kept], return_counts=True)[1], columns[kept], values[kept]
+
+    for first, second in combinations_with_replacement(entries, 2):
+        left, right = shared_rows(first, second), shared_rows(second, first)
         if len(left[0]):
             task = (second * (second + 1) // 2 + first) * shares + share
             yield pa.record_batch({"task": [task], "is_diagonal": [first == second], "rows": [pack(left, right)]})
@@ -70,7 +68,7 @@ def _entry_pairs(left_lengths: np.ndarray, right_lengths: np.ndarray) -> Iterato
 
 
 def _tile_products(tile: pa.Table) -> pa.Table:
-    left, right = (_Band(*map(np.concatenate, zip(*side))) for side in zip(*map(unpack, tile["rows"])))
+    left, right = (_Rows(*map(np.concatenate, zip(*side))) for side in zip(*map(unpack, tile["rows"])))
     left_ids, left_places = np.unique(left.columns, return_inverse=True)
     right_ids, right_places = np.unique(right.columns, return_inverse=True)
     counts, sums = (np.zeros(len(left_ids) * len(right_ids), dtype) for dtype in (np.int64, np.float64))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.evaluation import interpreted
-from ridgeloom.runtime import frame_from_rows
+from ridgeloom.runtime import collect_model, frame_from_rows
 
 NODE_SCHEMA = (
     "node_id int, feature string, threshold double, left_values array<string>, "
@@ -65,7 +65,7 @@ class Tree:
     def from_table(cls, table: DataFrame) -> "Tree":
         """Load a node table. The count and impurity columns are optional."""
         known = [name for name in Node._fields if name in table.columns]
-        return cls.of(Node(**row.asDict()) for row in table.select(*known).collect())
+        return cls.of(Node(**row) for row in collect_model(table.select(*known), "The tree").to_pylist())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per node."""

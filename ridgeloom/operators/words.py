@@ -1,18 +1,26 @@
 """The words of `title_id, title` rows, and the vectors that a `word, vector` table gives them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.arrays import equal_length_groups, to_lists, to_matrix
+from ridgeloom.functions.arrays import equal_length_groups, to_lists, to_matrix, unpack
 from ridgeloom.functions.text import tokens
-from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.runtime import collect_if_small
+from ridgeloom.operators.kmeans import cached_points
+from ridgeloom.operators.lookup import SAMPLE_SHARE, lookup_join
+from ridgeloom.operators.partials import Blocks, cached_blocks
+from ridgeloom.runtime import broadcasted, checkpointed, collect_if_small, memory_budget
 
 DIMENSIONS = 100
 MIN_COUNT = 5
+# A word of more bytes is joined however common it is, which bounds the size of the broadcast ones.
+LONGEST_COMMON_WORD = 64
 
 
 def title_words(titles: DataFrame) -> DataFrame:
@@ -53,49 +61,97 @@ def look_up_words(words: DataFrame, word_vectors: DataFrame, dimensions: int = D
     return joined.select(*words.columns, F.isnotnull("vector").alias("known"), vector.alias("vector"))
 
 
-def _embed_by_broadcast(titles: DataFrame, word_vectors: pa.Table, dimensions: int) -> DataFrame:
+def _as_arrays(word_vectors: pa.Table, dimensions: int) -> tuple[pa.Array, np.ndarray]:
     matrix = to_matrix(word_vectors["vector"]).reshape(len(word_vectors), dimensions)
-    shared = titles.sparkSession.sparkContext.broadcast((word_vectors["word"].combine_chunks(), matrix))
+    return word_vectors["word"].combine_chunks(), matrix
+
+
+def _number_tokens(token_lists: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions in `words` of all known tokens, and each title's numbers of known and of all tokens."""
+    positions = pc.index_in(token_lists.flatten(), words)
+    owners = token_lists.value_parent_indices().filter(positions.is_valid())
+    known = np.bincount(owners.to_numpy(), minlength=len(token_lists)).astype(np.int32)
+    return positions.drop_null().to_numpy(), known, token_lists.value_lengths().to_numpy()
+
 
-    def find(token_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows = pc.index_in(token_lists.flatten(), shared.value[0])
-        owners = token_lists.value_parent_indices().filter(rows.is_valid())
-        return rows.drop_null().to_numpy(), np.bincount(owners.to_numpy(), minlength=len(token_lists))
+def _mean_vectors(matrix: np.ndarray, positions: np.ndarray, known: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    means = np.zeros((len(known), matrix.shape[1]))
+    for group, members in equal_length_groups(known, matrix.shape[1]):
+        # Adding in a fixed order gives the same bits for the same words in any order.
+        means[group] = matrix.take(np.sort(positions[members]).T, axis=0).sum(axis=0) / lengths[group, None]
+    return means
+
+
+def _embed_by_broadcast(titles: DataFrame, word_vectors: pa.Table, dimensions: int) -> DataFrame:
+    shared = titles.sparkSession.sparkContext.broadcast(_as_arrays(word_vectors, dimensions))
 
     @F.arrow_udf("int")
     def count_known(token_lists: pa.Array) -> pa.Array:
-        return pa.array(find(token_lists)[1], pa.int32())
+        return pa.array(_number_tokens(token_lists, shared.value[0])[1])
 
     @F.arrow_udf("array<double>")
     def mean_vector(token_lists: pa.Array) -> pa.Array:
-        rows, known = find(token_lists)
-        sums = np.zeros((len(token_lists), dimensions))
-        for group, positions in equal_length_groups(known, dimensions):
-            # Adding in a fixed order gives the same bits for the same words in any order.
-            sums[group] = shared.value[1].take(np.sort(rows[positions]).T, axis=0).sum(axis=0)
-        return to_lists(sums / token_lists.value_lengths().to_numpy()[:, None])
+        words, matrix = shared.value
+        return to_lists(_mean_vectors(matrix, *_number_tokens(token_lists, words)))
 
     return titles.withColumns({"known_tokens": count_known(tokens("title")), "vector": mean_vector(tokens("title"))})
 
 
-def _embed_by_join(titles: DataFrame, word_vectors: DataFrame, dimensions: int) -> DataFrame:
-    means = ", ".join(f"sum(vector[{i}]) / count(*)" for i in range(dimensions))
-    embedded = (
-        look_up_words(title_words(titles), word_vectors, dimensions)
+def _common_words(titles: DataFrame, word_vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The vectors of as many of the titles' most common words, going by a sample, as fit the memory budget."""
+    capacity = memory_budget(titles.sparkSession) // (8 * dimensions + LONGEST_COMMON_WORD)
+    counts = word_counts(titles.sample(SAMPLE_SHARE, seed=0)).where(F.octet_length("word") <= LONGEST_COMMON_WORD)
+    return checkpointed(word_vectors.join(counts.orderBy(F.desc("occurrences")).limit(capacity), "word", "left_semi"))
+
+
+def _embed_in_two_parts(titles: DataFrame, word_vectors: DataFrame, dimensions: int) -> DataFrame:
+    common = _common_words(titles, word_vectors, dimensions)
+    rare_tokens = title_words(titles).join(F.broadcast(common.select("word")), "word", "left_anti")
+    sums = ", ".join(f"sum(vector[{i}])" for i in range(dimensions))
+    rare = (
+        lookup_join(rare_tokens, word_vectors, "word")
         .groupBy("title_id")
-        .agg(F.expr("int(count_if(known)) AS known_tokens"), F.expr(f"array({means}) AS vector"))
+        .agg(F.expr("int(count(*)) AS rare_tokens"), F.expr(f"array({sums}) AS rare_sum"))
+    )
+    parts = _embed_by_broadcast(titles.join(rare, "title_id", "left"), common.toArrow(), dimensions)
+    whole = "zip_with(vector, rare_sum, (mean, total) -> mean + total / token_count)"
+    return parts.selectExpr(
+        *titles.columns,
+        "known_tokens + coalesce(rare_tokens, 0) AS known_tokens",
+        f"coalesce({whole}, vector) AS vector",
     )
-    return titles.join(embedded, "title_id")
 
 
 def title_vectors(titles: DataFrame, word_vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Add `token_count`, `known_tokens` and `vector`, the mean over all tokens with zeros for unknown ones.
 
-    Word vectors within the memory budget are broadcast and the titles are not shuffled. More are joined
-    to the tokens, with common words salted.
+    Word vectors within the memory budget are broadcast and the titles are not shuffled. Of a larger table
+    the common words are still broadcast, so that only the few rare tokens are joined to their vectors.
     """
-    counted = titles.withColumn("token_count", F.size(tokens("title")))
-    small = collect_if_small(word_vectors.select("word", "vector"))
+    counted, word_vectors = titles.withColumn("token_count", F.size(tokens("title"))), word_vectors["word", "vector"]
+    small = collect_if_small(word_vectors)
     if small is None:
-        return _embed_by_join(counted, word_vectors, dimensions)
+        return _embed_in_two_parts(counted, word_vectors, dimensions)
     return _embed_by_broadcast(counted, small, dimensions)
+
+
+@contextmanager
+def cached_title_vectors(titles: DataFrame, word_vectors: DataFrame, dimensions: int = DIMENSIONS) -> Iterator[Blocks]:
+    """The vectors of `title_vectors` as points for k-means.
+
+    Where the word vectors can be broadcast, only word numbers are cached. They take a twentieth of the
+    space, and adding up the vectors in every pass is faster than reading them.
+    """
+    small = collect_if_small(word_vectors["word", "vector"])
+    if small is None:
+        with cached_points(title_vectors(titles, word_vectors, dimensions)) as blocks:
+            yield blocks
+        return
+
+    with broadcasted(titles.sparkSession, _as_arrays(small, dimensions)) as shared:
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            return (_number_tokens(batch["tokens"], shared.value[0]) for batch in batches)
+
+        with cached_blocks(titles.select(tokens("title").alias("tokens")), to_blocks) as blocks:
+            yield replace(blocks, decode=lambda block: (_mean_vectors(shared.value[1], *unpack(block)),))

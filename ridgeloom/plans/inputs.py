@@ -46,7 +46,8 @@ SERVED_TREE = Tree.of(
 
 def dat_file(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     """`line_id, line` for one of the files in `dat_lines`."""
-    return read_table(spark, folder, "dat_lines").where(F.col("file_name") == file_name).select("line_id", "line")
+    lines = read_table(spark, folder, "dat_lines").where(F.col("file_name") == file_name)
+    return spread(lines.select("line_id", "line"))
 
 
 def rating_splits(spark: SparkSession, folder: str) -> DataFrame:

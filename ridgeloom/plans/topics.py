@@ -10,7 +10,7 @@ from ridgeloom.functions.text import tokens
 from ridgeloom.jobs.resumable import refit_centers
 from ridgeloom.jobs.topics import TOPIC_COUNT, discover_topics, label_new_titles
 from ridgeloom.operators import topics, words
-from ridgeloom.operators.kmeans import fit_kmeans
+from ridgeloom.operators.kmeans import Points, fit_kmeans
 from ridgeloom.operators.related import related_articles
 from ridgeloom.operators.skip_gram import fit_word_vectors
 from ridgeloom.plans import inputs
@@ -21,6 +21,10 @@ TRAINING_CUTOFF = datetime(2022, 12, 1, tzinfo=UTC)
 SWEPT_TOPIC_COUNTS = (25, 50, 100, 200)
 
 
+def _points(spark: SparkSession, folder: str) -> Points:
+    return words.cached_title_vectors(inputs.titles(spark, folder), read_table(spark, folder, "word_vectors"))
+
+
 def _members(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.saved_topics(spark, folder).assign(inputs.titles(spark, folder))
 
@@ -82,7 +86,7 @@ def related_titles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     """A hundred centers learned from the headlines' vectors, written as a table."""
-    [fit] = fit_kmeans(embed_titles(spark, folder), [TOPIC_COUNT])
+    [fit] = fit_kmeans(_points(spark, folder), [TOPIC_COUNT])
     centers = fit.to_table(spark).withColumnRenamed("member_count", "title_count")
     return write_table(centers, scratch_folder(spark, "centers"))
 
@@ -90,13 +94,13 @@ def title_kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
 def title_kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
     """The saved centers, refitted to the current headlines under their own ids."""
     centers = read_table(spark, folder, "topic_centers")
-    refitted = refit_centers(embed_titles(spark, folder), centers, scratch_folder(spark, "centers"))
+    refitted = refit_centers(_points(spark, folder), centers, scratch_folder(spark, "centers"))
     return refitted.withColumnRenamed("member_count", "title_count")
 
 
 def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Clusterings of several sizes with their within-cluster sums of squares, to choose the number of topics."""
-    fits = fit_kmeans(embed_titles(spark, folder), SWEPT_TOPIC_COUNTS)
+    fits = fit_kmeans(_points(spark, folder), SWEPT_TOPIC_COUNTS)
     tables = (
         fit.to_table(spark).select(F.lit(k), "cluster_id", "center", "member_count", F.lit(float(fit.costs.sum())))
         for k, fit in zip(SWEPT_TOPIC_COUNTS, fits)

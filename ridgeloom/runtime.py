@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared scratch space, checkpoints, caching and size-checked broadcasts."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MEMORY_BUDGET_SETTING = "spark.ridgeloom.memoryBudgetBytes"
 DEFAULT_MEMORY_BUDGET = 128 * 2**20
 LOCAL_PARTITION_BYTES = 2**19
+MAX_PARALLEL_ACTIONS = 6
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,9 +73,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
+    """One task per core, unless that leaves each with less than `least` or more than `most` of `amount`."""
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(amount / least)), math.ceil(amount / most))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
@@ -110,12 +117,20 @@ def collect_if_small(frame: DataFrame) -> pa.Table | None:
 
 
 def is_auto_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's own size check would broadcast `frame` in a join, so that measuring it is pointless."""
-    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Whether `frame` comes from files so small that Spark's own size check broadcasts it in any join."""
+    if not frame.inputFiles():
+        return False
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimate <= min(threshold, memory_budget(frame.sparkSession))
 
 
+def collect_model(frame: DataFrame, what: str) -> pa.Table:
+    """All rows of a model that is of no use unless it fits the memory budget."""
+    require_budget(frame.sparkSession, measure_bytes(frame), what)
+    return frame.toArrow()
+
+
 def require_budget(spark: SparkSession, size: int, what: str) -> None:
     """Fail before allocating a model whose chosen dimensions exceed the memory budget."""
     if size > memory_budget(spark):

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,4 +20,8 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("ridgeloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Left unset, this follows the number of live executors, and files would be cut differently from pass to pass.
+    if spark.conf.get(SPLITS_SETTING, None) is None:
+        spark.conf.set(SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark

@@ -84,7 +84,7 @@ def parse_flights(lines: DataFrame) -> ParsedLines:
 
     A rejected line has its `field_count` and a `reason`: 'short', or the name of its first bad field.
     """
-    checked = lines.withColumn("reason", _rejection_reason())
+    checked = lines.withColumn("reason", computed_once(_rejection_reason()))
     valid = checked.where("reason IS NULL").select("line_id", computed_once(_fields()).alias("fields"))
     typed = (
         f"try_cast(get(fields, {position}) AS {field.data_type}) AS {name}"

@@ -21,12 +21,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names inside a folder, sorted; none if it does not exist."""
+def names_like(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The sorted names inside a folder that match a regular expression; none if there is no such folder."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Fetched as one '{a,b}' string, not name by name: a stream's folder grows by an entry per batch.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return sorted(re.findall(f"/({pattern})[,}}]", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)))
 
 
 def require_new(spark: SparkSession, path: str) -> None:
@@ -48,8 +50,8 @@ class VersionedFolder:
     schema: str
 
     def _attempts(self) -> list[tuple[int, str]]:
-        matches = (re.fullmatch(r"v(\d+)-[0-9a-f]+", name) for name in children(self.spark, self.path))
-        return [(int(match[1]), f"{self.path}/{match[0]}") for match in matches if match]
+        names = names_like(self.spark, self.path, r"v\d+-[0-9a-f]+")
+        return [(int(name[1 : name.index("-")]), f"{self.path}/{name}") for name in names]
 
     def _is_complete(self, attempt: str) -> bool:
         return exists(self.spark, f"{attempt}/_SUCCESS")

@@ -5,6 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.runtime import checkpointed
+from ridgeloom.session import SPLITS_SETTING
+
 
 class MalformedInputError(ValueError):
     """Raised in strict mode for input that tolerant mode would set aside."""
@@ -26,20 +30,24 @@ class ParsedLines(NamedTuple):
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`line_id, line` for text files, numbered from 1 by file name and then position.
 
-    The numbers do not depend on how Spark cuts the files. Each split is counted where it is read, and
-    only the counts meet in one place: a row per split, which is less than Spark's own list of splits.
+    The numbers do not depend on how Spark cuts the files. A first pass counts the lines of each split,
+    and only those counts meet in one place; the lines are never shuffled. Later passes must cut the files
+    in the same way, and fail if they do not.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    split = ["file", "start", "length", "task"]
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length AS length",
+        "spark_partition_id() AS task",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
     )
-    splits = lines.groupBy("file", "start").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("position").alias("last"))
     shift = F.sum("size").over(Window.orderBy("file", "start")) - F.col("last")
-    shifts = splits.select("file", "start", shift.alias("shift"))
-    numbered = lines.join(F.broadcast(shifts), ["file", "start"])
-    return numbered.select((F.col("position") + F.col("shift")).alias("line_id"), "line")
+    shifted = lookup_join(lines, checkpointed(sizes.select(*split, shift.alias("shift"))), split, "left")
+    changed = F.raise_error("The files or their splits changed; if executors come and go, set " + SPLITS_SETTING)
+    return shifted.select((F.col("position") + F.coalesce("shift", changed)).alias("line_id"), "line")
 
 
 def read_titles(spark: SparkSession, path: str) -> DataFrame:

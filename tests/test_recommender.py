@@ -34,22 +34,18 @@ def saved_sides(spark, folder):
 
 @pytest.fixture
 def trainings(monkeypatch):
-    """Records `(models, iterations)` of each training call, and fails the call numbered `fail_at`."""
+    """Lists `(reg, iterations)` of each training. The first one that continues a model of its reg fails."""
+    finished, failed, train = [], set(), BroadcastTrainer.train
 
-    class Log(list):
-        fail_at = None
-
-    log, train = Log(), BroadcastTrainer.train
-
-    def logged(self, starts, iterations):
-        if len(log) == log.fail_at:
-            log.fail_at = None
+    def logged(self, start, iterations):
+        if start.reg in dict(finished).keys() - failed:
+            failed.add(start.reg)
             raise InterruptedError
-        log.append((len(starts), iterations))
-        return train(self, starts, iterations)
+        finished.append((start.reg, iterations))
+        return train(self, start, iterations)
 
     monkeypatch.setattr(BroadcastTrainer, "train", logged)
-    return log
+    return finished
 
 
 def test_fitted_factors_beat_the_mean_on_held_out_ratings(spark, tables):
@@ -78,11 +74,10 @@ def test_warm_start_matches_plain_alternation(spark, any_tables):
 
 def test_warm_start_goes_on_after_a_stop(spark, odd_tables, tmp_path, trainings):
     train, start = training_split(spark, odd_tables), AlsStart(8, 0.1, inputs.saved_factors(spark, odd_tables, "movie"))
-    trainings.fail_at = 1
     with pytest.raises(InterruptedError):
         resumable.retrain_factors(train, start, str(tmp_path), iterations=5, save_every=2)
     resumed = resumable.retrain_factors(train, start, str(tmp_path), iterations=5, save_every=2)
-    assert trainings == [(1, 2), (1, 2), (1, 1)]
+    assert trainings == [(0.1, 2), (0.1, 2), (0.1, 1)]
     saved = brute_force.saved_vectors(odd_tables, "movie")
     expected = brute_force.alternate(brute_force.split_ratings(odd_tables, "train"), saved, 5)
     for found, wanted in zip(sides(resumed.to_table()), expected):
@@ -104,17 +99,16 @@ def test_grid_search_prefers_the_small_penalty(spark, tables):
 
 
 def test_grid_search_fits_only_the_missing_models(spark, odd_tables, tmp_path, trainings):
-    def search(name, regs):
+    def search(name):
         splits = inputs.rating_splits(spark, odd_tables)
-        return resumable.search_factor_grid(splits, str(tmp_path / name), [3], regs, [1, 3])
+        return resumable.search_factor_grid(splits, str(tmp_path / name), [3], [0.1, 10.0], [1, 3])
 
-    trainings.fail_at = 1
     with pytest.raises(InterruptedError):
-        search("stopped", [0.1, 10.0])
-    resumed = search("stopped", [0.1, 10.0, 1.0])
-    assert_same_table(search("stopped", [0.1, 10.0, 1.0]), resumed)
-    assert trainings == [(2, 1), (1, 1), (3, 2)]
-    assert_same_table(search("whole", [0.1, 10.0, 1.0]), resumed)
+        search("stopped")
+    resumed = search("stopped")
+    assert_same_table(search("stopped"), resumed)
+    assert sorted(trainings) == [(0.1, 1), (0.1, 2), (10.0, 1), (10.0, 2)]
+    assert_same_table(search("whole"), resumed)
 
 
 def test_a_reloaded_model_gives_the_same_scores(spark, any_tables):

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ridgeloom.jobs import ingest
 from ridgeloom.sources.flight_files import parse_flights
@@ -28,6 +29,12 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
         assert rows(read_titles(spark, str(tmp_path))) == list(enumerate(lines, 1))
 
 
+def test_lines_are_never_misnumbered_when_the_splits_change(spark, tmp_path, configured):
+    lines = text_file(spark, tmp_path / "a.txt", map(str, range(100)))
+    with configured({"spark.sql.files.maxPartitionBytes": 97}), pytest.raises(PySparkException, match="splits changed"):
+        lines.select("line_id").collect()
+
+
 def test_rating_load_quarantines_malformed_lines_unchanged(spark, tmp_path):
     lines = text_file(spark, tmp_path / "ratings.dat", ["1::2::3.5::4", " 1::2::3::4", "", "+01::-2:: 4e0 ::-5"])
     assert rows(ingest.load_ratings(lines, str(tmp_path / "out"))) == [(1, 1, 2, 3.5, 4), (4, 1, -2, 4.0, -5)]

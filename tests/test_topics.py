@@ -8,7 +8,7 @@ import pytest
 from ridgeloom.jobs import resumable
 from ridgeloom.jobs.recommender import cluster_tastes
 from ridgeloom.jobs.topics import discover_topics, label_new_titles
-from ridgeloom.operators.kmeans import fit_kmeans
+from ridgeloom.operators.kmeans import cached_points, fit_kmeans
 from ridgeloom.operators.related import approximate_neighbours
 from ridgeloom.operators.skip_gram import SkipGramSettings, fit_word_vectors
 from ridgeloom.operators.topics import label_centers
@@ -84,6 +84,18 @@ def test_a_vocabulary_beyond_the_budget_keeps_every_word(spark, tables, budget):
     assert neighbour_advantage(table, titles) > 0.03
 
 
+def test_titles_embed_alike_when_only_common_words_are_broadcast(spark, tables, budget):
+    expected = topics.embed_titles(spark, tables).toArrow()
+    with budget(100_000):
+        assert_same_table(topics.embed_titles(spark, tables), expected)
+
+
+def test_centers_refit_alike_beyond_the_budget(spark, odd_tables, budget):
+    expected = topics.title_kmeans_warm_start(spark, odd_tables)
+    with budget(8000):
+        assert_same_table(topics.title_kmeans_warm_start(spark, odd_tables), expected)
+
+
 def test_word_vectors_do_not_depend_on_the_input_layout(spark, odd_tables):
     titles = read_table(spark, odd_tables, "headlines")
     assert_same_table(fit_word_vectors(titles.repartition(7)), fit_word_vectors(titles), tolerance=0)
@@ -132,14 +144,14 @@ def test_taste_clusters_list_their_best_movies(spark, any_tables, tmp_path):
 
 def test_kmeans_finds_rare_points_among_many_copies(spark):
     points = spark.range(20_000).selectExpr("array(if(id < 12, double(id + 1), 0D), 1D) AS vector")
-    ten, twenty = fit_kmeans(points, [10, 20])
+    ten, twenty = fit_kmeans(cached_points(points), [10, 20])
     assert (len(ten.centers), len(twenty.centers)) == (10, 13)
     assert twenty.costs.sum() == 0 and twenty.counts.sum() == 20_000
 
 
 def test_kmeans_does_not_depend_on_partitioning(spark, small_tables):
     points = topics.embed_titles(spark, small_tables)
-    [first], [second] = (fit_kmeans(points.repartition(count), [5]) for count in (1, 7))
+    [first], [second] = (fit_kmeans(cached_points(points.repartition(count)), [5]) for count in (1, 7))
     np.testing.assert_allclose(first.centers, second.centers, atol=1e-9)
 
 
@@ -171,7 +183,8 @@ def test_warm_start_goes_on_after_a_stop(spark, tables, tmp_path, monkeypatch):
 
     def refit():
         centers = read_table(spark, tables, "topic_centers")
-        return resumable.refit_centers(topics.embed_titles(spark, tables), centers, str(tmp_path), 4, save_every=2)
+        points = cached_points(topics.embed_titles(spark, tables))
+        return resumable.refit_centers(points, centers, str(tmp_path), 4, save_every=2)
 
     monkeypatch.setattr(resumable, "measure_centers", stop_once)
     with pytest.raises(InterruptedError):
