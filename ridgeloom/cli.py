@@ -14,7 +14,8 @@ from ridgeloom.plans.registry import all_queries
 from ridgeloom.session import build_session
 from ridgeloom.sources.flight_files import ingest_report, parse_flights
 from ridgeloom.sources.tables import write_table
-from ridgeloom.sources.text import read_lines, read_titles
+from ridgeloom.sources.text import read_lines, read_titles, stream_file_paths
+from ridgeloom.streaming.flights import FlightFileIngest
 
 
 def load_ratings(spark: SparkSession, files: str, output: str, strict: bool = False) -> DataFrame:
@@ -35,6 +36,13 @@ def load_flights(spark: SparkSession, files: str, output: str) -> DataFrame:
     return ingest_report(lines)
 
 
+def watch_flights(spark: SparkSession, folder: str, state: str, interval: str = "") -> DataFrame:
+    """Load the flight files that are new in a folder; with an interval such as '1 minute', keep doing so."""
+    job = FlightFileIngest(spark, state)
+    job.start(stream_file_paths(spark, folder), interval).awaitTermination()
+    return job.counts.read()
+
+
 def train_recommender(spark: SparkSession, folder: str, model: str, strict: bool = False) -> DataFrame:
     """Tune a factor model on a folder's ratings.dat and movies.dat, and save the winner."""
     return recommender.train_recommender_from_files(spark, folder, model, strict)
@@ -95,6 +103,7 @@ COMMANDS = (
     load_ratings,
     load_catalog,
     load_flights,
+    watch_flights,
     train_recommender,
     serve_requests,
     find_topics,

@@ -81,9 +81,12 @@ def take_best(merits: np.ndarray, count: int) -> np.ndarray:
     return best
 
 
-def slabs(rows: int, columns: int) -> Iterator[slice]:
-    """Row ranges that cut a rows-by-columns computation into cache-sized pieces."""
-    step = max(16, SLAB_CELLS // max(columns, 1))
+def slabs(rows: int, columns: int, min_rows: int = 1) -> Iterator[slice]:
+    """Row ranges that cut a rows-by-columns computation into cache-sized pieces.
+
+    A matrix product rereads its other factor for every piece, so give it that factor's height as `min_rows`.
+    """
+    step = max(1, min_rows, SLAB_CELLS // max(columns, 1))
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 

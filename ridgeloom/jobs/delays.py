@@ -87,7 +87,9 @@ def compare_trees(
     report = [
         (
             position,
-            *settings,
+            settings.impurity,
+            settings.max_depth,
+            settings.max_bins,
             train_rows,
             test_rows,
             test_delayed,

@@ -89,14 +89,16 @@ def error_sums(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_rmse(sums: DataFrame) -> DataFrame:
+    """Add to `error_sums` rows their `rmse`; null where nothing was scored."""
+    return sums.withColumn("rmse", F.sqrt(F.try_divide("squared_error", "scored_rows")))
+
+
 def errors_by_genre(model: FactorModel, ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """`genre, rating_count, scored_rows, rmse`. Ratings are reduced per movie before genres multiply them."""
     per_genre = error_sums(model, ratings, "movie_id").join(movie_genres(catalog), "movie_id").groupBy("genre")
-    return per_genre.agg(
-        F.sum("rating_count").alias("rating_count"),
-        F.sum("scored_rows").alias("scored_rows"),
-        F.expr("sqrt(try_divide(sum(squared_error), sum(scored_rows))) AS rmse"),
-    )
+    sums = per_genre.agg(*(F.sum(name).alias(name) for name in ("rating_count", "scored_rows", "squared_error")))
+    return with_rmse(sums).drop("squared_error")
 
 
 def mean_baseline(splits: DataFrame) -> DataFrame:

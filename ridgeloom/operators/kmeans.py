@@ -68,7 +68,7 @@ def nearest_centers(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray
     candidates = centers[distinct]
     half_norms = row_dots(candidates, candidates) / 2
     labels, distances = np.empty(len(points), np.int64), np.empty(len(points))
-    for slab in slabs(len(points), max(candidates.shape)):
+    for slab in slabs(len(points), max(candidates.shape), candidates.shape[1]):
         merits = points[slab] @ candidates.T
         merits -= half_norms
         labels[slab] = distinct[merits.argmax(axis=1)]

@@ -52,8 +52,8 @@ def recommend_for_requests(
     The candidates are the movies whose genres string contains the requested text, ignoring case; movies
     already rated stay in. The genre is applied before the best are taken.
     """
-    distinct = requests.select("request_id", "user_id", folded("genre")).distinct().toDF("query_id", "user_id", "needle")
-    queries = lookup_join(distinct, model.users.selectExpr("user_id", "features AS vector"), "user_id")
+    asked = requests.select("request_id", "user_id", folded("genre")).toDF("query_id", "user_id", "needle")
+    queries = lookup_join(asked.distinct(), model.users.selectExpr("user_id", "features AS vector"), "user_id")
     genres = catalog.select(F.col("movie_id").alias("match_id"), folded("genres").alias("text"))
     matches = top_matches(queries, _candidates(model.movies).join(genres, "match_id"), Search(k))
     lists = matches.selectExpr("query_id AS request_id", "place", "user_id", "match_id AS movie_id", "score")
@@ -89,7 +89,8 @@ def nearest_movies(movies: DataFrame, catalog: DataFrame, k: int = LIST_LENGTH)
 
 def favourites_of_centers(centers: DataFrame, movies: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Add to `cluster_id, center` rows the `movie_ids` that score best with each center."""
-    matches = top_matches(centers.selectExpr("cluster_id AS query_id", "center AS vector"), _candidates(movies), Search(k))
+    queries = centers.selectExpr("cluster_id AS query_id", "center AS vector")
+    matches = top_matches(queries, _candidates(movies), Search(k))
     lists = matches.groupBy(F.col("query_id").alias("cluster_id")).agg(
         F.expr("sort_array(collect_list(struct(place, match_id))).match_id AS movie_ids")
     )

@@ -55,7 +55,7 @@ def _fit_cells(vectors: DataFrame, count: int, seeds: np.ndarray) -> np.ndarray:
 def _nearest_cells(vectors: np.ndarray, cells: np.ndarray, count: int) -> np.ndarray:
     """Each vector's `count` nearest cells, the very nearest first."""
     nearest = np.empty((len(vectors), count), np.int32)
-    for slab in slabs(len(vectors), len(cells)):
+    for slab in slabs(len(vectors), *cells.shape):
         nearest[slab] = take_best(vectors[slab] @ cells.T, count)
     return nearest
 

@@ -9,7 +9,7 @@ shards' winners are merged.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +85,11 @@ class CandidateIndex:
         if "needle" not in queries.schema.names:
             yield queries, None
             return
-        for needle in queries["needle"].unique():
-            matches = pc.match_substring(self.table["text"], needle.as_py()).to_numpy()
-            yield queries.filter(pc.equal(queries["needle"], needle)), np.where(matches, 0.0, -np.inf)
+        ordered = queries.sort_by("needle")
+        runs = pc.run_end_encode(ordered["needle"])
+        for needle, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            matches = pc.match_substring(self.table["text"], needle).to_numpy()
+            yield ordered[start:stop], np.where(matches, 0.0, -np.inf)
 
     def _merits(self, vectors: np.ndarray) -> np.ndarray:
         """A matrix whose rows rank the candidates as the scores do."""
@@ -104,7 +106,7 @@ class CandidateIndex:
         """The positions of each query's best candidates; -1 where they run out."""
         winners = np.empty((len(vectors), min(self.search.k, len(self.ids))), np.int64)
         barred = self._barred(queries)
-        for slab in slabs(len(vectors), len(self.ids)):
+        for slab in slabs(len(vectors), *self.vectors.shape):
             merits = self._merits(vectors[slab])
             if penalty is not None:
                 merits += penalty

@@ -43,11 +43,16 @@ IMPURITIES = {"gini": _gini, "entropy": _entropy}
 
 
 class TreeSettings(NamedTuple):
-    """How to grow a tree: 'gini' or 'entropy', its greatest depth, and the bins per numeric feature."""
+    """How to grow a tree: 'gini' or 'entropy', its greatest depth, and the bins per numeric feature.
+
+    A category value with fewer than `min_category_rows` rows at a node is treated there like an unknown
+    one. Its rate is mostly noise, and with hundreds of such values that noise would win every split.
+    """
 
     impurity: str = "gini"
     max_depth: int = 3
     max_bins: int = 500
+    min_category_rows: int = 5
 
 
 class _Binning(NamedTuple):
@@ -76,7 +81,7 @@ class _Grower:
     """Grows one tree over blocks of `(bins, labels)`."""
 
     def __init__(self, blocks: Blocks, binnings: Sequence[_Binning], settings: TreeSettings):
-        self.blocks, self.binnings, self.max_depth = blocks, binnings, settings.max_depth
+        self.blocks, self.binnings, self.settings = blocks, binnings, settings
         self.impurity = IMPURITIES[settings.impurity]
         self.starts = np.cumsum([0, *(binning.size for binning in binnings)])
         self.branches: list[_Branch] = []
@@ -102,7 +107,7 @@ class _Grower:
 
     def _can_split(self, branch: int) -> bool:
         node = self.branches[branch].node
-        return node.impurity > 0 and node.node_id < 2**self.max_depth
+        return node.impurity > 0 and node.node_id < 2**self.settings.max_depth
 
     def _histograms(self, opened: Sequence[int]) -> np.ndarray:
         """Label counts by opened branch and bin, from one pass over the blocks."""
@@ -136,13 +141,15 @@ class _Grower:
 
     def _best_prefix(self, binning: _Binning, counts: np.ndarray) -> tuple[float, np.ndarray]:
         """The gain and the left bins of one feature's best split."""
-        order = np.arange(len(counts))
+        rows = counts.sum(axis=1)
         if binning.bounds is None:
-            present = order[counts.any(axis=1)]
-            order = present[np.argsort(-counts[present, 1] / counts[present].sum(axis=1), kind="stable")]
-        if len(order) < 2 or not counts.any():
+            common = np.flatnonzero(rows >= max(1, self.settings.min_category_rows))
+            order = common[np.argsort(-counts[common, 1] / rows[common], kind="stable")]
+        else:
+            order = np.arange(len(binning.bounds))
+        if not len(order):
             return 0.0, order
-        total, left = counts.sum(axis=0), counts[order].cumsum(axis=0)[:-1]
+        total, left = counts.sum(axis=0), counts[order].cumsum(axis=0)
         drop = self._weighted_impurity(total) - self._weighted_impurity(left) - self._weighted_impurity(total - left)
         gains = np.where(binning.usable, drop / total.sum(), 0.0)
         return gains.max(), order[: gains.argmax() + 1]
@@ -154,7 +161,7 @@ class _Grower:
         branch.node = self._leaf(node_id, total)
         gains, left_bins = zip(*map(self._best_prefix, self.binnings, counts))
         slot = int(np.argmax(gains))
-        if gains[slot] <= MIN_GAIN or self.max_depth == 0:
+        if gains[slot] <= MIN_GAIN or self.settings.max_depth == 0:
             return []
 
         binning, left = self.binnings[slot], np.sort(left_bins[slot])
@@ -183,7 +190,8 @@ def fit_trees(
             raise ValueError(f"Invalid tree settings: {settings}")
     spark = examples.sparkSession
     bin_counts = {settings.max_bins for settings in grid}
-    cuts, categories = in_parallel(spark, [partial(exact_cuts, examples, layout.numeric, bin_counts), dictionary.values])
+    find_cuts = partial(exact_cuts, examples, layout.numeric, bin_counts)
+    cuts, categories = in_parallel(spark, [find_cuts, dictionary.values])
     categories |= {name: [str(value + 1) for value in range(arity)] for name, arity in layout.ranges.items()}
     bounds = {name: np.unique(np.concatenate([cuts[name, bins] for bins in bin_counts])) for name in layout.numeric}
     slot_bounds = [bounds.get(name) for name in layout.slots]

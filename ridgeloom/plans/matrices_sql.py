@@ -63,7 +63,8 @@ GROUP BY table_name
 """
 
 LINEAR_PREDICT = f"""
-SELECT row_id, CASE WHEN len(x) = 3 AND {_FINITE_ELEMENTS} = 3 THEN 3 + 25 * x[1] + 10 * x[2] - 4 * x[3] END AS prediction,
+SELECT row_id,
+       CASE WHEN len(x) = 3 AND {_FINITE_ELEMENTS} = 3 THEN 3 + 25 * x[1] + 10 * x[2] - 4 * x[3] END AS prediction,
        CASE WHEN isfinite(y) THEN y - prediction END AS residual
 FROM regression_rows
 """

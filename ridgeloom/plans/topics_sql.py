@@ -3,7 +3,8 @@
 _TOKENS = "tokenized AS (SELECT title_id, string_split(rtrim(title, ' '), ' ') AS tokens FROM headlines)"
 
 _WORDS = f"""{_TOKENS},
-words AS (SELECT title_id, (generate_subscripts(tokens, 1) - 1)::INT AS token_no, unnest(tokens) AS word FROM tokenized)"""
+words AS (
+    SELECT title_id, (generate_subscripts(tokens, 1) - 1)::INT AS token_no, unnest(tokens) AS word FROM tokenized)"""
 
 _ZEROS = "list_transform(range(100), lambda i: 0::DOUBLE)"
 
@@ -70,7 +71,8 @@ LABEL_TOPICS = f"""
 WITH {_MEASURED_WORDS},
 nearest AS (
     SELECT cluster_id, word,
-           coalesce(list_dot_product(center, v) / nullif(sqrt(list_dot_product(center, center)) * length, 0), 0) AS cosine,
+           coalesce(list_dot_product(center, v)
+                    / nullif(sqrt(list_dot_product(center, center)) * length, 0), 0) AS cosine,
            row_number() OVER (PARTITION BY cluster_id ORDER BY round(cosine, 9) DESC, word) AS place
     FROM topic_centers, measured QUALIFY place <= 5)
 SELECT cluster_id, list(word ORDER BY place) AS words, list(cosine ORDER BY place) AS cosines,

@@ -27,7 +27,7 @@ class ParsedLines(NamedTuple):
             raise MalformedInputError(f"Line {bad.line_id} is malformed: {bad.line!r}")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """`line_id, line` for text files, numbered from 1 by file name and then position.
 
     The numbers do not depend on how Spark cuts the files. A first pass counts the lines of each split,
@@ -50,6 +50,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return shifted.select((F.col("position") + F.coalesce("shift", changed)).alias("line_id"), "line")
 
 
+def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The `path` of each file that arrives in a folder, as a stream, in the form that `read_lines` takes."""
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    return files.select(F.regexp_replace("path", r"([*?\[\]{}\\])", r"\\$1").alias("path"))
+
+
 def read_titles(spark: SparkSession, path: str) -> DataFrame:
     """`title_id, title` for text files that hold one title per line."""
     return read_lines(spark, path).toDF("title_id", "title")

@@ -5,7 +5,7 @@ version with that id, and a version is written only once, so a replay changes no
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,26 +46,19 @@ class StreamJob(ABC):
         return self.result()
 
 
-def append_batch(table: VersionedFolder, batch_id: int, rows: DataFrame) -> None:
-    """Store a batch unless it is a replay. A replay is still run, because Spark's state advances with it."""
-    if table.has(batch_id):
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.write(batch_id, rows)
-
-
 class TotalsTable:
     """Sums by key over all batches. Each version holds the complete totals, so the keys should be few."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.versions, self.keys = VersionedFolder(spark, path, schema), keys
 
-    def add(self, batch_id: int, amounts: DataFrame) -> None:
-        """Add one batch's rows, which have the table's columns and distinct keys."""
+    def add(self, batch_id: int, amounts: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add one batch's amounts, whose keys are distinct. `derive` adds the columns that follow from the sums."""
+        totals = amounts
         if self.versions.latest_version() is not None:
             sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
-            amounts = self.read().unionByName(amounts).groupBy(*self.keys).agg(*sums)
-        self.versions.write(batch_id, amounts)
+            totals = self.read().select(amounts.columns).union(amounts).groupBy(*self.keys).agg(*sums)
+        self.versions.write(batch_id, derive(totals) if derive else totals)
 
     def read(self) -> DataFrame:
         """The current totals."""
@@ -94,7 +87,10 @@ class UpsertTable:
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Apply one batch's rows, whose keys are distinct."""
-        append_batch(self.changes, batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if self.changes.has(batch_id):
+            # A replayed batch is still run, because Spark's own state advances only as it is read.
+            rows.write.format("noop").mode("append").save()
+        self.changes.write(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         if batch_id - self._first_change() + 1 >= self.compact_every:
             self.snapshots.write(batch_id, self._merged())
 

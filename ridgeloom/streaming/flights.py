@@ -12,6 +12,7 @@ from ridgeloom.operators.tree import Tree
 from ridgeloom.runtime import checkpointed, in_parallel, spread
 from ridgeloom.sources.flight_files import FLIGHT_SCHEMA, REJECTED_SCHEMA, parse_flights
 from ridgeloom.sources.folders import VersionedFolder
+from ridgeloom.sources.text import read_lines
 from ridgeloom.streaming.base import StreamJob, TotalsTable, UpsertTable
 
 
@@ -42,6 +43,17 @@ class FlightIngest(StreamJob):
         )
 
 
+class FlightFileIngest(FlightIngest):
+    """`FlightIngest` for a stream of text files' paths. Line numbers go on from batch to batch."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        paths = [row.path for row in batch.collect()]
+        if paths and not self.counts.versions.has(batch_id):
+            lines_so_far = sum(row.total_lines for row in self.counts.read().collect())
+            lines = read_lines(self.spark, paths)
+            super().process(lines.withColumn("line_id", F.col("line_id") + lines_so_far), batch_id)
+
+
 class DelayScoring(StreamJob):
     """Classifies flights with a tree and keeps its error rate current for each day and carrier."""
 

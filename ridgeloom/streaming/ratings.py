@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeloom.operators.factor_model import FactorModel, error_sums
+from ridgeloom.operators.factor_model import FactorModel, error_sums, with_rmse
 from ridgeloom.operators.least_squares import solve_side
 from ridgeloom.operators.ratings import latest_ratings, valid_ratings
 from ridgeloom.operators.recommend import recommend_for_requests
@@ -35,7 +35,7 @@ class DailyError(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel):
         super().__init__(spark, folder)
-        schema = "epoch_day bigint, rating_count bigint, scored_rows bigint, squared_error double"
+        schema = "epoch_day bigint, rating_count bigint, scored_rows bigint, squared_error double, rmse double"
         self.errors = TotalsTable(spark, f"{folder}/errors", schema, ["epoch_day"])
         self.model = model
 
@@ -44,11 +44,10 @@ class DailyError(StreamJob):
         return valid_ratings(stream).withColumn("epoch_day", F.expr(day))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.errors.add(batch_id, error_sums(self.model, batch, "epoch_day"))
+        self.errors.add(batch_id, error_sums(self.model, batch, "epoch_day"), derive=with_rmse)
 
     def result(self) -> DataFrame:
-        rmse = "sqrt(try_divide(squared_error, scored_rows)) AS rmse"
-        return self.errors.read().selectExpr("epoch_day", "rating_count", "scored_rows", rmse)
+        return self.errors.read().drop("squared_error")
 
 
 class UserVectors(StreamJob):

@@ -23,19 +23,19 @@ class TopicCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: TopicModel):
         super().__init__(spark, folder)
-        schema = "published_on date, cluster_id bigint, title_count bigint"
+        schema = "published_on date, cluster_id bigint, topic string, title_count bigint"
         self.counts = TotalsTable(spark, f"{folder}/counts", schema, ["published_on", "cluster_id"])
-        self.model = model
+        self.model, self.topics = model, model.topics()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dated = self.model.assign(spread(batch)).selectExpr(
             f"date_from_unix_date(int(floor({PUBLISHED_DAY}))) AS published_on", "bigint(cluster_id) AS cluster_id"
         )
-        self.counts.add(batch_id, dated.groupBy(*dated.columns).agg(F.count("*").alias("title_count")))
+        counts = dated.groupBy(*dated.columns).agg(F.count("*").alias("title_count"))
+        self.counts.add(batch_id, counts, derive=lambda totals: totals.join(self.topics, "cluster_id", "left"))
 
     def result(self) -> DataFrame:
-        labelled = self.counts.read().join(self.model.topics(), "cluster_id")
-        return labelled.select("published_on", "cluster_id", "topic", "title_count")
+        return self.counts.read()
 
 
 class DriftingCenters(StreamJob):
@@ -89,7 +89,8 @@ class DriftingCenters(StreamJob):
         newest = max((day for day in (before, arrived) if day is not None), default=None)
 
         sums = self._member_sums(batch, centers, newest or 0.0)
-        faded = state["weight"].to_numpy() * (1.0 if before is None else 0.5 ** ((newest - before) / self.half_life_days))
+        days_passed = 0.0 if before is None else newest - before
+        faded = state["weight"].to_numpy() * 0.5 ** (days_passed / self.half_life_days)
         weights = faded + sums[:, 1]
         pulled = sums[:, 1] > 0
         moved = centers.copy()

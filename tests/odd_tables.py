@@ -54,7 +54,8 @@ def _ratings(random: np.random.Generator) -> pa.Table:
 
 def _movies() -> pa.Table:
     rows = [(movie, None if i % 7 == 3 else f"Film {i % 9}", GENRES[i % len(GENRES)]) for i, movie in enumerate(MOVIES)]
-    rows = [row for row in rows if row[0] != 20] + [(18, "Corrected", "Western Comedy"), (19, None, None), (950, "New", "")]
+    rows = [row for row in rows if row[0] != 20]
+    rows += [(18, "Corrected", "Western Comedy"), (19, None, None), (950, "New", "")]
     numbered = [(line, *row) for line, row in enumerate(rows)][::-1]
     return _table(numbered, line_no=pa.int64(), movie_id=pa.int64(), title=pa.string(), genres=pa.string())
 
@@ -129,7 +130,8 @@ def _flight_lines(random: np.random.Generator) -> pa.Table:
     lines += [flight(f4=text) for text in ("2147483647", "2147483648", "-2147483648", "0000000000005", "5 ", "1e3")]
     lines += [flight(f9=text) for text in ("NaN", "0905", " 1630 ", "1630.5", "-0", "0", "1e999", "7.4e2", "0x10")]
     lines += [flight(f11=text) for text in ("40", "41", "4.05e1", "NaN", "nan", " NaN", "inf", "", ".5", "1f", "\t4")]
-    lines += [flight(f14="NaN"), flight(f16="807\n"), flight(f2='"A,B"'), flight(f0="25", f8="NEW"), flight(f16="x") + ",,,"]
+    lines += [flight(f14="NaN"), flight(f16="807\n"), flight(f2='"A,B"')]
+    lines += [flight(f0="25", f8="NEW"), flight(f16="x") + ",,,"]
     return _table(list(enumerate(lines, BIG_ID)), line_id=pa.int64(), line=pa.string())
 
 

@@ -3,7 +3,9 @@
 import pytest
 
 from ridgeloom.cli import main
-from tests.support import load, read_written
+from ridgeloom.streaming.flights import FlightFileIngest
+from tests.odd_tables import GOOD_FLIGHT
+from tests.support import load, read_written, rows
 
 
 @pytest.fixture
@@ -48,6 +50,15 @@ def test_a_written_tree_classifies_flight_files(run, odd_tables, tmp_path, capsy
     assert "error_rate" in capsys.readouterr().out
 
 
+def test_watching_loads_each_arriving_file_once(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, lines in (("day 1 [a].csv", [GOOD_FLIGHT, "bad"]), ("empty.csv", []), ("100%.csv", ["", GOOD_FLIGHT])):
+        write_lines(tmp_path / "in" / name, lines)
+        run("watch-flights", tmp_path / "in", tmp_path / "state")
+    loaded = FlightFileIngest(spark, str(tmp_path / "state")).result()
+    assert rows(loaded.select("line_id", "accepted")) == [(1, True), (2, False), (3, False), (4, True)]
+
+
 def test_matrix_commands_read_parquet(run, odd_tables, tmp_path):
     rows = f"{odd_tables}/regression_rows.parquet"
     run("fit-ridge", rows, "3,25,10,-4", tmp_path / "fit", "--reg", 0.001)

@@ -69,7 +69,8 @@ def test_rebalancing_and_splitting_are_independent_draws(spark, tables):
     examples = brute_force.labelled_flights(tables).merge(to_pandas(flights.train_test_split(spark, tables)))
     kept = to_pandas(flights.rebalance_classes(spark, tables))
     examples["kept"] = examples.line_id.isin(kept.line_id)
-    assert kept.line_id.is_unique and len(kept.merge(examples)) == len(kept) and examples.kept[examples.label == 1].all()
+    assert kept.line_id.is_unique and len(kept.merge(examples)) == len(kept)
+    assert examples.kept[examples.label == 1].all()
     for group in [examples, *(part for key in ("carrier", "dom") for _, part in examples.groupby(key))]:
         assert_drawn_with_probability(group.kept[group.label == 0], 0.15)
         assert_drawn_with_probability(group.split_name == "train", 0.7)
@@ -151,6 +152,14 @@ def test_categories_are_split_by_rate_and_may_outnumber_the_bins(spark):
     assert tree.training_errors() == 200
 
 
+def test_values_seen_only_a_few_times_do_not_decide_a_split(spark):
+    examples = spark.range(400).selectExpr("string(id DIV 2) AS tail", "id AS hour", "int(id > 99 OR id < 20) AS label")
+    layout = FeatureLayout(slots=("tail", "hour"), text=("tail",))
+    grid = [TreeSettings(max_depth=1), TreeSettings(max_depth=1, min_category_rows=1)]
+    trees = fit_trees(examples, layout, Dictionary.fit(examples, layout.text), grid)
+    assert [tree.nodes[1].feature for tree in trees] == ["hour", "tail"]
+
+
 @pytest.mark.parametrize(
     "nodes",
     [
@@ -176,7 +185,8 @@ def test_delay_job_writes_the_tree_behind_its_predictions(spark, tables, tmp_pat
     assert (brute_force.classify(read_written(out / "tree"), used) == used.prediction).all()
     assert_sound_tree(read_written(out / "tree"), used[used.split_name == "train"], gini, 3)
     error = (test.prediction != test.label).mean()
-    assert read_written(out / "report").error_rate[0] == pytest.approx(error) and error < 0.85 * majority_error(test.label)
+    assert read_written(out / "report").error_rate[0] == pytest.approx(error)
+    assert error < 0.85 * majority_error(test.label)
     assert read_written(out / "ingest_report").bad_lines[0] == len(load(tables, "flight_lines")) - len(examples)
     assert set(read_written(out / "dictionary").query("feature == 'dest'").category) == set(examples.dest)
 
@@ -213,13 +223,14 @@ def test_later_flights_are_all_forecast_better_than_chance(spark, any_tables):
 
 def test_later_flights_do_not_affect_the_forecast(spark, odd_tables):
     examples = label_flights(parse_flights(inputs.flight_lines(spark, odd_tables)).rows)
-    whole, part = (rows(forecast_later_days(frame, 21, TreeSettings())) for frame in (examples, examples.where("dom < 27")))
-    assert set(part) < set(whole)
+    whole, part = (forecast_later_days(frame, 21, TreeSettings()) for frame in (examples, examples.where("dom < 27")))
+    assert set(rows(part)) < set(rows(whole))
 
 
 def assert_matches_dense_indicator_fit(frame, folder):
     examples = brute_force.labelled_flights(folder).dropna(subset="dep_delay")
-    parts = {"intercept": pd.DataFrame({"": 1.0}, examples.index)} | {name: examples[name].to_frame("") for name in NUMBERS}
+    parts = {"intercept": pd.DataFrame({"": 1.0}, examples.index)}
+    parts |= {name: examples[name].to_frame("") for name in NUMBERS}
     design = pd.concat(parts | {name: pd.get_dummies(examples[name].astype(str)) for name in CATEGORIES}, axis=1)
     found = to_pandas(frame).set_index(["feature", "category"]).beta
     assert len(found) == design.shape[1]

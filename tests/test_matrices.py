@@ -96,7 +96,7 @@ def test_wide_fit_matches_a_dense_fit(spark, any_tables):
 def assert_matches_refitting(frame, design, targets):
     report = to_pandas(frame).sort_values("reg")
     for row in report.itertuples():
-        refits = (brute_force.ridge(np.delete(design, i, 0), np.delete(targets, i), row.reg) for i in range(len(design)))
+        refits = (brute_force.ridge(design[kept], targets[kept], row.reg) for kept in np.eye(len(design)) == 0)
         held_out = np.array([features @ fit for features, fit in zip(design, refits)])
         assert row.loo_rmse == pytest.approx(brute_force.rmse(held_out, targets), rel=1e-8)
         fitted = design @ brute_force.ridge(design, targets, row.reg)

@@ -54,7 +54,8 @@ def test_fitted_factors_beat_the_mean_on_held_out_ratings(spark, tables):
     assert (users.keys(), movies.keys()) == (set(train.user_id), set(train.movie_id))
     for split, share in (("train", 1.0), ("validation", 0.85)):
         scored = brute_force.scorable(brute_force.split_ratings(tables, split), users, movies)
-        assert brute_force.rmse(scored.score, scored.rating) < share * brute_force.rmse(train.rating.mean(), scored.rating)
+        baseline = brute_force.rmse(train.rating.mean(), scored.rating)
+        assert brute_force.rmse(scored.score, scored.rating) < share * baseline
 
 
 def test_factors_do_not_depend_on_partitioning_or_on_the_trainer(spark, odd_tables, budget, monkeypatch):
@@ -68,7 +69,8 @@ def test_factors_do_not_depend_on_partitioning_or_on_the_trainer(spark, odd_tabl
 
 def test_warm_start_matches_plain_alternation(spark, any_tables):
     train, start = brute_force.split_ratings(any_tables, "train"), brute_force.saved_vectors(any_tables, "movie")
-    for found, wanted in zip(sides(recommender.als_warm_start(spark, any_tables)), brute_force.alternate(train, start, 10)):
+    retrained = recommender.als_warm_start(spark, any_tables)
+    for found, wanted in zip(sides(retrained), brute_force.alternate(train, start, 10)):
         assert_same_vectors(found, wanted)
 
 
@@ -138,10 +140,12 @@ def test_recommender_job_saves_the_model_that_it_reports(spark, tables, tmp_path
     users, movies = saved_sides(spark, tmp_path / "model")
     validation, test = (brute_force.scorable(ratings[digit // 2 == half], users, movies) for half in (3, 4))
     [winner] = report[report.is_best].itertuples()
-    assert (winner.train_rows, winner.validation_scored, winner.test_scored) == (sum(digit < 6), len(validation), len(test))
+    assert winner.train_rows == sum(digit < 6)
+    assert (winner.validation_scored, winner.test_scored) == (len(validation), len(test))
     assert winner.validation_rmse == pytest.approx(brute_force.rmse(validation.score, validation.rating))
     assert winner.test_rmse == pytest.approx(brute_force.rmse(test.score, test.rating))
-    assert winner.baseline_rmse == pytest.approx(brute_force.rmse(ratings.rating[digit < 8].mean(), ratings.rating[digit >= 8]))
+    mean = ratings.rating[digit < 8].mean()
+    assert winner.baseline_rmse == pytest.approx(brute_force.rmse(mean, ratings.rating[digit >= 8]))
     assert winner.reg == 0.1 and winner.improvement_pct > 15
     assert report.test_rmse.count() == report.improvement_pct.count() == 1
     rejected = read_written(tmp_path / "model" / "rejected_ratings")
@@ -176,7 +180,8 @@ def test_new_and_stale_users_are_solved_exactly(spark, any_tables):
     counts = ratings[ratings.movie_id.isin(movies)].user_id.value_counts()
 
     folded = to_pandas(recommender.fold_in_new_users(spark, any_tables))
-    assert_same_vectors(dict(zip(folded.user_id, folded.features)), {user: fresh[user] for user in fresh.keys() - saved})
+    newcomers = {user: fresh[user] for user in fresh.keys() - saved}
+    assert_same_vectors(dict(zip(folded.user_id, folded.features)), newcomers)
     drift = to_pandas(recommender.user_factor_drift(spark, any_tables))
     distances = {user: np.abs(fresh[user] - saved[user]).sum() for user in fresh.keys() & saved}
     assert_same_vectors(dict(zip(drift.user_id, drift.l1_distance)), distances)
@@ -187,7 +192,7 @@ def test_new_and_stale_users_are_solved_exactly(spark, any_tables):
 def assert_near_the_best_biases(weights, train, reg):
     """A gradient this short proves it: the objective's curvature is at least `reg` in every direction."""
     by_side = {side: rows.set_index("id") for side, rows in weights.groupby("side")}
-    keys = {"intercept": np.zeros(len(train), int), "user": train.user_id.to_numpy(), "movie": train.movie_id.to_numpy()}
+    keys = {"intercept": np.zeros(len(train), int), "user": train.user_id.values, "movie": train.movie_id.values}
     residuals = train.rating - sum(by_side[side].weight[ids].to_numpy() for side, ids in keys.items())
     gradient = []
     for side, ids in keys.items():
@@ -202,8 +207,12 @@ def test_bias_weights_are_near_the_minimizer(spark, any_tables):
 
 
 def test_bias_weights_converge_on_separate_communities_beyond_the_budget(spark, budget):
-    cells = [(100 * group + user, 100 * group + movie, 1.0 + 2 * group + (user * movie) % 3 / 2)
-             for group in range(3) for user in range(40 + 10 * group) for movie in range(30)]
+    cells = [
+        (100 * group + user, 100 * group + movie, 1.0 + 2 * group + (user * movie) % 3 / 2)
+        for group in range(3)
+        for user in range(40 + 10 * group)
+        for movie in range(30)
+    ]
     ratings = spark.createDataFrame(cells, "user_id bigint, movie_id bigint, rating double")
     with budget(100):
         assert_near_the_best_biases(to_pandas(fit_rating_bias(ratings, 1.0)), to_pandas(ratings), 1.0)

@@ -72,7 +72,7 @@ def test_a_lookup_beyond_the_budget_spreads_hot_keys_and_loses_no_row(spark, bud
 
 
 def test_a_table_is_collected_only_within_the_budget(spark, budget):
-    table = spark.range(10).selectExpr("repeat('é', 46) AS text", "array_repeat(1F, 11) AS vector", "array('abcd') AS tags")
+    table = spark.range(10).selectExpr("repeat('é', 46) AS text", "array_repeat(1F, 11) AS x", "array('abcd') AS tags")
     with budget(10 * (100 + 96 + 20)):
         assert len(collect_if_small(table)) == 10
     with budget(10 * (100 + 96 + 20) - 1):

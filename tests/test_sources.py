@@ -52,7 +52,8 @@ def test_strict_loads_fail_before_writing(spark, tmp_path, load):
     with pytest.raises(MalformedInputError, match="Line 2"):
         load(text_file(spark, tmp_path / "bad.dat", ["1::2::3::4", "oops"]), str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
-    assert load(text_file(spark, tmp_path / "good.dat", ["1::2::3::4"]), str(tmp_path / "out"), strict=True).count() == 1
+    good = text_file(spark, tmp_path / "good.dat", ["1::2::3::4"])
+    assert load(good, str(tmp_path / "out"), strict=True).count() == 1
 
 
 def test_flight_lines_are_rejected_for_their_first_bad_field(spark, tmp_path):
@@ -69,7 +70,7 @@ def test_flight_lines_are_rejected_for_their_first_bad_field(spark, tmp_path):
         flight(f16="2147483648"): "distance",
     }
     parsed = parse_flights(text_file(spark, tmp_path / "flights.csv", reasons))
-    assert dict(parsed.rejected.select("line", "reason").collect()) == {line: why for line, why in reasons.items() if why}
+    assert rows(parsed.rejected.select("line", "reason")) == sorted(entry for entry in reasons.items() if entry[1])
     assert rows(parsed.rows.select("line_id", "sched_dep", "distance")) == [(1, 740, 807), (2, 740, 807)]
 
 

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ridgeloom.operators.topics import TopicModel
 from ridgeloom.plans import streams, streams_sql
 from ridgeloom.plans.flights_sql import DELAY_RATE_BY_CATEGORY, FLIGHT_INGEST_REPORT
 from ridgeloom.sources.folders import VersionedFolder
 from ridgeloom.sources.tables import stream_table
-from ridgeloom.operators.topics import TopicModel
 from ridgeloom.streaming.base import UpsertTable
 from ridgeloom.streaming.flights import FlightIngest
 from ridgeloom.streaming.topics import DriftingCenters
@@ -79,7 +79,7 @@ def test_codes_stay_dense_and_never_change(in_three_runs, odd_tables):
         assert given <= (given := set(zip(dictionary.feature, dictionary.category, dictionary.code)))
         sizes.append(len(given))
     assert sizes[0] < sizes[-1]
-    counts = f"SELECT feature, category, flight_count FROM ({DELAY_RATE_BY_CATEGORY}) WHERE feature NOT IN ('dom', 'dow')"
+    counts = f"SELECT feature, category, flight_count FROM ({DELAY_RATE_BY_CATEGORY}) WHERE feature NOT LIKE 'do_'"
     assert_same_table(table.drop_columns("code"), run_sql(counts, odd_tables))
 
 

@@ -43,7 +43,8 @@ def assert_settled_clustering(table, points, count_column, k):
     assert list(table.cluster_id) == list(range(len(table)))
     assert 0.9 * min(k, len(np.unique(points, axis=0))) <= len(table) <= k
     assert list(table[count_column]) == list(np.bincount(labels, minlength=len(table)))
-    assert brute_force.assign(points, brute_force.move_centers(points, centers))[1].sum() > 0.99 * distances.sum() - 1e-9
+    _, after_moving = brute_force.assign(points, brute_force.move_centers(points, centers))
+    assert after_moving.sum() > 0.99 * distances.sum() - 1e-9
     return np.bincount(labels, distances, len(table))
 
 
@@ -51,7 +52,8 @@ def assert_rows_follow_the_written_model(labelled, titles, folder):
     words = brute_force.word_table(read_written(folder / "word_vectors").sort_values("word"))
     centers = read_written(folder / "centers").sort_values("cluster_id")
     labels, distances = brute_force.assign(brute_force.embed(titles, words), np.stack(centers.center))
-    cosines = brute_force.directions(np.stack(centers.center)) @ brute_force.directions(np.stack(list(words.values()))).T
+    word_directions = brute_force.directions(np.stack(list(words.values())))
+    cosines = brute_force.directions(np.stack(centers.center)) @ word_directions.T
     names = [" ".join(np.array(list(words))[np.argsort(-row.round(9), kind="stable")[:5]]) for row in cosines]
     assert list(centers.topic) == names
     assert list(labelled.cluster_id) == list(labels)
@@ -63,7 +65,8 @@ def own_topic_advantage(labelled, titles):
     """How many times more often a title holds a word of its own topic than one of a random title's."""
 
     def share(names):
-        return np.mean([bool(set(name.split(" ")) & set(brute_force.tokens(title))) for name, title in zip(names, titles)])
+        pairs = zip(names, map(brute_force.tokens, titles))
+        return np.mean([bool(set(name.split(" ")) & set(words)) for name, words in pairs])
 
     return share(labelled.topic) / share(labelled.topic.sample(frac=1, random_state=0))
 
@@ -72,7 +75,8 @@ def test_word_vectors_bring_neighbours_together(spark, tables):
     table, titles = to_pandas(topics.word_vectors_fit(spark, tables)), headlines(tables).title
     vectors = np.stack(table.vector)
     assert dict(zip(table.word, table.occurrences)) == frequent_words(titles)
-    assert vectors.shape == (len(frequent_words(titles)), 100) and np.isfinite(vectors).all() and vectors.any(axis=1).all()
+    assert vectors.shape == (len(frequent_words(titles)), 100)
+    assert np.isfinite(vectors).all() and vectors.any(axis=1).all()
     assert neighbour_advantage(table, titles) > 0.03
 
 
@@ -108,7 +112,7 @@ def test_one_word_sentences_teach_nothing(spark, odd_tables):
 
 
 def test_topic_words_can_skip_the_nearest_and_run_backwards(spark):
-    words = spark.createDataFrame([(name, [1.0, slope]) for name, slope in zip("abcd", (0.0, 0.1, 0.2, 0.3))], ["word", "vector"])
+    words = spark.createDataFrame([(name, [1.0, i / 10]) for i, name in enumerate("abcd")], ["word", "vector"])
     centers = spark.createDataFrame([(0, [1.0, 0.0])], ["cluster_id", "center"])
     assert label_centers(centers, words, k=2).first().topic == "a b"
     assert label_centers(centers, words, k=2, skip=1, best_first=False).first().topic == "c b"
@@ -127,7 +131,8 @@ def test_more_clusters_never_fit_worse(spark, any_tables):
     points = brute_force.headline_vectors(any_tables)
     assert list(sweep.k.unique()) == [25, 50, 100, 200] and sweep.wssse.is_monotonic_decreasing
     for k, table in sweep.groupby("k"):
-        np.testing.assert_allclose(table.wssse, assert_settled_clustering(table, points, "title_count", k).sum(), atol=1e-9)
+        costs = assert_settled_clustering(table, points, "title_count", k)
+        np.testing.assert_allclose(table.wssse, costs.sum(), atol=1e-9)
 
 
 def test_taste_clusters_list_their_best_movies(spark, any_tables, tmp_path):
@@ -156,7 +161,8 @@ def test_kmeans_does_not_depend_on_partitioning(spark, small_tables):
 
 
 def plain_refit(folder, iterations):
-    points, saved = brute_force.headline_vectors(folder), load(folder, "topic_centers").to_pandas().sort_values("cluster_id")
+    points = brute_force.headline_vectors(folder)
+    saved = load(folder, "topic_centers").to_pandas().sort_values("cluster_id")
     centers = np.stack(saved.center)
     for _ in range(iterations):
         centers = brute_force.move_centers(points, centers)
@@ -243,7 +249,7 @@ def test_new_titles_are_labelled_by_a_model_of_the_earlier_ones(spark, tables, t
     known, new = frequent_words(titles.title[is_earlier]), titles[~is_earlier]
     assert set(read_written(tmp_path / "out" / "word_vectors").word) == known.keys()
     assert list(labelled.title_id) == list(new.title_id)
-    assert list(labelled.token_count) == [len(brute_force.tokens(title)) for title in new.title]
-    assert list(labelled.known_tokens) == [sum(map(known.__contains__, brute_force.tokens(title))) for title in new.title]
+    counts = [(len(words), sum(word in known for word in words)) for words in map(brute_force.tokens, new.title)]
+    assert list(zip(labelled.token_count, labelled.known_tokens)) == counts
     assert_rows_follow_the_written_model(labelled, new.title, tmp_path / "out")
     assert own_topic_advantage(labelled, new.title) > 1
