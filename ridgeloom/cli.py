@@ -78,11 +78,11 @@ def predict_delays(spark: SparkSession, files: str, tree: str, output: str) -> D
 
 
 def fit_ridge(
-    spark: SparkSession, rows: str, expected: str, output: str, reg: float = 0.0, strict: bool = False
+    spark: SparkSession, rows: str, width: int, output: str, reg: float = 0.0, expected: str = "", strict: bool = False
 ) -> DataFrame:
-    """Fit a Parquet table of x and y, and compare with comma-separated expected coefficients, intercept first."""
-    coefficients = [float(value) for value in expected.split(",")]
-    return matrices.fit_regression(spark.read.parquet(rows), reg, coefficients, output, strict)
+    """Fit a Parquet table of x and y, and compare with any comma-separated expected coefficients."""
+    coefficients = [float(value) for value in expected.split(",") if value]
+    return matrices.fit_regression(spark.read.parquet(rows), width, reg, output, coefficients, strict)
 
 
 def gram_matrix(spark: SparkSession, rows: str, width: int, output: str, strict: bool = False) -> DataFrame:
@@ -91,10 +91,12 @@ def gram_matrix(spark: SparkSession, rows: str, width: int, output: str, strict:
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str = "", state: str = "") -> DataFrame:
-    """Run a ready-made query on a folder of standard tables. A stream query resumes from its state folder."""
+    """Run a ready-made query on a folder of standard tables. Streams and long fits resume from a state folder."""
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"Unknown query {name!r}. Choose from: {', '.join(sorted(queries))}")
+    if state and "state" not in inspect.signature(queries[name]).parameters:
+        raise SystemExit(f"{name} keeps no state")
     result = queries[name](spark, tables, state) if state else queries[name](spark, tables)
     return write_table(result, output) if output else result
 

@@ -73,11 +73,13 @@ def take_best(merits: np.ndarray, count: int) -> np.ndarray:
 
     Minus infinity is never taken; such places get -1. For a small `count`, rescanning beats partitioning.
     """
-    rows, best = np.arange(len(merits)), np.empty((len(merits), count), np.int32)
-    for place in range(count):
-        columns = merits.argmax(axis=1)
-        best[:, place] = np.where(merits[rows, columns] > -np.inf, columns, -1)
-        merits[rows, columns] = -np.inf
+    best = np.empty((len(merits), count), np.int32)
+    for slab in slabs(*merits.shape):
+        part, rows = merits[slab], np.arange(slab.stop - slab.start)
+        for place in range(count):
+            columns = part.argmax(axis=1)
+            best[slab, place] = np.where(part[rows, columns] > -np.inf, columns, -1)
+            part[rows, columns] = -np.inf
     return best
 
 

@@ -25,20 +25,23 @@ def _require_usable(rows_rejected: int, strict: bool) -> None:
 
 
 def fit_regression(
-    rows: DataFrame, reg: float, expected: Sequence[float], folder: str, strict: bool = False
+    rows: DataFrame, width: int, reg: float, folder: str, expected: Sequence[float] = (), strict: bool = False
 ) -> DataFrame:
-    """Fit `x, y` rows and compare the coefficients, intercept first, with the `expected` ones.
+    """Fit `x, y` rows of `width` features, and compare the coefficients, intercept first, with any `expected`.
 
     The new folder gets the returned `coefficients`, the `shape`, and the unusable rows as `quarantine`.
     If `strict`, an unusable row is an error. A singular system always is.
     """
-    spark, width = rows.sparkSession, len(expected) - 1
+    if len(expected) not in (0, width + 1):
+        raise ValueError(f"{width} features need {width + 1} expected coefficients, got {len(expected)}")
+    spark = rows.sparkSession
     require_new(spark, folder)
     equations = normal_equations(rows, width)
     _require_usable(equations.rows_rejected, strict)
-    fit = equations.solve(reg)
-    counts, error = (equations.rows_used, equations.rows_rejected), l1_error(fit, expected)
-    terms = [(term, beta, *counts, error, error < ACCEPTED_BELOW) for term, beta in enumerate(fit)]
+    fit, counts = equations.solve(reg), (equations.rows_used, equations.rows_rejected)
+    error = l1_error(fit, expected) if len(expected) else None
+    accepted = None if error is None else error < ACCEPTED_BELOW
+    terms = [(term, beta, *counts, error, accepted) for term, beta in enumerate(fit)]
     return write_tables(
         folder,
         coefficients=frame_from_rows(spark, terms, FIT_SCHEMA),

@@ -1,16 +1,23 @@
-"""Long fits that record their progress. Run one again on the same data and folder, and it goes on."""
+"""Long fits that record their progress. Run one again on the same folder, and it goes on where it stopped.
+
+Progress is filed under a fingerprint of the input rows, so a run on changed data starts afresh instead
+of returning a stale model.
+"""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgeloom.operators.als import AlsStart, Trainer, als_trainer
 from ridgeloom.operators.factor_model import FACTORS_SCHEMA, FactorModel
-from ridgeloom.operators.kmeans import Points, load_centers, measure_centers
+from ridgeloom.operators.kmeans import load_centers, measure_centers
 from ridgeloom.operators.ratings import in_splits
+from ridgeloom.operators.topics import TopicModel
+from ridgeloom.operators.words import cached_title_vectors
 from ridgeloom.runtime import frame_from_rows, in_parallel
 from ridgeloom.sources.folders import VersionedFolder
 
@@ -18,6 +25,13 @@ CENTERS_SCHEMA = "cluster_id bigint, center array<double>, member_count bigint,
 SCORES_SCHEMA = "validation_scored bigint, train_rmse double, validation_rmse double"
 
 
+def _folder_for(folder: str, *inputs: DataFrame | None) -> str:
+    """A subfolder named after the rows of `inputs`, whatever their order."""
+    hashes = (frame.select(F.hash(*frame.columns).alias("hash")) for frame in inputs if frame is not None)
+    [(count, total)] = reduce(DataFrame.union, hashes).selectExpr("count(*)", "coalesce(sum(hash), 0)").collect()
+    return f"{folder}/rows{count}-{total % 2**48:012x}"
+
+
 def _stops(iterations: int, save_every: int) -> list[int]:
     """The iteration counts at which progress is saved."""
     if min(iterations, save_every) < 1:
@@ -33,7 +47,7 @@ class _FactorProgress:
     """The saved models and scores of one start, by number of iterations."""
 
     def __init__(self, spark: SparkSession, folder: str, start: AlsStart):
-        home = f"{folder}/rank{start.rank}-reg{float(start.reg)}"
+        home = f"{folder}/rank{start.rank}-reg{float(start.reg)}-seed{start.seed}"
         self.models = VersionedFolder(spark, f"{home}/models", FACTORS_SCHEMA)
         self.scores = VersionedFolder(spark, f"{home}/scores", SCORES_SCHEMA)
         self.start = start
@@ -51,7 +65,7 @@ class _FactorProgress:
     def train_and_score(self, trainer: Trainer, iteration_counts: Sequence[int], splits: DataFrame) -> None:
         for iterations in sorted(set(iteration_counts) - self.scores.versions().keys()):
             self.train_to(trainer, iterations)
-            scored = self.model(iterations).predict(in_splits(splits, "train", "validation"))
+            scored = self.model(iterations).predict(splits)
             scores = scored.selectExpr("split_name = 'train' AS seen", "prediction - rating AS error").selectExpr(
                 "count_if(NOT seen) AS validation_scored",
                 "sqrt(avg(error * error) FILTER (WHERE seen)) AS train_rmse",
@@ -64,7 +78,7 @@ def retrain_factors(
     ratings: DataFrame, start: AlsStart, folder: str, iterations: int = 10, save_every: int = 5
 ) -> FactorModel:
     """Run ALS on valid ratings from `start`, saving the model every `save_every` iterations."""
-    progress = _FactorProgress(ratings.sparkSession, folder, start)
+    progress = _FactorProgress(ratings.sparkSession, _folder_for(folder, ratings, start.movies), start)
     done = _last_saved(progress.models, iterations)
     stops = [stop for stop in _stops(iterations, save_every) if stop > done]
     if stops:
@@ -78,8 +92,9 @@ def search_factor_grid(
     splits: DataFrame, folder: str, ranks: Sequence[int], regs: Sequence[float], iteration_counts: Sequence[int]
 ) -> DataFrame:
     """Score every combination on 'train' and 'validation', fitting only those not yet recorded in `folder`."""
-    spark = splits.sparkSession
-    lines = [_FactorProgress(spark, folder, AlsStart(rank, reg)) for rank, reg in product(ranks, regs)]
+    spark, splits = splits.sparkSession, in_splits(splits, "train", "validation")
+    home = _folder_for(folder, splits)
+    lines = [_FactorProgress(spark, home, AlsStart(rank, reg)) for rank, reg in product(ranks, regs)]
     grid = list(product(lines, iteration_counts))
     if not all(line.scores.has(count) for line, count in grid):
         with als_trainer(in_splits(splits, "train"), max(ranks)) as trainer:
@@ -96,21 +111,21 @@ def search_factor_grid(
 
 
 def refit_centers(
-    points: Points, centers: DataFrame, folder: str, iterations: int = 25, save_every: int = 5
+    titles: DataFrame, model: TopicModel, folder: str, iterations: int = 25, save_every: int = 5
 ) -> DataFrame:
-    """Run k-means from given `cluster_id, center` rows, keeping their ids and saving every `save_every`.
+    """Run k-means on the titles from a model's centers, keeping their ids and saving every `save_every`.
 
     A center without members stays where it is, and the fit ends early once no center moves. Returns
     `cluster_id, center, member_count, cost`.
     """
-    spark = centers.sparkSession
-    progress = VersionedFolder(spark, folder, CENTERS_SCHEMA)
+    spark = titles.sparkSession
+    progress = VersionedFolder(spark, _folder_for(folder, titles, model.word_vectors, model.centers), CENTERS_SCHEMA)
     stops, done = _stops(iterations, save_every), _last_saved(progress, iterations)
-    saved = progress.read(done) if done else centers
+    saved = progress.read(done) if done else model.centers
     if done == iterations:
         return saved
     cluster_ids, matrix = load_centers(saved)
-    with points as blocks:
+    with cached_title_vectors(titles, model.word_vectors, model.dimensions) as blocks:
         [fit] = measure_centers(blocks, [matrix])
         while done < iterations and not np.array_equal(fit.means, fit.centers):
             [fit], done = measure_centers(blocks, [fit.means]), done + 1

@@ -13,6 +13,7 @@ from ridgeloom.runtime import frame_from_rows
 from ridgeloom.sources.folders import require_new
 from ridgeloom.sources.tables import write_table, write_tables
 
+# The default number of topics, and the most k-means iterations spent on them.
 TOPIC_COUNT = 100
 MAX_ITERATIONS = 25
 

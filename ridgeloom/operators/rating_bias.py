@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridgeloom.operators.conjugate_gradient import WithDirection, solve_positive_definite
 from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.operators.ratings import cells_by_user
 from ridgeloom.runtime import cached, checkpointed, frame_from_rows
 
 SCHEMA = "side string, id bigint, rating_count bigint, weight double"
@@ -37,15 +38,13 @@ def fit_rating_bias(ratings: DataFrame, reg: float, tolerance: float = 0.01) ->
     """
     if reg <= 0:
         raise ValueError(f"reg must be positive, got {reg}")
-    reg = float(reg)
-    # Merging repeats first leaves even the busiest user with no more cells than there are movies.
-    merged = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
-    with cached(merged.repartition("user_id")) as cells:
+    reg, rating_count = float(reg), ratings.count()
+    with cached(cells_by_user(ratings, rating_count)) as cells:
         scale = f"sum(n - n / (user_count + {reg}D) * n) + {reg}D AS scale"
         system = checkpointed(
             _by_movie(cells, "mean", reg, "sum(n) AS rating_count", "sum(n * (mean - user_weight)) AS rhs", scale)
         )
-        [(movie_count, rating_count)] = system.selectExpr("count(*)", "coalesce(sum(rating_count), 0)").collect()
+        movie_count = system.count()
 
         def multiply(with_direction: WithDirection) -> DataFrame:
             product = f"sum(n * (direction - user_weight)) + {reg}D * first(direction) AS product"

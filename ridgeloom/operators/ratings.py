@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from ridgeloom.functions.vectors import is_finite
 from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.runtime import checkpointed
+from ridgeloom.runtime import checkpointed, task_count
 
 SPLITS = ("train", "validation", "test")
 
+# The ratings that a training task should have at least, to be worth starting, and at most.
+MIN_TASK_RATINGS = 100_000
+MAX_TASK_RATINGS = 8_000_000
+
 # Distinct counts from sketches of this many bits have a standard error of about 0.5%.
 SKETCH_BITS = 15
 
@@ -40,6 +44,16 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return latest.select("user_id", "movie_id", "latest.rating", "latest.ts")
 
 
+def cells_by_user(ratings: DataFrame, rating_count: int) -> DataFrame:
+    """`user_id, movie_id, n, mean` for each rated pair of `rating_count` valid ratings, partitioned by user.
+
+    Merging repeats first leaves even the busiest user with no more rows than there are movies.
+    """
+    cells = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
+    tasks = task_count(ratings.sparkSession, rating_count, MIN_TASK_RATINGS, MAX_TASK_RATINGS)
+    return cells.repartition(tasks, "user_id")
+
+
 def split_coverage(splits: DataFrame) -> DataFrame:
     """For each split, its rows and how many have a user or a movie that training has not seen.
 

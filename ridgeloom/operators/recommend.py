@@ -10,6 +10,7 @@ from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.top_matches import Search, top_matches
 from ridgeloom.runtime import checkpointed
 
+# The movies on a list.
 LIST_LENGTH = 5
 # A test rating of at least this much means that the user liked the movie.
 LIKED_FROM = 4

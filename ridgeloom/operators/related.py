@@ -126,7 +126,7 @@ def approximate_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, reca
     Every score is a true cosine, and about a `recall` share of the rows belong to the true `k` nearest.
     """
     spark = vectors.sparkSession
-    search = Search(k, "dot", skip_self=True)
+    search = Search(k, "dot", skip_self=True, rough=True)
     units = _unit_vectors(vectors)
     queries, candidates = units.toDF("query_id", "vector"), units.toDF("match_id", "vector")
     count, group_rows = units.count(), max(1, memory_budget(spark) // (8 * dimensions))

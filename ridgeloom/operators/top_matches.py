@@ -41,11 +41,13 @@ class Search:
     """What to look for: the `k` highest scores, with ties going to the lower `match_id`.
 
     The 'euclidean' score is minus the squared distance. `skip_self` bars the candidate whose id is the query's.
+    `rough` picks the matches in single precision, which is twice as fast; their scores stay exact.
     """
 
     k: int
     metric: str = "dot"
     skip_self: bool = False
+    rough: bool = False
 
     def __post_init__(self) -> None:
         if self.k < 1 or self.metric not in METRICS:
@@ -60,6 +62,7 @@ class CandidateIndex:
         self.table = candidates.sort_by("match_id").combine_chunks()
         self.ids = self.table["match_id"].combine_chunks()
         self.vectors = self._vectors(self.table)
+        self.columns = self.vectors.T.astype(np.float32 if search.rough else np.float64, copy=False)
         self.half_norms = row_dots(self.vectors, self.vectors) / 2
         # A matrix product can score equal vectors a last bit apart; a copy takes its original's score.
         first = first_copies(self.vectors)
@@ -93,10 +96,11 @@ class CandidateIndex:
 
     def _merits(self, vectors: np.ndarray) -> np.ndarray:
         """A matrix whose rows rank the candidates as the scores do."""
+        vectors = vectors.astype(self.columns.dtype, copy=False)
         if self.search.metric == "cosine":
-            merits = (vectors * COSINE_SCALE) @ self.vectors.T
+            merits = (vectors * COSINE_SCALE) @ self.columns
             return np.rint(merits, out=merits)
-        merits = vectors @ self.vectors.T
+        merits = vectors @ self.columns
         if self.search.metric == "euclidean":
             merits -= self.half_norms
         merits[:, self.copies] = merits[:, self.originals]

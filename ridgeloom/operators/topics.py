@@ -12,6 +12,7 @@ from ridgeloom.operators.top_matches import Search, top_matches
 from ridgeloom.operators.words import DIMENSIONS, title_vectors
 from ridgeloom.runtime import checkpointed, in_parallel
 
+# How many words name a topic, and how many of its titles are listed.
 TOPIC_WORDS = 5
 MEMBERS_LISTED = 25
 

@@ -17,6 +17,7 @@ from ridgeloom.operators.lookup import SAMPLE_SHARE, lookup_join
 from ridgeloom.operators.partials import Blocks, cached_blocks
 from ridgeloom.runtime import broadcasted, checkpointed, collect_if_small, memory_budget
 
+# The length of a word vector, and how often a word must occur to get one.
 DIMENSIONS = 100
 MIN_COUNT = 5
 # A word of more bytes is joined however common it is, which bounds the size of the broadcast ones.

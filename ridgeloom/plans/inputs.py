@@ -8,7 +8,7 @@ from ridgeloom.operators.factor_model import FactorModel
 from ridgeloom.operators.ratings import split_ratings
 from ridgeloom.operators.topics import TopicModel
 from ridgeloom.operators.tree import Node, Tree
-from ridgeloom.runtime import spread
+from ridgeloom.runtime import scratch_folder, spread
 from ridgeloom.sources.tables import read_table
 
 # The saved factor models and their ranks, the one that is served, and the penalty that it was trained with.
@@ -44,6 +44,11 @@ SERVED_TREE = Tree.of(
 )
 
 
+def state_folder(spark: SparkSession, state: str | None) -> str:
+    """Where a resumable query keeps its progress: the `state` folder of earlier calls, or else a new one."""
+    return state or scratch_folder(spark, "state")
+
+
 def dat_file(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     """`line_id, line` for one of the files in `dat_lines`."""
     lines = read_table(spark, folder, "dat_lines").where(F.col("file_name") == file_name)

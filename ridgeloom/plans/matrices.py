@@ -25,7 +25,7 @@ def _last_column_as_target(spark: SparkSession, folder: str) -> DataFrame:
 def ridge_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit least squares to the usable observations and compare the coefficients with the expected ones."""
     rows = read_table(spark, folder, "regression_rows")
-    return fit_regression(rows, 0.0, EXPECTED_COEFFICIENTS, scratch_folder(spark, "regression"))
+    return fit_regression(rows, REGRESSION_WIDTH, 0.0, scratch_folder(spark, "regression"), EXPECTED_COEFFICIENTS)
 
 
 def gram_matrix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ from ridgeloom.runtime import checkpointed, frame_from_rows, in_parallel, scratc
 from ridgeloom.sources.movie_files import MOVIES_FILE, RATINGS_FILE
 from ridgeloom.sources.tables import read_table
 
+SEARCHED_ITERATIONS = (10, 20)
+
 
 def _split(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return in_splits(inputs.rating_splits(spark, folder), name)
@@ -180,10 +182,10 @@ def als_fit(spark: SparkSession, folder: str) -> DataFrame:
     return fit_als(_split(spark, folder, "train")).to_table()
 
 
-def als_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+def als_grid_search(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The training and validation errors of eight factor models, in a search that can go on after a stop."""
-    splits, progress = inputs.rating_splits(spark, folder), scratch_folder(spark, "grid")
-    return resumable.search_factor_grid(splits, progress, recommender.RANKS, recommender.REGS, (10, 20))
+    splits, progress = inputs.rating_splits(spark, folder), inputs.state_folder(spark, state)
+    return resumable.search_factor_grid(splits, progress, recommender.RANKS, recommender.REGS, SEARCHED_ITERATIONS)
 
 
 def als_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,10 +197,11 @@ def als_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     return FactorModel.load(spark, model_folder).predict(before).withColumnRenamed("prediction", "score_after")
 
 
-def als_warm_start(spark: SparkSession, folder: str) -> DataFrame:
+def als_warm_start(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The served model, retrained on the training split from its movie vectors."""
     start = AlsStart(SAVED_RANKS[SERVED_MODEL], FACTOR_REG, inputs.saved_factors(spark, folder, "movie"))
-    return resumable.retrain_factors(_split(spark, folder, "train"), start, scratch_folder(spark, "retrain")).to_table()
+    model = resumable.retrain_factors(_split(spark, folder, "train"), start, inputs.state_folder(spark, state))
+    return model.to_table()
 
 
 def fold_in_new_users(spark: SparkSession, folder: str) -> DataFrame:

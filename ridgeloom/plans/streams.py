@@ -1,10 +1,12 @@
-"""Queries that run a stream job over all files of a standard table and return its final table."""
+"""Queries that run a stream job over all files of a standard table and return its final table.
+
+Given the `state` folder of an earlier call, a query reads only the files that have arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeloom.plans import inputs
-from ridgeloom.plans.inputs import FACTOR_REG, MATRIX_WIDTH, REGRESSION_WIDTH, RIDGE_REG, SAVED_RANKS, SERVED_MODEL
-from ridgeloom.runtime import scratch_folder
+from ridgeloom.plans.inputs import state_folder
 from ridgeloom.sources.tables import stream_table
 from ridgeloom.streaming.flights import DelayScoring, FlightIngest, GrowingDictionary
 from ridgeloom.streaming.matrices import RunningGram, RunningRidge
@@ -12,69 +14,69 @@ from ridgeloom.streaming.ratings import CurrentRatings, DailyError, RequestAnswe
 from ridgeloom.streaming.topics import DriftingCenters, TopicCounts
 
 
-def _home(spark: SparkSession, state: str | None) -> str:
-    """Where a job keeps its tables. Given the `state` of an earlier call, it reads only the new files."""
-    return state or scratch_folder(spark, "stream")
-
-
 def stream_flight_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Every arriving flight line, appended to the flight table or to the quarantine."""
-    return FlightIngest(spark, _home(spark, state)).catch_up(stream_table(spark, folder, "flight_lines"))
+    job = FlightIngest(spark, state_folder(spark, state))
+    return job.catch_up(stream_table(spark, folder, "flight_lines"))
 
 
 def stream_delay_scoring(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The served tree's running error rate for each day and carrier."""
-    job = DelayScoring(spark, _home(spark, state), inputs.SERVED_TREE)
+    job = DelayScoring(spark, state_folder(spark, state), inputs.SERVED_TREE)
     return job.catch_up(stream_table(spark, folder, "flight_lines"))
 
 
 def stream_category_dictionary(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Carrier and airport codes that grow with the flights and are never renumbered."""
-    return GrowingDictionary(spark, _home(spark, state)).catch_up(stream_table(spark, folder, "flight_lines"))
+    job = GrowingDictionary(spark, state_folder(spark, state))
+    return job.catch_up(stream_table(spark, folder, "flight_lines"))
 
 
 def stream_ratings_upsert(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Each user's current rating of each movie, after corrections and late rows."""
-    return CurrentRatings(spark, _home(spark, state)).catch_up(stream_table(spark, folder, "ratings"))
+    job = CurrentRatings(spark, state_folder(spark, state))
+    return job.catch_up(stream_table(spark, folder, "ratings"))
 
 
 def stream_rating_rmse(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The served model's running coverage and error for each day of ratings."""
-    job = DailyError(spark, _home(spark, state), inputs.saved_model(spark, folder))
+    job = DailyError(spark, state_folder(spark, state), inputs.saved_model(spark, folder))
     return job.catch_up(stream_table(spark, folder, "ratings"))
 
 
 def stream_recommend_requests(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """One answer for each recommendation request, despite retries."""
-    job = RequestAnswers(spark, _home(spark, state), inputs.saved_model(spark, folder), inputs.catalog(spark, folder))
+    model, catalog = inputs.saved_model(spark, folder), inputs.catalog(spark, folder)
+    job = RequestAnswers(spark, state_folder(spark, state), model, catalog)
     return job.catch_up(stream_table(spark, folder, "rec_requests"))
 
 
 def stream_user_factors(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """User vectors that follow the arriving ratings, against the served movie vectors."""
-    movies = inputs.saved_factors(spark, folder, "movie")
-    job = UserVectors(spark, _home(spark, state), movies, SAVED_RANKS[SERVED_MODEL], FACTOR_REG)
+    movies, rank = inputs.saved_factors(spark, folder, "movie"), inputs.SAVED_RANKS[inputs.SERVED_MODEL]
+    job = UserVectors(spark, state_folder(spark, state), movies, rank, inputs.FACTOR_REG)
     return job.catch_up(stream_table(spark, folder, "ratings"))
 
 
 def stream_topic_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The running number of headlines for each date and topic."""
-    job = TopicCounts(spark, _home(spark, state), inputs.saved_topics(spark, folder))
+    job = TopicCounts(spark, state_folder(spark, state), inputs.saved_topics(spark, folder))
     return job.catch_up(stream_table(spark, folder, "headlines"))
 
 
 def stream_topic_centers(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The topic centers after following the headlines, whose weight halves every 30 days."""
-    job = DriftingCenters(spark, _home(spark, state), inputs.saved_topics(spark, folder))
+    job = DriftingCenters(spark, state_folder(spark, state), inputs.saved_topics(spark, folder))
     return job.catch_up(stream_table(spark, folder, "headlines"))
 
 
 def stream_ridge_update(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The ridge fit to all observations so far."""
-    job = RunningRidge(spark, _home(spark, state), REGRESSION_WIDTH, RIDGE_REG)
+    job = RunningRidge(spark, state_folder(spark, state), inputs.REGRESSION_WIDTH, inputs.RIDGE_REG)
     return job.catch_up(stream_table(spark, folder, "regression_rows"))
 
 
 def stream_gram_update(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The upper triangle of the wide matrix's column products over all rows so far."""
-    return RunningGram(spark, _home(spark, state), MATRIX_WIDTH).catch_up(stream_table(spark, folder, "matrix_rows"))
+    job = RunningGram(spark, state_folder(spark, state), inputs.MATRIX_WIDTH)
+    return job.catch_up(stream_table(spark, folder, "matrix_rows"))

@@ -91,10 +91,10 @@ def title_kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(centers, scratch_folder(spark, "centers"))
 
 
-def title_kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
+def title_kmeans_warm_start(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The saved centers, refitted to the current headlines under their own ids."""
-    centers = read_table(spark, folder, "topic_centers")
-    refitted = refit_centers(_points(spark, folder), centers, scratch_folder(spark, "centers"))
+    titles, model = inputs.titles(spark, folder), inputs.saved_topics(spark, folder)
+    refitted = refit_centers(titles, model, inputs.state_folder(spark, state))
     return refitted.withColumnRenamed("member_count", "title_count")
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,7 +49,10 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` cached for the duration of the block."""
+    """Keep `frame` cached for the duration of the block. One that the caller has cached stays so."""
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame
@@ -70,7 +73,10 @@ def broadcasted(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that would leave most cores idle; a scan with enough splits is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    # This filter keeps every row. Later, costly filters cannot be pushed past it, back into the few scan tasks.
+    return scan.repartition(cores).where(F.spark_partition_id() >= 0)
 
 
 def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
@@ -118,7 +124,7 @@ def collect_if_small(frame: DataFrame) -> pa.Table | None:
 
 def is_auto_broadcast(frame: DataFrame) -> bool:
     """Whether `frame` comes from files so small that Spark's own size check broadcasts it in any join."""
-    if not frame.inputFiles():
+    if len(frame._jdf.inputFiles()) == 0:
         return False
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

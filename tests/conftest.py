@@ -73,6 +73,17 @@ def configured(spark):
     return change
 
 
+@pytest.fixture
+def output_of(monkeypatch, tmp_path):
+    """Makes a query module write its job's tables to a known folder, and returns that."""
+
+    def redirect(module):
+        monkeypatch.setattr(module, "scratch_folder", lambda spark, label: str(tmp_path / "out"))
+        return tmp_path / "out"
+
+    return redirect
+
+
 @pytest.fixture
 def budget(configured):
     """Shrinks the memory budget, so that small tables take the paths meant for very large ones."""

@@ -61,7 +61,7 @@ def test_watching_loads_each_arriving_file_once(spark, run, tmp_path):
 
 def test_matrix_commands_read_parquet(run, odd_tables, tmp_path):
     rows = f"{odd_tables}/regression_rows.parquet"
-    run("fit-ridge", rows, "3,25,10,-4", tmp_path / "fit", "--reg", 0.001)
+    run("fit-ridge", rows, 3, tmp_path / "fit", "--reg", 0.001, "--expected", "3,25,10,-4")
     run("gram-matrix", rows, 3, tmp_path / "gram")
     assert read_written(tmp_path / "fit" / "coefficients").accepted.all()
     assert len(read_written(tmp_path / "gram" / "cells")) == 9

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ridgeloom.jobs.delays import compare_trees, train_delay_model
+from ridgeloom.jobs.delays import train_delay_model
 from ridgeloom.operators.categories import Dictionary
 from ridgeloom.operators.delays import forecast_later_days, label_flights
 from ridgeloom.operators.examples import FeatureLayout
@@ -175,9 +175,9 @@ def test_broken_trees_are_refused(nodes):
         Tree.of(nodes)
 
 
-def test_delay_job_writes_the_tree_behind_its_predictions(spark, tables, tmp_path):
-    out = tmp_path / "out"
-    result = to_pandas(train_delay_model(inputs.flight_lines(spark, tables), str(out)))
+def test_delay_job_writes_the_tree_behind_its_predictions(spark, any_tables, output_of):
+    tables, out = any_tables, output_of(flights)
+    result = to_pandas(flights.flight_delay_job(spark, tables))
     examples = brute_force.labelled_flights(tables).merge(result, validate="1:1")
     used, test = examples[examples.split_name != "unused"], examples[examples.split_name == "test"]
     assert len(examples) == len(result) and examples.prediction.count() == len(used)
@@ -196,9 +196,9 @@ def test_delay_job_does_not_depend_on_partitioning(spark, odd_tables, tmp_path):
     assert_same_table(shuffled, flights.flight_delay_job(spark, odd_tables))
 
 
-def test_tuning_reports_the_errors_of_the_written_trees(spark, tables, tmp_path):
-    out = tmp_path / "out"
-    report = to_pandas(compare_trees(inputs.flight_lines(spark, tables), str(out))).sort_values("grid_pos")
+def test_tuning_reports_the_errors_of_the_written_trees(spark, any_tables, output_of):
+    tables, out = any_tables, output_of(flights)
+    report = to_pandas(flights.delay_tree_tuning(spark, tables)).sort_values("grid_pos")
     examples = brute_force.labelled_flights(tables).merge(read_written(out / "splits"))
     train, test = (examples[examples.split_name == name] for name in ("train", "test"))
     for row, (_, nodes) in zip(report.itertuples(), read_written(out / "trees").groupby("grid_pos"), strict=True):

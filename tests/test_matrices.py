@@ -33,7 +33,7 @@ def test_least_squares_recovers_planted_coefficients(spark, tmp_path):
     random = np.random.default_rng(1)
     x = random.uniform(-1, 1, (250, 3))
     rows = observations(spark, x, 3 + x @ [25, 10, -4] + random.normal(0, 0.04, 250)).repartition(2)
-    fit = to_pandas(fit_regression(rows, 0.0, (3, 25, 10, -4), str(tmp_path / "out"), strict=True))
+    fit = to_pandas(fit_regression(rows, 3, 0.0, str(tmp_path / "out"), (3, 25, 10, -4), strict=True))
     assert fit.accepted.all() and (fit.l1_error < 0.1).all() and set(fit.rows_used) == {250}
 
 
@@ -57,10 +57,10 @@ def test_columns_of_very_different_units_are_not_singular(spark):
 def test_unusable_rows_are_set_aside_or_refused(spark, odd_tables, tmp_path):
     rows, wide = (read_table(spark, odd_tables, name) for name in ("regression_rows", "matrix_rows"))
     with pytest.raises(MalformedInputError):
-        fit_regression(rows, 0.0, (3, 25, 10, -4), str(tmp_path / "fit"), strict=True)
+        fit_regression(rows, 3, 0.0, str(tmp_path / "fit"), strict=True)
     with pytest.raises(MalformedInputError):
         multiply_columns(wide, 500, str(tmp_path / "gram"), strict=True)
-    fit_regression(rows, 0.0, (3, 25, 10, -4), str(tmp_path / "fit"))
+    fit_regression(rows, 3, 0.0, str(tmp_path / "fit"))
     multiply_columns(wide, 500, str(tmp_path / "gram"))
     defects = read_written(tmp_path / "fit" / "quarantine").defect.value_counts().to_dict()
     assert defects == {"null": 2, "ragged": 3, "non_finite": 3, "no_target": 3}

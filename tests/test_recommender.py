@@ -13,7 +13,6 @@ from ridgeloom.operators.ratings import in_splits
 from ridgeloom.operators.recommend import likely_winners
 from ridgeloom.plans import inputs, recommender
 from ridgeloom.plans.recommender_sql import DISTINCT_GENRES, RATINGS_FILE_LOAD, USER_RATING_HISTORY
-from ridgeloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_table, assert_same_vectors, load, read_written, run_sql, to_pandas
 
@@ -61,7 +60,7 @@ def test_fitted_factors_beat_the_mean_on_held_out_ratings(spark, tables):
 def test_factors_do_not_depend_on_partitioning_or_on_the_trainer(spark, odd_tables, budget, monkeypatch):
     train = training_split(spark, odd_tables)
     expected = fit_als(train, iterations=3).to_table().toArrow()
-    monkeypatch.setattr("ridgeloom.operators.als.MIN_TASK_RATINGS", 100)
+    monkeypatch.setattr("ridgeloom.operators.ratings.MIN_TASK_RATINGS", 100)
     assert_same_table(fit_als(train.repartition(5), iterations=3).to_table(), expected)
     with budget(1000):
         assert_same_table(fit_als(train, iterations=3).to_table(), expected)
@@ -86,6 +85,13 @@ def test_warm_start_goes_on_after_a_stop(spark, odd_tables, tmp_path, trainings)
         assert_same_vectors(found, wanted)
 
 
+def test_saved_progress_is_not_used_for_changed_ratings(spark, odd_tables, tmp_path):
+    train = training_split(spark, odd_tables)
+    for ratings in (train.where("user_id != 2"), train):
+        model = resumable.retrain_factors(ratings, AlsStart(2, 0.1), str(tmp_path), iterations=1)
+        assert_same_table(model.users.select("user_id"), ratings.select("user_id").distinct())
+
+
 def test_grid_search_prefers_the_small_penalty(spark, tables):
     grid = to_pandas(recommender.als_grid_search(spark, tables)).sort_values("grid_pos")
     settings = [(rank, reg, count) for rank in (8, 12) for reg in (0.1, 10) for count in (10, 20)]
@@ -152,10 +158,10 @@ def test_recommender_job_saves_the_model_that_it_reports(spark, tables, tmp_path
     assert len(rejected) + len(ratings) == (tmp_path / "ratings.dat").read_text().count("\n")
 
 
-def test_serving_job_answers_from_the_model_that_it_saves(spark, any_tables, tmp_path):
-    frames = (read_table(spark, any_tables, name) for name in ("ratings", "movies", "rec_requests"))
-    answers = to_pandas(jobs.serve_requests(*frames, str(tmp_path / "out"))).sort_values("place")
-    users, movies = saved_sides(spark, tmp_path / "out" / "model")
+def test_serving_job_answers_from_the_model_that_it_saves(spark, any_tables, output_of):
+    out = output_of(recommender)
+    answers = to_pandas(recommender.genre_recommendation_job(spark, any_tables)).sort_values("place")
+    users, movies = saved_sides(spark, out / "model")
     catalog = load(any_tables, "movies").to_pandas().sort_values("line_no").drop_duplicates("movie_id", keep="last")
     catalog = catalog[catalog.movie_id.isin(movies)].set_index("movie_id")
     vectors, genres = np.array([movies[movie] for movie in catalog.index]), catalog.genres.fillna("").str.lower()
@@ -169,8 +175,8 @@ def test_serving_job_answers_from_the_model_that_it_saves(spark, any_tables, tmp
         np.testing.assert_allclose(listed.score, scores.nlargest(5), atol=1e-9)
         np.testing.assert_allclose(listed.score, scores[listed.movie_id], atol=1e-9)
         assert list(listed.title) == list(catalog.title[listed.movie_id])
-    assert_same_table(spark.read.parquet(f"{tmp_path}/out/genres"), run_sql(DISTINCT_GENRES, any_tables))
-    assert_same_table(spark.read.parquet(f"{tmp_path}/out/history"), run_sql(USER_RATING_HISTORY, any_tables))
+    assert_same_table(spark.read.parquet(f"{out}/genres"), run_sql(DISTINCT_GENRES, any_tables))
+    assert_same_table(spark.read.parquet(f"{out}/history"), run_sql(USER_RATING_HISTORY, any_tables))
 
 
 def test_new_and_stale_users_are_solved_exactly(spark, any_tables):

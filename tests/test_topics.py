@@ -6,17 +6,17 @@ import numpy as np
 import pytest
 
 from ridgeloom.jobs import resumable
-from ridgeloom.jobs.recommender import cluster_tastes
-from ridgeloom.jobs.topics import discover_topics, label_new_titles
 from ridgeloom.operators.kmeans import cached_points, fit_kmeans
 from ridgeloom.operators.related import approximate_neighbours
 from ridgeloom.operators.skip_gram import SkipGramSettings, fit_word_vectors
 from ridgeloom.operators.topics import label_centers
-from ridgeloom.plans import inputs, topics
+from ridgeloom.plans import inputs, recommender, topics
 from ridgeloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_table, load, read_written, to_pandas
 
+ENOUGH_TO_LEARN_FROM = 4000
+
 
 def headlines(folder):
     return load(folder, "headlines").to_pandas().sort_values("title_id")
@@ -135,15 +135,16 @@ def test_more_clusters_never_fit_worse(spark, any_tables):
         np.testing.assert_allclose(table.wssse, costs.sum(), atol=1e-9)
 
 
-def test_taste_clusters_list_their_best_movies(spark, any_tables, tmp_path):
-    table = to_pandas(cluster_tastes(inputs.saved_model(spark, any_tables), str(tmp_path))).sort_values("cluster_id")
+def test_taste_clusters_list_their_best_movies(spark, any_tables, output_of):
+    out = output_of(recommender)
+    table = to_pandas(recommender.user_taste_clusters(spark, any_tables)).sort_values("cluster_id")
     users, movies = (dict(sorted(brute_force.saved_vectors(any_tables, side).items())) for side in ("user", "movie"))
     points = np.array(list(users.values()))
     np.testing.assert_allclose(table.cost, assert_settled_clustering(table, points, "user_count", 100), atol=1e-9)
     assert table.cost.sum() < ((points - points.mean(axis=0)) ** 2).sum() / 2
     for cluster in table.itertuples():
         assert list(cluster.movie_ids) == sorted(movies, key=lambda movie: -(movies[movie] @ cluster.center))[:5]
-    members = read_written(tmp_path / "members").sort_values("user_id")
+    members = read_written(out / "members").sort_values("user_id")
     assert list(members.cluster_id) == list(brute_force.assign(points, np.stack(table.center))[0])
 
 
@@ -188,9 +189,8 @@ def test_warm_start_goes_on_after_a_stop(spark, tables, tmp_path, monkeypatch):
         return measure(*arguments)
 
     def refit():
-        centers = read_table(spark, tables, "topic_centers")
-        points = cached_points(topics.embed_titles(spark, tables))
-        return resumable.refit_centers(points, centers, str(tmp_path), 4, save_every=2)
+        titles, model = inputs.titles(spark, tables), inputs.saved_topics(spark, tables)
+        return resumable.refit_centers(titles, model, str(tmp_path), iterations=4, save_every=2)
 
     monkeypatch.setattr(resumable, "measure_centers", stop_once)
     with pytest.raises(InterruptedError):
@@ -230,26 +230,28 @@ def test_neighbours_survive_crowded_and_nearly_empty_cells(spark, budget, monkey
         assert_mostly_nearest(to_pandas(approximate_neighbours(frame, 6)), range(len(vectors)), vectors)
 
 
-def test_topic_job_writes_the_model_behind_its_rows(spark, tables, tmp_path):
-    titles, out = headlines(tables), tmp_path / "out"
-    labelled = to_pandas(discover_topics(inputs.titles(spark, tables), str(out))).sort_values("title_id")
+def test_topic_job_writes_the_model_behind_its_rows(spark, any_tables, output_of):
+    titles, out = headlines(any_tables), output_of(topics)
+    labelled = to_pandas(topics.news_topics_job(spark, any_tables)).sort_values("title_id")
     assert list(labelled.title_id) == list(titles.title_id)
     distances = assert_rows_follow_the_written_model(labelled, titles.title, out)
     np.testing.assert_allclose(labelled.distance2, distances, atol=1e-9)
     assert read_written(out / "report").wssse[0] == pytest.approx(distances.sum())
     assert sorted(read_written(out / "members").title_id) == list(labelled.groupby("cluster_id").head(25).title_id)
-    assert labelled.cluster_id.nunique() >= 80
-    assert own_topic_advantage(labelled, titles.title) >= 1.5
+    if len(titles) >= ENOUGH_TO_LEARN_FROM:
+        assert labelled.cluster_id.nunique() >= 80
+        assert own_topic_advantage(labelled, titles.title) >= 1.5
 
 
-def test_new_titles_are_labelled_by_a_model_of_the_earlier_ones(spark, tables, tmp_path):
-    frame, titles = read_table(spark, tables, "headlines"), headlines(tables)
-    labelled = to_pandas(label_new_titles(frame, topics.TRAINING_CUTOFF, str(tmp_path / "out"))).sort_values("title_id")
+def test_new_titles_are_labelled_by_a_model_of_the_earlier_ones(spark, any_tables, output_of):
+    titles, out = headlines(any_tables), output_of(topics)
+    labelled = to_pandas(topics.topic_inference_job(spark, any_tables)).sort_values("title_id")
     is_earlier = titles.published_at < topics.TRAINING_CUTOFF
     known, new = frequent_words(titles.title[is_earlier]), titles[~is_earlier]
-    assert set(read_written(tmp_path / "out" / "word_vectors").word) == known.keys()
+    assert set(read_written(out / "word_vectors").word) == known.keys()
     assert list(labelled.title_id) == list(new.title_id)
     counts = [(len(words), sum(word in known for word in words)) for words in map(brute_force.tokens, new.title)]
     assert list(zip(labelled.token_count, labelled.known_tokens)) == counts
-    assert_rows_follow_the_written_model(labelled, new.title, tmp_path / "out")
-    assert own_topic_advantage(labelled, new.title) > 1
+    assert_rows_follow_the_written_model(labelled, new.title, out)
+    if is_earlier.sum() >= ENOUGH_TO_LEARN_FROM:
+        assert own_topic_advantage(labelled, new.title) > 1
