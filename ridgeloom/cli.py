@@ -11,6 +11,7 @@ from ridgeloom.operators.skip_gram import SkipGramSettings
 from ridgeloom.operators.tree import Tree
 from ridgeloom.operators.tree_training import TreeSettings
 from ridgeloom.plans.registry import all_queries
+from ridgeloom.runtime import frame_from_rows
 from ridgeloom.session import build_session
 from ridgeloom.sources.flight_files import ingest_report, parse_flights
 from ridgeloom.sources.tables import write_table
@@ -48,6 +49,17 @@ def train_recommender(spark: SparkSession, folder: str, model: str, strict: bool
     return recommender.train_recommender_from_files(spark, folder, model, strict)
 
 
+def recommend(spark: SparkSession, model: str, user: int, genre: str = "") -> DataFrame:
+    """Show one user's five best movies of a genre, from the model that train-recommender wrote."""
+    request = frame_from_rows(spark, [(1, user, genre)], "request_id bigint, user_id bigint, genre string")
+    return recommender.answer_requests(request, model).drop("request_id").orderBy("place")
+
+
+def answer_requests(spark: SparkSession, model: str, requests: str, output: str) -> DataFrame:
+    """Answer a Parquet table of requests from the model that train-recommender wrote."""
+    return write_table(recommender.answer_requests(spark.read.parquet(requests), model), output)
+
+
 def serve_requests(spark: SparkSession, ratings: str, movies: str, requests: str, output: str) -> DataFrame:
     """Tune a factor model on Parquet ratings, and answer every request with five movies of its genre."""
     return recommender.serve_requests(*map(spark.read.parquet, (ratings, movies, requests)), output)
@@ -107,6 +119,8 @@ COMMANDS = (
     load_flights,
     watch_flights,
     train_recommender,
+    recommend,
+    answer_requests,
     serve_requests,
     find_topics,
     label_texts,

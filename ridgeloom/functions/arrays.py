@@ -8,6 +8,7 @@ import pyarrow as pa
 
 # A slab of this many doubles stays in the processor cache while it is scanned several times.
 SLAB_CELLS = 2**17
+MERGED_BYTES = 64 * 2**20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,13 +94,14 @@ def slabs(rows: int, columns: int, min_rows: int = 1) -> Iterator[slice]:
 
 
 def merged_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables of about `rows` rows."""
-    pending = []
+    """Consecutive batches as tables of about `rows` rows, or fewer if those are very large."""
+    pending, held_rows, held_bytes = [], 0, 0
     for batch in batches:
         pending.append(batch)
-        if sum(map(len, pending)) >= rows:
+        held_rows, held_bytes = held_rows + batch.num_rows, held_bytes + batch.nbytes
+        if held_rows >= rows or held_bytes >= MERGED_BYTES:
             yield pa.Table.from_batches(pending)
-            pending = []
+            pending, held_rows, held_bytes = [], 0, 0
     if pending:
         yield pa.Table.from_batches(pending)
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from ridgeloom.functions.arrays import first_copies, merged_batches, row_dots, slabs, take_best, to_matrix, unit_rows
 from ridgeloom.functions.sampling import bucket, every_bucket
 from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.runtime import checkpointed, measure_bytes, memory_budget
+from ridgeloom.runtime import checkpointed, collect_if_small, measure_bytes, memory_budget
 
 METRICS = ("dot", "cosine", "euclidean")
 
@@ -188,8 +188,8 @@ def _with_exclusions(
     return queries.join(lists, ["query_id", *keys], "left")
 
 
-def _search_broadcast(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
+def _search_broadcast(queries: DataFrame, candidates: pa.Table, search: Search, schema: StructType) -> DataFrame:
+    shared = queries.sparkSession.sparkContext.broadcast(candidates)
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CandidateIndex(shared.value, search) if shared.value.num_rows else None
@@ -197,26 +197,13 @@ def _search_broadcast(queries: DataFrame, candidates: DataFrame, search: Search)
             if index:
                 yield from index.best(queries_at_hand)
 
-    return queries.mapInArrow(search_partition, _result_schema(queries, candidates))
+    return queries.mapInArrow(search_partition, schema)
 
 
-def top_matches(
-    queries: DataFrame, candidates: DataFrame, search: Search, excluded: DataFrame | None = None
-) -> DataFrame:
-    """Each query's other columns with `place` (from 1), `match_id` and `score`, for its best candidates.
-
-    `queries` has a unique `query_id` and a `vector`; `candidates` has a unique `match_id` and a `vector`.
-    If the queries have a non-null `needle`, only candidates whose non-null `text` contains it count.
-    `excluded` lists `query_id, match_id` pairs that do not count. Both apply before the best are taken.
-    """
+def _search_shards(queries: DataFrame, candidates: DataFrame, search: Search, excluded: DataFrame | None) -> DataFrame:
     spark = queries.sparkSession
-    budget = memory_budget(spark)
-    size = measure_bytes(candidates)
+    queries, budget, size = checkpointed(queries), memory_budget(spark), measure_bytes(candidates)
     shards = math.ceil(size / budget)
-    if shards <= 1:
-        return _search_broadcast(_with_exclusions(queries, excluded, candidates, size), candidates, search)
-
-    queries = checkpointed(queries)
     barred_bytes = 0 if excluded is None else measure_bytes(excluded)
     blocks = max(1, math.ceil((measure_bytes(queries) + barred_bytes / shards) / budget))
     sharded = candidates.withColumn("shard", bucket(shards, "match_id"))
@@ -229,3 +216,19 @@ def top_matches(
         tasks=min(2 * blocks * shards, 16 * spark.sparkContext.defaultParallelism),
     )
     return merge_matches(matches, search)
+
+
+def top_matches(
+    queries: DataFrame, candidates: DataFrame, search: Search, excluded: DataFrame | None = None
+) -> DataFrame:
+    """Each query's other columns with `place` (from 1), `match_id` and `score`, for its best candidates.
+
+    `queries` has a unique `query_id` and a `vector`; `candidates` has a unique `match_id` and a `vector`.
+    If the queries have a non-null `needle`, only candidates whose non-null `text` contains it count.
+    `excluded` lists `query_id, match_id` pairs that do not count. Both apply before the best are taken.
+    """
+    small = collect_if_small(candidates)
+    if small is None:
+        return _search_shards(queries, candidates, search, excluded)
+    asking = _with_exclusions(queries, excluded, candidates, small.nbytes)
+    return _search_broadcast(asking, small, search, _result_schema(queries, candidates))

@@ -8,6 +8,7 @@ of their rate, which misses good splits when some values are far more common tha
 refuses a category with more values than `maxBins`.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -77,6 +78,36 @@ class _Branch:
     route: np.ndarray
 
 
+class _Routing(NamedTuple):
+    """All branches as flat arrays, so that a task moves all of its rows down a level in one step."""
+
+    routes: np.ndarray
+    route_starts: np.ndarray
+    slots: np.ndarray
+    places: np.ndarray
+    depth: int
+
+    @classmethod
+    def of(cls, branches: Sequence[_Branch], opened: Sequence[int]) -> "_Routing":
+        places = np.full(len(branches), -1)
+        places[opened] = range(len(opened))
+        return cls(
+            routes=np.concatenate([branch.route for branch in branches], dtype=np.int32),
+            route_starts=np.cumsum([0, *(len(branch.route) for branch in branches)]),
+            slots=np.array([branch.slot for branch in branches]),
+            places=places,
+            depth=max(branches[index].node.node_id for index in opened).bit_length() - 1,
+        )
+
+    def place_rows(self, bins: np.ndarray) -> np.ndarray:
+        """Which of the opened branches each row reaches; -1 for none of them."""
+        rows = np.arange(len(bins))
+        branch = np.zeros_like(rows)
+        for _ in range(self.depth):
+            branch = self.routes[self.route_starts[branch] + bins[rows, self.slots[branch]]]
+        return self.places[branch]
+
+
 class _Grower:
     """Grows one tree over blocks of `(bins, labels)`."""
 
@@ -98,7 +129,8 @@ class _Grower:
     def _leaf(self, node_id: int, counts: np.ndarray) -> Node:
         rows, positives = int(counts.sum()), int(counts[1])
         impurity = float(self.impurity(np.float64(positives / max(rows, 1))))
-        return Node(node_id, None, None, None, rows, positives, int(2 * positives > rows), impurity)
+        majority = int(2 * positives > rows)
+        return Node(node_id, flight_count=rows, delayed_count=positives, prediction=majority, impurity=impurity)
 
     def _add_leaf(self, node_id: int, counts: np.ndarray) -> int:
         index = len(self.branches)
@@ -112,28 +144,18 @@ class _Grower:
     def _histograms(self, opened: Sequence[int]) -> np.ndarray:
         """Label counts by opened branch and bin, from one pass over the blocks."""
         spark, starts = self.blocks.frame.sparkSession, self.starts
-        shape = (len(opened), starts[-1], 2)
-        steps = self.branches[opened[-1]].node.node_id.bit_length() - 1
-        routes = np.concatenate([branch.route for branch in self.branches], dtype=np.int32)
-        offsets = np.cumsum([0, *(len(branch.route) for branch in self.branches)])
-        slots = np.array([branch.slot for branch in self.branches])
-        places = np.full(len(slots), -1)
-        places[opened] = range(len(opened))
-        require_budget(spark, routes.nbytes, f"A tree of depth {steps}")
-
-        with broadcasted(spark, (routes, offsets, slots, places)) as shared:
+        routing = _Routing.of(self.branches, opened)
+        shape = (len(opened), int(starts[-1]), 2)
+        require_budget(spark, routing.routes.nbytes, f"A tree of depth {routing.depth}")
+        with broadcasted(spark, tuple(routing)) as shared:
 
             def count_labels(bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
-                route, offset, slot, place = shared.value
-                rows = np.arange(len(labels))
-                at = np.zeros_like(rows)
-                for _ in range(steps):
-                    at = route[offset[at] + bins[rows, slot[at]]]
-                kept = place[at] >= 0
-                cells = (place[at[kept], None] * starts[-1] + starts[:-1] + bins[kept]) * 2 + labels[kept, None]
-                return np.bincount(cells.ravel(), minlength=np.prod(shape)).astype(np.float64)
-
-            return self.blocks.sum(count_labels, int(np.prod(shape))).reshape(shape)
+                places = _Routing(*shared.value).place_rows(bins)
+                kept = places >= 0
+                cells = (places[kept, None] * starts[-1] + starts[:-1] + bins[kept]) * 2 + labels[kept, None]
+                return np.bincount(cells.ravel(), minlength=math.prod(shape)).astype(np.float64)
+
+            return self.blocks.sum(count_labels, math.prod(shape)).reshape(shape)
 
     def _weighted_impurity(self, counts: np.ndarray) -> np.ndarray:
         rows = counts.sum(axis=-1)

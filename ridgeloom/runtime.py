@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MEMORY_BUDGET_SETTING = "spark.ridgeloom.memoryBudgetBytes"
 DEFAULT_MEMORY_BUDGET = 128 * 2**20
+# A table built in memory gets a task, and when written a file, for about this many bytes.
 LOCAL_PARTITION_BYTES = 2**19
 MAX_PARALLEL_ACTIONS = 6
 

@@ -18,7 +18,7 @@ def write_lines(path, lines):
     return path
 
 
-def test_rating_and_catalog_files_load_and_train(run, odd_tables, tmp_path):
+def test_rating_and_catalog_files_are_loaded_or_refused(run, odd_tables, tmp_path):
     for name, lines in load(odd_tables, "dat_lines").to_pandas().groupby("file_name").line:
         write_lines(tmp_path / name, lines)
     run("load-ratings", tmp_path / "ratings.dat", tmp_path / "ratings")
@@ -31,6 +31,16 @@ def test_rating_and_catalog_files_load_and_train(run, odd_tables, tmp_path):
         run("train-recommender", tmp_path, tmp_path / "movies")
 
 
+def test_a_written_recommender_answers_requests(run, odd_tables, tmp_path, capsys):
+    for name, lines in load(odd_tables, "dat_lines").to_pandas().groupby("file_name").line:
+        write_lines(tmp_path / name, lines)
+    run("train-recommender", tmp_path, tmp_path / "model")
+    run("recommend", tmp_path / "model", 2, "--genre", "COM")
+    assert "Second" in capsys.readouterr().out
+    run("answer-requests", tmp_path / "model", f"{odd_tables}/rec_requests.parquet", tmp_path / "answers")
+    assert set(read_written(tmp_path / "answers").movie_id) == {1, 2, 3, 6}
+
+
 def test_a_written_topic_model_labels_other_texts(run, odd_tables, tmp_path):
     titles = write_lines(tmp_path / "titles.txt", load(odd_tables, "headlines")["title"].to_pylist())
     run("find-topics", titles, tmp_path / "model", "--k", 4)

@@ -1,4 +1,4 @@
-"""What keeps the jobs safe on a cluster: plan shapes, hot keys, size checks and lost caches."""
+"""What keeps the jobs safe on a cluster: plan shapes, hot keys, size checks, lost caches and retried tasks."""
 
 import io
 import re
@@ -8,11 +8,13 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.arrays import whole_groups
 from ridgeloom.operators import partials
 from ridgeloom.operators.als import fit_als
+from ridgeloom.operators.gram import gram_matrix
 from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.ratings import valid_ratings
 from ridgeloom.operators.top_matches import Search, top_matches
@@ -110,6 +112,18 @@ def test_training_survives_the_loss_of_its_cached_blocks(spark, odd_tables, monk
     assert_same_table(fit_als(ratings, iterations=2).to_table(), expected)
 
 
+def test_no_row_counts_twice_when_every_task_fails_once(spark, odd_tables):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    matrix = read_table(spark, odd_tables, "matrix_rows").repartition(3)
+    expected, retried = gram_matrix(matrix, 500), gram_matrix(matrix.mapInArrow(fail_first_attempt, matrix.schema), 500)
+    assert (retried.rows_used, retried.rows_rejected) == (expected.rows_used, expected.rows_rejected)
+    assert_same_table(retried.cells, expected.cells)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert scratch_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
