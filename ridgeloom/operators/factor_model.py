@@ -33,11 +33,15 @@ class FactorModel:
     users: DataFrame
     movies: DataFrame
 
-    def predict(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the unclipped `prediction`. Pairs without both vectors drop out, or get null if `how` is 'left'."""
+    def predict(self, pairs: DataFrame, how: str = "inner", repeats: bool = True) -> DataFrame:
+        """Add the unclipped `prediction`. Pairs without both vectors drop out, or get null if `how` is 'left'.
+
+        Without `repeats`, no user has more rows than there are movies, and the search for hot users is skipped.
+        """
         users = self.users.select("user_id", F.col("features").alias("user_vector"))
         movies = self.movies.select("movie_id", F.col("features").alias("movie_vector"))
-        joined = lookup_join(lookup_join(pairs, users, "user_id", how), movies, "movie_id", how)
+        with_users = lookup_join(pairs, users, "user_id", how) if repeats else pairs.join(users, "user_id", how)
+        joined = lookup_join(with_users, movies, "movie_id", how)
         return joined.select(*pairs.columns, dot("user_vector", "movie_vector", self.rank).alias("prediction"))
 
     def to_table(self) -> DataFrame:

@@ -18,10 +18,11 @@ from ridgeloom.functions.sampling import bucket, every_bucket, uniform
 from ridgeloom.operators.kmeans import cached_points, measure_centers
 from ridgeloom.operators.top_matches import CandidateIndex, Search, merge_matches, search_groups, top_matches
 from ridgeloom.operators.words import DIMENSIONS, title_vectors
-from ridgeloom.runtime import broadcasted, checkpointed, memory_budget
+from ridgeloom.runtime import broadcasted, checkpointed, memory_budget, task_count
 
 # Shuffling a vector to a cell costs about as much as scoring it against this many members.
 MIN_CELL_SIZE = 300
+MAX_TASK_VISITS = 80_000
 CELL_ITERATIONS = 3
 TRAINING_VECTORS_PER_CELL = 100
 CALIBRATION_VECTORS = 300
@@ -139,7 +140,7 @@ def approximate_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, reca
     shuffled = np.random.default_rng(0).permutation(len(drawn))
     cells = _fit_cells(units, count, to_matrix(drawn["vector"])[shuffled[:cell_count]])
     visits = _cells_to_visit(units, drawn.take(np.sort(shuffled[:CALIBRATION_VECTORS])), cells, search, recall)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count * visits / group_rows))
+    tasks = task_count(spark, count * visits, MIN_CELL_SIZE, MAX_TASK_VISITS)
     found = checkpointed(_search_cells(_route(units, cells, visits), search, group_rows, tasks))
 
     # A vector whose cells were nearly empty has too short a list, and is searched exactly.

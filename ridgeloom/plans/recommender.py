@@ -96,7 +96,7 @@ def mean_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The served model's score for every distinct user and movie pair that it knows."""
     pairs = read_table(spark, folder, "ratings").select("user_id", "movie_id").distinct()
-    return inputs.saved_model(spark, folder).predict(pairs)
+    return inputs.saved_model(spark, folder).predict(pairs, repeats=False)
 
 
 def join_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +193,9 @@ def als_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     trained, model_folder = fit_als(_split(spark, folder, "train")), scratch_folder(spark, "model")
     trained.save(model_folder)
     pairs = _split(spark, folder, "test").select("user_id", "movie_id").distinct()
-    before = trained.predict(pairs).withColumnRenamed("prediction", "score_before")
-    return FactorModel.load(spark, model_folder).predict(before).withColumnRenamed("prediction", "score_after")
+    before = trained.predict(pairs, repeats=False).withColumnRenamed("prediction", "score_before")
+    loaded = FactorModel.load(spark, model_folder)
+    return loaded.predict(before, repeats=False).withColumnRenamed("prediction", "score_after")
 
 
 def als_warm_start(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

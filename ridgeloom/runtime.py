@@ -81,8 +81,9 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
-    """One task per core, unless that leaves each with less than `least` or more than `most` of `amount`."""
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(amount / least)), math.ceil(amount / most))
+    """Enough whole waves of tasks that none gets over `most` of `amount`, or fewer that each get about `least`."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(amount / least), cores * math.ceil(amount / most / cores)))
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
