@@ -1,7 +1,9 @@
 """Expressions over numbers and numeric arrays."""
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def all_columns_finite(values: Sequence[Column | str]) -> Column:
+    """True where every one of the columns holds a finite number."""
+    return reduce(operator.and_, map(is_finite, values))
+
+
 def all_finite(values: Column | str) -> Column:
     """Whether an array is non-empty and holds only finite, non-null elements; never null.
 

@@ -12,38 +12,43 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.vectors import all_finite
+from ridgeloom.functions.vectors import all_columns_finite
 from ridgeloom.operators.conjugate_gradient import WithDirection, solve_positive_definite
 from ridgeloom.operators.ridge import solve_ridge
 from ridgeloom.runtime import checkpointed, frame_from_columns, memory_budget, row_bytes
 
 TERM = ["feature", "category"]
 OTHER_TERM = ["other_feature", "other_category"]
+SCHEMA = "feature string, category string, beta double"
 
 
 def _upper_cells(frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str], target: str) -> DataFrame:
     """The non-empty cells of one triangle of the Gram matrix, with the target as its last column."""
-    factors = {"intercept": "1D"} | {name: f"`{name}`" for name in (*numeric, target)}
-    pairs = list(combinations_with_replacement(factors, 2))[:-1]
-    total = {pair: f"sum_{index}" for index, pair in enumerate(pairs)}
+    numbers = {"intercept": "1D"} | {name: f"`{name}`" for name in (*numeric, target)}
+    number_pairs = [pair for pair in combinations_with_replacement(numbers, 2) if pair != (target, target)]
+    sum_names = {pair: f"sum_{index}" for index, pair in enumerate(number_pairs)}
 
-    def cell(first: str, second: str) -> str:
-        terms = (f"'{name}', " + (f"string(`{name}`)" if name in categorical else "''") for name in (first, second))
-        pair = tuple("intercept" if name in categorical else name for name in (first, second))
-        return f"struct({', '.join(terms)}, {total[pair]} + 0D)"
+    def term(name: str) -> str:
+        return f"'{name}', string(`{name}`)" if name in categorical else f"'{name}', ''"
 
-    cells = {(): [cell(*pair) for pair in pairs]}
-    cells |= {(name,): [cell(name, other) for other in (name, *factors)] for name in categorical}
-    cells |= {pair: [cell(*pair)] for pair in combinations(categorical, 2)}
+    def cell(*pair: str) -> str:
+        # Within its own group an indicator is 1, just like the intercept.
+        factors = tuple("intercept" if name in categorical else name for name in pair)
+        return f"struct({', '.join(map(term, pair))}, double({sum_names[factors]}))"
 
     def grouping_id(group: Sequence[str]) -> int:
         return sum(2**bit for bit, name in enumerate(reversed(categorical)) if name not in group)
 
+    # The cells that each grouping set yields: the whole table, one column's values, or two columns' values.
+    cells = {(): [cell(*pair) for pair in number_pairs]}
+    cells |= {(name,): [cell(name, other) for other in (name, *numbers)] for name in categorical}
+    cells |= {pair: [cell(*pair)] for pair in combinations(categorical, 2)}
+
     rows = frame.select(*categorical, *(F.col(name).cast("double") for name in (*numeric, target)))
-    usable = rows.dropna(subset=list(categorical)).where(all_finite(F.array(*numeric, target)))
+    usable = rows.dropna(subset=list(categorical)).where(all_columns_finite([*numeric, target]))
     sums = usable.groupingSets([list(group) for group in cells], *categorical).agg(
         F.grouping_id().alias("grouping"),
-        *(F.expr(f"sum({factors[first]} * {factors[second]}) AS {total[first, second]}") for first, second in pairs),
+        *(F.expr(f"sum({numbers[a]} * {numbers[b]}) AS {name}") for (a, b), name in sum_names.items()),
     )
     cases = (f"WHEN {grouping_id(group)} THEN array({', '.join(entries)})" for group, entries in cells.items())
     return sums.selectExpr(f"inline(CASE grouping {' '.join(cases)} END)").toDF(*TERM, *OTHER_TERM, "cell")
@@ -59,7 +64,7 @@ def _solve_in_memory(cells: DataFrame, target: str, reg: float) -> DataFrame:
     matrix[i, j] = matrix[j, i] = local["cell"]
     beta = solve_ridge(matrix[:-1, :-1], matrix[:-1, -1], reg)
     result = [terms.get_level_values(0), terms.get_level_values(1), beta]
-    return frame_from_columns(cells.sparkSession, result, "feature string, category string, beta double")
+    return frame_from_columns(cells.sparkSession, result, SCHEMA)
 
 
 def _solve_on_executors(cells: DataFrame, target: str, reg: float, tolerance: float) -> DataFrame:
@@ -101,7 +106,7 @@ def fit_indicator_ridge(
     if terms == 0:
         names = ["intercept", *numeric]
         columns = [names, [""] * len(names), [0.0] * len(names)]
-        return frame_from_columns(spark, columns, "feature string, category string, beta double")
+        return frame_from_columns(spark, columns, SCHEMA)
     if max(size, 8 * terms * terms) <= memory_budget(spark):
         return _solve_in_memory(cells, target, reg)
     return _solve_on_executors(cells, target, reg, tolerance)

@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeloom.functions.vectors import is_finite
 from ridgeloom.operators.conjugate_gradient import WithDirection, solve_positive_definite
 from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.ratings import cells_by_user
@@ -32,12 +33,13 @@ def _by_movie(cells: DataFrame, target: str, reg: float, *sums: str) -> DataFram
 
 
 def fit_rating_bias(ratings: DataFrame, reg: float, tolerance: float = 0.01) -> DataFrame:
-    """`side, id, rating_count, weight` for the intercept and every user and movie of the valid `ratings`.
+    """`side, id, rating_count, weight` for the intercept and every user and movie with a finite rating.
 
     Every weight is provably within `tolerance` of the exact minimizer's.
     """
     if reg <= 0:
         raise ValueError(f"reg must be positive, got {reg}")
+    ratings = ratings.where(is_finite("rating"))
     reg, rating_count = float(reg), ratings.count()
     with cached(cells_by_user(ratings, rating_count)) as cells:
         scale = f"sum(n - n / (user_count + {reg}D) * n) + {reg}D AS scale"

@@ -1,13 +1,11 @@
 """Row matrices: tables with a feature array `x` and, for regression, a target `y`."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.vectors import all_finite, is_finite, with_bias
+from ridgeloom.functions.vectors import all_columns_finite, all_finite, is_finite, with_bias
 
 DEFECTS = ("null", "ragged", "non_finite", "no_target")
 
@@ -16,7 +14,7 @@ def to_row_matrix(frame: DataFrame, key: str, features: Sequence[str], target: s
     """`row_id, x, y` for the rows whose features and target are all finite; `bias` leads `x` with a 1."""
     *columns, y = (F.col(name).cast("double") for name in (*features, target))
     x = F.array(*columns)
-    usable = frame.where(reduce(operator.and_, map(is_finite, [*columns, y])))
+    usable = frame.where(all_columns_finite([*columns, y]))
     return usable.select(F.col(key).alias("row_id"), (with_bias(x) if bias else x).alias("x"), y.alias("y"))
 
 

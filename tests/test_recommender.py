@@ -9,10 +9,11 @@ from ridgeloom.jobs import resumable
 from ridgeloom.operators.als import AlsStart, BroadcastTrainer, fit_als
 from ridgeloom.operators.factor_model import FactorModel
 from ridgeloom.operators.rating_bias import fit_rating_bias
-from ridgeloom.operators.ratings import in_splits
+from ridgeloom.operators.ratings import in_splits, valid_ratings
 from ridgeloom.operators.recommend import likely_winners
 from ridgeloom.plans import inputs, recommender
 from ridgeloom.plans.recommender_sql import DISTINCT_GENRES, RATINGS_FILE_LOAD, USER_RATING_HISTORY
+from ridgeloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_table, assert_same_vectors, load, read_written, run_sql, to_pandas
 
@@ -66,6 +67,11 @@ def test_factors_do_not_depend_on_partitioning_or_on_the_trainer(spark, odd_tabl
         assert_same_table(fit_als(train, iterations=3).to_table(), expected)
 
 
+def test_unusable_ratings_do_not_reach_the_trainer(spark, odd_tables):
+    raw = read_table(spark, odd_tables, "ratings")
+    assert_same_table(*(fit_als(ratings, iterations=1).to_table() for ratings in (raw, valid_ratings(raw))))
+
+
 def test_warm_start_matches_plain_alternation(spark, any_tables):
     train, start = brute_force.split_ratings(any_tables, "train"), brute_force.saved_vectors(any_tables, "movie")
     retrained = recommender.als_warm_start(spark, any_tables)

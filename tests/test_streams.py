@@ -32,6 +32,13 @@ SOURCES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def three_state_stores(configured):
+    """Every run opens one state store per shuffle partition, and that is most of its time."""
+    with configured({"spark.sql.shuffle.partitions": 3}):
+        yield
+
+
 @pytest.fixture
 def in_three_runs(spark, odd_tables, tmp_path, monkeypatch):
     """Feeds a query a shuffled table in three files, and yields its result after each.
