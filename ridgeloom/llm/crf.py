@@ -8,7 +8,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ridgeloom.llm.optimizer import adam
+from ridgeloom.functions.arrays import row_dots
+from ridgeloom.llm.optimizer import lbfgs
+
+TRAINING_STEPS = 60
+EMISSION_PENALTY = 0.01
+TRANSITION_PENALTY = 0.1
+# Training makes the background win by this much more (Gimpel and Smith, 2010). False alarms become rare, and few
+# positions stay in doubt, which makes decoding fast.
+FALSE_ALARM_COST = 4.0
 
 
 def _steps(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
@@ -24,13 +32,23 @@ def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
+def _in_doubt(scores: np.ndarray, transitions: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """The positions at which the best path may leave the background.
+
+    A stretch of other labels is on the best path only if it outscores the background. So it lies in a window over
+    which the most that each position could gain adds up to more than 0.
+    """
+    relative = transitions - transitions[0, 0]
+    bonus = (relative.max(axis=0) + relative[:, 0].clip(0)).astype(scores.dtype)
+    by_label = scores.T.copy()
+    gains = np.where(inside, (by_label[1:] + bonus[1:, None]).max(axis=0) - by_label[0], 0)
+    totals = np.concatenate([[0], gains.cumsum(dtype=np.float64)])
+    return inside & (np.maximum.accumulate(totals[:0:-1])[::-1] > np.minimum.accumulate(totals[:-1]))
+
+
 def viterbi(scores: np.ndarray, transitions: np.ndarray, inside: np.ndarray) -> np.ndarray:
     """The best labels for each run of positions that are `inside`, and 0 elsewhere."""
-    # Where the background leads by more than any transitions could make up for, the best path goes through it.
-    # Cutting the chain there changes no label, and leaves only short runs to decode.
-    recoverable = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[:1]).max(axis=1)
-    in_doubt = inside & (scores + recoverable.astype(scores.dtype) > scores[:, :1]).any(axis=1)
-    steps, labels = _steps(*_runs(in_doubt)), np.zeros(len(scores) + 1, np.int8)
+    steps, labels = _steps(*_runs(_in_doubt(scores, transitions, inside))), np.zeros(len(scores) + 1, np.int16)
     best = []
     for positions in steps:
         reached = (best[-1][: len(positions), :, None] + transitions).max(axis=1) if best else transitions[0]
@@ -40,25 +58,26 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, inside: np.ndarray) ->
     return labels[:-1]
 
 
-def marginals(scores: np.ndarray, transitions: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By forward-backward: each position's label probabilities, and the expected count of each transition.
+def marginals(scores: np.ndarray, transitions: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """By forward-backward: each position's label probabilities, the expected count of each transition, and log Z.
 
     The first and the last position must not be `inside`.
     """
-    steps, moves = _steps(*_runs(inside)), np.exp(transitions)
-    local = np.where(inside[:, None], np.exp(scores - scores.max(axis=1, keepdims=True)), np.eye(len(moves))[0])
+    steps, moves, top = _steps(*_runs(inside)), np.exp(transitions), scores.max(axis=1, keepdims=True)
+    local = np.where(inside[:, None], np.exp(scores - top), np.eye(len(moves))[0])
 
     def normalized(rows: np.ndarray) -> np.ndarray:
-        return rows / rows.sum(axis=1, keepdims=True)
+        return rows / (rows @ np.ones((len(moves), 1)))
 
     forward, backward = local.copy(), local.copy()
     for positions in steps:
         forward[positions] = normalized(forward[positions - 1] @ moves * local[positions])
     for positions in reversed(steps):
         backward[positions] = normalized(backward[positions + 1] @ moves.T * local[positions])
-    joint = forward[:-1] @ moves * backward[1:]
-    counted = (inside[:-1] | inside[1:])[:, None] / joint.sum(axis=1, keepdims=True)
-    return np.vstack([local[:1], normalized(joint)]), moves * (forward[:-1].T @ (backward[1:] * counted))
+    arriving, counts = forward[:-1] @ moves, inside[:-1] | inside[1:]
+    onward = backward[1:] / row_dots(arriving, backward[1:])[:, None]
+    log_partition = np.log(row_dots(arriving, local[1:])[counts]).sum() + top[inside].sum()
+    return np.vstack([local[:1], arriving * onward]), moves * (forward[:-1].T * counts @ onward), log_partition
 
 
 @dataclass(frozen=True)
@@ -79,23 +98,29 @@ class ChainCrf:
         return viterbi(self.scores(features), self.transitions, inside)
 
     @classmethod
-    def fit(
-        cls, features: np.ndarray, inside: np.ndarray, labels: np.ndarray, shape: tuple[int, int], penalty: float = 0.05
-    ) -> "ChainCrf":
+    def fit(cls, features: np.ndarray, inside: np.ndarray, labels: np.ndarray, shape: tuple[int, int]) -> "ChainCrf":
         """Maximise the penalised likelihood of `labels`. `shape` is the number of features and that of labels."""
-        seen, features = np.unique(features, return_inverse=True)
-        truth = np.eye(shape[1])[labels]
-        true_moves = truth[:-1].T @ (truth[1:] * (inside[:-1] | inside[1:])[:, None])
-        order = features.ravel().argsort(kind="stable")
-        positions, firsts = order % len(labels), features.ravel()[order].searchsorted(np.arange(len(seen)))
-
-        def slope(weights: np.ndarray, step: int) -> np.ndarray:
+        seen, features, counts = np.unique(features, return_inverse=True, return_counts=True)
+        width, truth = shape[1], np.eye(shape[1])[labels]
+        true_moves = truth[:-1].T * (inside[:-1] | inside[1:]) @ truth[1:]
+        cells = [(template[:, None] * width + np.arange(width)).ravel() for template in features]
+        handicap = FALSE_ALARM_COST * np.outer(labels == 0, np.arange(width) > 0)
+        penalties = np.repeat([EMISSION_PENALTY, TRANSITION_PENALTY], [len(seen), width])[:, None]
+        # Common features take smaller steps than rare ones, so that all settle in about the same time.
+        units = np.append(counts, np.full(width, np.mean(counts)))[:, None] ** -0.25
+
+        def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+            weights = scaled * units
             model = cls(*np.split(weights, [len(seen)]))
-            expected, moves = marginals(model.scores(features), model.transitions, inside)
-            by_feature = np.add.reduceat((expected - truth).T.take(positions, axis=1), firsts, axis=1).T
-            return np.vstack([by_feature, moves - true_moves]) + penalty * weights
-
-        weights = adam(np.zeros((len(seen) + shape[1], shape[1])), slope, steps=60, rate=0.3)
+            scores = model.scores(features) + handicap
+            expected, moves, log_partition = marginals(scores, model.transitions, inside)
+            loss = log_partition - row_dots(scores, truth)[inside].sum() - np.vdot(true_moves, model.transitions)
+            errors = (expected - truth).ravel()
+            by_feature = sum(np.bincount(template, errors, len(seen) * width) for template in cells)
+            slope = np.vstack([by_feature.reshape(-1, width), moves - true_moves]) + penalties * weights
+            return loss + (penalties * weights**2).sum() / 2, slope * units
+
+        weights = units * lbfgs(np.zeros((len(seen) + width, width)), objective, TRAINING_STEPS)
         emissions = np.zeros(shape, np.float32)
         emissions[seen] = weights[: len(seen)]
         return cls(emissions, weights[len(seen) :])

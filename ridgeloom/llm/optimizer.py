@@ -1,9 +1,14 @@
 """Gradient descent for the small models that are fitted to a bounded number of labelled rows."""
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
 
+REMEMBERED_STEPS = 10
+# No weight moves further in one step, so that a trial cannot overflow an exponential.
+MAX_MOVE = 5.0
+
 
 def adam(start: np.ndarray, gradient: Callable[[np.ndarray, int], np.ndarray], steps: int, rate: float) -> np.ndarray:
     """Follow `gradient(weights, step)` by Adam (Kingma and Ba, 2015), at a rate that falls evenly to nothing."""
@@ -15,3 +20,30 @@ def adam(start: np.ndarray, gradient: Callable[[np.ndarray, int], np.ndarray], s
         direction = mean / (1 - 0.9 ** (step + 1)) / (np.sqrt(spread / (1 - 0.99 ** (step + 1))) + 1e-8)
         weights -= rate * (1 - step / steps) * direction
     return weights
+
+
+def lbfgs(start: np.ndarray, objective: Callable[[np.ndarray], tuple[float, np.ndarray]], steps: int) -> np.ndarray:
+    """Minimise a strictly convex `objective`, which returns its value and slope, by L-BFGS (Nocedal, 1980)."""
+    weights, (value, slope), history = start, objective(start), deque(maxlen=REMEMBERED_STEPS)
+    scale = 1 / (1 + np.linalg.norm(slope))
+    for _ in range(steps):
+        direction, shares = -slope, []
+        for move, change in reversed(history):
+            shares.append(np.vdot(move, direction) / np.vdot(move, change))
+            direction = direction - shares[-1] * change
+        direction = scale * direction
+        for move, change in history:
+            direction = direction + (shares.pop() - np.vdot(change, direction) / np.vdot(move, change)) * move
+        direction = direction * MAX_MOVE / max(MAX_MOVE, np.abs(direction).max())
+        while (promised := -np.vdot(slope, direction)) > 1e-9:
+            new_value, new_slope = objective(weights + direction)
+            if new_value <= value - 1e-4 * promised:
+                break
+            direction = direction / 2
+        else:
+            break
+        change = new_slope - slope
+        history.append((direction, change))
+        scale = np.vdot(direction, change) / np.vdot(change, change)
+        weights, value, slope = weights + direction, new_value, new_slope
+    return weights

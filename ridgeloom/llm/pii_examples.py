@@ -22,8 +22,8 @@ FORMS = {
     ),
     "ip": ("{1##.##.#.1#}", "{##.1##.2##.1##}", "host {10.#.##.##}", "{1##.1##.##.#}"),
     "card": (
-        "{################}", "{#### #### #### ####}", "{####-####-####-####}", "card {#### ###### #####}",
-        "card {###############}",
+        "{################}", "~. {################} ^", "{#### #### #### ####}", "{####-####-####-####}",
+        "card {#### ###### #####}", "card {###############}",
     ),
     "phone": (
         "{+# (###) ###-####}", "{(###) ###-####}", "{###-###-####}", "call {###.###.####}", "{+## ## #### ####}",
@@ -45,7 +45,9 @@ LOOK_ALIKES = (
     "## ~", "# ^ ~", "### ^ ~", "#### ^ ^", "order ########", "id ##########", "ISBN ###-#-##-######-#", "#.####",
     "# ## ### ##", 'token = "`"', "`", "the ^ ^ ^", "^ ^", "is ^ ^", "by ^ ^", "^. ^. ^.", "^ ^ ^ ^ ^", "~ at ~ ~",
     "at ~. ^", "~ to ~ at ~", "www.~.com", "https://~.org/~", "[~]", "(~)", "~: ^ ^", "~_~", "~-~", "~'s", "@~",
-    "the street ~", "the name of ^", "contact ~", "dear ~",
+    "the street ~", "the name of ^", "contact ~", "dear ~", "To. ^ ~", "Is. ^, ~", "In. ^ ^", "El ^ ~", "Of. ^.",
+    "at at at at at at at at at at at at ~", "~. At At At At At At At At At At", "AT AT AT AT AT AT AT AT",
+    "to to to to to at at at", "is is is is ^ ^", "by by by by ^ ^", "^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^", "~ dot ~", "~ com ~",
 )
 DECORATIONS = ("!!", " |", "***", "###", "$$$", "%%%", "&&&", "...", " -", ";", "?")
 
@@ -75,7 +77,7 @@ def _filler(draw: random.Random, shouting: bool, decoration: str) -> list[str]:
     return words
 
 
-def example_rows(per_form: int = 8, seed: int = 0) -> list[tuple[str, list[dict]]]:
+def example_rows(per_form: int = 12, seed: int = 0) -> list[tuple[str, list[dict]]]:
     """Lines and their spans, `per_form` of them for each way of writing a value or a look-alike."""
     draw, rows = random.Random(seed), []
     forms = [(kind, form) for kind in FORMS for form in FORMS[kind]] + [("", form + "{}") for form in LOOK_ALIKES]
