@@ -102,7 +102,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], ["name", "place", "content", "count"])
 
 
-def label_by_markup(pages: DataFrame, max_pages: int = 2000, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+def label_by_markup(
+    pages: DataFrame, max_pages: int = 2000, id_col: str = "page_id", html_col: str = "html"
+) -> DataFrame:
     """Labelled pages `html, content_start, content_end`, from those that mark their article or main element.
 
     At most `max_pages` ids are looked at, drawn repeatably.
@@ -112,11 +114,12 @@ def label_by_markup(pages: DataFrame, max_pages: int = 2000, id_col: str = "page
         for page in (value.as_py() for batch in batches for value in batch["html"]):
             tokens = list(tokenize(page))
             marked = _marked_zone(tokens)
-            if inside := [token.start for token in tokens if token.zone == marked and token.text.strip()]:
+            if inside := [token.start for token in tokens if token.zone == marked and token.name in PROSE]:
                 yield pa.record_batch({"html": [page], "content_start": inside[:1], "content_end": [inside[-1] + 1]})
 
     given = pages.select(F.col(id_col).alias("page_id"), text_or_empty(html_col).alias("html"))
-    drawn = given.join(F.broadcast(bounded_sample(given.select("page_id"), "page_id", max_pages)), "page_id", "left_semi")
+    page_ids = bounded_sample(given.select("page_id"), "page_id", max_pages)
+    drawn = given.join(F.broadcast(page_ids), "page_id", "left_semi")
     return drawn.mapInArrow(label, "html string, content_start bigint, content_end bigint")
 
 
