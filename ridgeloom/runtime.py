@@ -1,8 +1,8 @@
 """How jobs use the cluster: shared scratch space, checkpoints, caching and size-checked broadcasts."""
 
 import math
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "RIDGELOOM_SCRATCH_DIR"
 MEMORY_BUDGET_SETTING = "spark.ridgeloom.memoryBudgetBytes"
 DEFAULT_MEMORY_BUDGET = 128 * 2**20
 # A table built in memory gets a task, and when written a file, for about this many bytes.
@@ -25,13 +26,16 @@ MAX_PARALLEL_ACTIONS = 6
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a single-machine session may leave it unset. It then uses `RIDGELOOM_SCRATCH_DIR`, or else the warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ridgeloom-")
+        folder = os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir") + "/_scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from ridgeloom.runtime import MEMORY_BUDGET_SETTING
+from ridgeloom.runtime import CHECKPOINT_SETTING, MEMORY_BUDGET_SETTING
 from ridgeloom.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import data_folder
@@ -15,8 +15,9 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
