@@ -11,18 +11,18 @@ SLAB_CELLS = 2**17
 MERGED_BYTES = 64 * 2**20
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors, given as lists or as raw doubles, as the rows of a float64 matrix."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """Equally long vectors, given as lists or as the raw bytes of `dtype`, as the rows of a matrix of that type."""
     if len(vectors) == 0:
-        return np.empty((0, 0))
+        return np.empty((0, 0), dtype)
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
-        values = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)))
+        values = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), dtype)
     else:
         if np.ptp(vectors.value_lengths().fill_null(-1).to_numpy()) > 0:
             raise ValueError("Vectors must be non-null and equally long")
-        values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        values = vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
     return values.reshape(len(vectors), -1)
 
 
@@ -33,9 +33,9 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def to_binaries(matrix: np.ndarray) -> pa.BinaryArray:
-    """The rows of a float64 matrix as raw bytes, which Spark shuffles without converting each element."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix))
-    return pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, data]).cast(pa.binary())
+    """The rows of a matrix as raw bytes, which Spark shuffles without converting each element."""
+    data, width = pa.py_buffer(np.ascontiguousarray(matrix)), matrix.itemsize * matrix.shape[1]
+    return pa.Array.from_buffers(pa.binary(width), len(matrix), [None, data]).cast(pa.binary())
 
 
 def pack(*arrays: np.ndarray) -> bytes:

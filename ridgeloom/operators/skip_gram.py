@@ -1,22 +1,41 @@
-"""Learning word vectors from titles with `pyspark.ml`'s skip-gram trainer."""
+"""Skip-gram word vectors with negative sampling (Mikolov et al., 2013), for a vocabulary of any size.
 
+The weights are a table keyed by word, and no machine ever holds all of it. Titles are hashed into rounds, and those
+of a round into blocks. A block is joined to the words that it uses and trains a private copy of them. After each
+round, the blocks' changes are merged word by word in a fixed order.
+
+Rounds and blocks follow from the number of tokens alone, so the vectors are the same on any cluster and in any run.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ridgeloom.functions.arrays import mix_bits, to_binaries, to_lists, to_matrix, whole_groups
+from ridgeloom.functions.sampling import bucket
 from ridgeloom.functions.text import tokens
-from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.operators.words import DIMENSIONS, MIN_COUNT, title_vectors, word_counts
-from ridgeloom.runtime import checkpointed, memory_budget, task_count
-
-# The tokens that a training task should have at least, and at most.
-MIN_TASK_TOKENS = 8_000
-MAX_TASK_TOKENS = 20_000_000
-# By default the trainer cuts sentences into pieces of a thousand words.
-WHOLE_TITLES = 2**31 - 1
+from ridgeloom.operators.words import DIMENSIONS, MIN_COUNT, word_counts
+from ridgeloom.runtime import checkpointed, scratch_folder
+from ridgeloom.sources.tables import write_table
+
+MIN_ROUNDS = 3
+# A round has MIN_BLOCKS blocks as soon as each gets MIN_BLOCK_TOKENS, and more only to stay within MAX_BLOCK_TOKENS.
+MIN_BLOCKS = 4
+MIN_BLOCK_TOKENS = 4_000
+MAX_BLOCK_TOKENS = 250_000
+# More blocks than this take more rounds, so not even the commonest word has more changes to merge.
+MAX_BLOCKS = 16_384
+STEP_TOKENS = 128
+NOISE_RATIO = 5
+MERGED_ROWS = 20_000
+WEIGHTS = "id bigint, weights binary"
 
 
 class SkipGramSettings(NamedTuple):
@@ -31,73 +50,110 @@ class SkipGramSettings(NamedTuple):
     context: str = "title"
 
 
-def _trainable_count(counts: DataFrame, capacity: int) -> int:
-    """The lowest number of occurrences that at most `capacity` words reach.
+def training_layout(token_count: int) -> tuple[int, int]:
+    """The rounds of one pass, and the blocks of each round."""
+    rounds = max(MIN_ROUNDS, math.ceil(token_count / MAX_BLOCK_TOKENS / MAX_BLOCKS))
+    per_round = token_count / rounds
+    return rounds, max(1, min(MIN_BLOCKS, int(per_round / MIN_BLOCK_TOKENS)), math.ceil(per_round / MAX_BLOCK_TOKENS))
 
-    There are fewer distinct counts than the square root of twice the number of tokens.
-    """
-    words_above = 0
-    for occurrences, words in sorted(counts.groupBy("occurrences").count().collect(), reverse=True):
-        words_above += words
-        if words_above > capacity:
-            return occurrences + 1
-    return 1
-
-
-def _train(titles: DataFrame, settings: SkipGramSettings, min_count: int, token_count: int) -> DataFrame:
-    tasks = task_count(titles.sparkSession, token_count, MIN_TASK_TOKENS, MAX_TASK_TOKENS)
-    # A fixed, shuffled order keeps the layout of the input files from affecting the result.
-    ordered = titles.repartition(tasks, "title_id").sortWithinPartitions(F.xxhash64("title_id"))
-    sentences = ordered.select(tokens("title").alias("sentence"))
-    if settings.context == "word":
-        sentences = sentences.select(F.explode("sentence").alias("word")).select(F.array("word").alias("sentence"))
-    model = Word2Vec(
-        inputCol="sentence",
-        vectorSize=settings.dimensions,
-        windowSize=settings.window,
-        minCount=min_count,
-        maxIter=settings.passes,
-        stepSize=settings.step,
-        seed=settings.seed,
-        numPartitions=tasks,
-        maxSentenceLength=WHOLE_TITLES,
-    ).fit(sentences)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
-def _from_contexts(titles: DataFrame, trained: DataFrame, settings: SkipGramSettings) -> DataFrame:
-    """Vectors for other words: a small random start plus the mean trained vector of the titles they occur in."""
-    embedded = title_vectors(titles, trained, settings.dimensions)
-    contexts = embedded.select(F.explode(tokens("title")).alias("word"), "vector")
-    uses = lookup_join(contexts, trained.select("word"), "word", "left_anti")
-    values = (
-        f"avg(vector[{i}]) + xxhash64({settings.seed}, {i}, word) / pow(2, 64) / {settings.dimensions}"
-        for i in range(settings.dimensions)
-    )
-    return uses.groupBy("word").agg(F.expr(f"array({', '.join(values)}) AS vector"))
 
+def _starting_weights(ids: np.ndarray, settings: SkipGramSettings) -> np.ndarray:
+    """For each word, a tiny vector of its own, followed by one of about unit length for its role as a context."""
+    salts = np.random.default_rng(settings.seed).integers(2**63, size=2 * settings.dimensions, dtype=np.uint64)
+    scales = np.repeat([1 / settings.dimensions, math.sqrt(12 / settings.dimensions)], settings.dimensions)
+    return ((mix_bits(ids.view(np.uint64)[:, None] ^ salts) - 0.5) * scales).astype(np.float32)
 
-def fit_word_vectors(titles: DataFrame, settings: SkipGramSettings = SkipGramSettings()) -> DataFrame:
-    """`word, occurrences, vector` for every token that occurs at least `min_count` times.
 
-    The trainer holds two single-precision matrices over its vocabulary in every task. If they would
-    exceed the memory budget, it learns the most common words, and the others get their vectors from the
-    titles around them (as in Khodak et al., 2018). No word is left out either way.
+def _descend(weights: np.ndarray, words: np.ndarray, sentences: np.ndarray, window: int, rates: tuple) -> None:
+    """Train `weights` in place on a sequence of their row numbers, at a rate that moves between the two `rates`.
+
+    A step takes a few sentences at once, and their own words serve as the noise. A context counts for less the
+    further away it is. The odds are shifted by the noise ratio, so that vectors need no common direction.
     """
+    distances = np.concatenate([np.arange(-window, 0), np.arange(1, window + 1)])
+    nearness = 1 - (np.abs(distances) - 1) / max(window, 1)
+    for start in range(0, len(words), STEP_TOKENS):
+        low, stop = max(0, start - window), min(start + STEP_TOKENS, len(words))
+        used, local, counts = np.unique(words[low : stop + window], return_inverse=True, return_counts=True)
+        centers = np.arange(start, stop)[:, None]
+        contexts = (centers + distances).clip(0, len(words) - 1)
+        linked = (contexts == centers + distances) & (sentences[contexts] == sentences[centers])
+        cells = local[centers - low] * len(used) + local[contexts - low]
+        seen = np.bincount(cells.ravel(), (linked * nearness).ravel(), len(used) ** 2).astype(np.float32)
+        seen = seen.reshape(len(used), -1)
+        exposure = seen.sum(axis=1, keepdims=True)
+        noise = exposure * (NOISE_RATIO * counts / counts.sum()).astype(np.float32)
+
+        own, as_context = np.hsplit(weights[used], 2)
+        errors = seen - (seen + noise) * (1 + np.tanh((own @ as_context.T - math.log(NOISE_RATIO)) / 2)) / 2
+        rate = rates[0] + (rates[1] - rates[0]) * start / len(words)
+        # A word that fills much of a step would overshoot if all of its occurrences pulled at full strength.
+        weights[used] += rate / np.maximum(1, rate * exposure) * np.hstack([errors @ as_context, errors.T @ own])
+
+
+def _train_block(window: int, rates: tuple[float, float], titles: pa.Table, known: pa.Table) -> pa.Table:
+    """How a block changes the weights of its words, and how nearly it has `settled` each of them on its own."""
+    titles, known = titles.sort_by("draw"), known.sort_by("id")
+    sentences = titles["ids"].combine_chunks()
+    rows = pc.index_in(sentences.flatten(), known["id"].combine_chunks())
+    words, owners = rows.drop_null().to_numpy(), sentences.value_parent_indices().filter(rows.is_valid()).to_numpy()
+    before = to_matrix(known["weights"], np.float32)
+    after = before.copy()
+    _descend(after, words, owners, window, rates)
+    settled = np.minimum(1.0, np.mean(rates) * np.bincount(words, minlength=len(known)))
+    changes = to_binaries(after - before) if len(known) else known["weights"]
+    return pa.table({"id": known["id"], "weights": changes, "block": known["block"], "settled": settled})
+
+
+def _merge_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's weights come first. Its changes are added if small, and averaged where each block settled it."""
+    for table in whole_groups((batch for batch in batches if batch.num_rows), "id", MERGED_ROWS):
+        ids, firsts = np.unique(table["id"].to_numpy(), return_index=True)
+        rows = to_matrix(table["weights"], np.float32)
+        shared_by = np.maximum(1, np.add.reduceat(table["settled"].to_numpy(), firsts)).astype(np.float32)
+        merged = rows[firsts] + (np.add.reduceat(rows, firsts) - rows[firsts]) / shared_by[:, None]
+        yield pa.record_batch({"id": ids, "weights": to_binaries(merged)})
+
+
+def _train_round(weights: DataFrame, titles: DataFrame, blocks: int, window: int, rates: tuple) -> DataFrame:
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(blocks, "block").groupBy("block")
+
+    needs = titles.select(F.col("block").alias("block"), F.explode("ids").alias("id")).distinct()
+    together = by_block(titles).cogroup(by_block(needs.join(weights, "id")))
+    changes = together.applyInArrow(partial(_train_block, window, rates), f"{WEIGHTS}, block int, settled double")
+    both = weights.withColumns({"block": F.lit(-1), "settled": F.lit(0.0)}).union(changes)
+    return checkpointed(both.repartition("id").sortWithinPartitions("id", "block").mapInArrow(_merge_changes, WEIGHTS))
+
+
+def fit_word_vectors(titles: DataFrame, settings: SkipGramSettings = SkipGramSettings()) -> DataFrame:
+    """`word, occurrences, vector` for every token of `title_id, title` rows that occurs at least `min_count` times."""
     if settings.context not in ("title", "word"):
         raise ValueError(f"context must be 'title' or 'word', got {settings.context!r}")
-    titles = titles.select("title_id", "title")
-    counts = checkpointed(word_counts(titles).where(F.col("occurrences") >= settings.min_count))
-    [(word_count, token_count, top_count)] = counts.selectExpr(
-        "count(*)", "sum(occurrences)", "coalesce(max(occurrences), 0)"
-    ).collect()
-    capacity = memory_budget(titles.sparkSession) // (8 * settings.dimensions)
-    min_count = settings.min_count if word_count <= capacity else _trainable_count(counts, capacity)
-
-    if top_count >= max(min_count, 1):
-        vectors = _train(titles, settings, min_count, token_count)
-    else:
-        vectors = counts.limit(0).selectExpr("word", "cast(NULL AS array<double>) AS vector")
-    if word_count > capacity:
-        vectors = vectors.union(_from_contexts(titles, vectors, settings))
-    return counts.join(vectors, "word")
+    frequent = word_counts(titles).where(F.col("occurrences") >= settings.min_count)
+    vocabulary = checkpointed(frequent.withColumn("id", F.xxhash64("word")))
+    rounds, blocks = training_layout(vocabulary.select(F.sum("occurrences")).collect()[0][0] or 0)
+
+    drawn = titles.withColumn("draw", F.xxhash64(F.lit(settings.seed), "title_id", "title"))
+    dealt = drawn.select(
+        "draw",
+        F.transform(tokens("title"), lambda word: F.xxhash64(word)).alias("ids"),
+        bucket(blocks, "draw", F.lit("block")).alias("block"),
+        bucket(rounds, "draw", F.lit("round")).alias("round"),
+    )
+    dealt = write_table(dealt, scratch_folder(titles.sparkSession, "sentences"), partition_by="round")
+
+    @F.arrow_udf("binary")
+    def start(ids: pa.Array) -> pa.Array:
+        return to_binaries(_starting_weights(ids.to_numpy(), settings))
+
+    @F.arrow_udf("array<double>")
+    def own_vector(packed: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(packed, np.float32)[:, : settings.dimensions].astype(np.float64))
+
+    weights = vocabulary.select("id", start("id").alias("weights"))
+    window = settings.window if settings.context == "title" else 0
+    rates = np.linspace(settings.step, 0, settings.passes * rounds + 1).tolist()
+    for number, span in enumerate(zip(rates, rates[1:])):
+        weights = _train_round(weights, dealt.where(F.col("round") == number % rounds), blocks, window, span)
+    return vocabulary.join(weights, "id").select("word", "occurrences", own_vector("weights").alias("vector"))
