@@ -6,7 +6,7 @@ are never shuffled and the size of a cluster does not matter. Several center set
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 
@@ -27,17 +27,11 @@ from ridgeloom.functions.arrays import (
 )
 from ridgeloom.operators.partials import Blocks, cached_blocks
 from ridgeloom.operators.top_matches import Search, top_matches
-from ridgeloom.runtime import (
-    broadcasted,
-    collect_if_small,
-    collect_model,
-    frame_from_columns,
-    memory_budget,
-    require_budget,
-)
+from ridgeloom.runtime import broadcasted, collect_if_small, collect_model, frame_from_columns, require_budget
 
-SEED_POINTS_PER_CENTER = 50
-SEED_ITERATIONS = 8
+# After the first candidate seed, this many passes each draw this many more for every center.
+SEEDING_ROUNDS = 2
+OVERSAMPLING = 3
 
 # Points that are cached, as blocks of one matrix each, for as long as a fit needs them.
 Points = AbstractContextManager[Blocks]
@@ -108,55 +102,43 @@ def measure_centers(blocks: Blocks, center_sets: Sequence[np.ndarray]) -> list[C
     return list(map(clustering, center_sets, np.split(totals, np.cumsum(sizes)[:-1])))
 
 
-def point_shape(blocks: Blocks) -> tuple[int, int]:
-    """The number of points and their length."""
-    rows, cells = blocks.sum(lambda points: np.array([len(points), points.size], np.float64), 2)
-    return int(rows), int(cells / max(rows, 1))
-
-
 def _draws(points: np.ndarray, seed: int) -> np.ndarray:
     """A number in [0, 1) for each point that depends only on its values."""
     multipliers = np.random.default_rng(seed).integers(2**63, size=points.shape[1], dtype=np.uint64) * 2 + 1
     return mix_bits((points.astype(np.float32).view(np.uint32) + np.uint64(1)) @ multipliers)
 
 
-def sample_distinct(blocks: Blocks, row_count: int, size: int, seed: int) -> np.ndarray:
-    """Up to `size` distinct points in random order: at least half as many, or else all there are."""
-    rate = size / row_count
-    while True:
+def _draw_points(blocks: Blocks, chosen: np.ndarray | None, count: int, seed: int) -> np.ndarray:
+    """Up to `count` new distinct points, drawn from all with odds by their squared distance to the `chosen` ones.
+
+    Every point waits an exponential time at that rate, and the first to finish win (Efraimidis and Spirakis, 2006).
+    """
+    with broadcasted(blocks.frame.sparkSession, chosen) as shared:
 
-        def drawn(points: np.ndarray, rate: float = rate) -> pa.RecordBatch:
-            return pa.record_batch({"vector": to_binaries(points[_draws(points, seed) < rate]).unique()})
+        def front_runners(points: np.ndarray) -> pa.RecordBatch:
+            rates = np.ones(len(points)) if shared.value is None else nearest_centers(points, shared.value)[1]
+            points, rates = points[rates > 0], rates[rates > 0]
+            waits, rows = np.unique(-np.log1p(-_draws(points, seed)) / rates, return_index=True)
+            return pa.record_batch({"vector": to_binaries(points[rows[:count]]), "wait": waits[:count]})
 
-        sample = to_matrix(blocks.map(drawn, "vector binary").distinct().toArrow()["vector"])
-        if 2 * len(sample) >= size or rate >= 1:
-            return sample[_draws(sample, seed).argsort()[:size]]
-        rate *= min(16, size / max(len(sample), 1))
+        entrants = blocks.map(front_runners, "vector binary, wait double").groupBy("vector")
+        return to_matrix(entrants.agg(F.min("wait").alias("wait")).orderBy("wait").limit(count).toArrow()["vector"])
 
 
-def _spread_seeds(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _spread_seeds(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Its first seeds are also good seeds for a smaller k."""
-    random = np.random.default_rng(seed)
-    shifted = sample - sample[0]
-    norms = row_dots(shifted, shifted)
-    chosen, distances = [0], norms
-    while len(chosen) < k and distances.any():
-        trials = random.choice(len(sample), 2 + int(math.log(k)), p=distances / distances.sum())
+    random, chosen = np.random.default_rng(seed), [weights.argmax()]
+    shifted = candidates - candidates[chosen[0]]
+    distances = norms = row_dots(shifted, shifted)
+    while len(chosen) < k and (odds := weights * distances).any():
+        trials = random.choice(len(candidates), 2 + int(3 * math.log(k)), p=odds / odds.sum())
         after = np.minimum(distances, (norms[trials, None] - 2 * shifted[trials] @ shifted.T + norms).clip(0))
-        best = after.sum(axis=1).argmin()
+        # Rounded, so that the order in which tasks added up their points cannot decide a tie.
+        best = (after @ weights / odds.sum()).round(9).argmin()
         chosen.append(trials[best])
         distances = after[best]
         distances[trials[best]] = 0
-    return sample[chosen]
-
-
-def _settle(sample: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Move seeds to their means on the sample, which saves as many passes over all points."""
-    for _ in range(SEED_ITERATIONS):
-        labels, _ = nearest_centers(sample, centers)
-        counts = np.bincount(labels, minlength=len(centers))[:, None]
-        centers = np.where(counts > 0, sum_by_label(labels, sample, len(centers)) / counts.clip(1), centers)
-    return centers
+    return candidates[chosen]
 
 
 def fit_kmeans(
@@ -164,30 +146,33 @@ def fit_kmeans(
 ) -> list[Clustering]:
     """Cluster all points once for each k, with fewer centers only if there are fewer distinct points.
 
-    Seeds come from a sample whose size depends on k alone. A fit ends once another iteration would lower
-    its cost by less than `tolerance`, as a fraction.
+    Candidate seeds are drawn from all points as in k-means|| (Bahmani et al., 2012). The first of the
+    `max_iterations` passes weighs them and moves them to their means, and the seeds are chosen among those. A fit
+    ends once a pass has lowered its cost by less than `tolerance`, as a fraction, and the next move promises less.
     """
-    if min(ks) < 1:
-        raise ValueError(f"k must be positive, got {min(ks)}")
+    if min(ks) < 1 or max_iterations < 2:
+        raise ValueError(f"K-means needs a positive k and two iterations, got {min(ks)} and {max_iterations}")
     with points as blocks:
-        spark = blocks.frame.sparkSession
-        row_count, width = point_shape(blocks)
-        if row_count == 0:
+        candidates = _draw_points(blocks, None, 1, seed)
+        if not len(candidates):
             return [Clustering(np.empty((0, 0)), np.empty(0), np.empty(0), np.empty((0, 0))) for _ in ks]
-        require_budget(spark, 16 * sum(ks) * width, f"K-means with {sum(ks)} centers")
-        sample_size = min(SEED_POINTS_PER_CENTER * max(ks), memory_budget(spark) // (8 * width))
-        sample = sample_distinct(blocks, row_count, sample_size, seed)
-        seeds = _spread_seeds(sample, max(ks), seed)
-
-        fits = measure_centers(blocks, [_settle(sample, seeds[:k]) for k in ks])
-        moving = list(range(len(ks)))
-        for _ in range(max_iterations):
-            moved = dict(zip(moving, measure_centers(blocks, [fits[index].means for index in moving])))
-            moving = [index for index in moving if moved[index].costs.sum() < (1 - tolerance) * fits[index].costs.sum()]
+        held = max(sum(ks), SEEDING_ROUNDS * OVERSAMPLING * max(ks))
+        require_budget(blocks.frame.sparkSession, 2 * held * candidates.nbytes, f"K-means with {sum(ks)} centers")
+        for number in range(1, SEEDING_ROUNDS + 1):
+            drawn = _draw_points(blocks, candidates, OVERSAMPLING * max(ks), seed + number)
+            candidates = np.vstack([candidates, *drawn])
+        [weighed] = measure_centers(blocks, [candidates])
+        seeds = _spread_seeds(weighed.means, weighed.counts, max(ks), seed)
+
+        fits, moving = measure_centers(blocks, [seeds[:k] for k in ks]), list(range(len(ks)))
+        for _ in range(max_iterations - 2):
+            for index, moved in zip(list(moving), measure_centers(blocks, [fits[index].means for index in moving])):
+                cost, gaps = moved.costs.sum(), moved.means - moved.centers
+                if max(fits[index].costs.sum() - cost, moved.counts @ row_dots(gaps, gaps)) <= tolerance * cost:
+                    moving.remove(index)
+                fits[index] = moved
             if not moving:
                 break
-            for index in moving:
-                fits[index] = moved[index]
         return fits
 
 
@@ -204,16 +189,18 @@ def load_centers(centers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return _as_arrays(table)
 
 
-def assign_to_centers(points: DataFrame, key: str, centers: DataFrame) -> DataFrame:
-    """Replace `vector` by the nearest center's `cluster_id`, the lowest on a tie, and the `distance2` to it."""
-    kept = [name for name in points.columns if name != "vector"]
+def center_assigner(centers: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """`assign_to_centers` for any number of tables, such as the batches of a stream, with one broadcast for all."""
     table = collect_if_small(centers.select("cluster_id", "center"))
-    if not table:
+
+    def by_shards(points: DataFrame) -> DataFrame:
         candidates = centers.selectExpr("cluster_id AS match_id", "center AS vector")
         matches = top_matches(points.withColumn("query_id", F.col(key)), candidates, Search(1, "euclidean"))
-        return matches.select(*kept, F.col("match_id").alias("cluster_id"), F.abs("score").alias("distance2"))
+        return matches.selectExpr(*points.drop("vector").columns, "match_id AS cluster_id", "abs(score) AS distance2")
 
-    shared = points.sparkSession.sparkContext.broadcast(_as_arrays(table))
+    if not table:
+        return by_shards
+    shared = centers.sparkSession.sparkContext.broadcast(_as_arrays(table))
 
     # As a scalar function this is fused with one that produces the vectors, which then never enter the JVM.
     @F.arrow_udf(f"cluster_id {centers.schema['cluster_id'].dataType.simpleString()}, distance2 double")
@@ -222,4 +209,13 @@ def assign_to_centers(points: DataFrame, key: str, centers: DataFrame) -> DataFr
         labels, distances = nearest_centers(to_matrix(vectors), matrix)
         return pa.StructArray.from_arrays([ids[labels], distances], ["cluster_id", "distance2"])
 
-    return points.select(*kept, nearest("vector").alias("nearest")).select(*kept, "nearest.*")
+    def by_broadcast(points: DataFrame) -> DataFrame:
+        kept = points.drop("vector").columns
+        return points.select(*kept, nearest("vector").alias("nearest")).select(*kept, "nearest.*")
+
+    return by_broadcast
+
+
+def assign_to_centers(points: DataFrame, key: str, centers: DataFrame) -> DataFrame:
+    """Replace `vector` by the nearest center's `cluster_id`, the lowest on a tie, and the `distance2` to it."""
+    return center_assigner(centers, key)(points)

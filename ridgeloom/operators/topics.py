@@ -1,15 +1,16 @@
 """Topics: clusters of title vectors, each named by the words nearest to its center."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeloom.operators.kmeans import assign_to_centers
+from ridgeloom.operators.kmeans import center_assigner
 from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.top_matches import Search, top_matches
-from ridgeloom.operators.words import DIMENSIONS, title_vectors
+from ridgeloom.operators.words import DIMENSIONS, title_embedder
 from ridgeloom.runtime import checkpointed, in_parallel
 
 # How many words name a topic, and how many of its titles are listed.
@@ -91,9 +92,14 @@ class TopicModel:
         labelled = self.centers if is_labelled else label_centers(self.centers, self.word_vectors)
         return checkpointed(labelled.select("cluster_id", "topic"))
 
+    def assigner(self) -> Callable[[DataFrame], DataFrame]:
+        """`assign` for any number of tables, with the model sent to the executors only once."""
+        embed, assign = title_embedder(self.word_vectors, self.dimensions), center_assigner(self.centers, "title_id")
+        return lambda titles: assign(embed(titles))
+
     def assign(self, titles: DataFrame) -> DataFrame:
         """Add `token_count, known_tokens, cluster_id, distance2` to `title_id, title` rows."""
-        return assign_to_centers(title_vectors(titles, self.word_vectors, self.dimensions), "title_id", self.centers)
+        return self.assigner()(titles)
 
     def label(self, titles: DataFrame) -> DataFrame:
         """`assign`, with each cluster's `topic` too."""

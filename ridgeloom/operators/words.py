@@ -1,13 +1,14 @@
 """The words of `title_id, title` rows, and the vectors that a `word, vector` table gives them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.arrays import equal_length_groups, to_lists, to_matrix, unpack
@@ -23,6 +24,8 @@ MIN_COUNT = 5
 # A word of more bytes is joined however common it is, which bounds the size of the broadcast ones.
 LONGEST_COMMON_WORD = 64
 
+Embedder = Callable[[DataFrame], DataFrame]
+
 
 def title_words(titles: DataFrame) -> DataFrame:
     """`title_id, token_no, word` for every token."""
@@ -83,8 +86,8 @@ def _mean_vectors(matrix: np.ndarray, positions: np.ndarray, known: np.ndarray,
     return means
 
 
-def _embed_by_broadcast(titles: DataFrame, word_vectors: pa.Table, dimensions: int) -> DataFrame:
-    shared = titles.sparkSession.sparkContext.broadcast(_as_arrays(word_vectors, dimensions))
+def _broadcast_embedder(spark: SparkSession, word_vectors: pa.Table, dimensions: int) -> Embedder:
+    shared = spark.sparkContext.broadcast(_as_arrays(word_vectors, dimensions))
 
     @F.arrow_udf("int")
     def count_known(token_lists: pa.Array) -> pa.Array:
@@ -95,7 +98,8 @@ def _embed_by_broadcast(titles: DataFrame, word_vectors: pa.Table, dimensions: i
         words, matrix = shared.value
         return to_lists(_mean_vectors(matrix, *_number_tokens(token_lists, words)))
 
-    return titles.withColumns({"known_tokens": count_known(tokens("title")), "vector": mean_vector(tokens("title"))})
+    measures = {"token_count": F.size, "known_tokens": count_known, "vector": mean_vector}
+    return lambda titles: titles.withColumns({name: measure(tokens("title")) for name, measure in measures.items()})
 
 
 def _common_words(titles: DataFrame, word_vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -114,26 +118,33 @@ def _embed_in_two_parts(titles: DataFrame, word_vectors: DataFrame, dimensions:
         .groupBy("title_id")
         .agg(F.expr("int(count(*)) AS rare_tokens"), F.expr(f"array({sums}) AS rare_sum"))
     )
-    parts = _embed_by_broadcast(titles.join(rare, "title_id", "left"), common.toArrow(), dimensions)
+    embed_common = _broadcast_embedder(titles.sparkSession, common.toArrow(), dimensions)
+    parts = embed_common(titles.join(rare, "title_id", "left"))
     whole = "zip_with(vector, rare_sum, (mean, total) -> mean + total / token_count)"
     return parts.selectExpr(
         *titles.columns,
+        "token_count",
         "known_tokens + coalesce(rare_tokens, 0) AS known_tokens",
         f"coalesce({whole}, vector) AS vector",
     )
 
 
-def title_vectors(titles: DataFrame, word_vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Add `token_count`, `known_tokens` and `vector`, the mean over all tokens with zeros for unknown ones.
+def title_embedder(word_vectors: DataFrame, dimensions: int = DIMENSIONS) -> Embedder:
+    """`title_vectors` for any number of tables, such as the batches of a stream.
 
-    Word vectors within the memory budget are broadcast and the titles are not shuffled. Of a larger table
+    Word vectors within the memory budget are broadcast once and the titles are not shuffled. Of a larger table
     the common words are still broadcast, so that only the few rare tokens are joined to their vectors.
     """
-    counted, word_vectors = titles.withColumn("token_count", F.size(tokens("title"))), word_vectors["word", "vector"]
+    word_vectors = word_vectors["word", "vector"]
     small = collect_if_small(word_vectors)
     if small is None:
-        return _embed_in_two_parts(counted, word_vectors, dimensions)
-    return _embed_by_broadcast(counted, small, dimensions)
+        return partial(_embed_in_two_parts, word_vectors=word_vectors, dimensions=dimensions)
+    return _broadcast_embedder(word_vectors.sparkSession, small, dimensions)
+
+
+def title_vectors(titles: DataFrame, word_vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Add `token_count`, `known_tokens` and `vector`, the mean over all tokens with zeros for unknown ones."""
+    return title_embedder(word_vectors, dimensions)(titles)
 
 
 @contextmanager
