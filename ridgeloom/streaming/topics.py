@@ -9,13 +9,16 @@ from ridgeloom.functions.arrays import sum_by_label, to_lists, to_matrix
 from ridgeloom.operators.kmeans import load_centers, nearest_centers
 from ridgeloom.operators.partials import sum_to_array
 from ridgeloom.operators.topics import TopicModel, label_centers
-from ridgeloom.operators.words import title_vectors
+from ridgeloom.operators.words import title_embedder
 from ridgeloom.runtime import broadcasted, frame_from_columns, spread
 from ridgeloom.sources.folders import VersionedFolder
 from ridgeloom.streaming.base import StreamJob, TotalsTable
 
 # Days since 1970 in UTC, whatever the session's time zone.
 PUBLISHED_DAY = "unix_seconds(published_at) / 86400"
+# A batch is dated by this quantile of its days, and moves the clock by at most this many half-lives.
+CLOCK_QUANTILE = 0.95
+MAX_STEP_HALF_LIVES = 2
 
 
 class TopicCounts(StreamJob):
@@ -25,10 +28,10 @@ class TopicCounts(StreamJob):
         super().__init__(spark, folder)
         schema = "published_on date, cluster_id bigint, topic string, title_count bigint"
         self.counts = TotalsTable(spark, f"{folder}/counts", schema, ["published_on", "cluster_id"])
-        self.model, self.topics = model, model.topics()
+        self.assign, self.topics = model.assigner(), model.topics()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dated = self.model.assign(spread(batch)).selectExpr(
+        dated = self.assign(spread(batch)).selectExpr(
             f"date_from_unix_date(int(floor({PUBLISHED_DAY}))) AS published_on", "bigint(cluster_id) AS cluster_id"
         )
         counts = dated.groupBy(*dated.columns).agg(F.count("*").alias("title_count"))
@@ -42,9 +45,12 @@ class DriftingCenters(StreamJob):
     """Lets the topic centers follow the news.
 
     A center is the weighted mean of its starting position and of the headlines that were nearest to it
-    when they arrived. A headline's weight halves for every `half_life_days` between it and the newest
-    headline, so a late one counts as old; an undated one counts as new. The starting position weighs as
-    much as `start_weight` headlines and fades in the same way.
+    when they arrived. A headline's weight halves for every `half_life_days` that it lies behind the stream's
+    clock, so a late one counts as old; an undated one counts as new. The starting position weighs as much as
+    `start_weight` headlines and fades in the same way.
+
+    The clock comes from the headlines alone, so a replay gives the same centers. A few misdated headlines do not
+    move it, and even a wholly misdated batch can neither erase the past nor silence the batches after it.
     """
 
     SCHEMA = "cluster_id bigint, center array<double>, weight double, title_count bigint, newest_day double"
@@ -55,6 +61,7 @@ class DriftingCenters(StreamJob):
         super().__init__(spark, folder)
         self.centers = VersionedFolder(spark, f"{folder}/centers", self.SCHEMA)
         self.model, self.half_life_days, self.start_weight = model, half_life_days, start_weight
+        self.embed = title_embedder(model.word_vectors, model.dimensions)
 
     def _current(self) -> DataFrame:
         if self.centers.latest_version() is not None:
@@ -66,8 +73,7 @@ class DriftingCenters(StreamJob):
     def _member_sums(self, batch: DataFrame, centers: np.ndarray, today: float) -> np.ndarray:
         """For each center, its new members' count, their total weight and their weighted vector sum."""
         age = F.greatest(today - F.expr(PUBLISHED_DAY), F.lit(0.0))
-        vectors = title_vectors(spread(batch), self.model.word_vectors, self.model.dimensions)
-        weighted = vectors.select("vector", F.pow(0.5, age / self.half_life_days).alias("weight"))
+        weighted = self.embed(spread(batch)).select("vector", F.pow(0.5, age / self.half_life_days).alias("weight"))
         with broadcasted(self.spark, centers) as shared:
 
             def add_members(rows: pa.RecordBatch) -> np.ndarray:
@@ -77,19 +83,28 @@ class DriftingCenters(StreamJob):
 
             return sum_to_array(weighted, add_members, centers.size + 2 * len(centers)).reshape(len(centers), -1)
 
+    def _clock(self, batch: DataFrame, before: float | None) -> tuple[float | None, float]:
+        """The day that the clock shows after this batch, and for how many days the past fades."""
+        # One row for each day of the calendar at most.
+        days = sorted(batch.selectExpr(f"floor({PUBLISHED_DAY}) AS day").dropna().groupBy("day").count().collect())
+        if not days:
+            return before, 0.0
+        ends = np.cumsum([count for _, count in days])
+        arrived = float(days[ends.searchsorted(int(CLOCK_QUANTILE * (ends[-1] - 1)), "right")].day)
+        if before is None:
+            return arrived, 0.0
+        step = MAX_STEP_HALF_LIVES * self.half_life_days
+        return min(max(before, arrived), arrived + step), min(max(arrived - before, 0.0), step)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.centers.has(batch_id):
             return
         current = self._current()
         cluster_ids, centers = load_centers(current)
         state = current.drop("center").toArrow().sort_by("cluster_id")
-        before = state["newest_day"][0].as_py()
-        # A date in the future is a clock error, and must not make everything else look old.
-        [(arrived,)] = batch.where("published_at <= now()").selectExpr(f"max({PUBLISHED_DAY})").collect()
-        newest = max((day for day in (before, arrived) if day is not None), default=None)
+        newest, days_passed = self._clock(batch, state["newest_day"][0].as_py())
 
         sums = self._member_sums(batch, centers, newest or 0.0)
-        days_passed = 0.0 if before is None else newest - before
         faded = state["weight"].to_numpy() * 0.5 ** (days_passed / self.half_life_days)
         weights = faded + sums[:, 1]
         pulled = sums[:, 1] > 0
