@@ -32,7 +32,7 @@ class Dictionary:
         arities = dict.fromkeys(features, 0) | {feature: arity for feature, arity, _ in summary}
         size = sum(feature_size for _, _, feature_size in summary)
         numbered = running_totals(values, "feature", ["category"], {"code": F.lit(1)}, size)
-        return cls(numbered.withColumn("code", F.expr("int(code - 1)")), arities, size)
+        return cls(checkpointed(numbered.withColumn("code", F.expr("int(code - 1)"))), arities, size)
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Dictionary":

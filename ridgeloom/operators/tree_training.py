@@ -1,7 +1,8 @@
 """Growing decision trees level by level from label histograms.
 
 Spark bins the examples once. Each level is then one pass that counts labels per open node, feature and
-bin; the splits are chosen from those counts, whose size does not depend on the number of rows.
+bin; the splits are chosen from those counts, whose size does not depend on the number of rows. A feature
+with many categories finds some gain in any labels, so features are compared by what they gain beyond such luck.
 
 `pyspark.ml`'s classifier is not used because it orders categories by their number of positives instead
 of their rate, which misses good splits when some values are far more common than others, and because it
@@ -46,14 +47,14 @@ IMPURITIES = {"gini": _gini, "entropy": _entropy}
 class TreeSettings(NamedTuple):
     """How to grow a tree: 'gini' or 'entropy', its greatest depth, and the bins per numeric feature.
 
-    A category value with fewer than `min_category_rows` rows at a node is treated there like an unknown
-    one. Its rate is mostly noise, and with hundreds of such values that noise would win every split.
+    By default, every category value takes part in the search for a split. One with fewer than `min_category_rows`
+    rows at a node is treated there like an unknown one, which curbs overfitting on small tables.
     """
 
     impurity: str = "gini"
     max_depth: int = 3
     max_bins: int = 500
-    min_category_rows: int = 5
+    min_category_rows: int = 1
 
 
 class _Binning(NamedTuple):
@@ -176,13 +177,23 @@ class _Grower:
         gains = np.where(binning.usable, drop / total.sum(), 0.0)
         return gains.max(), order[: gains.argmax() + 1]
 
+    @staticmethod
+    def _luck(binning: _Binning, counts: np.ndarray, node: Node) -> float:
+        """By how much more than a two-valued feature's this one's gain overstates that on new rows.
+
+        That is twice what its further values would gain on pure noise, as in Akaike's criterion.
+        """
+        values = np.count_nonzero(counts.sum(axis=1)) if binning.bounds is None else 2
+        return 4 / math.pi * max(values - 2, 0) * node.impurity / max(node.flight_count, 1)
+
     def _split(self, branch: _Branch, histogram: np.ndarray) -> list[int]:
         """Give a branch its best split, if any has a gain, and return the new leaves."""
         counts = np.split(histogram, self.starts[1:-1])
         node_id, total = branch.node.node_id, counts[0].sum(axis=0)
         branch.node = self._leaf(node_id, total)
         gains, left_bins = zip(*map(self._best_prefix, self.binnings, counts))
-        slot = int(np.argmax(gains))
+        merits = [gain - self._luck(*feature, branch.node) for gain, *feature in zip(gains, self.binnings, counts)]
+        slot = int(np.argmax(np.where(np.array(gains) > MIN_GAIN, merits, -np.inf)))
         if gains[slot] <= MIN_GAIN or self.settings.max_depth == 0:
             return []
 

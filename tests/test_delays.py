@@ -152,12 +152,13 @@ def test_categories_are_split_by_rate_and_may_outnumber_the_bins(spark):
     assert tree.training_errors() == 200
 
 
-def test_values_seen_only_a_few_times_do_not_decide_a_split(spark):
-    examples = spark.range(400).selectExpr("string(id DIV 2) AS tail", "id AS hour", "int(id > 99 OR id < 20) AS label")
+def test_rare_values_decide_a_split_only_if_they_gain_more_than_luck_and_are_not_barred(spark):
     layout = FeatureLayout(slots=("tail", "hour"), text=("tail",))
-    grid = [TreeSettings(max_depth=1), TreeSettings(max_depth=1, min_category_rows=1)]
-    trees = fit_trees(examples, layout, Dictionary.fit(examples, layout.text), grid)
-    assert [tree.nodes[1].feature for tree in trees] == ["hour", "tail"]
+    grid = [TreeSettings(max_depth=1), TreeSettings(max_depth=1, min_category_rows=5)]
+    for label, chosen in (("id > 99 OR id < 20", ["hour", "hour"]), ("id % 6 < 2 OR id < 20", ["tail", "hour"])):
+        examples = spark.range(400).selectExpr("string(id DIV 2) AS tail", "id AS hour", f"int({label}) AS label")
+        trees = fit_trees(examples, layout, Dictionary.fit(examples, layout.text), grid)
+        assert [tree.nodes[1].feature for tree in trees] == chosen
 
 
 @pytest.mark.parametrize(
