@@ -1,88 +1,95 @@
-"""The Gram matrix of a sparse matrix, tile by tile.
+"""The Gram matrix of a sparse matrix, without a self-join that would shuffle every pair of entries.
 
-A self-join on the row key would shuffle every pair of entries of every row. Here the columns are hashed
-into bands of bounded width, and each pair of bands is a tile of the result. A tile gets the rows that
-have entries in both of its bands, adds up their products in a dense array, and gives out only the
-non-empty cells. A tile with too many entries for one task is shared among several, by row.
+While the whole result fits the memory budget, each task adds the products of its own rows into one dense triangle,
+and only the filled cells of those triangles are shuffled. For a wider matrix, the JVM expands each row's pairs into
+a partial aggregate. A long row is first cut into pieces, and each pair of pieces goes to a task of its own.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.arrays import mix_bits, pack, unpack, whole_groups
-from ridgeloom.functions.sampling import bucket
-from ridgeloom.runtime import checkpointed, memory_budget
+from ridgeloom.functions.arrays import pack, unpack, whole_groups
+from ridgeloom.runtime import checkpointed, memory_budget, task_count
 
-# What one cell of a tile and one of its entries cost in a task, with working copies.
-CELL_BYTES = 128
-ENTRY_BYTES = 32
-# Even a narrow matrix gets this many bands, so that ten tiles can run side by side.
-MIN_BANDS = 4
+# A cell is one complex number, its count of rows and its sum, so that a product costs one access to memory.
+CELL_BYTES = 16
+CHUNK_CELLS = 2**17
+PAIRS_PER_STEP = 2**16
 BLOCK_ENTRIES = 500_000
-PAIRS_PER_STEP = 2**17
-
-
-class _Rows(NamedTuple):
-    """The entries that some rows have in one band, and how many each row has."""
-
-    lengths: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-
-def _tile_inputs(block: pa.Table, shares: int) -> Iterator[pa.RecordBatch]:
-    """What some whole rows contribute to each tile, addressed to one of the tile's tasks."""
-    row_ids, rows = np.unique(block["row"].to_numpy(), return_inverse=True)
-    bands, columns, values = (block[name].to_numpy() for name in ("band", "column", "value"))
-    share = int(mix_bits(row_ids[:1].astype(np.uint64))[0] * shares)
-    numbers, sizes = np.unique(bands, return_counts=True)
-    entries = dict(zip(numbers.tolist(), np.split(bands.argsort(kind="stable"), sizes.cumsum()[:-1])))
-
-    def shared_rows(band: int, other_band: int) -> tuple:
-        kept = entries[band][np.isin(rows[entries[band]], rows[entries[other_band]], kind="table")]
-        return np.unique(rows[kept], return_counts=True)[1], columns[kept], values[kept]
-
-    for first, second in combinations_with_replacement(entries, 2):
-        left, right = shared_rows(first, second), shared_rows(second, first)
-        if len(left[0]):
-            task = (second * (second + 1) // 2 + first) * shares + share
-            yield pa.record_batch({"task": [task], "is_diagonal": [first == second], "rows": [pack(left, right)]})
-
-
-def _entry_pairs(left_lengths: np.ndarray, right_lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """In steps of bounded size: some left entries, how many right ones share each one's row, and those."""
-    partners = right_lengths.repeat(left_lengths)
-    first_partner = (right_lengths.cumsum() - right_lengths).repeat(left_lengths)
-    ends = partners.cumsum()
-    stops = [*ends.searchsorted(np.arange(PAIRS_PER_STEP, ends[-1], PAIRS_PER_STEP)), len(ends)]
-    for left in map(slice, [0, *stops], stops):
-        counts = partners[left]
-        yield left, counts, (first_partner[left] - counts.cumsum() + counts).repeat(counts) + np.arange(counts.sum())
-
-
-def _tile_products(tile: pa.Table) -> pa.Table:
-    left, right = (_Rows(*map(np.concatenate, zip(*side))) for side in zip(*map(unpack, tile["rows"])))
-    left_ids, left_places = np.unique(left.columns, return_inverse=True)
-    right_ids, right_places = np.unique(right.columns, return_inverse=True)
-    counts, sums = (np.zeros(len(left_ids) * len(right_ids), dtype) for dtype in (np.int64, np.float64))
-    for entries, repeats, partners in _entry_pairs(left.lengths, right.lengths):
-        cells = (left_places[entries] * len(right_ids)).repeat(repeats) + right_places[partners]
-        np.add.at(counts, cells, 1)
-        np.add.at(sums, cells, left.values[entries].repeat(repeats) * right.values[partners])
-
-    filled = np.flatnonzero(counts)
-    first, second = left_ids[filled // len(right_ids)], right_ids[filled % len(right_ids)]
-    cells = pa.table(
-        {"i": np.minimum(first, second), "j": np.maximum(first, second), "rows": counts[filled], "cell": sums[filled]}
+MIN_TASK_ENTRIES = 50_000
+MAX_TASK_ENTRIES = 16_000_000
+PIECE_ENTRIES = 512
+RESULT = "i bigint, j bigint, rows bigint, cell double"
+
+
+def _line_starts(width: int) -> np.ndarray:
+    """Where each line of a flattened lower triangle begins."""
+    return np.arange(width + 1).cumsum()
+
+
+def _add_products(triangle: np.ndarray, starts: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray):
+    """Pair each entry, sorted by row and column, with those of its row up to itself, in steps of bounded size."""
+    first_of_row = rows.searchsorted(rows)
+    # Taken column by column, the entries of a step touch only a few lines of the triangle.
+    order = columns.argsort(kind="stable")
+    ends = (order - first_of_row[order] + 1).cumsum()
+    for entries in np.split(order, ends.searchsorted(np.arange(PAIRS_PER_STEP, ends[-1], PAIRS_PER_STEP))):
+        counts = entries - first_of_row[entries] + 1
+        partners = (entries + 1 - counts.cumsum()).repeat(counts) + np.arange(counts.sum())
+        amounts = np.ones(len(partners), np.complex128)
+        amounts.imag = values[entries].repeat(counts) * values[partners]
+        np.add.at(triangle, starts[columns[entries]].repeat(counts) + columns[partners], amounts)
+
+
+def _by_triangles(entries: DataFrame, column_ids: np.ndarray, entry_count: int) -> DataFrame:
+    spark, starts = entries.sparkSession, _line_starts(len(column_ids))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangle = np.zeros(starts[-1], np.complex128)
+        for block in whole_groups(batches, "row", BLOCK_ENTRIES):
+            rows, columns, values = (column.to_numpy() for column in block.columns)
+            _add_products(triangle, starts, rows, column_ids.searchsorted(columns), values)
+        for chunk, cells in enumerate(np.split(triangle, range(CHUNK_CELLS, len(triangle), CHUNK_CELLS))):
+            if len(filled := np.flatnonzero(cells.real).astype(np.int32)):
+                yield pa.record_batch({"chunk": pa.array([chunk], pa.int32()), "cells": [pack(filled, cells[filled])]})
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CHUNK_CELLS, np.complex128)
+        for places, cells in (unpack(packed) for batch in batches for packed in batch["cells"]):
+            total[places] += cells
+        filled = np.flatnonzero(total.real)
+        positions = key[0].as_py() * CHUNK_CELLS + filled
+        lines = starts.searchsorted(positions, "right") - 1
+        pairs = {"i": column_ids[positions - starts[lines]], "j": column_ids[lines]}
+        yield pa.record_batch(pairs | {"rows": total.real[filled].astype(np.int64), "cell": total.imag[filled]})
+
+    tasks = task_count(spark, entry_count, MIN_TASK_ENTRIES, MAX_TASK_ENTRIES)
+    by_row = entries.repartition(tasks, "row").sortWithinPartitions("row", "column")
+    partials = by_row.mapInArrow(multiply, "chunk int, cells binary")
+    adders = min(tasks, math.ceil(starts[-1] / CHUNK_CELLS))
+    return partials.repartitionById(adders, "chunk").groupBy("chunk").applyInArrow(add_up, RESULT)
+
+
+def _by_pairs(entries: DataFrame) -> DataFrame:
+    listed = entries.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("column", "value"))).alias("entries"))
+    is_long = F.size("entries") > PIECE_ENTRIES
+    whole = listed.where(~is_long).selectExpr("entries AS earlier", "entries AS later")
+    tiles = (
+        listed.where(is_long)
+        .selectExpr("*", f"explode(sequence(1, size(entries), {PIECE_ENTRIES})) AS second")
+        .selectExpr("*", f"explode(sequence(1, second, {PIECE_ENTRIES})) AS first")
+        .selectExpr("row", "first", "second", *(f"slice(entries, {at}, {PIECE_ENTRIES})" for at in ("first", "second")))
+        .repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row", "first", "second")
+        .drop("row", "first", "second")
     )
-    return cells.filter(first <= second) if tile["is_diagonal"][0].as_py() else cells
+    pairs = whole.union(tiles).selectExpr("explode(earlier) AS a", "later").selectExpr("a", "explode(later) AS b")
+    products = pairs.selectExpr("a.column AS i", "b.column AS j", "a.value * b.value AS product").where("i <= j")
+    return products.groupBy("i", "j").agg(F.count("*").alias("rows"), F.sum("product").alias("cell"))
 
 
 def sparse_gram(entries: DataFrame, row: str, column: str, value: str) -> DataFrame:
@@ -91,23 +98,10 @@ def sparse_gram(entries: DataFrame, row: str, column: str, value: str) -> DataFr
     `entries` has integer ids and at most one value per row and column. So even the fullest row is no
     longer than the diagonal of the result.
     """
-    spark = entries.sparkSession
-    budget = memory_budget(spark)
     typed = (F.col(row).cast("bigint"), F.col(column).cast("bigint"), F.col(value).cast("double"))
     entries = checkpointed(entries.select(*typed).toDF("row", "column", "value"))
-    [(entry_count, columns)] = entries.selectExpr("count(*)", "hll_sketch_estimate(hll_sketch_agg(column))").collect()
-    bands = max(math.ceil(columns / math.sqrt(budget / CELL_BYTES)), MIN_BANDS)
-    shares = max(1, math.ceil(2 * entry_count * ENTRY_BYTES / bands / budget))
-
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "row", BLOCK_ENTRIES):
-            yield from _tile_inputs(block, shares)
-
-    by_row = entries.repartition("row").sortWithinPartitions("row").withColumn("band", bucket(bands, "column"))
-    addressed = by_row.mapInArrow(address, "task bigint, is_diagonal boolean, rows binary")
-    partitions = min(bands * (bands + 1) // 2 * shares, 16 * spark.sparkContext.defaultParallelism)
-    placed = addressed.withColumn("task", F.col("task").cast("int")).repartitionById(partitions, "task")
-    cells = placed.groupBy("task").applyInArrow(_tile_products, "i bigint, j bigint, rows bigint, cell double")
-    if shares == 1:
-        return cells
-    return cells.groupBy("i", "j").agg(F.sum("rows").alias("rows"), F.sum("cell").alias("cell"))
+    too_wide = math.isqrt(2 * memory_budget(entries.sparkSession) // CELL_BYTES)
+    columns = entries.groupBy("column").count().orderBy("column").limit(too_wide).toArrow()
+    if not 0 < len(columns) < too_wide:
+        return _by_pairs(entries)
+    return _by_triangles(entries, columns["column"].to_numpy(), int(columns["count"].to_numpy().sum()))
