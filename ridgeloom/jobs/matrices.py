@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridgeloom.operators.gram import gram_matrix
+from ridgeloom.operators.reduction import Directions
 from ridgeloom.operators.ridge import l1_error, normal_equations
-from ridgeloom.operators.row_matrix import unusable_rows
+from ridgeloom.operators.row_matrix import defect, unusable_rows
 from ridgeloom.runtime import frame_from_rows
 from ridgeloom.sources.folders import require_new
 from ridgeloom.sources.tables import write_tables
@@ -61,3 +63,13 @@ def multiply_columns(rows: DataFrame, width: int, folder: str, strict: bool = Fa
     _require_usable(gram.rows_rejected, strict)
     shape = frame_from_rows(spark, [(gram.rows_used, gram.rows_rejected, width)], SHAPE_SCHEMA)
     return write_tables(folder, cells=gram.cells, shape=shape)["cells"]
+
+
+def reduce_rows(rows: DataFrame, width: int, k: int, folder: str) -> DataFrame:
+    """Write the `k` main `directions` of the usable `x` rows to a new folder, and their `coordinates`; return those."""
+    spark = rows.sparkSession
+    require_new(spark, folder)
+    usable = rows.where(defect(width, False).isNull()).withColumn("x", F.col("x").cast("array<double>"))
+    directions = Directions.fit(usable, width, k)
+    written = write_tables(folder, directions=directions.to_table(spark), coordinates=directions.project(usable))
+    return written["coordinates"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeloom.jobs.matrices import fit_regression, multiply_columns
+from ridgeloom.jobs.matrices import fit_regression, multiply_columns, reduce_rows
 from ridgeloom.operators import ridge
 from ridgeloom.operators.gram import matrix_cells
 from ridgeloom.operators.ratings import latest_ratings
@@ -13,6 +13,7 @@ from ridgeloom.plans.inputs import EXPECTED_COEFFICIENTS, MATRIX_WIDTH, REGRESSI
 from ridgeloom.runtime import frame_from_rows, scratch_folder
 from ridgeloom.sources.tables import read_table
 
+KEPT_DIRECTIONS = 6
 PATH_REGS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 VALIDATED_REGS = (1.0, 10.0, 100.0, 1000.0, 10000.0)
 
@@ -33,6 +34,12 @@ def gram_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return multiply_columns(read_table(spark, folder, "matrix_rows"), MATRIX_WIDTH, scratch_folder(spark, "gram"))
 
 
+def matrix_reduction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row of the wide matrix as its coordinates along the six main directions, and the error that this leaves."""
+    rows = read_table(spark, folder, "matrix_rows")
+    return reduce_rows(rows, MATRIX_WIDTH, KEPT_DIRECTIONS, scratch_folder(spark, "reduction"))
+
+
 def matrix_shape_check(spark: SparkSession, folder: str) -> DataFrame:
     """The shape of both row matrices, and how many of their rows are broken in which way."""
 

@@ -1,17 +1,20 @@
 """Gram matrices and ridge regression."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ridgeloom.jobs.matrices import fit_regression, multiply_columns
 from ridgeloom.operators.gram import gram_matrix
 from ridgeloom.operators.partials import sum_to_array
 from ridgeloom.operators.ridge import SingularSystemError, leave_one_out, normal_equations
+from ridgeloom.operators.sparse_gram import sparse_gram
 from ridgeloom.plans import matrices
 from ridgeloom.sources.tables import read_table
 from ridgeloom.sources.text import MalformedInputError
 from tests import brute_force
-from tests.support import read_written, to_pandas
+from tests.support import assert_same_table, load, read_written, to_pandas
 
 SCHEMA = "x array<double>, y double"
 
@@ -113,3 +116,27 @@ def test_leave_one_out_matches_refitting_with_more_rows_than_columns(spark):
     x, y = random.normal(size=(40, 12)), random.normal(size=40)
     report = leave_one_out(observations(spark, x, y), 12, [0.1, 10, 1000])
     assert_matches_refitting(report, np.column_stack([np.ones(40), x]), y)
+
+
+@pytest.mark.parametrize("width", [1500, 200_000])
+def test_sparse_products_with_a_heavy_row_match_brute_force(spark, width):
+    random = np.random.default_rng(0)
+    lengths = [1200, *random.integers(1, 12, 3000)]
+    movies = np.concatenate([random.choice(width, length, replace=False) - 5 for length in lengths])
+    users, values = np.repeat(range(len(lengths)), lengths), random.integers(-2, 11, len(movies)) / 2
+    entries = pd.DataFrame({"user": users, "movie": movies, "value": values})
+    pairs = entries.merge(entries, on="user").query("movie_x <= movie_y").eval("cell = value_x * value_y")
+    expected = pairs.groupby(["movie_x", "movie_y"]).cell.agg(["size", "sum"]).reset_index()
+    found = sparse_gram(spark.createDataFrame(entries), "user", "movie", "value")
+    assert_same_table(found, pa.table(expected.set_axis(found.columns, axis=1)))
+
+
+def test_reduced_rows_follow_the_singular_vectors(spark, any_tables, output_of):
+    out, given = output_of(matrices), load(any_tables, "matrix_rows").to_pandas()
+    reduced = to_pandas(matrices.matrix_reduction_job(spark, any_tables)).merge(given)
+    x, coordinates = np.stack(reduced.x), np.stack(reduced.coordinates)
+    _, singular_values, directions = np.linalg.svd(x, full_matrices=False)
+    directions = np.array([row * np.sign(row[np.abs(row).argmax()]) for row in directions[:6]])
+    np.testing.assert_allclose(coordinates, x @ directions.T, atol=1e-8)
+    np.testing.assert_allclose(reduced.residual2 + (coordinates**2).sum(axis=1), (x**2).sum(axis=1), atol=1e-8)
+    np.testing.assert_allclose(read_written(out / "directions").eigenvalue, singular_values[:6] ** 2)
