@@ -1,12 +1,16 @@
-"""Approximate nearest neighbours by cosine among many vectors, with an inverted file.
+"""Approximate nearest neighbours by cosine among many vectors, with an inverted file of two levels.
 
-The directions are divided into cells by k-means. Every vector is filed under its nearest cell and looks
-for neighbours in its few nearest cells. How many cells it must visit is not guessed: a few hundred
-vectors get exact neighbours first, and the number that would have found enough of them is used for all.
+The directions are divided into large cells of about a fixed size by k-means. Every vector is filed under its nearest
+cell and is shuffled to its few nearest ones. The task that holds a cell divides it into small ones, of which a
+visitor again searches only the nearest. How many it must visit is not guessed at either level: a few hundred vectors
+get exact neighbours first, and the number that would have found enough of them is used for all.
+
+The result depends on the vectors alone, not on the cluster or the memory budget.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +19,18 @@ from pyspark.sql import functions as F
 
 from ridgeloom.functions.arrays import merged_batches, slabs, take_best, to_binaries, to_lists, to_matrix, unit_rows
 from ridgeloom.functions.sampling import bucket, every_bucket, uniform
+from ridgeloom.operators.cell_index import InvertedIndex
 from ridgeloom.operators.kmeans import cached_points, measure_centers
 from ridgeloom.operators.top_matches import CandidateIndex, Search, merge_matches, search_groups, top_matches
 from ridgeloom.operators.words import DIMENSIONS, title_vectors
-from ridgeloom.runtime import broadcasted, checkpointed, memory_budget, task_count
+from ridgeloom.runtime import broadcasted, checkpointed, require_budget, task_count
 
-# Shuffling a vector to a cell costs about as much as scoring it against this many members.
+CELL_SIZE = 2**15
+# A small table still gets this many cells, as far as they can have this size, so that several tasks share the work.
+MIN_CELLS = 8
 MIN_CELL_SIZE = 300
+# The most visitors, and the most members, that a task holds at once.
+GROUP_ROWS = 2**16
 MAX_TASK_VISITS = 80_000
 CELL_ITERATIONS = 3
 TRAINING_VECTORS_PER_CELL = 100
@@ -93,8 +102,8 @@ def _route(vectors: DataFrame, cells: np.ndarray, visits: int) -> DataFrame:
         return checkpointed(vectors.withColumn("cells", nearest("vector")))
 
 
-def _search_cells(routed: DataFrame, search: Search, group_rows: int, tasks: int) -> DataFrame:
-    """Exact search inside the visited cells. Crowded cells are tiled, so no group exceeds `group_rows`."""
+def _search_cells(routed: DataFrame, search: Search, tasks: int) -> DataFrame:
+    """Search inside the visited cells. Crowded cells are tiled, so no group exceeds `GROUP_ROWS`."""
     visitors = routed.select(F.col("id").alias("query_id"), "vector", F.explode("cells").alias("cell"))
     # Of many equal vectors, one more than k is enough to fill every list that they belong on.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("match_id"))
@@ -107,7 +116,7 @@ def _search_cells(routed: DataFrame, search: Search, group_rows: int, tasks: int
         routed.select(F.xxhash64("vector").alias("fingerprint"), "cells")
         .select("fingerprint", F.posexplode("cells").alias("visit", "cell"))
         .groupBy("cell")
-        .agg(F.expr(f"1 + count(*) DIV {group_rows} AS blocks"), F.expr(f"1 + {kept} DIV {group_rows} AS shards"))
+        .agg(F.expr(f"1 + count(*) DIV {GROUP_ROWS} AS blocks"), F.expr(f"1 + {kept} DIV {GROUP_ROWS} AS shards"))
     )
     asking = visitors.join(tiling, "cell").withColumn("block", bucket(F.col("blocks"), "query_id"))
     offered = members.join(tiling, "cell").withColumn("shard", bucket(F.col("shards"), "match_id"))
@@ -130,18 +139,20 @@ def approximate_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, reca
     search = Search(k, "dot", skip_self=True, rough=True)
     units = _unit_vectors(vectors)
     queries, candidates = units.toDF("query_id", "vector"), units.toDF("match_id", "vector")
-    count, group_rows = units.count(), max(1, memory_budget(spark) // (8 * dimensions))
-    cell_count = min(count // MIN_CELL_SIZE, math.isqrt(count) // 2, group_rows // 2)
-    if cell_count < 2:
+    count = units.count()
+    if count <= k + 1:
         return top_matches(queries, candidates, search)
+    cell_count = max(min(MIN_CELLS, count // MIN_CELL_SIZE), math.ceil(count / CELL_SIZE))
+    require_budget(spark, 16 * cell_count * dimensions, f"An index of {cell_count} cells")
 
     wanted = max(cell_count, CALIBRATION_VECTORS)
     drawn = _random_share(units, "seeds", 1.5 * wanted / count).toArrow().sort_by("id")
     shuffled = np.random.default_rng(0).permutation(len(drawn))
     cells = _fit_cells(units, count, to_matrix(drawn["vector"])[shuffled[:cell_count]])
-    visits = _cells_to_visit(units, drawn.take(np.sort(shuffled[:CALIBRATION_VECTORS])), cells, search, recall)
+    probes = drawn.take(np.sort(shuffled[:CALIBRATION_VECTORS]))
+    visits = _cells_to_visit(units, probes, cells, search, min(1, recall / InvertedIndex.RECALL))
     tasks = task_count(spark, count * visits, MIN_CELL_SIZE, MAX_TASK_VISITS)
-    found = checkpointed(_search_cells(_route(units, cells, visits), search, group_rows, tasks))
+    found = checkpointed(_search_cells(_route(units, cells, visits), replace(search, index=InvertedIndex), tasks))
 
     # A vector whose cells were nearly empty has too short a list, and is searched exactly.
     complete = found.where(F.col("place") == k)

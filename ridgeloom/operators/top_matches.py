@@ -14,6 +14,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from ridgeloom.functions.arrays import first_copies, merged_batches, row_dots, slabs, take_best, to_matrix, unit_rows
 from ridgeloom.functions.sampling import bucket, every_bucket
 from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.runtime import checkpointed, collect_if_small, measure_bytes, memory_budget
+from ridgeloom.runtime import checkpointed, measure_bytes, memory_budget
 
 METRICS = ("dot", "cosine", "euclidean")
 
@@ -32,6 +33,9 @@ COSINE_SCALE = 1e9
 # Queries are searched this many at a time, so that each distinct needle is matched seldom.
 BATCH_QUERIES = 50_000
 
+# An index that skips candidates holds at most this many bytes of them, so that no budget changes what it finds.
+INDEX_BYTES = 64 * 2**20
+
 # The columns of a query that steer the search; all others are passed through.
 SEARCH_COLUMNS = ("vector", "needle", "excluded")
 
@@ -42,17 +46,23 @@ class Search:
 
     The 'euclidean' score is minus the squared distance. `skip_self` bars the candidate whose id is the query's.
     `rough` picks the matches in single precision, which is twice as fast; their scores stay exact.
+    `index` names a subclass of `CandidateIndex` that avoids scoring every candidate.
     """
 
     k: int
     metric: str = "dot"
     skip_self: bool = False
     rough: bool = False
+    index: "type[CandidateIndex] | None" = None
 
     def __post_init__(self) -> None:
         if self.k < 1 or self.metric not in METRICS:
             raise ValueError(f"Invalid search: {self}")
 
+    def over(self, candidates: pa.Table) -> "CandidateIndex":
+        """The index that answers this search among some candidates."""
+        return (self.index or CandidateIndex)(candidates, self)
+
 
 class CandidateIndex:
     """Candidates held by one task, in id order, ready to be searched by batches of queries."""
@@ -83,16 +93,16 @@ class CandidateIndex:
         found = [(rows, pc.index_in(ids, self.ids).fill_null(-1).to_numpy()) for rows, ids in wanted]
         return [(rows[columns >= 0], columns[columns >= 0]) for rows, columns in found]
 
-    def _by_needle(self, queries: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray | None]]:
-        """The queries that share a needle, with minus infinity for each candidate whose text lacks it."""
+    def _by_needle(self, queries: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, "CandidateIndex"]]:
+        """The queries that share a needle, with an index of only those candidates whose text contains it."""
         if "needle" not in queries.schema.names:
-            yield queries, None
+            yield queries, self
             return
         ordered = queries.sort_by("needle")
         runs = pc.run_end_encode(ordered["needle"])
         for needle, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-            matches = pc.match_substring(self.table["text"], needle).to_numpy()
-            yield ordered[start:stop], np.where(matches, 0.0, -np.inf)
+            if matching := self.table.filter(pc.match_substring(self.table["text"], needle)):
+                yield ordered[start:stop], type(self)(matching, self.search)
 
     def _merits(self, vectors: np.ndarray) -> np.ndarray:
         """A matrix whose rows rank the candidates as the scores do."""
@@ -106,14 +116,12 @@ class CandidateIndex:
         merits[:, self.copies] = merits[:, self.originals]
         return merits
 
-    def _winners(self, queries: pa.RecordBatch, vectors: np.ndarray, penalty: np.ndarray | None) -> np.ndarray:
+    def _winners(self, queries: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
         """The positions of each query's best candidates; -1 where they run out."""
         winners = np.empty((len(vectors), min(self.search.k, len(self.ids))), np.int64)
         barred = self._barred(queries)
         for slab in slabs(len(vectors), *self.vectors.shape):
             merits = self._merits(vectors[slab])
-            if penalty is not None:
-                merits += penalty
             for rows, columns in barred:
                 inside = slice(*rows.searchsorted([slab.start, slab.stop]))
                 merits[rows[inside] - slab.start, columns[inside]] = -np.inf
@@ -131,18 +139,20 @@ class CandidateIndex:
                 scores[slab] = np.einsum("ijk,ik->ij", found, vectors[slab])
         return np.where(winners >= 0, scores, -np.inf)
 
+    def _matches(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = self._vectors(queries)
+        winners = self._winners(queries, vectors)
+        scores = self._scores(vectors, winners)
+        rows, places = np.nonzero(winners >= 0)
+        order = places if self.search.metric == "cosine" else np.lexsort((winners, -scores))[rows, places]
+        kept = queries.select([name for name in queries.schema.names if name not in SEARCH_COLUMNS]).take(rows)
+        added = [pa.array(places + 1, pa.int32()), self.ids.take(winners[rows, order]), scores[rows, order]]
+        return pa.record_batch(kept.columns + added, names=[*kept.schema.names, "place", "match_id", "score"])
+
     def best(self, table: pa.Table) -> Iterator[pa.RecordBatch]:
         """The queries' other columns with `place, match_id, score`, once for each match."""
         batches = filter(len, table.combine_chunks().to_batches())
-        for queries, penalty in chain.from_iterable(map(self._by_needle, batches)):
-            vectors = self._vectors(queries)
-            winners = self._winners(queries, vectors, penalty)
-            scores = self._scores(vectors, winners)
-            rows, places = np.nonzero(winners >= 0)
-            order = places if self.search.metric == "cosine" else np.lexsort((winners, -scores))[rows, places]
-            kept = queries.select([name for name in queries.schema.names if name not in SEARCH_COLUMNS]).take(rows)
-            added = [pa.array(places + 1, pa.int32()), self.ids.take(winners[rows, order]), scores[rows, order]]
-            yield pa.record_batch(kept.columns + added, names=[*kept.schema.names, "place", "match_id", "score"])
+        return (index._matches(queries) for queries, index in chain.from_iterable(map(self._by_needle, batches)))
 
 
 def _result_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
@@ -163,8 +173,7 @@ def search_groups(
         offered = group.select(candidate_columns).filter(group["match_id"].is_valid())
         if not asking.num_rows or not offered.num_rows:
             return nothing
-        index = CandidateIndex(offered, search)
-        return pa.Table.from_batches(index.best(asking))
+        return pa.Table.from_batches(search.over(offered).best(asking.sort_by("query_id")))
 
     both = queries.unionByName(candidates, allowMissingColumns=True)
     return both.repartition(tasks, *keys).groupBy(*keys).applyInArrow(search_group, schema)
@@ -188,11 +197,9 @@ def _with_exclusions(
     return queries.join(lists, ["query_id", *keys], "left")
 
 
-def _search_broadcast(queries: DataFrame, candidates: pa.Table, search: Search, schema: StructType) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(candidates)
-
+def _search_broadcast(queries: DataFrame, shared: Broadcast, search: Search, schema: StructType) -> DataFrame:
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CandidateIndex(shared.value, search) if shared.value.num_rows else None
+        index = search.over(shared.value) if shared.value.num_rows else None
         for queries_at_hand in merged_batches(batches, BATCH_QUERIES):
             if index:
                 yield from index.best(queries_at_hand)
@@ -203,7 +210,7 @@ def _search_broadcast(queries: DataFrame, candidates: pa.Table, search: Search,
 def _search_shards(queries: DataFrame, candidates: DataFrame, search: Search, excluded: DataFrame | None) -> DataFrame:
     spark = queries.sparkSession
     queries, budget, size = checkpointed(queries), memory_budget(spark), measure_bytes(candidates)
-    shards = math.ceil(size / budget)
+    shards = math.ceil(size / (INDEX_BYTES if search.index else budget))
     barred_bytes = 0 if excluded is None else measure_bytes(excluded)
     blocks = max(1, math.ceil((measure_bytes(queries) + barred_bytes / shards) / budget))
     sharded = candidates.withColumn("shard", bucket(shards, "match_id"))
@@ -218,6 +225,22 @@ def _search_shards(queries: DataFrame, candidates: DataFrame, search: Search, ex
     return merge_matches(matches, search)
 
 
+class Matcher:
+    """`top_matches` for any number of query tables, such as the batches of a stream, with one broadcast for all."""
+
+    def __init__(self, candidates: DataFrame, search: Search):
+        spark = candidates.sparkSession
+        self.candidates, self.search, self.size = candidates, search, measure_bytes(candidates)
+        fits = self.size <= min(memory_budget(spark), INDEX_BYTES if search.index else math.inf)
+        self.shared = spark.sparkContext.broadcast(candidates.toArrow()) if fits else None
+
+    def __call__(self, queries: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+        if self.shared is None:
+            return _search_shards(queries, self.candidates, self.search, excluded)
+        asking = _with_exclusions(queries, excluded, self.candidates, self.size)
+        return _search_broadcast(asking, self.shared, self.search, _result_schema(queries, self.candidates))
+
+
 def top_matches(
     queries: DataFrame, candidates: DataFrame, search: Search, excluded: DataFrame | None = None
 ) -> DataFrame:
@@ -227,8 +250,4 @@ def top_matches(
     If the queries have a non-null `needle`, only candidates whose non-null `text` contains it count.
     `excluded` lists `query_id, match_id` pairs that do not count. Both apply before the best are taken.
     """
-    small = collect_if_small(candidates)
-    if small is None:
-        return _search_shards(queries, candidates, search, excluded)
-    asking = _with_exclusions(queries, excluded, candidates, small.nbytes)
-    return _search_broadcast(asking, small, search, _result_schema(queries, candidates))
+    return Matcher(candidates, search)(queries, excluded)

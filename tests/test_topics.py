@@ -1,16 +1,27 @@
 """Word vectors, k-means, related titles and the topic jobs."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeloom.jobs import resumable
+from ridgeloom.jobs.topics import label_new_titles
+from ridgeloom.operators import kmeans
+from ridgeloom.operators.cell_index import InvertedIndex
 from ridgeloom.operators.kmeans import cached_points, fit_kmeans
 from ridgeloom.operators.related import approximate_neighbours
-from ridgeloom.operators.skip_gram import SkipGramSettings, fit_word_vectors
+from ridgeloom.operators.skip_gram import SkipGramSettings, fit_word_vectors, training_layout
+from ridgeloom.operators.top_matches import Search
 from ridgeloom.operators.topics import label_centers
 from ridgeloom.plans import inputs, recommender, topics
+from ridgeloom.runtime import CHECKPOINT_SETTING, MEMORY_BUDGET_SETTING
 from ridgeloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_table, load, read_written, to_pandas
@@ -80,12 +91,30 @@ def test_word_vectors_bring_neighbours_together(spark, tables):
     assert neighbour_advantage(table, titles) > 0.03
 
 
-def test_a_vocabulary_beyond_the_budget_keeps_every_word(spark, tables, budget):
-    titles = headlines(tables).title
-    with budget(800 * len(frequent_words(titles)) // 2):
-        table = to_pandas(fit_word_vectors(read_table(spark, tables, "headlines")))
-    assert sorted(table.word) == sorted(frequent_words(titles))
-    assert neighbour_advantage(table, titles) > 0.03
+def test_word_vectors_are_the_same_on_other_cores_and_a_tiny_budget(spark, tables, tmp_path):
+    expected = topics.word_vectors_fit(spark, tables)
+    assert training_layout(sum(frequent_words(headlines(tables).title).values()))[1] > 1
+    assert_same_table(topics.word_vectors_fit(spark, tables), expected, tolerance=0)
+
+    settings = {MEMORY_BUDGET_SETTING: 100, CHECKPOINT_SETTING: tmp_path, "spark.sql.shuffle.partitions": 3}
+    options = " ".join(f"--conf {name}={value}" for name, value in settings.items())
+    subprocess.run(
+        [sys.executable, "-m", "ridgeloom", "query", "word_vectors_fit", tables, "--output", tmp_path / "out"],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"--master local[2] {options} pyspark-shell"},
+        cwd=Path(__file__).parents[1],
+        check=True,
+        timeout=600,
+    )
+    assert_same_table(spark.read.parquet(str(tmp_path / "out")), expected, tolerance=0)
+
+
+def test_later_headlines_leave_the_written_model_unchanged(spark, tables, tmp_path):
+    given = read_table(spark, tables, "headlines")
+    rewritten = F.when(F.col("published_at") < topics.TRAINING_CUTOFF, F.col("title")).otherwise(F.reverse("title"))
+    for name, titles in (("a", given), ("b", given.withColumn("title", rewritten).repartition(3))):
+        label_new_titles(titles, topics.TRAINING_CUTOFF, str(tmp_path / name))
+    for table in ("word_vectors", "centers"):
+        assert_same_table(*(spark.read.parquet(str(tmp_path / name / table)) for name in "ab"))
 
 
 def test_titles_embed_alike_when_only_common_words_are_broadcast(spark, tables, budget):
@@ -161,6 +190,17 @@ def test_kmeans_does_not_depend_on_partitioning(spark, small_tables):
     np.testing.assert_allclose(first.centers, second.centers, atol=1e-9)
 
 
+def test_kmeans_keeps_its_last_pass_within_the_limit_under_any_budget(spark, budget, monkeypatch):
+    points = spark.range(5000).selectExpr("array(sin(id), cos(7 * id), sin(id * id)) AS vector")
+    passes, measure = [], kmeans.measure_centers
+    monkeypatch.setattr(kmeans, "measure_centers", lambda *arguments: passes.append(measure(*arguments)) or passes[-1])
+    [roomy] = fit_kmeans(cached_points(points), [10], max_iterations=5, tolerance=0)
+    assert len(passes) == 5 and roomy is passes[-1][0] and all(fit.counts.sum() == 5000 for [fit] in passes)
+    with budget(3000):
+        [tight] = fit_kmeans(cached_points(points), [10], max_iterations=5, tolerance=0)
+    np.testing.assert_allclose(tight.centers, roomy.centers, atol=1e-12)
+
+
 def plain_refit(folder, iterations):
     points = brute_force.headline_vectors(folder)
     saved = load(folder, "topic_centers").to_pandas().sort_values("cluster_id")
@@ -220,14 +260,29 @@ def test_related_titles_are_mostly_the_nearest(spark, any_tables):
     assert_mostly_nearest(to_pandas(topics.related_titles_approx(spark, any_tables)), articles.title_id, vectors)
 
 
-def test_neighbours_survive_crowded_and_nearly_empty_cells(spark, budget, monkeypatch):
-    monkeypatch.setattr("ridgeloom.operators.related.MIN_CELL_SIZE", 4)
+def test_related_titles_do_not_depend_on_the_budget(spark, tables, budget):
+    expected = topics.related_titles_approx(spark, tables).toArrow()
+    with budget(8_000_000):
+        assert_same_table(topics.related_titles_approx(spark, tables), expected)
+
+
+def test_small_cells_inside_a_task_find_most_neighbours():
+    random = np.random.default_rng(0)
+    vectors = brute_force.directions(random.normal(size=(40, 20)).repeat(200, axis=0) + random.normal(size=(8000, 20)))
+    table = pa.table({"match_id": range(len(vectors)), "vector": vectors.tolist()})
+    index = InvertedIndex(table, Search(5, skip_self=True, rough=True))
+    found = pa.Table.from_batches(index.best(table.rename_columns(["query_id", "vector"])))
+    assert_mostly_nearest(found.to_pandas(), range(len(vectors)), vectors)
+
+
+def test_neighbours_survive_crowded_and_nearly_empty_cells(spark, monkeypatch):
+    monkeypatch.setattr("ridgeloom.operators.related.CELL_SIZE", 64)
+    monkeypatch.setattr("ridgeloom.operators.related.GROUP_ROWS", 250)
     random = np.random.default_rng(0)
     tight_groups = random.normal(size=(12, 6)).repeat(50, axis=0) + random.normal(size=(600, 6)) / 100
     vectors = np.vstack([np.ones((400, 6)), tight_groups, random.normal(size=(30, 6)), np.zeros((3, 6))])
     frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
-    with budget(48 * 250):
-        assert_mostly_nearest(to_pandas(approximate_neighbours(frame, 6)), range(len(vectors)), vectors)
+    assert_mostly_nearest(to_pandas(approximate_neighbours(frame, 6)), range(len(vectors)), vectors)
 
 
 def test_topic_job_writes_the_model_behind_its_rows(spark, any_tables, output_of):
