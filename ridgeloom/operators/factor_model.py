@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridgeloom.functions.vectors import dot
 from ridgeloom.operators.catalog import movie_genres
-from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.operators.lookup import join_repeated, lookup_join
 from ridgeloom.operators.ratings import SPLITS, in_splits
 from ridgeloom.runtime import frame_from_rows, in_parallel
 from ridgeloom.sources.folders import require_new
@@ -56,9 +56,13 @@ class FactorModel:
         return cls(rank, *sides)
 
     def save(self, folder: str) -> None:
-        """Write the model to a folder that must not exist. The rank goes last, so a partial copy cannot load."""
+        """Write the model to a folder that must not exist."""
+        require_new(self.users.sparkSession, folder)
+        self.save_into(folder)
+
+    def save_into(self, folder: str) -> None:
+        """Write the model beside a folder's other tables. The rank goes last, so a partial copy cannot load."""
         spark = self.users.sparkSession
-        require_new(spark, folder)
         as_doubles = "cast(features AS array<double>) AS features"
         write_tables(
             folder,
@@ -76,8 +80,8 @@ class FactorModel:
 
 def join_actuals(predictions: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every prediction beside every rating of the same user and movie."""
-    joined = predictions.join(ratings, ["user_id", "movie_id"])
-    return joined.select("user_id", "movie_id", "prediction", "rating")
+    pair = ["user_id", "movie_id"]
+    return join_repeated(predictions.select(*pair, "prediction"), ratings.select(*pair, "rating"), pair)
 
 
 def error_sums(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.sampling import every_bucket
+from ridgeloom.functions.sampling import bucket, every_bucket
 from ridgeloom.runtime import is_auto_broadcast, measure_bytes, memory_budget
 
 # Hot keys are found in a sample of this share. A key that is not among the most common holds under 1/1000 of the rows.
@@ -13,6 +13,10 @@ SAMPLE_SHARE = 0.01
 MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces this many times smaller than an even task, because hashing puts several in one.
 PIECES_PER_TASK = 32
+# A stream cannot be sampled, so every key of it is cut into this many pieces.
+STREAM_SALTS = 16
+# Copies of a row are made this many at a time, and more than this are shared among tasks.
+COPIES_PER_STEP = 4096
 
 
 def _salts_by_key(facts: DataFrame, key: str) -> dict[int, int]:
@@ -46,12 +50,33 @@ def lookup_join(
     """An 'inner', 'left', 'left_semi' or 'left_anti' join that no hot key of `facts` can overload.
 
     `table` is broadcast if its `size`, measured unless given, is within the memory budget. A larger one
-    is shuffled, with copies of the rows for common keys. A stream cannot be sampled for those, so there
-    the size of a batch is what bounds a key.
+    is shuffled, with copies of the rows for common keys. In a stream, every key counts as common.
     """
     keys = [on] if isinstance(on, str) else on
     if size is None and is_auto_broadcast(table):
         return facts.join(table, keys, how)
     if (measure_bytes(table) if size is None else size) <= memory_budget(table.sparkSession):
         return facts.join(F.broadcast(table), keys, how)
-    return facts.join(table, keys, how) if facts.isStreaming else _salted_join(facts, table, keys, how)
+    if not facts.isStreaming:
+        return _salted_join(facts, table, keys, how)
+    salted = facts.withColumn("salt", bucket(STREAM_SALTS, *facts.columns))
+    return salted.join(table.withColumn("salt", every_bucket(STREAM_SALTS)), [*keys, "salt"], how).drop("salt")
+
+
+def join_repeated(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join of two tables that may both hold one row very many times.
+
+    Equal rows are counted before the shuffle, so only distinct ones meet. The product of their counts is then
+    written out by as many tasks as it calls for.
+    """
+    left, right = (side.groupBy(*side.columns).agg(F.count("*").alias(name)) for side, name in zip((left, right), "mn"))
+    joined = left.join(right, keys)
+    columns = joined.drop("m", "n").columns
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    planned = joined.selectExpr("*", f"least({PIECES_PER_TASK * tasks}, ceil(m * n / {COPIES_PER_STEP})) AS pieces")
+    dealt = planned.withColumn("piece", every_bucket(F.col("pieces")))
+    # With a stated number of tasks, Spark does not merge these few but costly rows into one partition again.
+    shares = dealt.repartition(tasks, *keys, "piece").selectExpr("*", "(m * n + piece) DIV pieces AS share")
+    steps = shares.selectExpr("*", f"explode(sequence(1, share, {COPIES_PER_STEP})) AS first")
+    copies = steps.selectExpr(*columns, f"explode(sequence(first, least(share, first + {COPIES_PER_STEP - 1})))")
+    return copies.select(*columns)
