@@ -7,13 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeloom.jobs import delays, ingest, matrices, recommender, topics
+from ridgeloom.jobs.recommender import Grid
+from ridgeloom.operators.factor_model import FactorModel
 from ridgeloom.operators.skip_gram import SkipGramSettings
 from ridgeloom.operators.tree import Tree
 from ridgeloom.operators.tree_training import TreeSettings
 from ridgeloom.plans.registry import all_queries
 from ridgeloom.runtime import frame_from_rows
 from ridgeloom.session import build_session
-from ridgeloom.sources.flight_files import ingest_report, parse_flights
+from ridgeloom.sources.flight_files import parse_flights
 from ridgeloom.sources.tables import write_table
 from ridgeloom.sources.text import read_lines, read_titles, stream_file_paths
 from ridgeloom.streaming.flights import FlightFileIngest
@@ -31,10 +33,7 @@ def load_catalog(spark: SparkSession, files: str, output: str, strict: bool = Fa
 
 def load_flights(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load comma-separated flight files into a typed table and a quarantine."""
-    lines = read_lines(spark, files)
-    ingest.load_flights(lines, output)
-    ingest.quarantine_flights(lines, output)
-    return ingest_report(lines)
+    return ingest.load_flights(read_lines(spark, files), output).report()
 
 
 def watch_flights(spark: SparkSession, folder: str, state: str, interval: str = "") -> DataFrame:
@@ -44,25 +43,41 @@ def watch_flights(spark: SparkSession, folder: str, state: str, interval: str =
     return job.counts.read()
 
 
-def train_recommender(spark: SparkSession, folder: str, model: str, strict: bool = False) -> DataFrame:
+def train_recommender(
+    spark: SparkSession, folder: str, model: str, strict: bool = False, grid: Grid = Grid()
+) -> DataFrame:
     """Tune a factor model on a folder's ratings.dat and movies.dat, and save the winner."""
-    return recommender.train_recommender_from_files(spark, folder, model, strict)
+    return recommender.train_recommender_from_files(spark, folder, model, strict, grid)
+
 
+def refresh_recommender(spark: SparkSession, ratings: str, model: str, output: str, grid: Grid = Grid()) -> DataFrame:
+    """Tune a factor model on Parquet ratings, and publish it or the saved model, whichever tests better."""
+    return recommender.refresh_model(spark.read.parquet(ratings), FactorModel.load(spark, model), output, grid)
 
-def recommend(spark: SparkSession, model: str, user: int, genre: str = "") -> DataFrame:
-    """Show one user's five best movies of a genre, from the model that train-recommender wrote."""
+
+def recommend(spark: SparkSession, model: str, user: int, genre: str = "", history: bool = False) -> DataFrame:
+    """Show one user's five best movies of a genre, and if wished their ratings, from what train-recommender wrote."""
     request = frame_from_rows(spark, [(1, user, genre)], "request_id bigint, user_id bigint, genre string")
-    return recommender.answer_requests(request, model).drop("request_id").orderBy("place")
+    lists = recommender.answer_requests(request, model, history)
+    return lists.drop("request_id").orderBy(lists["score"].isNull(), "place")
+
 
+def answer_requests(spark: SparkSession, model: str, requests: str, output: str, history: bool = False) -> DataFrame:
+    """Answer a Parquet table of requests from what train-recommender wrote."""
+    return write_table(recommender.answer_requests(spark.read.parquet(requests), model, history), output)
 
-def answer_requests(spark: SparkSession, model: str, requests: str, output: str) -> DataFrame:
-    """Answer a Parquet table of requests from the model that train-recommender wrote."""
-    return write_table(recommender.answer_requests(spark.read.parquet(requests), model), output)
 
+def serve_saved(spark: SparkSession, model: str, ratings: str, movies: str, requests: str, output: str) -> DataFrame:
+    """From any saved model, answer Parquet requests with five movies each beside the user's current ratings."""
+    tables = map(spark.read.parquet, (ratings, movies, requests))
+    return recommender.serve_saved_model(FactorModel.load(spark, model), *tables, output)
 
-def serve_requests(spark: SparkSession, ratings: str, movies: str, requests: str, output: str) -> DataFrame:
+
+def serve_requests(
+    spark: SparkSession, ratings: str, movies: str, requests: str, output: str, grid: Grid = Grid()
+) -> DataFrame:
     """Tune a factor model on Parquet ratings, and answer every request with five movies of its genre."""
-    return recommender.serve_requests(*map(spark.read.parquet, (ratings, movies, requests)), output)
+    return recommender.serve_requests(*map(spark.read.parquet, (ratings, movies, requests)), output, grid)
 
 
 def find_topics(spark: SparkSession, files: str, output: str, k: int = topics.TOPIC_COUNT, seed: int = 0) -> DataFrame:
@@ -102,6 +117,11 @@ def gram_matrix(spark: SparkSession, rows: str, width: int, output: str, strict:
     return matrices.multiply_columns(spark.read.parquet(rows), width, output, strict)
 
 
+def reduce_matrix(spark: SparkSession, rows: str, width: int, k: int, output: str) -> DataFrame:
+    """Find the k main directions of a Parquet table of arrays x, and each row's coordinates along them."""
+    return matrices.reduce_rows(spark.read.parquet(rows), width, k, output)
+
+
 def query(spark: SparkSession, name: str, tables: str, output: str = "", state: str = "") -> DataFrame:
     """Run a ready-made query on a folder of standard tables. Streams and long fits resume from a state folder."""
     queries = all_queries()
@@ -119,8 +139,10 @@ COMMANDS = (
     load_flights,
     watch_flights,
     train_recommender,
+    refresh_recommender,
     recommend,
     answer_requests,
+    serve_saved,
     serve_requests,
     find_topics,
     label_texts,
@@ -128,6 +150,7 @@ COMMANDS = (
     predict_delays,
     fit_ridge,
     gram_matrix,
+    reduce_matrix,
     query,
 )
 
@@ -135,22 +158,31 @@ COMMANDS = (
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataFrame]) -> None:
     parser.set_defaults(command=command)
     _, *parameters = inspect.signature(command).parameters.values()
+    hint = "default: %(default)r"
     for parameter in parameters:
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=parameter.annotation)
         elif parameter.annotation is bool:
             parser.add_argument(f"--{parameter.name}", action="store_true")
+        elif parameter.annotation is Grid:
+            for name, values in parameter.default._asdict().items():
+                parser.add_argument(f"--{name}", nargs="+", type=type(values[0]), default=values, help=hint)
         else:
-            hint = "default: %(default)r"
             parser.add_argument(f"--{parameter.name}", type=parameter.annotation, default=parameter.default, help=hint)
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Sequence[Callable[..., DataFrame]] = COMMANDS,
+) -> None:
+    """Run one of the `offered` commands and show the first rows of its result."""
     parser = argparse.ArgumentParser(prog="ridgeloom")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in offered:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         _add_arguments(commands.add_parser(name, help=summary, description=summary), command)
     arguments = vars(parser.parse_args(argv))
+    if arguments.keys() >= set(Grid._fields):
+        arguments["grid"] = Grid(*map(arguments.pop, Grid._fields))
     arguments.pop("command")(spark or build_session(), **arguments).show(truncate=60)

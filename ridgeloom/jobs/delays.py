@@ -11,7 +11,7 @@ from ridgeloom.operators.delays import FEATURES, assign_splits, label_flights
 from ridgeloom.operators.tree import NODE_SCHEMA, Tree
 from ridgeloom.operators.tree_training import TreeSettings, fit_trees
 from ridgeloom.runtime import cached, frame_from_rows, in_parallel
-from ridgeloom.sources.flight_files import ingest_report, parse_flights
+from ridgeloom.sources.flight_files import parse_flights
 from ridgeloom.sources.folders import require_new
 from ridgeloom.sources.tables import write_tables
 
@@ -44,10 +44,13 @@ def train_delay_model(
     """
     spark = lines.sparkSession
     require_new(spark, folder)
-    with cached(assign_splits(label_flights(parse_flights(lines).rows), seed)) as examples:
+    parsed, needed = parse_flights(lines), ["line_id", "dep_delay", *FEATURES.slots]
+    with cached(parsed.table.select(*needed, "reason")) as table:
+        parsed = parsed._replace(table=table, typed_columns=needed)
+        examples = assign_splits(label_flights(parsed.rows), seed)
         dictionary = Dictionary.fit(examples, FEATURES.text)
         fit = partial(fit_trees, examples.where("split_name = 'train'"), FEATURES, dictionary, [settings])
-        describe = partial(write_tables, folder, ingest_report=ingest_report(lines), dictionary=dictionary.to_table())
+        describe = partial(write_tables, folder, ingest_report=parsed.report(), dictionary=dictionary.to_table())
         [tree], _ = in_parallel(spark, [fit, describe])
 
         prediction = F.when(F.col("split_name") != "unused", tree.prediction())

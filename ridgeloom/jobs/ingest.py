@@ -1,4 +1,8 @@
-"""Loading `line_id, line` rows, from text files or a table, into typed tables with a quarantine."""
+"""Loading `line_id, line` rows, from text files or a table, into typed tables with a quarantine.
+
+A load parses each line once. It writes the typed rows to `lines/status=accepted` in its folder, and any malformed
+lines, unchanged and with a reason, to `lines/status=quarantine`. If `strict`, a malformed line is an error instead.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,33 +10,27 @@ from ridgeloom.operators.catalog import current_catalog
 from ridgeloom.operators.ratings import split_ratings
 from ridgeloom.sources.flight_files import parse_flights
 from ridgeloom.sources.movie_files import parse_movies, parse_ratings
-from ridgeloom.sources.tables import write_table, write_tables
+from ridgeloom.sources.tables import write_table
+from ridgeloom.sources.text import ParsedLines
 
 
-def load_ratings(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write `ratings` and `quarantine`, and return the ratings. If `strict`, a malformed line is an error."""
-    parsed = parse_ratings(lines)
-    if strict:
-        parsed.require_clean()
-    return write_tables(folder, ratings=parsed.rows, quarantine=parsed.rejected)["ratings"]
+def _load(parsed: ParsedLines, folder: str, strict: bool = False) -> ParsedLines:
+    return (parsed.clean() if strict else parsed).written(f"{folder}/lines")
 
 
-def load_catalog(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write `catalog`, where a movie's last well-formed line wins, and `quarantine`; return the catalog."""
-    parsed = parse_movies(lines)
-    if strict:
-        parsed.require_clean()
-    return write_tables(folder, catalog=current_catalog(parsed.rows, "line_id"), quarantine=parsed.rejected)["catalog"]
+def load_ratings(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Load rating lines, and return the ratings."""
+    return _load(parse_ratings(lines), folder, strict).rows
 
 
-def load_flights(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the valid lines to `flights`, and return them."""
-    return write_table(parse_flights(lines).rows, f"{folder}/flights")
+def load_catalog(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Load catalog lines, and write and return the `catalog`, where a movie's last well-formed line wins."""
+    return write_table(current_catalog(_load(parse_movies(lines), folder, strict).rows, "line_id"), f"{folder}/catalog")
 
 
-def quarantine_flights(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the lines that `load_flights` drops to `quarantine`, each with its reason, and return them."""
-    return write_table(parse_flights(lines).rejected, f"{folder}/quarantine")
+def load_flights(lines: DataFrame, folder: str) -> ParsedLines:
+    """Load flight lines, and return them as written, the accepted and the rejected."""
+    return _load(parse_flights(lines), folder)
 
 
 def write_splits(ratings: DataFrame, folder: str) -> DataFrame:

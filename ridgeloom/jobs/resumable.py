@@ -55,23 +55,27 @@ class _FactorProgress:
     def model(self, iterations: int) -> FactorModel:
         return FactorModel.from_table(self.models.read(iterations), self.start.rank)
 
-    def train_to(self, trainer: Trainer, iterations: int) -> None:
-        """Save the model of `iterations`, going on from the longest shorter one."""
-        done = _last_saved(self.models, iterations)
-        if done < iterations:
-            start = self.start._replace(movies=self.model(done).movies) if done else self.start
-            self.models.write(iterations, trainer.train(start, iterations - done).to_table())
-
-    def train_and_score(self, trainer: Trainer, iteration_counts: Sequence[int], splits: DataFrame) -> None:
-        for iterations in sorted(set(iteration_counts) - self.scores.versions().keys()):
-            self.train_to(trainer, iterations)
-            scored = self.model(iterations).predict(splits)
-            scores = scored.selectExpr("split_name = 'train' AS seen", "prediction - rating AS error").selectExpr(
-                "count_if(NOT seen) AS validation_scored",
-                "sqrt(avg(error * error) FILTER (WHERE seen)) AS train_rmse",
-                "sqrt(avg(error * error) FILTER (WHERE NOT seen)) AS validation_rmse",
-            )
-            self.scores.write(iterations, scores)
+    def resumed(self, done: int) -> AlsStart:
+        return self.start._replace(movies=self.model(done).movies) if done else self.start
+
+    def score(self, iterations: int, splits: DataFrame) -> None:
+        scored = self.model(iterations).predict(splits)
+        scores = scored.selectExpr("split_name = 'train' AS seen", "prediction - rating AS error").selectExpr(
+            "count_if(NOT seen) AS validation_scored",
+            "sqrt(avg(error * error) FILTER (WHERE seen)) AS train_rmse",
+            "sqrt(avg(error * error) FILTER (WHERE NOT seen)) AS validation_rmse",
+        )
+        self.scores.write(iterations, scores)
+
+
+def _train_to(trainer: Trainer, lines: Sequence[_FactorProgress], iterations: int) -> None:
+    """Save each line's model of `iterations`, going on from its longest shorter one. Equally far lines share passes."""
+    reached = {line: _last_saved(line.models, iterations) for line in lines}
+    for done in sorted(set(reached.values()) - {iterations}):
+        level = [line for line in lines if reached[line] == done]
+        models = trainer.train([line.resumed(done) for line in level], iterations - done)
+        saves = (partial(line.models.write, iterations, model.to_table()) for line, model in zip(level, models))
+        in_parallel(lines[0].models.spark, saves)
 
 
 def retrain_factors(
@@ -84,7 +88,7 @@ def retrain_factors(
     if stops:
         with als_trainer(ratings, start.rank) as trainer:
             for stop in stops:
-                progress.train_to(trainer, stop)
+                _train_to(trainer, [progress], stop)
     return progress.model(iterations)
 
 
@@ -97,8 +101,11 @@ def search_factor_grid(
     lines = [_FactorProgress(spark, home, AlsStart(rank, reg)) for rank, reg in product(ranks, regs)]
     grid = list(product(lines, iteration_counts))
     if not all(line.scores.has(count) for line, count in grid):
-        with als_trainer(in_splits(splits, "train"), max(ranks)) as trainer:
-            in_parallel(spark, (partial(line.train_and_score, trainer, iteration_counts, splits) for line in lines))
+        with als_trainer(in_splits(splits, "train"), sum(ranks) * len(regs)) as trainer:
+            for count in sorted(set(iteration_counts)):
+                unscored = [line for line in lines if not line.scores.has(count)]
+                _train_to(trainer, unscored, count)
+                in_parallel(spark, (partial(line.score, count, splits) for line in unscored))
 
     scores = in_parallel(spark, (line.scores.read(count).first for line, count in grid))
     best = np.argmin([np.inf if row.validation_rmse is None else row.validation_rmse for row in scores])

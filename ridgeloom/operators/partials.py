@@ -1,4 +1,4 @@
-"""Sums of model-sized arrays over a table: the step that Gram matrices, k-means and ALS share.
+"""Sums of model-sized arrays over a table: the step that Gram matrices, k-means and trees share.
 
 Each task adds its rows into one array, so no key can be hot and the table itself is never shuffled.
 The tasks' arrays are cut into chunks and added in a tree.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.arrays import pack, to_matrix, unpack
-from ridgeloom.runtime import cached, memory_budget
+from ridgeloom.runtime import MAX_PARALLEL_ACTIONS, cached, memory_budget
 
 CHUNK_SIZE = 2**15
 FAN_IN = 128
@@ -45,7 +45,8 @@ def _merge_lanes(partials: DataFrame, lanes: int) -> DataFrame:
 
 
 def _collect_sum(partials: DataFrame, size: int, lanes: int) -> np.ndarray:
-    while lanes > max(1, min(FAN_IN, memory_budget(partials.sparkSession) // (8 * size))):
+    # Several sums may be collected side by side, so each gets only a share of the budget.
+    while lanes > max(1, min(FAN_IN, memory_budget(partials.sparkSession) // MAX_PARALLEL_ACTIONS // (8 * size))):
         lanes = math.ceil(lanes / FAN_IN)
         partials = _merge_lanes(partials, lanes)
     table, total = partials.toArrow(), np.zeros(size)

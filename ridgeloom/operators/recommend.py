@@ -1,14 +1,18 @@
 """Recommendations from a factor model. Lists are ordered by score, and then by the lower `movie_id`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.sampling import uniform
 from ridgeloom.functions.text import folded
+from ridgeloom.operators.cell_index import TreeIndex
 from ridgeloom.operators.factor_model import FactorModel
 from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.operators.top_matches import Search, top_matches
-from ridgeloom.runtime import checkpointed
+from ridgeloom.operators.ratings import rating_history
+from ridgeloom.operators.running import running_totals
+from ridgeloom.operators.top_matches import Matcher, Search, top_matches
+from ridgeloom.runtime import checkpointed, measure_bytes
 
 # The movies on a list.
 LIST_LENGTH = 5
@@ -45,39 +49,54 @@ def recommend_for_users(
     return matches.selectExpr("query_id AS user_id", "place", "match_id AS movie_id", "score")
 
 
+def recommend_from_index(model: FactorModel, catalog: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Nearly `recommend_for_users`, for a large catalog: all movies are indexed, and a user scores promising ones."""
+    matches = top_matches(_user_queries(model.users), _candidates(model.movies, catalog), Search(k, index=TreeIndex))
+    return matches.selectExpr("query_id AS user_id", "place", "match_id AS movie_id", "score")
+
+
+def request_answerer(model: FactorModel, catalog: DataFrame, k: int = LIST_LENGTH) -> Callable[[DataFrame], DataFrame]:
+    """`recommend_for_requests` for any number of tables, with the movies sent to the executors only once."""
+    genres = catalog.select(F.col("movie_id").alias("match_id"), folded("genres").alias("text"))
+    match = Matcher(_candidates(model.movies).join(genres, "match_id"), Search(k))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        asked = requests.select("request_id", "user_id", folded("genre")).toDF("query_id", "user_id", "needle")
+        queries = lookup_join(asked.distinct(), model.users.selectExpr("user_id", "features AS vector"), "user_id")
+        lists = match(queries).selectExpr("query_id AS request_id", "place", "user_id", "match_id AS movie_id", "score")
+        return with_titles(lists, catalog)
+
+    return answer
+
+
 def recommend_for_requests(
     model: FactorModel, catalog: DataFrame, requests: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """`request_id, place, user_id, movie_id, title, score` for each distinct request of a known user.
 
     The candidates are the movies whose genres string contains the requested text, ignoring case; movies
-    already rated stay in. The genre is applied before the best are taken.
+    already rated stay in. Only those candidates are scored.
     """
-    asked = requests.select("request_id", "user_id", folded("genre")).toDF("query_id", "user_id", "needle")
-    queries = lookup_join(asked.distinct(), model.users.selectExpr("user_id", "features AS vector"), "user_id")
-    genres = catalog.select(F.col("movie_id").alias("match_id"), folded("genres").alias("text"))
-    matches = top_matches(queries, _candidates(model.movies).join(genres, "match_id"), Search(k))
-    lists = matches.selectExpr("query_id AS request_id", "place", "user_id", "match_id AS movie_id", "score")
-    return with_titles(lists, catalog)
+    return request_answerer(model, catalog, k)(requests)
 
 
-def likely_winners(
-    model: FactorModel, catalog: DataFrame, k: int = LIST_LENGTH, miss_rate: float = 0.03, probes: int = 1000
+def recommend_beside_history(
+    model: FactorModel, catalog: DataFrame, ratings: DataFrame, requests: DataFrame
 ) -> DataFrame:
-    """The `movie_id` of the few movies that fill all but about `miss_rate` of all users' lists.
+    """For each distinct request, its 'recommended' list with `score`, and its user's 'history' with `rating, ts`.
 
-    About `probes` random users get exact lists. The share of their places held by movies listed only once
-    estimates what other users would miss (Good, 1953), and the probe grows until that is small enough.
+    The history has every valid rating, oldest first. It is numbered once per user, however long it is and however
+    often the user asks.
     """
-    user_count = model.users.count()
-    while True:
-        sample = model.users.where(uniform("probe", "user_id") * user_count < probes)
-        lists = recommend_for_users(FactorModel(model.rank, sample, model.movies), catalog, k)
-        wins = checkpointed(lists.groupBy("movie_id").count())
-        [(missed,)] = wins.selectExpr("try_divide(count_if(count = 1), sum(count))").collect()
-        if probes >= user_count or (missed is not None and missed <= miss_rate):
-            return wins.select("movie_id")
-        probes *= 4
+    rated = checkpointed(rating_history(ratings, requests, catalog))
+    order, one = ["ts", "movie_id", "rating"], {"place": F.lit(1)}
+    numbered = running_totals(rated, "user_id", order, one, measure_bytes(rated))
+    history = lookup_join(numbered, requests.select("request_id", "user_id").distinct(), "user_id")
+    recommended = recommend_for_requests(model, catalog, requests).withColumn("list_name", F.lit("recommended"))
+    both = recommended.unionByName(history.withColumn("list_name", F.lit("history")), allowMissingColumns=True)
+    return both.selectExpr(
+        "request_id", "list_name", "int(place) AS place", "user_id", "movie_id", "title", "score", "rating", "ts"
+    )
 
 
 def nearest_movies(movies: DataFrame, catalog: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

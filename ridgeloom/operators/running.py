@@ -11,7 +11,7 @@ from ridgeloom.runtime import checkpointed, memory_budget
 def running_totals(
     frame: DataFrame, group: str, order: Sequence[str], amounts: Mapping[str, Column], size: int
 ) -> DataFrame:
-    """Add, for each of `amounts`, its sum over the group's rows up to this one. `order` must be unique.
+    """Add, for each of `amounts`, its sum over the group's rows up to this one. Ties come in any order.
 
     A window sorts a whole group in one task, so it is used only while `size`, the measured bytes of
     `frame`, is within the memory budget. A larger table is cut into ranges, and each range starts from

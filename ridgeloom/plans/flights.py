@@ -13,7 +13,7 @@ from ridgeloom.operators.row_matrix import to_row_matrix
 from ridgeloom.operators.tree_training import TreeSettings
 from ridgeloom.plans.inputs import RIDGE_REG, SERVED_TREE, flight_lines
 from ridgeloom.runtime import scratch_folder
-from ridgeloom.sources.flight_files import ingest_report, parse_flights
+from ridgeloom.sources.flight_files import parse_flights
 
 LAST_TRAINING_DAY = 21
 
@@ -33,17 +33,17 @@ def flight_delay_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_load(spark: SparkSession, folder: str) -> DataFrame:
     """The valid flight lines as a table of 17 typed fields."""
-    return ingest.load_flights(flight_lines(spark, folder), scratch_folder(spark, "flights"))
+    return ingest.load_flights(flight_lines(spark, folder), scratch_folder(spark, "flights")).rows
 
 
 def flight_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many flight lines there are, and how many of them are bad."""
-    return ingest_report(flight_lines(spark, folder))
+    return parse_flights(flight_lines(spark, folder)).report()
 
 
 def flight_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The flight lines that the load drops, quarantined with their reasons."""
-    return ingest.quarantine_flights(flight_lines(spark, folder), scratch_folder(spark, "flights"))
+    return ingest.load_flights(flight_lines(spark, folder), scratch_folder(spark, "flights")).rejected
 
 
 def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from ridgeloom.runtime import checkpointed, frame_from_rows, in_parallel, scratc
 from ridgeloom.sources.movie_files import MOVIES_FILE, RATINGS_FILE
 from ridgeloom.sources.tables import read_table
 
-SEARCHED_ITERATIONS = (10, 20)
+SEARCHED_GRID = recommender.Grid(iterations=(10, 20))
+REFRESH_GRID = recommender.Grid(regs=(0.03, 0.1, 0.3))
 
 
 def _split(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,7 +33,7 @@ def _saved_scorecard(spark: SparkSession, folder: str) -> Scorecard:
 def movie_recommender_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tune four factor models on the raw rating file, test the winner against the mean rating and save it."""
     lines = (inputs.dat_file(spark, folder, name) for name in (RATINGS_FILE, MOVIES_FILE))
-    return recommender.train_recommender(*lines, scratch_folder(spark, "recommender"))
+    return recommender.train_recommender(*lines, scratch_folder(spark, "recommender")).drop("iterations")
 
 
 def genre_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +42,18 @@ def genre_recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
     return recommender.serve_requests(*tables, scratch_folder(spark, "serving"))
 
 
+def saved_model_serving_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Without training, answer every request with five movies of its genre beside the user's rating history."""
+    tables = (read_table(spark, folder, name) for name in ("ratings", "movies", "rec_requests"))
+    return recommender.serve_saved_model(inputs.saved_model(spark, folder), *tables, scratch_folder(spark, "serving"))
+
+
+def recommender_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune six factor models, test the winner against the served model, and publish the better of the two."""
+    rated, served = read_table(spark, folder, "ratings"), inputs.saved_model(spark, folder)
+    return recommender.refresh_model(rated, served, scratch_folder(spark, "published"), REFRESH_GRID)
+
+
 def ratings_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed lines of the rating file as a typed table; the others are quarantined."""
     return ingest.load_ratings(inputs.dat_file(spark, folder, RATINGS_FILE), scratch_folder(spark, "ratings"))
@@ -161,9 +174,9 @@ def recommend_unseen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_all_users_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly the five best movies for every user, scoring only the movies that are likely to be listed."""
+    """Nearly the five best movies for every user, from an index of all movies of which each user scores a part."""
     model, movies = inputs.saved_model(spark, folder), read_table(spark, folder, "movies")
-    return recommend.recommend_for_users(model, recommend.likely_winners(model, movies))
+    return recommend.recommend_from_index(model, movies)
 
 
 def top5_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +198,7 @@ def als_fit(spark: SparkSession, folder: str) -> DataFrame:
 def als_grid_search(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The training and validation errors of eight factor models, in a search that can go on after a stop."""
     splits, progress = inputs.rating_splits(spark, folder), inputs.state_folder(spark, state)
-    return resumable.search_factor_grid(splits, progress, recommender.RANKS, recommender.REGS, SEARCHED_ITERATIONS)
+    return resumable.search_factor_grid(splits, progress, *SEARCHED_GRID)
 
 
 def als_model_save_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,6 +139,16 @@ SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY score DES
 FROM scored QUALIFY place <= 5
 """
 
+SAVED_MODEL_SERVING_JOB = f"""
+SELECT request_id, 'recommended' AS list_name, place, user_id, movie_id, title, score,
+       NULL::DOUBLE AS rating, NULL::BIGINT AS ts
+FROM ({RECOMMEND_BY_GENRE})
+UNION ALL
+SELECT request_id, 'history', row_number() OVER (PARTITION BY request_id ORDER BY ts, movie_id, rating)::INT,
+       user_id, movie_id, title, NULL, rating, ts
+FROM (SELECT DISTINCT request_id, user_id FROM rec_requests) JOIN ({USER_RATING_HISTORY}) USING (user_id)
+"""
+
 RECOMMEND_ALL_USERS = f"""
 WITH {_FACTORS}, {_CATALOG},
 scored AS (

@@ -52,8 +52,8 @@ FIELDS = {
     "distance": INTEGER,
 }
 
-FLIGHT_SCHEMA = ", ".join(["line_id bigint", *(f"{name} {field.data_type}" for name, field in FIELDS.items())])
-REJECTED_SCHEMA = "line_id bigint, line string, field_count int, reason string"
+_TYPED_FIELDS = ", ".join(f"{name} {field.data_type}" for name, field in FIELDS.items())
+PARSED_SCHEMA = f"line_id bigint, {_TYPED_FIELDS}, line string, field_count int, reason string"
 
 # One match clears nearly every line. In a line below this length, no run of digits overflows a double.
 _USUAL_LINE = r"\A" + ",".join(field.usual_pattern for field in FIELDS.values()) + r"(?:,|\z)"
@@ -84,25 +84,12 @@ def parse_flights(lines: DataFrame) -> ParsedLines:
 
     A rejected line has its `field_count` and a `reason`: 'short', or the name of its first bad field.
     """
-    checked = lines.withColumn("reason", _rejection_reason())
-    valid = checked.where("reason IS NULL").select("line_id", computed_once(_fields()).alias("fields"))
+    checked = lines.withColumn("reason", computed_once(_rejection_reason()))
+    split = checked.withColumn("fields", computed_once(F.when(F.isnull("reason"), _fields())))
     typed = (
         f"try_cast(get(fields, {position}) AS {field.data_type}) AS {name}"
         for position, (name, field) in enumerate(FIELDS.items())
     )
-    field_count = "length(line) - length(replace(line, ',')) + 1 AS field_count"
-    return ParsedLines(
-        rows=valid.selectExpr("line_id", *typed),
-        rejected=checked.where("reason IS NOT NULL").selectExpr("line_id", "line", field_count, "reason"),
-    )
-
-
-def ingest_report(lines: DataFrame) -> DataFrame:
-    """One row of `total_lines, valid_lines, bad_lines, bad_pct`."""
-    counts = lines.agg(F.count("*").alias("total_lines"), F.count(_rejection_reason()).alias("bad_lines"))
-    return counts.selectExpr(
-        "total_lines",
-        "total_lines - bad_lines AS valid_lines",
-        "bad_lines",
-        "try_divide(100D * bad_lines, total_lines) AS bad_pct",
-    )
+    field_count = "nvl2(reason, length(line) - length(replace(line, ',')) + 1, NULL) AS field_count"
+    table = split.selectExpr("line_id", *typed, "nvl2(reason, line, NULL) AS line", field_count, "reason")
+    return ParsedLines(table, ["line_id", *FIELDS], ["line_id", "line", "field_count", "reason"])

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgeloom.runtime import frame_from_rows
 
+MARKER = "-complete"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,32 +39,35 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def read_folders(spark: SparkSession, paths: Collection[str], schema: str) -> DataFrame:
+    """The rows of all Parquet files in or below any number of folders."""
+    if not paths:
+        return frame_from_rows(spark, [], schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """Numbered Parquet tables, each written at most once, by one writer at a time.
 
-    Every attempt goes to a subfolder of its own and counts only once Spark has put its success marker
-    there. A job that stops halfway thus leaves nothing that a reader or the next attempt would use.
+    Every attempt goes to a subfolder of its own and counts only once a marker file lies beside it. A job that stops
+    halfway thus leaves nothing that a reader or the next attempt would use, and one listing finds all versions.
+    A version is cut into subfolders by the column `partition_by`, which is not read back.
     """
 
     spark: SparkSession
     path: str
     schema: str
-
-    def _attempts(self) -> list[tuple[int, str]]:
-        names = names_like(self.spark, self.path, r"v\d+-[0-9a-f]+")
-        return [(int(name[1 : name.index("-")]), f"{self.path}/{name}") for name in names]
-
-    def _is_complete(self, attempt: str) -> bool:
-        return exists(self.spark, f"{attempt}/_SUCCESS")
+    partition_by: str | None = None
 
     def versions(self, start: int = 0) -> dict[int, str]:
         """The folder of each complete version from `start` on, in ascending order."""
-        return {number: path for number, path in self._attempts() if number >= start and self._is_complete(path)}
+        names = (name.removesuffix(MARKER) for name in names_like(self.spark, self.path, rf"v\d+-[0-9a-f]+{MARKER}"))
+        return {number: f"{self.path}/{name}" for name in names if (number := int(name[1 : name.index("-")])) >= start}
 
     def latest_version(self) -> int | None:
         """The highest complete version."""
-        return next((number for number, path in reversed(self._attempts()) if self._is_complete(path)), None)
+        return max(self.versions(), default=None)
 
     def has(self, version: int) -> bool:
         """Whether `version` is complete."""
@@ -72,15 +77,13 @@ class VersionedFolder:
         """Store `frame` as `version` unless that is already complete, and return the stored rows."""
         if not self.has(version):
             attempt = f"{self.path}/v{version:010d}-{uuid.uuid4().hex}"
-            frame.write.parquet(attempt)
-            if not self._is_complete(attempt):
-                raise RuntimeError("Versioned folders need Spark's _SUCCESS markers, which are switched off")
+            frame.write.parquet(attempt, partitionBy=self.partition_by)
+            file_system, marker = _resolve(self.spark, attempt + MARKER)
+            file_system.createNewFile(marker)
         return self.read(version)
 
     def _read(self, paths: Collection[str]) -> DataFrame:
-        if not paths:
-            return frame_from_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_folders(self.spark, paths, self.schema)
 
     def read(self, version: int) -> DataFrame:
         """The rows of one version."""

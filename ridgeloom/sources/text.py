@@ -1,5 +1,6 @@
 """Text files as numbered lines, and the outcome of parsing them."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.runtime import checkpointed
 from ridgeloom.session import SPLITS_SETTING
+from ridgeloom.sources.tables import write_table
 
 
 class MalformedInputError(ValueError):
@@ -15,16 +17,46 @@ class MalformedInputError(ValueError):
 
 
 class ParsedLines(NamedTuple):
-    """The typed rows of the well-formed lines, and the other lines unchanged."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
-    def require_clean(self) -> None:
-        """Fail if any line was rejected."""
-        bad = self.rejected.first()
+    """One `table` for all lines. A well-formed one has its typed fields, and any other its text and a `reason`."""
+
+    table: DataFrame
+    typed_columns: Sequence[str]
+    rejected_columns: Sequence[str]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed rows of the well-formed lines."""
+        return self.table.where("reason IS NULL").select(*self.typed_columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The other lines, unchanged."""
+        return self.table.where("reason IS NOT NULL").select(*self.rejected_columns)
+
+    def by_status(self) -> DataFrame:
+        """The table with a `status` to partition it by: 'accepted' or 'quarantine'."""
+        return self.table.withColumn("status", F.expr("if(reason IS NULL, 'accepted', 'quarantine')"))
+
+    def written(self, path: str) -> "ParsedLines":
+        """Parse each line once, into the new folders `status=accepted` and `status=quarantine`, and read those."""
+        return self._replace(table=write_table(self.by_status(), path, partition_by="status"))
+
+    def clean(self) -> "ParsedLines":
+        """The same lines, parsed once into a checkpoint. Fails if any was rejected."""
+        parsed = self._replace(table=checkpointed(self.table))
+        bad = parsed.rejected.first()
         if bad is not None:
             raise MalformedInputError(f"Line {bad.line_id} is malformed: {bad.line!r}")
+        return parsed
+
+    def report(self) -> DataFrame:
+        """One row of `total_lines, valid_lines, bad_lines, bad_pct`."""
+        return self.table.selectExpr(
+            "count(*) AS total_lines",
+            "count(*) - count(reason) AS valid_lines",
+            "count(reason) AS bad_lines",
+            "try_divide(100D * count(reason), count(*)) AS bad_pct",
+        )
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

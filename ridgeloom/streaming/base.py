@@ -4,14 +4,20 @@ Spark replays the last batch after a stop, under the same id. Every table here s
 version with that id, and a version is written only once, so a replay changes nothing.
 """
 
+import uuid
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridgeloom.sources.folders import VersionedFolder
+from ridgeloom.functions.sampling import bucket
+from ridgeloom.runtime import frame_from_rows
+from ridgeloom.sources.folders import VersionedFolder, read_folders
+from ridgeloom.sources.tables import write_table
 
 
 class StreamJob(ABC):
@@ -65,13 +71,25 @@ class TotalsTable:
         return self.versions.read_latest()
 
 
+class Segment(NamedTuple):
+    """A folder, relative to its table's, with `size` rows of one bucket and no key twice."""
+
+    bucket: int
+    size: int
+    folder: str
+
+
 class UpsertTable:
     """One row per key: the highest by the `newest` columns, by default the one from the latest batch.
 
-    A batch writes only its own rows. They are merged with the last snapshot on reading, and into a new
-    snapshot every `compact_every` batches. Older versions are then unused and may be expired.
+    Keys are hashed into `buckets`, whose number is fixed for the life of the table. A batch adds a segment to each
+    bucket that it touches, and merges it with those segments there that are not much larger. So other buckets stay
+    as they are, and a row is rewritten only a logarithmic number of times. A manifest lists the current segments.
     """
 
+    # A bucket's segments differ in size by more than this factor.
+    GROWTH = 2
+
     def __init__(
         self,
         spark: SparkSession,
@@ -79,36 +97,58 @@ class UpsertTable:
         schema: str,
         keys: Sequence[str],
         newest: Sequence[str] = ("batch_id",),
-        compact_every: int = 50,
+        buckets: int = 16,
     ):
-        self.changes = VersionedFolder(spark, f"{path}/changes", f"{schema}, batch_id bigint")
-        self.snapshots = VersionedFolder(spark, f"{path}/snapshots", f"{schema}, batch_id bigint")
-        self.keys, self.newest, self.compact_every = keys, newest, compact_every
+        self.manifests = VersionedFolder(spark, f"{path}/manifests", "bucket int, size bigint, folder string")
+        self.spark, self.path, self.schema = spark, path, f"{schema}, batch_id bigint"
+        self.keys, self.newest, self.buckets = keys, newest, buckets
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Apply one batch's rows, whose keys are distinct."""
-        if self.changes.has(batch_id):
+        if self.manifests.has(batch_id):
             # A replayed batch is still run, because Spark's own state advances only as it is read.
             rows.write.format("noop").mode("append").save()
-        self.changes.write(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if batch_id - self._first_change() + 1 >= self.compact_every:
-            self.snapshots.write(batch_id, self._merged())
+            return
+        current, due = self.segments(), []
+        fresh = self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        for segment in fresh:
+            merging = [segment]
+            for older in current:
+                if older.bucket == segment.bucket and older.size <= self.GROWTH * sum(part.size for part in merging):
+                    merging.append(older)
+            due += merging if len(merging) > 1 else []
+        listed = sorted({*current, *fresh} - set(due)) + (self._write(self._merged(due)) if due else [])
+        self.manifests.write(batch_id, frame_from_rows(self.spark, listed, self.manifests.schema))
+
+    def segments(self) -> list[Segment]:
+        """The current segments, by bucket and ascending size."""
+        return sorted(Segment(*row) for row in self.manifests.read_latest().collect())
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merged().drop("batch_id")
-
-    def _first_change(self) -> int:
-        snapshot = self.snapshots.latest_version()
-        return 0 if snapshot is None else snapshot + 1
-
-    def _merged(self) -> DataFrame:
-        first_change = self._first_change()
-        rows = self.changes.read_all(first_change)
-        if first_change:
-            rows = rows.unionByName(self.snapshots.read(first_change - 1))
-        if len(self.changes.versions(first_change)) + bool(first_change) <= 1:
-            return rows
+        """The current rows. Only buckets with several segments are regrouped."""
+        segments = self.segments()
+        depths = Counter(segment.bucket for segment in segments)
+        settled = self._read([segment for segment in segments if depths[segment.bucket] == 1])
+        layered = self._merged([segment for segment in segments if depths[segment.bucket] > 1])
+        return settled.unionByName(layered).drop("batch_id")
+
+    def expired(self, keep_batches: int = 10) -> list[str]:
+        """The folders that none of the last `keep_batches` batches refers to. They are safe to delete."""
+        versions = list(self.manifests.versions())
+        needed = self.manifests.read_all(min(versions[-keep_batches:], default=0))
+        return sorted(f"{self.path}/{row.folder}" for row in self.manifests.read_all().subtract(needed).collect())
+
+    def _write(self, rows: DataFrame) -> list[Segment]:
+        name = f"segments/{uuid.uuid4().hex}"
+        dealt = rows.withColumn("bucket", bucket(self.buckets, *self.keys)).hint("rebalance", "bucket")
+        sizes = write_table(dealt, f"{self.path}/{name}", partition_by="bucket").groupBy("bucket").count().collect()
+        return [Segment(number, size, f"{name}/bucket={number}") for number, size in sizes]
+
+    def _read(self, segments: Sequence[Segment]) -> DataFrame:
+        return read_folders(self.spark, [f"{self.path}/{segment.folder}" for segment in segments], self.schema)
+
+    def _merged(self, segments: Sequence[Segment]) -> DataFrame:
+        rows = self._read(segments)
         others = [name for name in rows.columns if name not in (*self.keys, *self.newest)]
         latest = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.newest, *others)).alias("latest"))
         return latest.select(*self.keys, "latest.*").select(*rows.columns)

@@ -1,7 +1,5 @@
 """Jobs over a stream of `line_id, line` flight lines. None has a watermark, so late days always count."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,36 +7,28 @@ from ridgeloom.operators.categories import Dictionary, category_values
 from ridgeloom.operators.delays import DELAY_MINUTES, FEATURES
 from ridgeloom.operators.examples import threshold_label
 from ridgeloom.operators.tree import Tree
-from ridgeloom.runtime import checkpointed, in_parallel, spread
-from ridgeloom.sources.flight_files import FLIGHT_SCHEMA, REJECTED_SCHEMA, parse_flights
+from ridgeloom.runtime import checkpointed, spread
+from ridgeloom.sources.flight_files import PARSED_SCHEMA, parse_flights
 from ridgeloom.sources.folders import VersionedFolder
 from ridgeloom.sources.text import read_lines
 from ridgeloom.streaming.base import StreamJob, TotalsTable, UpsertTable
 
 
 class FlightIngest(StreamJob):
-    """Appends valid lines to `flights` and the others to `quarantine`, and keeps running `counts`."""
+    """Appends each batch to `lines`, parsed once and cut into flights and quarantine, and keeps running `counts`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.flights = VersionedFolder(spark, f"{folder}/flights", FLIGHT_SCHEMA)
-        self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", REJECTED_SCHEMA)
+        self.lines = VersionedFolder(spark, f"{folder}/lines", PARSED_SCHEMA, partition_by="status")
         self.counts = TotalsTable(spark, f"{folder}/counts", "total_lines bigint, bad_lines bigint", keys=[])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_flights(spread(batch))
-        writes = [
-            partial(self.flights.write, batch_id, parsed.rows),
-            partial(self.quarantine.write, batch_id, parsed.rejected),
-        ]
-        valid, bad = in_parallel(self.spark, writes)
-        stored = valid.selectExpr("false AS is_bad").union(bad.selectExpr("true"))
-        self.counts.add(batch_id, stored.selectExpr("count(*) AS total_lines", "count_if(is_bad) AS bad_lines"))
+        stored = self.lines.write(batch_id, parse_flights(spread(batch)).by_status())
+        self.counts.add(batch_id, stored.selectExpr("count(*) AS total_lines", "count(reason) AS bad_lines"))
 
     def result(self) -> DataFrame:
         """Every line: whether it was `accepted`, and its `reason` or its main fields."""
-        lines = self.flights.read_all().unionByName(self.quarantine.read_all(), allowMissingColumns=True)
-        return lines.selectExpr(
+        return self.lines.read_all().selectExpr(
             "line_id", "reason IS NULL AS accepted", "reason", "dom", "carrier", "origin", "dest", "dep_delay"
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridgeloom.operators.factor_model import FactorModel, error_sums, with_rmse
 from ridgeloom.operators.least_squares import solve_side
 from ridgeloom.operators.ratings import latest_ratings, valid_ratings
-from ridgeloom.operators.recommend import recommend_for_requests
+from ridgeloom.operators.recommend import request_answerer
 from ridgeloom.runtime import checkpointed
 from ridgeloom.sources.folders import VersionedFolder
 from ridgeloom.sources.tables import SCHEMAS
@@ -82,14 +82,14 @@ class RequestAnswers(StreamJob):
         super().__init__(spark, folder)
         schema = "request_id bigint, user_id bigint, movie_ids array<bigint>, titles array<string>"
         self.answers = VersionedFolder(spark, f"{folder}/answers", schema)
-        self.model, self.catalog = model, catalog
+        self.answer = request_answerer(model, catalog)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("request_id", "user_id", "genre").dropDuplicates(["request_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         requests = checkpointed(batch)
-        places = recommend_for_requests(self.model, self.catalog, requests).groupBy("request_id")
+        places = self.answer(requests).groupBy("request_id")
         lists = places.agg(F.expr("sort_array(collect_list(struct(place, movie_id, title))) AS listed"))
         answers = requests.join(lists, "request_id", "left").selectExpr(
             "request_id",

@@ -1,8 +1,11 @@
 """The command line, from text files and Parquet tables to written results."""
 
+import re
+
 import pytest
 
 from ridgeloom.cli import main
+from ridgeloom.plans import inputs
 from ridgeloom.streaming.flights import FlightFileIngest
 from tests.odd_tables import GOOD_FLIGHT
 from tests.support import load, read_written, rows
@@ -23,7 +26,7 @@ def test_rating_and_catalog_files_are_loaded_or_refused(run, odd_tables, tmp_pat
         write_lines(tmp_path / name, lines)
     run("load-ratings", tmp_path / "ratings.dat", tmp_path / "ratings")
     run("load-catalog", tmp_path / "movies.dat", tmp_path / "movies")
-    assert len(read_written(tmp_path / "ratings" / "ratings")) > 600
+    assert len(read_written(tmp_path / "ratings" / "lines" / "status=accepted")) > 600
     assert set(read_written(tmp_path / "movies" / "catalog").movie_id) == {-5, 1, 2, 3, 6}
     with pytest.raises(ValueError, match="malformed"):
         run("train-recommender", tmp_path, tmp_path / "model", "--strict")
@@ -34,13 +37,26 @@ def test_rating_and_catalog_files_are_loaded_or_refused(run, odd_tables, tmp_pat
 def test_a_written_recommender_answers_requests(run, odd_tables, tmp_path, capsys):
     for name, lines in load(odd_tables, "dat_lines").to_pandas().groupby("file_name").line:
         write_lines(tmp_path / name, lines)
-    run("train-recommender", tmp_path, tmp_path / "model")
+    run("train-recommender", tmp_path, tmp_path / "model", "--ranks", 3, 2, "--regs", 0.5, "--iterations", 2, 1)
+    report = read_written(tmp_path / "model" / "report").sort_values("grid_pos")
+    assert list(zip(report.factor_rank, report.iterations)) == [(3, 2), (3, 1), (2, 2), (2, 1)]
     run("recommend", tmp_path / "model", 2, "--genre", "COM")
     assert "Second" in capsys.readouterr().out
+    run("recommend", tmp_path / "model", 2, "--genre", "COM", "--history")
+    assert re.search("recommended.*Second.*history", capsys.readouterr().out, re.S)
     run("answer-requests", tmp_path / "model", f"{odd_tables}/rec_requests.parquet", tmp_path / "answers")
     assert set(read_written(tmp_path / "answers").movie_id) == {1, 2, 3, 6}
 
 
+def test_a_refreshed_model_serves_lists_beside_histories(spark, run, odd_tables, tmp_path):
+    ratings, movies, requests = (f"{odd_tables}/{name}.parquet" for name in ("ratings", "movies", "rec_requests"))
+    inputs.saved_model(spark, odd_tables).save(str(tmp_path / "old"))
+    run("refresh-recommender", ratings, tmp_path / "old", tmp_path / "new", "--ranks", 2, "--iterations", 2)
+    assert list(read_written(tmp_path / "new" / "report").promoted) == [True, False]
+    run("serve-saved", tmp_path / "new", ratings, movies, requests, tmp_path / "served")
+    assert set(read_written(tmp_path / "served" / "lists").list_name) == {"recommended", "history"}
+
+
 def test_a_written_topic_model_labels_other_texts(run, odd_tables, tmp_path):
     titles = write_lines(tmp_path / "titles.txt", load(odd_tables, "headlines")["title"].to_pylist())
     run("find-topics", titles, tmp_path / "model", "--k", 4)
@@ -55,7 +71,7 @@ def test_a_written_tree_classifies_flight_files(run, odd_tables, tmp_path, capsy
     run("train-delay-tree", files, tmp_path / "model", "--impurity", "entropy", "--depth", 2)
     run("predict-delays", files, tmp_path / "model" / "tree", tmp_path / "scored")
     scored, trained = read_written(tmp_path / "scored"), read_written(tmp_path / "model" / "predictions").dropna()
-    assert len(scored) == len(read_written(tmp_path / "loaded" / "flights"))
+    assert len(scored) == len(read_written(tmp_path / "loaded" / "lines" / "status=accepted"))
     assert len(trained.merge(scored, on=["line_id", "prediction"])) == len(trained)
     assert "error_rate" in capsys.readouterr().out
 
@@ -75,6 +91,8 @@ def test_matrix_commands_read_parquet(run, odd_tables, tmp_path):
     run("gram-matrix", rows, 3, tmp_path / "gram")
     assert read_written(tmp_path / "fit" / "coefficients").accepted.all()
     assert len(read_written(tmp_path / "gram" / "cells")) == 9
+    run("reduce-matrix", rows, 3, 2, tmp_path / "reduced")
+    assert list(read_written(tmp_path / "reduced" / "directions").direction_no) == [1, 2]
 
 
 def test_queries_run_by_name(run, odd_tables, tmp_path):

@@ -21,6 +21,7 @@ TIGHT_BUDGETS = {
     "saved_model_rmse": 100,
     "rmse_by_genre": 100,
     "recommend_by_genre": 1200,
+    "saved_model_serving_job": 1200,
     "recommend_unseen": 900,
     "top5_ranking_quality": 900,
     "similar_movies": 900,

@@ -2,20 +2,24 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ridgeloom.jobs import recommender as jobs
 from ridgeloom.jobs import resumable
 from ridgeloom.operators.als import AlsStart, BroadcastTrainer, fit_als
+from ridgeloom.operators.cell_index import TreeIndex
 from ridgeloom.operators.factor_model import FactorModel
+from ridgeloom.operators.partials import Blocks
 from ridgeloom.operators.rating_bias import fit_rating_bias
 from ridgeloom.operators.ratings import in_splits, valid_ratings
-from ridgeloom.operators.recommend import likely_winners
+from ridgeloom.operators.recommend import recommend_for_users, recommend_from_index
+from ridgeloom.operators.top_matches import Search
 from ridgeloom.plans import inputs, recommender
 from ridgeloom.plans.recommender_sql import DISTINCT_GENRES, RATINGS_FILE_LOAD, USER_RATING_HISTORY
 from ridgeloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_table, assert_same_vectors, load, read_written, run_sql, to_pandas
+from tests.support import assert_same_table, assert_same_vectors, load, read_written, rows, run_sql, to_pandas
 
 
 def training_split(spark, folder):
@@ -34,15 +38,15 @@ def saved_sides(spark, folder):
 
 @pytest.fixture
 def trainings(monkeypatch):
-    """Lists `(reg, iterations)` of each training. The first one that continues a model of its reg fails."""
-    finished, failed, train = [], set(), BroadcastTrainer.train
+    """Lists `(reg, iterations)` of each training. The first one that continues a model fails."""
+    finished, failed, train = [], [], BroadcastTrainer.train
 
-    def logged(self, start, iterations):
-        if start.reg in dict(finished).keys() - failed:
-            failed.add(start.reg)
+    def logged(self, starts, iterations):
+        if finished and not failed:
+            failed.append(starts)
             raise InterruptedError
-        finished.append((start.reg, iterations))
-        return train(self, start, iterations)
+        finished.extend((start.reg, iterations) for start in starts)
+        return train(self, starts, iterations)
 
     monkeypatch.setattr(BroadcastTrainer, "train", logged)
     return finished
@@ -145,7 +149,8 @@ def test_recommender_job_saves_the_model_that_it_reports(spark, tables, tmp_path
     for name, lines in load(tables, "dat_lines").to_pandas().sort_values("line_id").groupby("file_name").line:
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     report = to_pandas(jobs.train_recommender_from_files(spark, str(tmp_path), str(tmp_path / "model")))
-    assert_same_table(recommender.movie_recommender_job(spark, tables), spark.read.parquet(f"{tmp_path}/model/report"))
+    written = spark.read.parquet(f"{tmp_path}/model/report")
+    assert_same_table(recommender.movie_recommender_job(spark, tables), written.drop("iterations"))
 
     ratings = run_sql(RATINGS_FILE_LOAD, tables).to_pandas()
     digit = ratings.ts.clip(lower=0) % 10
@@ -160,7 +165,7 @@ def test_recommender_job_saves_the_model_that_it_reports(spark, tables, tmp_path
     assert winner.baseline_rmse == pytest.approx(brute_force.rmse(mean, ratings.rating[digit >= 8]))
     assert winner.reg == 0.1 and winner.improvement_pct > 15
     assert report.test_rmse.count() == report.improvement_pct.count() == 1
-    rejected = read_written(tmp_path / "model" / "rejected_ratings")
+    rejected = read_written(tmp_path / "model" / "rating_lines" / "status=quarantine")
     assert len(rejected) + len(ratings) == (tmp_path / "ratings.dat").read_text().count("\n")
 
 
@@ -203,7 +208,7 @@ def test_new_and_stale_users_are_solved_exactly(spark, any_tables):
 
 def assert_near_the_best_biases(weights, train, reg):
     """A gradient this short proves it: the objective's curvature is at least `reg` in every direction."""
-    by_side = {side: rows.set_index("id") for side, rows in weights.groupby("side")}
+    by_side = {side: part.set_index("id") for side, part in weights.groupby("side")}
     keys = {"intercept": np.zeros(len(train), int), "user": train.user_id.values, "movie": train.movie_id.values}
     residuals = train.rating - sum(by_side[side].weight[ids].to_numpy() for side, ids in keys.items())
     gradient = []
@@ -258,6 +263,47 @@ def test_approximate_lists_are_nearly_exact(spark, any_tables):
     assert hits >= 0.9 * len(lists)
 
 
-def test_approximate_lists_score_a_fraction_of_the_catalog(spark, tables):
-    model = inputs.saved_model(spark, tables)
-    assert likely_winners(model, inputs.catalog(spark, tables)).count() < model.movies.count() / 3
+def test_approximate_lists_score_a_fraction_of_the_catalog(tables):
+    users, movies = (brute_force.saved_vectors(tables, side) for side in ("user", "movie"))
+    index = TreeIndex(pa.table({"match_id": list(movies), "vector": list(movies.values())}), Search(5))
+    assert index.visits(np.array(list(users.values())))[1].mean() < 1 / 3
+
+
+def test_users_with_an_unusual_taste_get_their_best_movies_under_any_budget(spark, tables, budget):
+    model, catalog = inputs.saved_model(spark, tables), inputs.catalog(spark, tables)
+    contrary = "transform(features, value -> if(user_id % 50 = 0, -value, value)) AS features"
+    model = FactorModel(model.rank, model.users.selectExpr("user_id", contrary), model.movies)
+    indexed, exact = recommend_from_index(model, catalog), recommend_for_users(model, catalog)
+    found, best = (set(rows(lists.where("user_id % 50 = 0"))) for lists in (indexed, exact))
+    assert len(found & best) >= 0.97 * len(best) > 100
+    with budget(100_000):
+        assert_same_table(recommend_from_index(model, catalog), indexed)
+
+
+def test_a_grid_shares_each_pass_and_solves_only_in_tasks(spark, odd_tables, monkeypatch):
+    train, passes, map_blocks = training_split(spark, odd_tables), [], Blocks.map
+    alone = fit_als(train, rank=12, iterations=3).to_table().toArrow()
+    monkeypatch.setattr(Blocks, "map", lambda *arguments: passes.append(1) or map_blocks(*arguments))
+    monkeypatch.setattr(np.linalg, "solve", None)
+    monkeypatch.setattr("ridgeloom.operators.als.PART_MOVIES", 7)
+    models = jobs.Grid(iterations=[3]).fit(train)
+    assert (len(models), len(passes)) == (4, 3 + 1)
+    assert_same_table(models[2].to_table(), alone)
+
+
+@pytest.mark.parametrize("grid", [recommender.REFRESH_GRID, jobs.Grid([2], [10.0], [1])])
+def test_a_refresh_publishes_the_model_that_tests_better(spark, tables, tmp_path, grid):
+    ratings, saved = read_table(spark, tables, "ratings"), inputs.saved_model(spark, tables)
+    report = to_pandas(jobs.refresh_model(ratings, saved, str(tmp_path / "out"), grid)).sort_values("grid_pos")
+    [winner] = report[report.is_best].itertuples()
+    assert list(zip(report.factor_rank, report.reg, report.iterations)) == grid.combinations()
+    assert winner.validation_rmse == report.validation_rmse.min() and report.test_rmse.count() == 1
+    assert list(report.promoted) == list(report.test_rmse < report.saved_rmse)
+
+    train, test = (brute_force.split_ratings(tables, name) for name in ("train", "test"))
+    known = test[test.user_id.isin(train.user_id) & test.movie_id.isin(train.movie_id)]
+    compared = brute_force.scorable(known, *sides(saved.to_table()))
+    published = brute_force.scorable(compared, *saved_sides(spark, tmp_path / "out"))
+    assert winner.compared_rows == len(compared) == len(published)
+    assert winner.saved_rmse == pytest.approx(brute_force.rmse(compared.score, compared.rating))
+    assert brute_force.rmse(published.score, published.rating) == pytest.approx(min(winner.test_rmse, winner.saved_rmse))

@@ -12,12 +12,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.arrays import whole_groups
-from ridgeloom.operators import partials
 from ridgeloom.operators.als import fit_als
+from ridgeloom.operators.factor_model import join_actuals
 from ridgeloom.operators.gram import gram_matrix
 from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.operators.partials import Blocks
 from ridgeloom.operators.ratings import valid_ratings
-from ridgeloom.operators.top_matches import Search, top_matches
+from ridgeloom.operators.top_matches import CandidateIndex, Search, top_matches
 from ridgeloom.plans.registry import all_queries
 from ridgeloom.runtime import CHECKPOINT_SETTING, collect_if_small, scratch_folder
 from ridgeloom.sources.tables import read_table
@@ -73,6 +74,36 @@ def test_a_lookup_beyond_the_budget_spreads_hot_keys_and_loses_no_row(spark, bud
         assert_same_table(joined, facts.join(table, "key", how))
 
 
+def test_a_stream_beyond_the_budget_spreads_its_hot_key(spark, budget, configured, tmp_path):
+    spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id").write.parquet(str(tmp_path / "facts"))
+    facts, sizes = spark.readStream.schema("key bigint, id bigint").parquet(str(tmp_path / "facts")), []
+
+    def count_by_task(batch, _):
+        sizes.extend(size for _, size in rows(batch.groupBy(F.spark_partition_id()).count()))
+
+    with budget(1000), configured(SHUFFLE_EVERYTHING):
+        writer = lookup_join(facts, spark.range(9000).toDF("key"), "key").writeStream.foreachBatch(count_by_task)
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    assert sum(sizes) == 9000 and max(sizes) < 0.25 * 9000
+
+
+def test_the_rows_of_a_hot_pair_are_built_by_many_tasks(spark):
+    rated = spark.range(900).selectExpr("if(id < 701, 0, id) AS user_id", "1L AS movie_id", "double(id % 2) AS rating")
+    joined = join_actuals(rated.selectExpr("user_id", "movie_id", "3D AS prediction"), rated)
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 0.25 * sum(sizes)
+    assert rows(joined.groupBy("rating").count()) == [(0, 701 * 351 + 99), (1, 701 * 350 + 100)]
+
+
+def test_only_the_candidates_that_match_a_genre_are_scored(monkeypatch):
+    scored, merits = [], CandidateIndex._merits
+    monkeypatch.setattr(CandidateIndex, "_merits", lambda self, x: scored.append(self.ids.tolist()) or merits(self, x))
+    movies = pa.table({"match_id": [1, 2, 3], "vector": [[1.0], [2.0], [3.0]], "text": ["comedy", "drama", "dramedy"]})
+    asked = pa.table({"query_id": [7, 8], "vector": [[1.0], [1.0]], "needle": ["medy", "western"]})
+    [found] = CandidateIndex(movies, Search(5)).best(asked)
+    assert found["match_id"].tolist() == [3, 1] and scored == [[1, 3]]
+
+
 def test_a_table_is_collected_only_within_the_budget(spark, budget):
     table = spark.range(10).selectExpr("repeat('é', 46) AS text", "array_repeat(1F, 11) AS x", "array('abcd') AS tags")
     with budget(10 * (100 + 96 + 20)):
@@ -102,13 +133,13 @@ def test_blocks_never_split_a_group(size):
 
 def test_training_survives_the_loss_of_its_cached_blocks(spark, odd_tables, monkeypatch):
     ratings = valid_ratings(read_table(spark, odd_tables, "ratings"))
-    expected, add_up = fit_als(ratings, iterations=2).to_table(), partials.sum_to_array
+    expected, map_blocks = fit_als(ratings, iterations=2).to_table(), Blocks.map
 
     def lose_cache_first(*arguments):
         spark.catalog.clearCache()
-        return add_up(*arguments)
+        return map_blocks(*arguments)
 
-    monkeypatch.setattr(partials, "sum_to_array", lose_cache_first)
+    monkeypatch.setattr(Blocks, "map", lose_cache_first)
     assert_same_table(fit_als(ratings, iterations=2).to_table(), expected)
 
 

@@ -1,11 +1,14 @@
 """Text files, loads and versioned folders. All lines, the malformed ones included, are made up for the tests."""
 
 import gzip
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 
 from ridgeloom.jobs import ingest
+from ridgeloom.jobs.delays import train_delay_model
+from ridgeloom.jobs.recommender import Grid, train_recommender
 from ridgeloom.sources.flight_files import parse_flights
 from ridgeloom.sources.folders import VersionedFolder
 from ridgeloom.sources.tables import read_table
@@ -38,13 +41,14 @@ def test_lines_are_never_misnumbered_when_the_splits_change(spark, tmp_path, con
 def test_rating_load_quarantines_malformed_lines_unchanged(spark, tmp_path):
     lines = text_file(spark, tmp_path / "ratings.dat", ["1::2::3.5::4", " 1::2::3::4", "", "+01::-2:: 4e0 ::-5"])
     assert rows(ingest.load_ratings(lines, str(tmp_path / "out"))) == [(1, 1, 2, 3.5, 4), (4, 1, -2, 4.0, -5)]
-    assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [(2, " 1::2::3::4"), (3, "")]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/lines/status=quarantine")
+    assert rows(quarantine.select("line_id", "line", "reason")) == [(2, " 1::2::3::4", "user_id"), (3, "", "user_id")]
 
 
 def test_catalog_load_keeps_the_last_well_formed_line(spark, tmp_path):
     lines = text_file(spark, tmp_path / "movies.dat", ["1::Old::A", "01::New::B::C", "1::broken", "2::::"])
     assert rows(ingest.load_catalog(lines, str(tmp_path / "out"))) == [(1, "New", "B::C"), (2, "", "")]
-    assert list(read_written(tmp_path / "out" / "quarantine").line) == ["1::broken"]
+    assert list(read_written(tmp_path / "out" / "lines" / "status=quarantine").line) == ["1::broken"]
 
 
 @pytest.mark.parametrize("load", [ingest.load_ratings, ingest.load_catalog])
@@ -56,6 +60,29 @@ def test_strict_loads_fail_before_writing(spark, tmp_path, load):
     assert load(good, str(tmp_path / "out"), strict=True).count() == 1
 
 
+@pytest.mark.parametrize(
+    "job, line",
+    [
+        (ingest.load_ratings, "1::2::3::4"),
+        (partial(ingest.load_catalog, strict=True), "1::Title::Drama"),
+        (lambda lines, folder: ingest.load_flights(lines, folder).report(), GOOD_FLIGHT),
+        (lambda lines, folder: train_recommender(lines, lines.limit(0), folder, grid=Grid([2], [1], [1])), "1::2::3::4"),
+        (train_delay_model, GOOD_FLIGHT),
+    ],
+)
+def test_a_job_reads_each_raw_line_once(spark, tmp_path, job, line):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lines = spark.range(0, 20, 1, 2).selectExpr("id AS line_id", f"'{line}' AS line")
+    job(lines.mapInArrow(counted, lines.schema), str(tmp_path / "out")).collect()
+    assert reads.value == 20
+
+
 def test_flight_lines_are_rejected_for_their_first_bad_field(spark, tmp_path):
     reasons = {
         GOOD_FLIGHT + ",extra": None,
@@ -86,7 +113,7 @@ def test_a_version_is_written_once_and_unfinished_attempts_do_not_count(spark, t
     assert folder.latest_version() is None and folder.read_all().isEmpty()
     folder.write(0, spark.range(1))
     folder.write(1, spark.range(5, 6))
-    next(tmp_path.glob("v*1-*/_SUCCESS")).unlink()
+    next(tmp_path.glob("v0000000001-*-complete")).unlink()
     assert folder.latest_version() == 0 and rows(folder.read_all()) == [(0,)]
     assert rows(folder.write(1, spark.range(6, 7))) == rows(folder.write(1, spark.range(7, 8))) == [(6,)]
     assert rows(folder.read_all()) == [(0,), (6,)]

@@ -99,14 +99,28 @@ def test_user_vectors_equal_a_fit_to_all_ratings(in_three_runs, odd_tables):
 
 
 def test_compaction_keeps_the_newest_row_of_each_key(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], buckets=2)
     for batch in (0, 1, 1, 2, 3, 4):
         table.upsert(batch, spark.range(batch, batch + 2).selectExpr("id AS key", f"{10 - batch}L AS value"))
-    assert list(table.snapshots.versions()) == [1, 3]
+    assert len(table.segments()) <= 4
     assert rows(table.read()) == [(0, 10), (1, 9), (2, 8), (3, 7), (4, 6), (5, 6)]
 
 
-def test_centers_follow_new_headlines_while_old_ones_fade(spark, tmp_path):
+def test_a_small_batch_rewrites_nothing_large_and_no_other_bucket(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], buckets=4)
+    table.upsert(0, spark.range(400).selectExpr("id AS key", "0L AS value"))
+    settled = set(table.segments())
+    for batch in (1, 2):
+        table.upsert(batch, spark.range(1).selectExpr("id AS key", f"{batch}L AS value"))
+    [added] = set(table.segments()) ^ settled
+    assert added.size == 1 and rows(table.read()) == [(0, 2), *((key, 0) for key in range(1, 400))]
+    [expired] = table.expired(keep_batches=1)
+    assert not any(expired.endswith(segment.folder) for segment in table.segments()) and not table.expired(2)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Feeds `title, day` headlines to two centers whose members halve in weight every ten days."""
     words = spark.createDataFrame([("old", [2.0, 0.0]), ("new", [2.0, 2.0]), ("far", [-9.0, 0.0])], ["word", "vector"])
     centers = spark.createDataFrame([(7, [1.0, 0.0]), (8, [-9.0, 0.0])], ["cluster_id", "center"])
     (tmp_path / "headlines.parquet").mkdir()
@@ -118,12 +132,23 @@ def test_centers_follow_new_headlines_while_old_ones_fade(spark, tmp_path):
         job = DriftingCenters(spark, str(tmp_path / "state"), TopicModel(words, centers, 2), 10, start_weight=2)
         return rows(job.catch_up(stream_table(spark, str(tmp_path), "headlines")))
 
+    return deliver
+
+
+def test_centers_follow_new_headlines_while_old_ones_fade(deliver):
     assert deliver("a", [("old", 0), ("old", 0)])[0] == (7, [1.5, 0.0], 4.0, 2, "old new far")
     near, far = deliver("b", [("new", 20), ("new", None), ("new", 99_999), ("old", 10), ("old", 10)])
     assert near == (7, pytest.approx([1.9, 1.2]), 1 + 3 + 1, 7, "new old far")
     assert far[:4] == (8, [-9.0, 0.0], 0.5, 0)
 
 
+def test_misdated_headlines_do_not_freeze_the_centers(deliver):
+    assert deliver("a", [("old", 0)] * 7 + [("old", 900)])[0][1:3] == (pytest.approx([1.8, 0]), 10)
+    assert deliver("b", [("new", 10)] * 5)[0][1:3] == (pytest.approx([1.9, 1]), 10)
+    assert deliver("c", [("far", 900)])[0][1:3] == (pytest.approx([1.9, 1]), 2.5)
+    assert deliver("d", [("new", 10)] * 10)[0][1:3] == (pytest.approx([1.95, 1.5]), 5)
+
+
 def test_drifting_centers_count_every_headline_once(in_three_runs, odd_tables):
     *_, final = in_three_runs(streams.stream_topic_centers, "headlines")
     assert sum(final["title_count"].to_pylist()) == len(load(odd_tables, "headlines"))
