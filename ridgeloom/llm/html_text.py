@@ -21,18 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeloom.llm.groups import bounded_sample
-from ridgeloom.llm.html_tokens import ARTICLE, BLOCKS, FRAME, LINKED_WORDS, MAIN, VOID, WORDS, Token, tokenize
+from ridgeloom.llm.html_tokens import ARTICLE, BLOCKS, FRAME, HEADLINE_WORDS, MAIN, TEXTS, VOID, WORDS, Token, tokenize
 from ridgeloom.llm.texts import text_or_empty
 
 SKIPPED, INLINE = "#skipped", "#inline"
-PLACES = ("inside", "outside", "unmarked")
-NAMES = BLOCKS | VOID | {"a", WORDS, LINKED_WORDS, SKIPPED, INLINE}
-PROSE = frozenset([WORDS, INLINE, "blockquote", "br", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"])
+PLACES = INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+NAMES = BLOCKS | VOID | {"a", *TEXTS, SKIPPED, INLINE}
+PROSE = frozenset([WORDS, HEADLINE_WORDS, INLINE, "blockquote", "br", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"])
 # No token is ever surer than this either way, and what is assumed of one weighs as much as this many sightings.
 MAX_CONFIDENCE = 0.98
 PRIOR_WEIGHT = 20
+# Where a page does not mark its content, prose anywhere keeps this chance, since an article may span containers.
+BENEFIT_OF_DOUBT = 0.25
+HEADLINE_FACTOR = 4
 
-# A token's name, and its place relative to the element that the page marks as its content.
+# A token's name and its place.
 Feature = tuple[str, str]
 
 
@@ -50,27 +53,38 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 
 def _marked_zone(tokens: Sequence[Token]) -> int | None:
     """ARTICLE or else MAIN, if the page has such an element with words of its own."""
-    zones = {token.zone for token in tokens if token.name == WORDS and not token.text.isspace()}
+    zones = {token.zone for token in tokens if token.name in PROSE and token.text.strip()}
     return ARTICLE if ARTICLE in zones else MAIN if MAIN in zones else None
 
 
-def _feature(token: Token, marked: int | None) -> tuple[Feature, int]:
-    """A token's feature, and how many times it counts: once for a tag, and once for each word of a text."""
-    place = "unmarked" if marked is None else "inside" if token.zone == marked else "outside"
-    count = len(token.text.split()) if token.name in (WORDS, LINKED_WORDS) else 1
-    return (token.name if token.name in NAMES else INLINE, place), count
+def _features(tokens: Sequence[Token], marked: int | None) -> Iterator[tuple[Feature, int]]:
+    """Each token's feature, and how many times it counts: once for a tag, and once for each word of a text.
+
+    A token is inside or outside the `marked` zone. Without one, inside is the container with the most words of its
+    own, a headline counting in its favour, and the rest is unmarked.
+    """
+    counts = [len(token.text.split()) if token.name in TEXTS else 1 for token in tokens]
+    if marked is None:
+        words, titled = Counter(), {token.container for token in tokens if token.name == HEADLINE_WORDS}
+        for token, count in zip(tokens, counts):
+            words[token.container] += (token.name == WORDS) * count * HEADLINE_FACTOR ** (token.container in titled)
+        fullest = max(+words, key=words.get, default=None)
+        own = [token.start for token in tokens if token.container == fullest]
+        places = [INSIDE if own and own[0] <= token.start <= own[-1] else UNMARKED for token in tokens]
+    else:
+        places = [INSIDE if token.zone == marked else OUTSIDE for token in tokens]
+    return zip(zip((token.name if token.name in NAMES else INLINE for token in tokens), places), counts)
 
 
 def _without_furniture(tokens: Iterable[Token]) -> Iterator[Token]:
     """Each stretch of frames and asides becomes one tag, which ends a block if the stretch has a block in it."""
-    zone = None
+    before = Token(SKIPPED, FRAME, -1, -1)
     for is_furniture, stretch in groupby(tokens, lambda token: token.zone >= FRAME):
-        stretch = list(stretch)
         if is_furniture:
-            yield Token(SKIPPED if any(token.name in BLOCKS for token in stretch) else INLINE, zone, stretch[0].start)
+            yield before._replace(name=SKIPPED if any(token.name in BLOCKS for token in stretch) else INLINE, text="")
         else:
-            yield from stretch
-            zone = stretch[-1].zone
+            for before in stretch:
+                yield before
 
 
 def _ends_block(token: Token) -> bool:
@@ -79,10 +93,12 @@ def _ends_block(token: Token) -> bool:
 
 def _weight(feature: Feature, in_content: float = 0, elsewhere: float = 0) -> float:
     name, place = feature
-    assumed = 0.9 if place == "inside" else 0.1 if place == "outside" else 0.8 if name in PROSE else 0.2
+    assumed, least = 0.9 if place == INSIDE else 0.05, 1 - MAX_CONFIDENCE
+    if place == UNMARKED and name in PROSE:
+        assumed, least = BENEFIT_OF_DOUBT if name == WORDS else 0.9, BENEFIT_OF_DOUBT
     likelihood = (in_content + PRIOR_WEIGHT * assumed) / (in_content + elsewhere + PRIOR_WEIGHT)
-    likelihood = min(max(likelihood, 1 - MAX_CONFIDENCE), MAX_CONFIDENCE)
-    return -math.log(1 - likelihood) if name in (WORDS, LINKED_WORDS) else math.log(likelihood)
+    likelihood = min(max(likelihood, least), MAX_CONFIDENCE)
+    return -math.log(1 - likelihood) if name in TEXTS else math.log(likelihood)
 
 
 def _assumed_weights() -> dict[Feature, float]:
@@ -95,8 +111,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         tokens = list(tokenize(page))
         # Each page also teaches as if it had no marks, for the sake of the pages that have none.
         for marked in {_marked_zone(tokens), None}:
-            for token in tokens:
-                feature, count = _feature(token, marked)
+            for token, (feature, count) in zip(tokens, _features(tokens, marked)):
                 counts[*feature, start <= token.start < end] += count
     if counts:
         yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], ["name", "place", "content", "count"])
@@ -152,8 +167,7 @@ class ContentScorer:
     def extract(self, page: str) -> str:
         """The whole blocks of the best region, each with single spaces, joined by blank lines."""
         tokens = list(_without_furniture(tokenize(page)))
-        marked = _marked_zone(tokens)
-        features = (_feature(token, marked) for token in tokens)
+        features = _features(tokens, _marked_zone(tokens))
         start, end = best_region(self.weights[feature] * count for feature, count in features)
         while 0 < start and not _ends_block(tokens[start - 1]):
             start -= 1

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-WORDS, LINKED_WORDS = "#words", "#linked"
+TEXTS = WORDS, LINKED_WORDS, HEADLINE_WORDS = "#words", "#linked", "#headline"
 PLAIN, MAIN, ARTICLE, FRAME, ASIDE = range(5)
 
 # Element names, by their role in the HTML standard.
@@ -17,6 +17,7 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
+CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
 CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # Element names, roles and words in classes or ids. A frame may be left open around the article; an aside never is.
 FRAME_ELEMENTS = frozenset("button dialog footer form header menu nav select svg".split())
@@ -39,10 +40,11 @@ UNRENDERED_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.I) for
 
 
 class Token(NamedTuple):
-    """A tag by its element's name, or a run of decoded `text` named WORDS or LINKED_WORDS."""
+    """A tag by its element's name, or a run of decoded `text` by one of TEXTS. A container goes by its start."""
 
     name: str
     zone: int
+    container: int
     start: int
     text: str = ""
 
@@ -68,27 +70,27 @@ def _zone(name: str, attributes: str, around: int, article_seen: bool) -> int:
 
 def tokenize(page: str) -> Iterator[Token]:
     """The tokens of a page, however broken its markup, without comments, scripts and styles."""
-    stack, open_count, position, article_seen = [("", PLAIN)], Counter(), 0, False
+    stack, open_count, position, article_seen = [("", PLAIN, -1)], Counter(), 0, False
 
-    def close(name: str) -> int:
+    def close(name: str) -> tuple[int, int]:
         while True:
-            closed, zone = stack.pop()
+            closed, zone, container = stack.pop()
             open_count[closed] -= 1
             if closed == name:
-                return zone
+                return zone, container
 
     while position < len(page):
         tag = MARKUP.search(page, position)
         start = tag.start() if tag else len(page)
         if start > position:
-            kind = LINKED_WORDS if open_count["a"] else WORDS
-            yield Token(kind, stack[-1][1], position, decode_references(page[position:start]))
+            kind = HEADLINE_WORDS if open_count["h1"] else LINKED_WORDS if open_count["a"] else WORDS
+            yield Token(kind, *stack[-1][1:], position, decode_references(page[position:start]))
         position = tag.end() if tag else start
         if not tag or not tag[2]:
             continue
         name, is_empty = tag[2].lower(), tag[3].endswith("/")
         if tag[1]:
-            yield Token(name, close(name) if open_count[name] else stack[-1][1], start)
+            yield Token(name, *(close(name) if open_count[name] else stack[-1][1:]), start)
         elif name in UNRENDERED and not is_empty:
             position = UNRENDERED_ENDS[name].search(page, position).end()
         else:
@@ -99,9 +101,9 @@ def tokenize(page: str) -> Iterator[Token]:
             zone = _zone(name, tag[3], stack[-1][1], article_seen) if telling else stack[-1][1]
             article_seen |= zone == ARTICLE
             if name not in VOID and not is_empty:
-                stack.append((name, zone))
+                stack.append((name, zone, start if name in CONTAINERS else stack[-1][2]))
                 open_count[name] += 1
-            yield Token(name, zone, start)
+            yield Token(name, zone, stack[-1][2], start)
 
 
 def decode_references(text: str) -> str:

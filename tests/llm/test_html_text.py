@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridgeloom.llm.html_text import ContentScorer, best_region, label_by_markup
-from ridgeloom.llm.html_tokens import LINKED_WORDS, WORDS
+from ridgeloom.llm.html_tokens import TEXTS
 from ridgeloom.llm.queries import corpus_table
 from tests.llm.support import prose, table
 from tests.support import rows
@@ -21,6 +21,9 @@ LAYOUTS = {
     "classes": f'<div id="topNav">{LINKS}</div><div class="wrap has-sidebar"><div>{BODY}</div>'
     f'<div class=sidebar>{OTHER}</div></div><div class="cookie-notice">{OTHER}</div>',
     "no names": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>{LINKS}<div>Imprint</div></div>",
+    "unnamed comments": f"<div><div>{prose(4, 12)}</div></div><div>{BODY}</div><div><h3>Responses</h3>"
+    + f"<div><div><a>Ann</a> wrote</div><p>{prose(5, 25)}</p></div>" * 9,
+    "sections": f"<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p></div><div><p>{SECOND}</p><p>End.</p></div>",
     "comments": f'<article>{BODY}<section id="comments"><article><p>{OTHER}</p></article></section></article>',
     "interrupted": f'<article><header><h1>Title</h1></header><p>{FIRST}<div class="ad"><p>{OTHER}</div>'
     f"<form><label>Mail</label><input></form><p hidden>x<p>{SECOND}<!-- <p>no</p> --></p><p>End.",
@@ -46,7 +49,7 @@ def test_the_first_of_two_equal_regions_wins():
 
 
 def test_words_score_positive_and_tags_negative(scorer):
-    assert all((weight > 0) == (name in (WORDS, LINKED_WORDS)) for (name, _), weight in scorer.weights.items())
+    assert all((weight > 0) == (name in TEXTS) for (name, _), weight in scorer.weights.items())
     assert scorer.weights["li", "unmarked"] < scorer.weights["p", "unmarked"]
 
 
