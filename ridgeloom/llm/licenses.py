@@ -6,8 +6,8 @@ hits to a neighbouring diagonal, so neighbours are merged into one span. A span
 template's words that it really holds.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered, numbered from 0. A null text is
-empty. Rows with the same id and text count as one document; a null id is an id like any other. Other columns are
-ignored, and an empty table gives an empty result.
+empty, and a long one is scanned whole. Repeated rows share their spans and each get a summary; a null id is an id like
+any other. Other columns are ignored, and an empty table gives an empty result.
 """
 
 import string
@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeloom.functions.sampling import every_bucket
 from ridgeloom.llm.texts import id_and_text
 from ridgeloom.runtime import require_budget
 
@@ -118,12 +119,14 @@ def _spans(docs: DataFrame, templates: Sequence[Template], id_col: str, text_col
     grams = _grams(texts, "doc_id", "text_hash").withColumn("gram_hash", F.xxhash64("gram"))
     joined = grams.join(F.broadcast(_template_grams(docs.sparkSession, templates)), "gram_hash", "left")
     # A text's first gram stands in for it, hit or not. No text is shuffled or read twice.
-    hits = joined.where(F.col("wording").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
+    is_first = F.coalesce("position", F.lit(0)) == 0
+    hits = joined.where(F.col("wording").isNotNull() | is_first)
 
     diagonal = (F.col("position") - F.col("template_position")).cast("long").alias("diagonal")
     same_words = F.col("gram") == F.col("wording")
     votes = F.collect_set(F.when(same_words, F.col("template_position"))).alias("votes")
-    diagonals = hits.groupBy(*DOCUMENT, "template", diagonal).agg(votes).repartition(*DOCUMENT)
+    by_diagonal = hits.groupBy(*DOCUMENT, "template", diagonal)
+    diagonals = by_diagonal.agg(votes, F.count_if(is_first).alias("copies")).repartition(*DOCUMENT)
 
     in_order = Window.partitionBy(*DOCUMENT, "template").orderBy("diagonal")
     opens_span = F.col("diagonal") - F.lag("diagonal").over(in_order) > MAX_DRIFT
@@ -136,6 +139,7 @@ def _spans(docs: DataFrame, templates: Sequence[Template], id_col: str, text_col
         F.count(verbatim).alias("n_verbatim"),
         F.min(verbatim).alias("first_verbatim"),
         F.max(verbatim).alias("last_verbatim"),
+        F.max("copies").alias("copies"),
     )
     covered = F.array_distinct(F.flatten(F.transform("voted", lambda at: F.sequence(at, at + GRAM_WORDS - 1))))
     measured = merged.withColumn("coverage", F.size(covered) / F.col("template.length"))
@@ -153,7 +157,7 @@ def license_spans(
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """A summary of each document's spans.
+    """A summary of each row's spans.
 
     `n_base, first_word, last_word, base_labels` describe its word-for-word quotations of base phrases. `labels`
     lists those of all verified spans, and `score` is their best coverage, or 0.
@@ -164,11 +168,13 @@ def scan_licenses(
         return F.sort_array(F.collect_set(F.when(condition, F.col("template.label"))))
 
     by_document = _spans(docs, templates, id_col, text_col).groupBy(*DOCUMENT)
-    return by_document.agg(
+    summaries = by_document.agg(
         F.sum(F.when(base, F.col("n_verbatim")).otherwise(0)).alias("n_base"),
         F.min(F.when(base, F.col("first_verbatim"))).alias("first_word"),
         F.max(F.when(base, F.col("last_verbatim"))).alias("last_word"),
         labels_where(base).alias("base_labels"),
         labels_where(F.col("verified")).alias("labels"),
         F.max(F.when(F.col("verified"), F.col("coverage")).otherwise(0.0)).alias("score"),
-    ).drop("text_hash")
+        F.max("copies").alias("copies"),
+    )
+    return summaries.withColumn("copy", every_bucket(F.col("copies"))).drop("text_hash", "copies", "copy")

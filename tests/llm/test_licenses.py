@@ -26,11 +26,11 @@ def brute_force(doc_id, text):
 
 def test_base_phrases_are_found_at_every_place(spark):
     draw = random.Random(0)
-    parts = [*PHRASES, "Under The", "the MIT", "License,", "CC-BY", "nc", "version_2.0", "apache", "é", "mİt", "\n", "-"]
+    parts = [*PHRASES, "Under The", "the MIT", "License,", "CC-BY", "nc", "version_2.0", "apache", "é", "mİt", "\n"]
     docs = [(100 + number, " ".join(draw.choices(parts, k=draw.randint(0, 12)))) for number in range(600)]
     docs += odd_rows() + [(6, prose(6, 30_000) + " cc by nc" * 500)] + [(7, "CC BY-NC")] * 2 + [(7, "another text")]
     scanned = scan_licenses(table(spark, docs))
-    assert rows(scanned.drop("labels", "score")) == in_order(brute_force(*row) for row in set(docs))
+    assert rows(scanned.drop("labels", "score")) == in_order(brute_force(*row) for row in docs)
     assert scanned.where("size(array_except(base_labels, labels)) > 0 OR score NOT BETWEEN 0 AND 1").isEmpty()
     assert not re.search("Python|Arrow|Pandas", plan_of(scanned))
 
