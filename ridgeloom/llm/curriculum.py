@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridgeloom.functions.sampling import uniform
 from ridgeloom.llm.groups import most_salts, stored
 from ridgeloom.llm.texts import text_or_empty
-from ridgeloom.runtime import collect_model, frame_from_columns
+from ridgeloom.runtime import collect_model, frame_from_columns, require_budget
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -81,6 +81,7 @@ def _source_plan(slices: DataFrame, curriculum: Curriculum) -> tuple[DataFrame,
     areas = _integrals(weights)[:, -1]
     targets = capped_shares(curriculum.volume * sizes.sum(), areas, curriculum.max_epochs * sizes)
     rates = weights * (targets / np.where(areas > 0, areas, 1))[:, None]
+    require_budget(slices.sparkSession, 2 * (totals.nbytes + rates.nbytes), "The plan of the sources")
     plan = frame_from_columns(
         slices.sparkSession,
         [names, range(len(names)), sizes, targets, rates.tolist(), _integrals(rates).tolist()],

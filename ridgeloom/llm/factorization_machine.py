@@ -36,7 +36,7 @@ class FactorizationMachine:
     def margins(self, x: SparseRows) -> np.ndarray:
         """The log odds of each row, in time linear in its cells.
 
-        For each factor, the interactions of all pairs add up to half of (the square of the sum less the sum of squares).
+        For each factor, all pairwise interactions add up to half of (the square of the sum less the sum of squares).
         """
         return self._forward(x)[0]
 
@@ -55,7 +55,7 @@ class FactorizationMachine:
     def fit(
         cls, batches: Sequence[tuple[SparseRows, np.ndarray]], penalties: np.ndarray, rank: int, steps: int
     ) -> "FactorizationMachine":
-        """Fit to batches of rows and 0/1 labels, with a ridge penalty for each feature. Without rows, all odds are even."""
+        """Fit to batches of rows and 0/1 labels, with a ridge penalty per feature. Without rows, odds are even."""
         start = np.zeros((1 + rank, len(penalties)))
         if not batches:
             return cls(start)

@@ -50,11 +50,15 @@ def tokenize(texts: Sequence[str]) -> Tokens:
         np.add.reduceat(counted, starts, dtype=np.int32) for counted in (kinds != SPACE, kinds == UPPER, kinds == DIGIT)
     )
     first = kinds[starts]
-    family = np.select(
-        [first == MARK, digits == lengths, digits > 0, uppers == 0, (uppers == 1) & (first == UPPER), uppers == lengths],
-        [PUNCTUATION, NUMBER, LETTERS_AND_DIGITS, ALL_LOWER, CAPITALIZED, ALL_UPPER],
-        MIXED_CASE,
-    )
+    families = {
+        PUNCTUATION: first == MARK,
+        NUMBER: digits == lengths,
+        LETTERS_AND_DIGITS: digits > 0,
+        ALL_LOWER: uppers == 0,
+        CAPITALIZED: (uppers == 1) & (first == UPPER),
+        ALL_UPPER: uppers == lengths,
+    }
+    family = np.select(list(families.values()), list(families), MIXED_CASE)
     length = np.minimum(lengths, np.where(digits > 0, LONGEST_NUMBER, LONGEST_WORD))
     detail = np.where(first == MARK, np.minimum(codes[starts], 127), length)
     shapes = (family * 128 + detail) * 2 + ((kinds[starts - 1] == SPACE) | (codes[starts - 1] == ord("\n")))

@@ -16,6 +16,8 @@ from ridgeloom.runtime import frame_from_rows
 from tests.llm.support import odd_rows, prose, table
 from tests.support import load, rows
 
+PARTS = [*"a@._+- (1é٣", "a@b.c", "1.2", ".0255", ".256", "4111 1111", "11111111", "+49 30"]
+
 
 def plain_spans(text):
     def digits(value):
@@ -38,7 +40,7 @@ def tagger(spark):
     return PiiTagger.fit(starter_examples(spark))
 
 
-@given(st.lists(st.sampled_from([*"a@._+- (1é٣", "a@b.c", "1.2", ".0255", ".256", "4111 1111", "11111111", "+49 30"])))
+@given(st.lists(st.sampled_from(PARTS)))
 @settings(deadline=None, max_examples=1000)
 def test_the_linear_time_patterns_match_the_plain_ones(parts):
     assert list(pattern_spans("".join(parts))) == plain_spans("".join(parts))

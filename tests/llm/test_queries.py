@@ -71,7 +71,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_tables, tmp_pa
     planted = [(-1, texts[original].replace(" ", "", 3)), (9001, texts[original] + " and more")]
     planted += [(doc_id and 9100 + doc_id, text) for doc_id, text in odd_rows()] + [(original, texts[original])]
     extra = pa.table(list(map(list, zip(*planted))), ["doc_id", "text"])
-    pq.write_table(pa.concat_tables([load(small_tables, "documents"), extra], promote_options="default"), tmp_path / "d")
+    given = pa.concat_tables([load(small_tables, "documents"), extra], promote_options="default")
+    pq.write_table(given, tmp_path / "d")
     docs = spark.read.parquet(str(tmp_path / "d")).select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
     columns, kept = docs.columns, {}
