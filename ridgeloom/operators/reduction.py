@@ -20,7 +20,7 @@ class Directions(NamedTuple):
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, k: int) -> "Directions":
-        """Find `k` directions in one pass over usable rows `x`. Each one's element of greatest magnitude is positive."""
+        """Find `k` directions in one pass over usable rows `x`. Each one's largest element is positive."""
         if not 1 <= k <= width:
             raise ValueError(f"k must lie between 1 and the width {width}, got {k}")
         eigenvalues, eigenvectors = np.linalg.eigh(column_products(rows, width).matrix)

@@ -306,4 +306,5 @@ def test_a_refresh_publishes_the_model_that_tests_better(spark, tables, tmp_path
     published = brute_force.scorable(compared, *saved_sides(spark, tmp_path / "out"))
     assert winner.compared_rows == len(compared) == len(published)
     assert winner.saved_rmse == pytest.approx(brute_force.rmse(compared.score, compared.rating))
-    assert brute_force.rmse(published.score, published.rating) == pytest.approx(min(winner.test_rmse, winner.saved_rmse))
+    better = min(winner.test_rmse, winner.saved_rmse)
+    assert brute_force.rmse(published.score, published.rating) == pytest.approx(better)

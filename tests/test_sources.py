@@ -66,7 +66,7 @@ def test_strict_loads_fail_before_writing(spark, tmp_path, load):
         (ingest.load_ratings, "1::2::3::4"),
         (partial(ingest.load_catalog, strict=True), "1::Title::Drama"),
         (lambda lines, folder: ingest.load_flights(lines, folder).report(), GOOD_FLIGHT),
-        (lambda lines, folder: train_recommender(lines, lines.limit(0), folder, grid=Grid([2], [1], [1])), "1::2::3::4"),
+        (lambda lines, out: train_recommender(lines, lines.limit(0), out, grid=Grid([2], [1], [1])), "1::2::3::4"),
         (train_delay_model, GOOD_FLIGHT),
     ],
 )
