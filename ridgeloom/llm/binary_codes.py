@@ -79,8 +79,11 @@ class HammingIndex:
         planes = directions @ np.hstack(rotations)[:, : max(FILTER_BITS, tables * key_bits)]
         return cls(mean, planes, tables, key_bits, radius, float(found.mean()))
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed filter bits of each vector, and its key in each table."""
-        bits = (units - self.mean) @ self.planes > 0
-        substrings = bits[:, : self.tables * self.key_bits].reshape(len(units), self.tables, self.key_bits)
-        return np.packbits(bits[:, :FILTER_BITS], axis=1), substrings @ (1 << np.arange(self.key_bits, dtype=np.int32))
+    def encode(self, units: np.ndarray) -> np.ndarray:
+        """The packed code of each unit vector. It begins with the filter bits."""
+        return np.packbits((units - self.mean) @ self.planes > 0, axis=1)
+
+    def keys(self, codes: np.ndarray) -> np.ndarray:
+        """The key of each packed code in each table."""
+        bits = np.unpackbits(codes, axis=1)[:, : self.tables * self.key_bits]
+        return bits.reshape(len(codes), self.tables, self.key_bits) @ (1 << np.arange(self.key_bits, dtype=np.int32))

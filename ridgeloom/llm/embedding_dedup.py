@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: binary codes find candidates in multi-index Hamming tables, and the vectors decide.
 
-Vectors that share a bucket meet in blocks. Those with close codes are reranked by their cosine in double precision,
-and a link is counted only in the first table that holds both ends. Tasks return link counts and a spanning forest,
-never the pairs. Equal vectors are folded into one beforehand. A crowd of vectors within half the threshold angle of
-one hub is linked throughout by the triangle inequality, so it is counted without comparisons.
+The codes that share a bucket meet in blocks, without their vectors. Only those with a close partner fetch theirs and
+meet again, to be reranked by cosine in double precision. A pair counts only in the first table that holds both ends,
+and tasks return link counts and a spanning forest, never the pairs. Equal vectors are folded into one beforehand. A
+crowd of vectors within half the threshold angle of one hub is linked throughout by the triangle inequality, so it is
+counted without comparisons.
 
 A vector that is null, empty, zero or has a null or non-finite component, and a row without an id, links with nothing
 and is kept. Vectors of different lengths never link. Repeated rows link with each other; different vectors under one
@@ -16,14 +17,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.arrays import slabs, to_lists, to_matrix, unit_rows
 from ridgeloom.llm.binary_codes import FILTER_BITS, HammingIndex
-from ridgeloom.llm.bits import hamming_distances, rows_to_bytes
-from ridgeloom.llm.components import connected_components, smallest_reachable
+from ridgeloom.llm.bits import bytes_to_rows, hamming_distances, rows_to_bytes
+from ridgeloom.llm.components import LINKS, connected_components, smallest_reachable
 from ridgeloom.llm.groups import bounded_sample, join_groups, meet_in_blocks, stored
 from ridgeloom.llm.texts import offsets_of, run_sums
 from ridgeloom.runtime import require_budget
@@ -74,36 +76,55 @@ def _hubs(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]
 def _encode(
     index: HammingIndex, hubs: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def extended(rows: pa.RecordBatch, codes: np.ndarray, keys: np.ndarray, crowds: pa.Array) -> pa.RecordBatch:
-        columns = [*rows.columns, rows_to_bytes(codes), to_lists(keys), crowds]
-        return pa.record_batch(columns, [*rows.schema.names, "code", "keys", "crowd"])
+    def coded(rows: pa.RecordBatch, codes: np.ndarray, keys: np.ndarray, crowds: pa.Array) -> pa.RecordBatch:
+        columns = [rows["id"], rows["copies"], rows["vector"].value_lengths(), rows_to_bytes(codes), to_lists(keys)]
+        return pa.record_batch([*columns, crowds], ["id", "copies", "width", "code", "keys", "crowd"])
 
     for batch in batches:
         usual = batch["vector"].value_lengths().to_numpy() == len(index.mean)
         indexed, others = batch.filter(usual), batch.filter(~usual)
         for rows in (indexed[slab] for slab in slabs(indexed.num_rows, index.planes.shape[1], len(index.mean))):
             units = _units(rows["vector"])
-            is_near = np.pad(units @ hubs.T >= _crowd_cosine(threshold), ((0, 0), (0, 1)))
-            yield extended(rows, *index.encode(units), pa.array(is_near.argmax(axis=1), mask=~is_near.any(axis=1)))
+            codes, is_near = index.encode(units), np.pad(units @ hubs.T >= _crowd_cosine(threshold), ((0, 0), (0, 1)))
+            yield coded(rows, codes, index.keys(codes), pa.array(is_near.argmax(axis=1), mask=~is_near.any(axis=1)))
         if others.num_rows:
-            # The vectors of any other length share one bucket, in which all are compared.
-            codes, keys = np.zeros((len(others), FILTER_BITS // 8), np.uint8), np.zeros((len(others), 1), np.int32)
-            yield extended(others, codes, keys, pa.nulls(len(others), pa.int64()))
+            # The vectors of any other length share one code and one bucket, in which all are compared.
+            codes = index.encode(np.tile(index.mean, (others.num_rows, 1)))
+            yield coded(others, codes, index.keys(codes)[:, :1], pa.nulls(others.num_rows, pa.int64()))
 
 
-def _rerank(radius: int, threshold: float, left: pa.RecordBatch, right: pa.RecordBatch | None) -> pa.RecordBatch | None:
-    """For each vector with links that belong to this tile: how many, and the smallest id that they lead to."""
+def _candidates(
+    index: HammingIndex, left: pa.RecordBatch, right: pa.RecordBatch | None
+) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
+    """The rows of each side that have a candidate on the other, and which pairs of them are candidates.
+
+    Those are of different cliques, have close codes, and share no earlier table.
+    """
     within, right = right is None, left if right is None else right
-    close = hamming_distances(left["code"], right["code"]) <= radius
+    filter_bits = (pc.binary_slice(side["code"], 0, FILTER_BITS // 8) for side in (left, right))
+    close = hamming_distances(*filter_bits) <= index.radius
     close &= left["clique"].to_numpy()[:, None] != right["clique"].to_numpy()
     close = np.triu(close, 1) if within else close
-    if not close.any():
-        return None
-    rows, columns = close.any(axis=1), close.any(axis=0)
-    left, right, close = left.filter(rows), right.filter(columns), close[np.ix_(rows, columns)]
-    keys, other_keys = to_matrix(left["keys"]), to_matrix(right["keys"])
+    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    keys = index.keys(bytes_to_rows(left["code"], np.uint8)[rows])
+    other_keys, close = index.keys(bytes_to_rows(right["code"], np.uint8)[columns]), close[np.ix_(rows, columns)]
     for earlier in range(left["table_no"][0].as_py()):
         close &= keys[:, earlier, None] != other_keys[:, earlier]
+    kept = close.any(axis=1), close.any(axis=0)
+    return left.take(rows[kept[0]]), right.take(columns[kept[1]]), close[np.ix_(*kept)]
+
+
+def _retrieve(index: HammingIndex, left: pa.RecordBatch, right: pa.RecordBatch | None) -> pa.RecordBatch:
+    return pa.concat_batches([side.select(["group", "id", "table_no"]) for side in _candidates(index, left, right)[:2]])
+
+
+def _rerank(
+    index: HammingIndex, threshold: float, left: pa.RecordBatch, right: pa.RecordBatch | None
+) -> pa.RecordBatch | None:
+    """For each vector with links that belong to these blocks: how many, and the smallest id that they lead to."""
+    left, right, close = _candidates(index, left, right)
+    if not close.size:
+        return None
     rows, columns = np.nonzero(close & (_units(left["vector"]) @ _units(right["vector"]).T >= threshold))
     ends = left["id"].to_numpy()[rows], right["id"].to_numpy()[columns]
     gains = right["copies"].to_numpy()[columns], left["copies"].to_numpy()[rows]
@@ -123,20 +144,20 @@ def _links(distinct: DataFrame, threshold: float, recall: float, sample_rows: in
     hubs, thinned = _hubs(_units(sample["vector"]), threshold)
     index = HammingIndex.fit(thinned, threshold, max(MIN_KEY_BITS, (count // BUCKET_ROWS).bit_length()), recall)
     require_budget(spark, index.planes.nbytes + hubs.nbytes, "The Hamming index")
-    schema = f"{distinct.schema.toDDL()}, code binary, keys array<int>, crowd bigint"
+    schema = "id bigint, copies bigint, width int, code binary, keys array<int>, crowd bigint"
     coded = stored(distinct.mapInArrow(partial(_encode, index, hubs, threshold), schema), "codes")
 
     by_crowd = coded.where(F.col("crowd").isNotNull()).groupBy("crowd")
     crowds = stored(by_crowd.agg(F.min("id").alias("eldest"), F.sum("copies").alias("crowd_size")), "crowds")
-    placed = coded.join(F.broadcast(crowds), "crowd", "left").withColumn("clique", F.coalesce("eldest", "id"))
+    cliques = {"clique": F.coalesce("eldest", "id"), "weight": F.lit(1)}
+    placed = coded.join(F.broadcast(crowds), "crowd", "left").withColumns(cliques)
     entries = placed.select("*", F.posexplode("keys").alias("table_no", "key")).select(
-        *("id", "clique", "copies", "vector", "code", "table_no"),
-        F.xxhash64("table_no", "key", F.size("vector")).alias("group"),
-        F.slice("keys", 1, F.col("table_no") + 1).alias("keys"),
-        F.lit(1).alias("weight"),
+        F.xxhash64("table_no", "key", "width").alias("group"), "id", "table_no", "clique", "weight", "code"
     )
-    rerank = partial(_rerank, index.radius, threshold)
-    found = meet_in_blocks(entries, BLOCK_ROWS, rerank, "id bigint, other bigint, links bigint")
+    retrieved = meet_in_blocks(entries, BLOCK_ROWS, partial(_retrieve, index), "group bigint, id bigint, table_no int")
+    with_vectors = retrieved.distinct().join(placed.select("id", "clique", "weight", "code"), "id").join(distinct, "id")
+    rerank = partial(_rerank, index, threshold)
+    found = meet_in_blocks(stored(with_vectors, "candidates"), BLOCK_ROWS, rerank, f"{LINKS}, links bigint")
     return found.union(placed.where(F.col("crowd").isNotNull()).selectExpr("id", "eldest", "crowd_size - copies"))
 
 

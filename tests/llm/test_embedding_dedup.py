@@ -33,7 +33,7 @@ def test_the_rotation_lowers_the_quantisation_error_and_the_bits_are_balanced():
     np.testing.assert_allclose(rotation @ rotation.T, np.eye(16), atol=1e-9)
     assert np.abs(points @ rotation).sum() > 1.2 * np.abs(points).sum()
     units = unit_rows(points + 3)
-    shares = np.unpackbits(HammingIndex.fit(units, 0.9, 8, 0.99).encode(units)[0], axis=1).mean(axis=0)
+    shares = np.unpackbits(HammingIndex.fit(units, 0.9, 8, 0.99).encode(units), axis=1).mean(axis=0)
     assert np.abs(shares - 0.5).max() < 0.12
 
 
