@@ -30,15 +30,18 @@ from ridgeloom.llm.texts import (
     id_and_text,
     offsets_of,
     raw_bytes,
+    strings_between,
 )
 from ridgeloom.runtime import require_budget
 
 # The pattern that cuts a text into the words of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Latin letters alone, which that pattern never cuts.
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
 
 BATCH_BYTES = 2 * 2**20
 QUERY_BYTES = 2**17
-DECODE_TOKENS = 2**17
+DECODE_TOKENS = 2**18
 LONG_WORD_BYTES = 96
 ID_LISTS = pa.list_(pa.int32())
 
@@ -66,7 +69,7 @@ WITH RECURSIVE state(word, start, stop, token, done) AS (
 SELECT start, token FROM state WHERE done
 """
 
-# One contraction per round would take quadratic time on a very long word. A merge cannot affect a pair that is
+# One contraction per step would take quadratic time on a very long word. A merge cannot affect a pair that is
 # further away than the longest token, so here the leftmost-minimum rule is applied in every such stretch at once.
 CONTRACT_DISTANT_PAIRS = """
 WITH RECURSIVE state(word, start, token, done) AS (
@@ -149,17 +152,18 @@ class Codec:
         self._byte_ranks = self._whole_ranks(pa.array([bytes([byte]) for byte in range(256)]))
         self._distant_pairs = CONTRACT_DISTANT_PAIRS.format(reach=pc.max(pc.binary_length(self._bytes)).as_py())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._piece_ids = Memo(self._encode_pieces, ID_LISTS)
+        self._piece_ids, self._word_ids = Memo(self._encode_pieces, ID_LISTS), Memo(self._encode_words, ID_LISTS)
 
     def close(self) -> None:
         self._database.close()
-        self._piece_ids = None
+        self._piece_ids = self._word_ids = None
+        pa.default_memory_pool().release_unused()
 
     def _whole_ranks(self, words: pa.Array) -> np.ndarray:
         """The rank of each word that is a token as it stands, and -1 for the others."""
         return self._ranks.take(pc.index_in(words.cast(pa.large_binary()), self._bytes)).fill_null(-1).to_numpy()
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _contract(self, words: pa.Array) -> pa.ListArray:
         data, offsets = raw_bytes(words)
         lengths, whole = np.diff(offsets), self._whole_ranks(words)
         word_at = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
@@ -175,14 +179,24 @@ class Codec:
         token_starts = np.flatnonzero(token_at >= 0)
         return pa.ListArray.from_arrays(token_starts.searchsorted(offsets).astype(np.int32), token_at[token_starts])
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays([self._contract(words[rows]) for rows in byte_ranges(words, QUERY_BYTES)])
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        split = pa.array(map(self._split, pieces.to_numpy(zero_copy_only=False)), pa.list_(pa.large_string()))
-        words = split.values.dictionary_encode()
-        parts = [self._encode_words(words.dictionary[rows]) for rows in byte_ranges(words.dictionary, QUERY_BYTES)]
-        return _regroup(pa.concat_arrays(parts).take(words.indices), split.offsets.to_numpy())
+        """A piece lies between two spaces, and is a single word unless it has punctuation or the like."""
+        is_word = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lengths = [[len(word.encode()) for word in self._split(piece)] for piece in pieces.filter(~is_word).to_pylist()]
+        counts = np.ones(len(pieces), np.int64)
+        counts[~is_word] = list(map(len, lengths))
+        data, offsets = raw_bytes(pieces)
+        word_lengths = np.diff(offsets).repeat(counts)
+        word_lengths[~is_word.repeat(counts)] = list(chain.from_iterable(lengths))
+        return _regroup(self._word_ids(strings_between(data, offsets_of(word_lengths))), offsets_of(counts))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
+        # The memos outgrow their buffers with every batch, and the allocator would hold on to the old ones.
+        pa.default_memory_pool().release_unused()
         pieces, offsets = cut_before_spaces(texts)
         return _regroup(self._piece_ids(pieces), offsets)
 

@@ -45,6 +45,11 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings_between(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `raw_bytes`."""
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to at most `limit`. A larger item gets a range of its own."""
     offsets, start = offsets_of(sizes), 0
@@ -95,8 +100,7 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[spaces[visible]] = is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    return pieces, bounds.searchsorted(offsets)
+    return strings_between(data, bounds), bounds.searchsorted(offsets)
 
 
 class Memo:
@@ -110,10 +114,13 @@ class Memo:
     def __call__(self, strings: pa.Array) -> pa.Array:
         if self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
             self._keys, self._values = self._nothing
-        known = len(self._keys)
-        # Codes follow first appearance, so the known keys keep their places and the new ones come after.
-        coded = pa.concat_arrays([self._keys, strings]).dictionary_encode()
-        self._keys = coded.dictionary
-        if len(self._keys) > known:
-            self._values = pa.concat_arrays([self._values, self._compute(self._keys[known:])])
-        return self._values.take(coded.indices[known:])
+        coded = strings.dictionary_encode()
+        # The few strings at hand make the hash table, and the many known ones only probe it.
+        matches = pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        if len(unknown := coded.dictionary.filter(places < 0)):
+            places[places < 0] = len(self._keys) + np.arange(len(unknown))
+            self._keys = pa.concat_arrays([self._keys, unknown])
+            self._values = pa.concat_arrays([self._values, self._compute(unknown)])
+        return self._values.take(places).take(coded.indices)
