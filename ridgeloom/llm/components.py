@@ -65,8 +65,8 @@ def _components(links: DataFrame, level: int) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """A stored table `id, component` for both ends of all `id, other` links; the component is its smallest id.
 
-    In each round, every node joins the star of the neighbour with the lowest random draw, and stars are contracted.
-    That removes a fixed share of the nodes, so even a long chain takes few rounds. When the links that remain are
+    At each level, every node joins the star of the neighbour with the lowest random draw, and stars are contracted.
+    That removes a fixed share of the nodes, so even a long chain takes few levels. When the links that remain are
     counted to fit the memory budget, a task finishes them. Nothing goes to the submitting machine.
     """
     return _components(stored(links.select("id", "other"), "links"), 0)

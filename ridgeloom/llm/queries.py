@@ -102,7 +102,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    """Each document's quality score and class, and whether its label was kept from the model."""
     score = fit_quality_model(spark, folder).score().alias("score")
     scored = spread(corpus_table(spark, folder, "documents")).select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

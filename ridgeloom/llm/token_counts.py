@@ -88,9 +88,9 @@ def _counter(encoder: _Encoder) -> Callable[[pa.Array], pa.Array]:
 
     def by_pieces(texts: pa.Array) -> pa.Array:
         pieces, offsets = cut_before_spaces(texts)
-        lengths = later(pieces).to_numpy().copy()
-        openers = offsets[:-1][np.diff(offsets) > 0]
-        lengths[openers] = first(pieces.take(openers))
+        lengths, opens = np.empty(len(pieces), np.int64), np.zeros(len(pieces), bool)
+        opens[offsets[:-1][np.diff(offsets) > 0]] = True
+        lengths[opens], lengths[~opens] = first(pieces.filter(opens)), later(pieces.filter(~opens))
         return pa.array(run_sums(lengths, offsets))
 
     probe = pa.array([PROBE])

@@ -15,7 +15,7 @@ import corpus_pipeline
 from ridgeloom.llm import queries, queries_sql
 from ridgeloom.llm.groups import stored
 from ridgeloom.llm.pii_patterns import pattern_spans
-from tests.llm.support import CLASHING, odd_rows, words_of
+from tests.llm.support import CLASHING, odd_rows
 from tests.support import assert_same_table, load, to_pandas
 
 
