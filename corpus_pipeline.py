@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order: filter by quality, deduplicate, mix and encode.
+"""From raw documents to the token ids of a training mix: filter by quality, deduplicate, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables `documents` and `labels`. All but
 the last return the columns that they were given, whatever those are called. A null text counts as empty, texts are
@@ -35,7 +35,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, repeats included: `doc_id, n_tokens, ids_sha256, decoded_sha256` and the packed `ids`."""
+    """For every row, repeats included: `doc_id, n_tokens, ids_sha256, decoded_sha256` and the packed `ids`.
+
+    These rows come in no particular order. The training order is that of the files which `mix` wrote.
+    """
     return encode_with_digests(docs)
 
 
