@@ -30,7 +30,7 @@ from ridgeloom.operators.top_matches import Search, top_matches
 from ridgeloom.runtime import broadcasted, collect_if_small, collect_model, frame_from_columns, require_budget
 
 # After the first candidate seed, this many passes each draw this many more for every center.
-SEEDING_ROUNDS = 2
+SEEDING_PASSES = 2
 OVERSAMPLING = 3
 
 # Points that are cached, as blocks of one matrix each, for as long as a fit needs them.
@@ -156,9 +156,9 @@ def fit_kmeans(
         candidates = _draw_points(blocks, None, 1, seed)
         if not len(candidates):
             return [Clustering(np.empty((0, 0)), np.empty(0), np.empty(0), np.empty((0, 0))) for _ in ks]
-        held = max(sum(ks), SEEDING_ROUNDS * OVERSAMPLING * max(ks))
+        held = max(sum(ks), SEEDING_PASSES * OVERSAMPLING * max(ks))
         require_budget(blocks.frame.sparkSession, 2 * held * candidates.nbytes, f"K-means with {sum(ks)} centers")
-        for number in range(1, SEEDING_ROUNDS + 1):
+        for number in range(1, SEEDING_PASSES + 1):
             drawn = _draw_points(blocks, candidates, OVERSAMPLING * max(ks), seed + number)
             candidates = np.vstack([candidates, *drawn])
         [weighed] = measure_centers(blocks, [candidates])

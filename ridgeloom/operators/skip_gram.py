@@ -1,10 +1,10 @@
 """Skip-gram word vectors with negative sampling (Mikolov et al., 2013), for a vocabulary of any size.
 
-The weights are a table keyed by word, and no machine ever holds all of it. Titles are hashed into rounds, and those
-of a round into blocks. A block is joined to the words that it uses and trains a private copy of them. After each
-round, the blocks' changes are merged word by word in a fixed order.
+The weights are a table keyed by word, and no machine ever holds all of it. Titles are hashed into phases, and those
+of a phase into blocks. A block is joined to the words that it uses and trains a private copy of them. After each
+phase, the blocks' changes are merged word by word in a fixed order.
 
-Rounds and blocks follow from the number of tokens alone, so the vectors are the same on any cluster and in any run.
+Phases and blocks follow from the number of tokens alone, so the vectors are the same on any cluster and in any run.
 """
 
 import math
@@ -25,12 +25,12 @@ from ridgeloom.operators.words import DIMENSIONS, MIN_COUNT, word_counts
 from ridgeloom.runtime import checkpointed, scratch_folder
 from ridgeloom.sources.tables import write_table
 
-MIN_ROUNDS = 3
-# A round has MIN_BLOCKS blocks as soon as each gets MIN_BLOCK_TOKENS, and more only to stay within MAX_BLOCK_TOKENS.
+MIN_PHASES = 3
+# A phase has MIN_BLOCKS blocks as soon as each gets MIN_BLOCK_TOKENS, and more only to stay within MAX_BLOCK_TOKENS.
 MIN_BLOCKS = 4
 MIN_BLOCK_TOKENS = 4_000
 MAX_BLOCK_TOKENS = 250_000
-# More blocks than this take more rounds, so not even the commonest word has more changes to merge.
+# More blocks than this take more phases, so not even the commonest word has more changes to merge.
 MAX_BLOCKS = 16_384
 STEP_TOKENS = 128
 NOISE_RATIO = 5
@@ -51,10 +51,10 @@ class SkipGramSettings(NamedTuple):
 
 
 def training_layout(token_count: int) -> tuple[int, int]:
-    """The rounds of one pass, and the blocks of each round."""
-    rounds = max(MIN_ROUNDS, math.ceil(token_count / MAX_BLOCK_TOKENS / MAX_BLOCKS))
-    per_round = token_count / rounds
-    return rounds, max(1, min(MIN_BLOCKS, int(per_round / MIN_BLOCK_TOKENS)), math.ceil(per_round / MAX_BLOCK_TOKENS))
+    """The phases of one pass, and the blocks of each phase."""
+    phases = max(MIN_PHASES, math.ceil(token_count / MAX_BLOCK_TOKENS / MAX_BLOCKS))
+    per_phase = token_count / phases
+    return phases, max(1, min(MIN_BLOCKS, int(per_phase / MIN_BLOCK_TOKENS)), math.ceil(per_phase / MAX_BLOCK_TOKENS))
 
 
 def _starting_weights(ids: np.ndarray, settings: SkipGramSettings) -> np.ndarray:
@@ -115,7 +115,7 @@ def _merge_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"id": ids, "weights": to_binaries(merged)})
 
 
-def _train_round(weights: DataFrame, titles: DataFrame, blocks: int, window: int, rates: tuple) -> DataFrame:
+def _train_phase(weights: DataFrame, titles: DataFrame, blocks: int, window: int, rates: tuple) -> DataFrame:
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(blocks, "block").groupBy("block")
 
@@ -132,16 +132,16 @@ def fit_word_vectors(titles: DataFrame, settings: SkipGramSettings = SkipGramSet
         raise ValueError(f"context must be 'title' or 'word', got {settings.context!r}")
     frequent = word_counts(titles).where(F.col("occurrences") >= settings.min_count)
     vocabulary = checkpointed(frequent.withColumn("id", F.xxhash64("word")))
-    rounds, blocks = training_layout(vocabulary.select(F.sum("occurrences")).collect()[0][0] or 0)
+    phases, blocks = training_layout(vocabulary.select(F.sum("occurrences")).collect()[0][0] or 0)
 
     drawn = titles.withColumn("draw", F.xxhash64(F.lit(settings.seed), "title_id", "title"))
     dealt = drawn.select(
         "draw",
         F.transform(tokens("title"), lambda word: F.xxhash64(word)).alias("ids"),
         bucket(blocks, "draw", F.lit("block")).alias("block"),
-        bucket(rounds, "draw", F.lit("round")).alias("round"),
+        bucket(phases, "draw", F.lit("phase")).alias("phase"),
     )
-    dealt = write_table(dealt, scratch_folder(titles.sparkSession, "sentences"), partition_by="round")
+    dealt = write_table(dealt, scratch_folder(titles.sparkSession, "sentences"), partition_by="phase")
 
     @F.arrow_udf("binary")
     def start(ids: pa.Array) -> pa.Array:
@@ -153,7 +153,7 @@ def fit_word_vectors(titles: DataFrame, settings: SkipGramSettings = SkipGramSet
 
     weights = vocabulary.select("id", start("id").alias("weights"))
     window = settings.window if settings.context == "title" else 0
-    rates = np.linspace(settings.step, 0, settings.passes * rounds + 1).tolist()
+    rates = np.linspace(settings.step, 0, settings.passes * phases + 1).tolist()
     for number, span in enumerate(zip(rates, rates[1:])):
-        weights = _train_round(weights, dealt.where(F.col("round") == number % rounds), blocks, window, span)
+        weights = _train_phase(weights, dealt.where(F.col("phase") == number % phases), blocks, window, span)
     return vocabulary.join(weights, "id").select("word", "occurrences", own_vector("weights").alias("vector"))
