@@ -86,7 +86,7 @@ class TreeIndex(CandidateIndex):
 class InvertedIndex(CandidateIndex):
     """For long unit vectors: small k-means cells, of which a query searches the nearest.
 
-    It visits as many as hold the share RECALL of the true best matches of some of the queries.
+    It visits as many as hold the share RECALL of the true best matches of some of the candidates themselves.
     """
 
     RECALL = 0.97
@@ -102,33 +102,29 @@ class InvertedIndex(CandidateIndex):
             self.homes = (points @ self.centers.T).argmax(axis=1)
             self.centers = unit_rows(sum_by_label(self.homes, points, len(self.centers))).astype(points.dtype)
 
-    def _visit_count(self, queries: pa.RecordBatch, vectors: np.ndarray) -> int:
-        probes = np.arange(0, len(vectors), math.ceil(len(vectors) / self.PROBES))
-        best = super()._winners(queries.take(probes), vectors[probes])
-        visit_order = (-vectors[probes] @ self.centers.T).argsort(axis=1).argsort(axis=1)
+        probes = np.arange(0, len(points), math.ceil(len(points) / self.PROBES))
+        best = super()._winners(pa.record_batch({"query_id": self.ids.take(probes)}), points[probes])
+        visit_order = (-points[probes] @ self.centers.T).argsort(axis=1).argsort(axis=1)
         needed = np.take_along_axis(visit_order, self.homes[best], axis=1) * (best >= 0)
-        return 1 + int(np.quantile(needed, self.RECALL, method="higher"))
+        self.visit_count = 1 + int(np.quantile(needed, self.RECALL, method="higher"))
 
     def _winners(self, queries: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
         if self.search.metric != "dot" or "excluded" in queries.schema.names:
             raise ValueError("An inverted index searches by dot product, without lists of barred candidates")
-        vectors, k = vectors.astype(self.columns.dtype), self.search.k
-        itself = np.full(len(vectors), -1)
+        vectors, k, itself = vectors.astype(self.columns.dtype), self.search.k, np.full(len(vectors), -1)
         for rows, columns in self._barred(queries):
             itself[rows] = columns
-        visited = take_best(vectors @ self.centers.T, self._visit_count(queries, vectors))
-        best, winners = np.full((len(vectors), k), -np.inf, vectors.dtype), np.full((len(vectors), k), -1)
+        visited = take_best(vectors @ self.centers.T, self.visit_count).ravel()
+        scores, found = np.full((len(visited), k), -np.inf, vectors.dtype), np.zeros((len(visited), k), np.int32)
         for cell in np.unique(self.homes):
-            members, visitors = np.flatnonzero(self.homes == cell), np.flatnonzero((visited == cell).any(axis=1))
+            members, visits = np.flatnonzero(self.homes == cell), np.flatnonzero(visited == cell)
             columns = self.columns[:, members]
-            for rows in (visitors[slab] for slab in slabs(len(visitors), *columns.T.shape)):
-                merits = vectors[rows] @ columns
-                at_home = np.flatnonzero((itself[rows] >= 0) & (self.homes[itself[rows]] == cell))
-                merits[at_home, members.searchsorted(itself[rows[at_home]])] = -np.inf
-                improved = merits.max(axis=1) > best[rows, -1]
-                rows, merged = rows[improved], np.hstack([best[rows[improved]], merits[improved]])
-                places = take_best(merged.copy(), k)
-                kept = np.take_along_axis(winners[rows], places.clip(0, k - 1), axis=1)
-                best[rows] = np.where(places < 0, -np.inf, np.take_along_axis(merged, places, axis=1))
-                winners[rows] = np.select([places < 0, places < k], [-1, kept], members[(places - k).clip(0)])
-        return winners
+            for part in (visits[slab] for slab in slabs(len(visits), *columns.T.shape)):
+                merits, barred = vectors[part // self.visit_count] @ columns, itself[part // self.visit_count]
+                at_home = np.flatnonzero((barred >= 0) & (self.homes[barred] == cell))
+                merits[at_home, members.searchsorted(barred[at_home])] = -np.inf
+                places = take_best(merits.copy(), k)
+                scores[part] = np.where(places < 0, -np.inf, np.take_along_axis(merits, places, axis=1))
+                found[part] = members[places]
+        places = take_best(scores.reshape(len(vectors), -1), k)
+        return np.where(places < 0, -1, np.take_along_axis(found.reshape(len(vectors), -1), places, axis=1))
