@@ -181,15 +181,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns.
 
-    A Bloom filter lets the rows that have no copies and stay anyway pass without a shuffle.
+    A Bloom filter of the rows that go lets most of the others pass without a shuffle.
     """
+    key, doc_id = ["doc_id", "row_key"], F.col(id_col).cast("long")
     contested = _classified(docs, minhash, id_col, text_col).where("members > 1 OR NOT kept")
-    verdicts = stored(contested.select("doc_id", "row_key", "kept").distinct(), "verdicts")
-    doc_id = F.col(id_col).cast("long")
-    row_key = F.xxhash64(doc_id, text_or_empty(text_col))
-    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), row_key.alias("row_key"))
-    suspects, clear = BloomFilter.of_keys(verdicts, F.col("row_key")).split(rows, F.col("row_key"))
-    copies = suspects.groupBy("doc_id", "row_key").agg(F.any_value("row").alias("row"))
-    winners = copies.join(verdicts.where("kept"), ["doc_id", "row_key"], "left_semi")
-    cleared = suspects.join(verdicts, ["doc_id", "row_key"], "left_anti")
-    return clear.select("row").union(cleared.select("row")).union(winners.select("row")).select("row.*")
+    decisions = stored(contested.groupBy(*key, "kept").count().where("count > 1 OR NOT kept"), "decisions")
+    rows = docs.select(F.struct("*"), doc_id, F.xxhash64(doc_id, text_or_empty(text_col))).toDF("row", *key)
+    suspects, clear = BloomFilter.of_keys(decisions, F.col("row_key")).split(rows, F.col("row_key"))
+    kept = clear.select("row").union(suspects.join(decisions, key, "left_anti").select("row"))
+    if not (repeated := decisions.where("kept")).isEmpty():
+        once = suspects.groupBy(*key).agg(F.any_value("row").alias("row"))
+        kept = kept.union(once.join(repeated, key, "left_semi").select("row"))
+    return kept.select("row.*")
