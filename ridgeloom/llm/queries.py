@@ -18,12 +18,20 @@ from ridgeloom.runtime import spread
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 1024
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BYTES = 8 * 2**20
 # Over the whole of training, sources weigh 3, 1 and 2 in turn: the first fades, the second grows, the third stays.
 CURRICULUM = Curriculum(in_turn((4, 3, 2), (0.5, 1, 1.5), (2,)), volume=1.5, max_epochs=2)
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet` with whatever columns it has."""
+    """Read `<folder>/<name>.parquet` with whatever columns it has.
+
+    Unless the session has a limit of its own, this also lowers the size of its Arrow batches. Executors keep several
+    copies of each outside their heap, and Spark's default lets a batch of documents grow to tens of megabytes.
+    """
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, ARROW_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
