@@ -9,8 +9,10 @@ ids. Other columns are ignored, and an empty table gives an empty result.
 """
 
 import base64
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -20,6 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from ridgeloom.llm.texts import (
     Memo,
@@ -130,6 +134,19 @@ class Vocabulary:
         )
 
 
+@cache
+def _word_pattern() -> regex.Pattern:
+    """SPLIT_PATTERN, less the letters and digits that are newer than the Unicode tables of the tokenizer libraries."""
+    pattern, every_character = SPLIT_PATTERN, "".join(map(chr, range(sys.maxunicode + 1)))
+    for kind in (r"\p{L}", r"\p{N}"):
+        known_here = "".join(regex.findall(f"{kind}+", every_character))
+        if newer := list(map(ord, Replace(Regex(f"{kind}+"), "").normalize_str(known_here))):
+            runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+            ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+            pattern = pattern.replace(kind, f"[{kind}--[{ranges}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def _regroup(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Join each run of consecutive lists into one."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
@@ -151,7 +168,7 @@ class Codec:
         self._ranks, self._bytes = (vocabulary.tokens[name].combine_chunks() for name in ("rank", "bytes"))
         self._byte_ranks = self._whole_ranks(pa.array([bytes([byte]) for byte in range(256)]))
         self._distant_pairs = CONTRACT_DISTANT_PAIRS.format(reach=pc.max(pc.binary_length(self._bytes)).as_py())
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = _word_pattern().findall
         self._piece_ids, self._word_ids = Memo(self._encode_pieces, ID_LISTS), Memo(self._encode_words, ID_LISTS)
 
     def close(self) -> None:

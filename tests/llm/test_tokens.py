@@ -87,12 +87,18 @@ def test_packed_ids_are_little_endian(spark, ranks_path, library_ids):
     assert rows(encoded) == [(1, packed, "Héllo world".encode()), (2, b"", b"")]
 
 
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F)), min_size=1, max_size=20))
+@given(st.lists(st.text(st.characters(codec="utf-8")), min_size=1, max_size=20))
 @settings(deadline=None, max_examples=25)
 def test_random_texts(codec, library_ids, strings):
     assert codec.encode(pa.array(strings)).to_pylist() == list(map(library_ids, strings))
 
 
+def test_words_end_where_the_library_ends_them_in_every_script(codec, library_ids):
+    characters = [chr(point) for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000]
+    strings = [f"{character}'s 1{character}2" for character in characters]
+    assert codec.encode(pa.array(strings)).to_pylist() == list(map(library_ids, strings))
+
+
 def test_very_long_words(codec, library_ids):
     draw = random.Random(1)
     words = ["a" * 300_001, " " * 5000 + "x", "ab" * 3000, "=" * 999 + "-" * 777, "漢字かな" * 500, "0" * 1001]
