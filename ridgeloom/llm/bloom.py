@@ -1,7 +1,8 @@
 """Blocked Bloom filters, built and probed with DataFrame operations alone.
 
 A key's 64-bit hash picks one block, and one cell in each of the block's four lanes. The cells of a block are the
-bits of one number, so a probe is one lookup. Only blocks with a set cell are kept.
+bits of one number, and consecutive blocks are the elements of one array, a page. So a probe is one lookup, and the
+broadcast table takes little more memory than the filter's bits.
 """
 
 import operator
@@ -19,8 +20,9 @@ CELLS = 15
 COUNTER_BITS = 4
 # At this load, about one key in a hundred is a false positive.
 KEYS_PER_BLOCK = 4
-# What a block takes in the hash table of a broadcast join.
-BLOCK_BYTES = 64
+PAGE_BLOCKS = 64
+# What a page takes in the hash table of a broadcast join.
+PAGE_BYTES = 8 * PAGE_BLOCKS + 64
 
 
 def _block_count(keys: int) -> int:
@@ -31,6 +33,12 @@ def _block(key: Column, blocks: int) -> Column:
     return key.bitwiseAND(blocks - 1)
 
 
+def _address(key: Column, blocks: int) -> tuple[Column, Column]:
+    """The page of a key's block, and its slot in that page."""
+    block = _block(key, blocks)
+    return F.call_function("div", block, F.lit(PAGE_BLOCKS)), (block % PAGE_BLOCKS).cast("int")
+
+
 def _cell(key: Column, lane: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(lane)), F.lit(CELLS)).cast("int")
 
@@ -54,7 +62,7 @@ def _counted_twice(lane: int) -> Column:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A stored table `bloom_block, bloom_cells` that is known to fit the memory budget."""
+    """A stored table `bloom_page, bloom_blocks` that is known to fit the memory budget."""
 
     table: DataFrame
     blocks: int
@@ -85,17 +93,19 @@ class BloomFilter:
 
     @classmethod
     def _within_budget(cls, table: DataFrame, blocks: int) -> "BloomFilter":
-        """Fold a filter that is too large to broadcast onto fewer blocks. It then passes more keys, never fewer."""
-        table = stored(table, "bloom")
-        most = max(1, memory_budget(table.sparkSession) // BLOCK_BYTES)
-        if blocks <= most or table.count() <= most:
-            return cls(table, blocks)
-        blocks = 1 << (most.bit_length() - 1)
-        folded = table.groupBy(_block(F.col("bloom_block"), blocks).alias("bloom_block"))
-        return cls(stored(folded.agg(F.bit_or("bloom_cells").alias("bloom_cells")), "bloom"), blocks)
+        """Pack the blocks into pages. Too many are folded onto fewer, which then pass more keys, never fewer."""
+        pages = max(1, memory_budget(table.sparkSession) // PAGE_BYTES)
+        blocks = min(blocks, PAGE_BLOCKS << (pages.bit_length() - 1))
+        page, slot = _address(F.col("bloom_block"), blocks)
+        placed = table.select(page.alias("bloom_page"), slot.alias("slot"), "bloom_cells").repartition("bloom_page")
+        folded = placed.groupBy("bloom_page", "slot").agg(F.bit_or("bloom_cells").alias("cells"))
+        filled = folded.groupBy("bloom_page").agg(F.expr("map_from_entries(collect_list((slot, cells))) AS filled"))
+        dense = f"transform(sequence(0, {PAGE_BLOCKS - 1}), slot -> coalesce(filled[slot], 0)) AS bloom_blocks"
+        return cls(stored(filled.selectExpr("bloom_page", dense), "bloom"), blocks)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose `key` may be in the filter, and those whose key surely is not. Neither is shuffled."""
-        probed = rows.join(F.broadcast(self.table), _block(key, self.blocks) == F.col("bloom_block"), "left")
-        passes = F.bitwise_not(F.coalesce("bloom_cells", F.lit(0))).bitwiseAND(_mask(key)) == 0
+        page, slot = _address(key, self.blocks)
+        probed = rows.join(F.broadcast(self.table), page == F.col("bloom_page"), "left")
+        passes = F.bitwise_not(F.coalesce(F.get("bloom_blocks", slot), F.lit(0))).bitwiseAND(_mask(key)) == 0
         return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)

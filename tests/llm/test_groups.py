@@ -8,21 +8,21 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeloom.llm.bloom import BloomFilter
+from ridgeloom.llm.bloom import PAGE_BYTES, BloomFilter
 from ridgeloom.llm.components import LINKS, connected_components
 from ridgeloom.llm.groups import bounded_sample, join_groups, meet_in_blocks
 from ridgeloom.runtime import frame_from_rows
 from tests.llm.support import components
 
 
-@pytest.mark.parametrize("size, most_passed", [(2**27, 0.03), (2**12, 1.0)])
+@pytest.mark.parametrize("size, most_passed", [(2**27, 0.03), (2**13, 0.03), (2**10, 1.0)])
 def test_the_filter_of_repeats_passes_all_of_them_and_little_else(spark, budget, size, most_passed):
     repeats = "CASE WHEN id < 4096 THEN 0 WHEN id < 4112 THEN 1 WHEN id < 6000 THEN id DIV 2 ELSE id END"
     keys, key = spark.range(26_000).selectExpr("id", f"{repeats} AS value"), F.xxhash64("value")
     with budget(size):
         bloom = BloomFilter.of_repeats(keys, key)
     suspects, singles = bloom.split(keys, key)
-    assert 64 * bloom.table.count() <= size
+    assert PAGE_BYTES * bloom.table.count() <= size
     assert suspects.where("id < 6000").count() == 6000
     assert suspects.count() + singles.count() == 26_000
     assert suspects.count() - 6000 <= most_passed * 20_000
