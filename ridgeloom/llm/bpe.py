@@ -10,7 +10,7 @@ ids. Other columns are ignored, and an empty table gives an empty result.
 
 import base64
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain
@@ -267,21 +267,23 @@ def encode_texts(
     text_col: str = "text",
     packed: bool = False,
     round_trip: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """`doc_id, ids` for every row, without special tokens. Only the submitting machine needs the file of ranks.
 
     `packed` gives the ids as the bytes of little-endian 32-bit numbers, as data loaders read them, instead of an
-    array. `round_trip` adds the bytes `decoded` from the ids.
+    array. `round_trip` adds the bytes `decoded` from the ids. Further columns to `keep` come after `doc_id`.
     """
 
     def encode(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in balanced(batches, BATCH_BYTES):
             ids = codec.encode(batch["text"])
-            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": _packed(ids) if packed else ids})
+            encoded = batch.drop_columns("text").append_column("ids", _packed(ids) if packed else ids)
             yield encoded.append_column("decoded", codec.decode(ids)) if round_trip else encoded
 
-    schema = f"doc_id bigint, ids {'binary' if packed else 'array<int>'}" + (", decoded binary" if round_trip else "")
-    return _with_codec(id_and_text(docs, id_col, text_col), ranks_path, encode, schema)
+    texts = id_and_text(docs, id_col, text_col, keep)
+    added = f"ids {'binary' if packed else 'array<int>'}" + (", decoded binary" if round_trip else "")
+    return _with_codec(texts, ranks_path, encode, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

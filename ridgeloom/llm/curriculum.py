@@ -16,13 +16,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.sampling import uniform
 from ridgeloom.llm.groups import most_salts, stored
 from ridgeloom.llm.texts import text_or_empty
-from ridgeloom.runtime import collect_model, frame_from_columns, require_budget
+from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.operators.running import running_totals
+from ridgeloom.runtime import collect_model, frame_from_columns, measure_bytes, require_budget
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -150,3 +153,23 @@ def mix_sources(
     placed = _placed(docs, curriculum, id_col, text_col, source_col)
     uses = placed.select("row", "source_no", F.explode("positions").alias("position"))
     return uses.orderBy("position", "source_no").select("row.*")
+
+
+def number_stored_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These `columns` of a Parquet table, and each row's `sequence_no` from 0 in the order in which it was written.
+
+    Spark reads files in any order, so this is how later steps keep the order of a stored mix without sorting it
+    again. Only the files' row counts are shuffled. Rows that do not come straight from files get null.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+        located = table.select(F.struct(*columns), origin.file_path, origin.row_index).toDF("row", "path", "index")
+    except AnalysisException:
+        return table.select(*columns, F.lit(None).cast("long").alias("sequence_no"))
+    files = stored(located.groupBy("path").agg(F.expr("max(index) + 1 AS rows"), F.lit(0).alias("whole")), "files")
+    # Part numbers outgrow their padding, so a longer path comes later.
+    by_name = files.withColumn("length", F.length("path"))
+    ends = running_totals(by_name, "whole", ["length", "path"], {"stop": F.col("rows")}, measure_bytes(files))
+    starts = ends.selectExpr("xxhash64(path) AS file", "stop - rows AS start")
+    placed = lookup_join(located.withColumn("file", F.xxhash64("path")), starts, "file", "left")
+    return placed.selectExpr("row.*", "start + index AS sequence_no")

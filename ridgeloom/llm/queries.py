@@ -1,5 +1,7 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables, and covers a whole table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +48,16 @@ def fit_quality_model(spark: SparkSession, folder: str) -> QualityModel:
     return QualityModel.fit(corpus_table(spark, folder, "documents"), labels, metadata=["n_chars"])
 
 
-def encode_with_digests(docs: DataFrame) -> DataFrame:
+def encode_with_digests(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The packed token `ids` of each document, their number, and digests of them and of the bytes they decode to."""
-    encoded = encode_texts(spread(docs), tokenizer_file(ENCODING_RANKS), packed=True, round_trip=True)
+    encoded = encode_texts(spread(docs), tokenizer_file(ENCODING_RANKS), packed=True, round_trip=True, keep=keep)
     return encoded.selectExpr(
         "doc_id",
         "octet_length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
         "ids",
+        *keep,
     )
 
 

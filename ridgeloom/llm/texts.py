@@ -1,6 +1,6 @@
 """Text columns inside tasks: batches of even byte size, word hashes, and cuts that no token crosses."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,9 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only `doc_id, text`, so that no other column of `docs` can clash with an operator's own."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
+def id_and_text(docs: DataFrame, id_col: str, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Only `doc_id, text` and the columns to `keep`, so that no other can clash with an operator's own."""
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"), *keep)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -5,7 +5,15 @@ import random
 import numpy as np
 import pytest
 
-from ridgeloom.llm.curriculum import Curriculum, capped_shares, in_turn, mix_sources, place_documents
+from ridgeloom.llm.curriculum import (
+    Curriculum,
+    capped_shares,
+    in_turn,
+    mix_sources,
+    number_stored_rows,
+    place_documents,
+)
+from ridgeloom.llm.groups import stored
 from ridgeloom.llm.queries import CURRICULUM
 from tests.llm.support import odd_rows, table
 from tests.support import rows, to_pandas
@@ -60,6 +68,17 @@ def test_odd_rows(spark):
     assert [row[0] for row in rows(mix_sources(docs, everything_twice))] == [None, None, 4, 4, 4, 4, 5, 5]
 
 
+@pytest.mark.parametrize("size", [2**27, 16])
+def test_stored_rows_are_numbered_in_their_written_order(spark, budget, size):
+    written = stored(spark.range(0, 3000, 1, 5).selectExpr("id AS index", "sha2(string(id % 700), 256) AS path"), "mix")
+    with budget(size):
+        assert rows(number_stored_rows(written, ["index"])) == [(number, number) for number in range(3000)]
+
+
+def test_rows_that_were_never_stored_have_no_number(spark):
+    assert rows(number_stored_rows(spark.range(2), ["id"])) == [(0, None), (1, None)]
+
+
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(ValueError, match="schedule"):
         place_documents(corpus(spark, {"a": 1}), Curriculum(in_turn((1, -1))))
