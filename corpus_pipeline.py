@@ -7,7 +7,7 @@ never cut, and an empty table passes through every stage as an empty one.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeloom.llm.curriculum import mix_sources
+from ridgeloom.llm.curriculum import mix_sources, number_stored_rows
 from ridgeloom.llm.exact_dedup import drop_exact_duplicates
 from ridgeloom.llm.groups import stored
 from ridgeloom.llm.near_dedup import drop_near_duplicates
@@ -37,9 +37,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: `doc_id, n_tokens, ids_sha256, decoded_sha256` and the packed `ids`.
 
-    These rows come in no particular order. The training order is that of the files which `mix` wrote.
+    `sequence_no` follows: the row's place in training, which is its place in the files that `mix` wrote.
     """
-    return encode_with_digests(docs)
+    return encode_with_digests(number_stored_rows(docs, ["doc_id", "text"]), keep=["sequence_no"])
 
 
 STAGES = [
