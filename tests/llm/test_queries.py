@@ -86,10 +86,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_tables, tmp_pa
     assert max(kept["near_dedup"].values()) == 1 and max(kept["mix"].values()) == 2
     assert set(kept["mix"]) <= set(kept["near_dedup"]) and kept["encode"] == kept["mix"]
     assert docs.select("doc_id", "decoded_sha256").exceptAll(before.select("doc_id", F.sha2("text", 256))).isEmpty()
+    written = pa.concat_tables(pq.read_table(path, columns=["doc_id"]) for path in sorted(before.inputFiles()))
+    assert [row.doc_id for row in docs.orderBy("sequence_no").collect()] == written["doc_id"].to_pylist()
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, small_tables, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(load(small_tables, name)[:0], tmp_path / f"{name}.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "sequence_no"]
+    assert encoded.isEmpty()
