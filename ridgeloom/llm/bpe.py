@@ -137,7 +137,8 @@ class Vocabulary:
 @cache
 def _word_pattern() -> regex.Pattern:
     """SPLIT_PATTERN, less the letters and digits that are newer than the Unicode tables of the tokenizer libraries."""
-    pattern, every_character = SPLIT_PATTERN, "".join(map(chr, range(sys.maxunicode + 1)))
+    every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    pattern = SPLIT_PATTERN
     for kind in (r"\p{L}", r"\p{N}"):
         known_here = "".join(regex.findall(f"{kind}+", every_character))
         if newer := list(map(ord, Replace(Regex(f"{kind}+"), "").normalize_str(known_here))):
