@@ -4,12 +4,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeloom.jobs import recommender as jobs
 from ridgeloom.jobs import resumable
 from ridgeloom.operators.als import AlsStart, BroadcastTrainer, fit_als
 from ridgeloom.operators.cell_index import TreeIndex
-from ridgeloom.operators.factor_model import FactorModel
+from ridgeloom.operators.factor_model import SIDES, FactorModel, Scorecard
 from ridgeloom.operators.partials import Blocks
 from ridgeloom.operators.rating_bias import fit_rating_bias
 from ridgeloom.operators.ratings import in_splits, valid_ratings
@@ -71,6 +72,32 @@ def test_factors_do_not_depend_on_partitioning_or_on_the_trainer(spark, odd_tabl
         assert_same_table(fit_als(train, iterations=3).to_table(), expected)
 
 
+@pytest.mark.parametrize("busy_ratings", [0, 2, 1000])
+def test_a_grid_on_a_large_catalog_broadcasts_no_vectors(spark, odd_tables, budget, monkeypatch, busy_ratings):
+    train, grid = training_split(spark, odd_tables), jobs.Grid([3, 5], [0.1], [3])
+    expected = [model.to_table().toArrow() for model in grid.fit(train)]
+    hinted, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: hinted.append(table.schema.simpleString()) or broadcast(table))
+    monkeypatch.setattr(BroadcastTrainer, "train", None)
+    monkeypatch.setattr("ridgeloom.operators.als.MIN_SHUFFLED_RATINGS", 1 + train.count() // 3)
+    monkeypatch.setattr("ridgeloom.operators.als.BUSY_RATINGS_PER_BLOCK", busy_ratings)
+    monkeypatch.setattr("ridgeloom.operators.als.CHECKPOINT_ITERATIONS", 2)
+    # The movie vectors of either model alone would fit.
+    with budget(100 * train.select("movie_id").distinct().count()):
+        for model, wanted in zip(grid.fit(train), expected, strict=True):
+            assert_same_table(model.to_table(), wanted)
+    assert not any("double" in schema for schema in hinted)
+
+
+def test_scoring_does_not_broadcast_two_sides_that_each_fill_the_budget(spark, budget, monkeypatch):
+    users, movies = (spark.range(100).selectExpr(f"id AS {side}_id", "array(1D, 1D) AS features") for side in SIDES)
+    splits = spark.range(100).selectExpr("id AS user_id", "id AS movie_id", "5D AS rating", "'test' AS split_name")
+    monkeypatch.setattr(F, "broadcast", None)
+    with budget(100 * 40):
+        card = Scorecard.measure([FactorModel(2, users, movies)], splits)
+    assert (card.scored(0, "test"), card.rmse(0, "test")) == (100, 3)
+
+
 def test_unusable_ratings_do_not_reach_the_trainer(spark, odd_tables):
     raw = read_table(spark, odd_tables, "ratings")
     assert_same_table(*(fit_als(ratings, iterations=1).to_table() for ratings in (raw, valid_ratings(raw))))
