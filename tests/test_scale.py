@@ -11,8 +11,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.arrays import whole_groups
-from ridgeloom.operators.als import fit_als
+from ridgeloom.functions.arrays import unpack, whole_groups
+from ridgeloom.operators.als import AlsStart, als_trainer, fit_als
 from ridgeloom.operators.factor_model import join_actuals
 from ridgeloom.operators.gram import gram_matrix
 from ridgeloom.operators.lookup import lookup_join
@@ -143,6 +143,23 @@ def test_training_survives_the_loss_of_its_cached_blocks(spark, odd_tables, monk
     assert_same_table(fit_als(ratings, iterations=2).to_table(), expected)
 
 
+def test_a_large_training_task_works_in_small_blocks_and_sends_its_equations_once(spark, monkeypatch):
+    ratings = spark.range(600_000).selectExpr("id DIV 20 AS user_id", "id % 20 AS movie_id", "double(id % 7) AS rating")
+    sent, map_blocks = [], Blocks.map
+
+    def count_rows(*arguments):
+        sent.append(map_blocks(*arguments).count())
+        return map_blocks(*arguments)
+
+    monkeypatch.setattr("ridgeloom.operators.ratings.MIN_TASK_RATINGS", 600_000)
+    monkeypatch.setattr(Blocks, "map", count_rows)
+    with als_trainer(ratings, 2) as trainer:
+        users = [len(unpack(block)[0]) for block in trainer.blocks.frame.toArrow()["block"]]
+        assert sum(users) == 30_000 and max(users) < 12_000
+        trainer.train([AlsStart(2, 0.1)], 1)
+        assert sent[0] == 1
+
+
 def test_no_row_counts_twice_when_every_task_fails_once(spark, odd_tables):
     def fail_first_attempt(batches):
         yield from batches
