@@ -16,7 +16,7 @@ from ridgeloom.operators.als import AlsStart, als_trainer, fit_als
 from ridgeloom.operators.factor_model import join_actuals
 from ridgeloom.operators.gram import gram_matrix
 from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.operators.partials import Blocks
+from ridgeloom.operators.partials import Blocks, cached_blocks, sum_to_array
 from ridgeloom.operators.ratings import valid_ratings
 from ridgeloom.operators.top_matches import CandidateIndex, Search, top_matches
 from ridgeloom.plans.registry import all_queries
@@ -160,6 +160,15 @@ def test_a_large_training_task_works_in_small_blocks_and_sends_its_equations_onc
         assert sent[0] == 1
 
 
+def test_cached_blocks_reach_python_a_few_at_a_time(spark, configured):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with configured({setting: 1}):
+        spark.conf.unset(setting)
+        with cached_blocks(spark.range(0, 1, 1, 1), lambda _: [(np.zeros(2**18),)] * 12) as blocks:
+            counted = sum_to_array(blocks.frame, lambda batch: np.array([len(batch), len(batch) > 3], float), 2)
+        assert counted.tolist() == [12, 0] and spark.conf.get(setting, None) is None
+
+
 def test_no_row_counts_twice_when_every_task_fails_once(spark, odd_tables):
     def fail_first_attempt(batches):
         yield from batches
