@@ -5,12 +5,16 @@ cell and is shuffled to its few nearest ones. The task that holds a cell divides
 visitor again searches only the nearest. How many it must visit is not guessed at either level: a few hundred vectors
 get exact neighbours first, and the number that would have found enough of them is used for all.
 
+Where a vector can be rebuilt from a short recipe, as a title's can from its word numbers, only the recipe is stored
+and shuffled.
+
 The result depends on the vectors alone, not on the cluster or the memory budget.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +24,17 @@ from pyspark.sql import functions as F
 from ridgeloom.functions.arrays import merged_batches, slabs, take_best, to_binaries, to_lists, to_matrix, unit_rows
 from ridgeloom.functions.sampling import bucket, every_bucket, uniform
 from ridgeloom.operators.cell_index import InvertedIndex
-from ridgeloom.operators.kmeans import cached_points, measure_centers
-from ridgeloom.operators.top_matches import CandidateIndex, Search, merge_matches, search_groups, top_matches
-from ridgeloom.operators.words import DIMENSIONS, title_vectors
+from ridgeloom.operators.kmeans import measure_centers
+from ridgeloom.operators.partials import cached_blocks
+from ridgeloom.operators.top_matches import (
+    CandidateIndex,
+    Search,
+    merge_matches,
+    search_groups,
+    top_matches,
+    top_matches_of_few,
+)
+from ridgeloom.operators.words import DIMENSIONS, title_vectors, with_recipes
 from ridgeloom.runtime import broadcasted, checkpointed, require_budget, task_count
 
 CELL_SIZE = 2**15
@@ -37,26 +49,51 @@ TRAINING_VECTORS_PER_CELL = 100
 CALIBRATION_VECTORS = 300
 CALIBRATION_BATCH_ROWS = 50_000
 
+# Turns a column of recipes into the matrix of their vectors.
+Rebuild = Callable[[pa.Array], np.ndarray]
+
 
-def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """`id, vector` for the non-zero vectors, scaled to length 1 and packed as bytes."""
+def _stored_recipes(vectors: DataFrame) -> DataFrame:
+    """`id, recipe, fingerprint` for the non-zero vectors. Equal directions share a fingerprint."""
 
     @F.arrow_udf("binary")
     def direction(values: pa.Array) -> pa.Array:
         matrix = to_matrix(values)
         return to_binaries(unit_rows(matrix)).take(pa.array(np.arange(len(matrix)), mask=~matrix.any(axis=1)))
 
-    return checkpointed(vectors.select("id", direction("vector").alias("vector"))).dropna()
+    directed = vectors.select("id", "recipe", direction("vector").alias("unit"))
+    marked = directed.selectExpr("id", "recipe", "nvl2(unit, xxhash64(unit), NULL) AS fingerprint")
+    return checkpointed(marked).dropna()
+
+
+def _unit_vectors(recipes: DataFrame, rebuild: Rebuild, key: str) -> DataFrame:
+    """The id as `key` and the `vector`, scaled to length 1 and packed as bytes."""
+
+    @F.arrow_udf("binary")
+    def direction(values: pa.Array) -> pa.Array:
+        return to_binaries(unit_rows(rebuild(values)))
+
+    return recipes.select(F.col("id").alias(key), direction("recipe").alias("vector"))
+
+
+def _expanded(rebuild: Rebuild, rows: pa.Table) -> pa.Table:
+    """Inside a task, replace the `recipe` by the unit `vector`."""
+    return rows.drop_columns("recipe").append_column("vector", to_lists(unit_rows(rebuild(rows["recipe"]))))
 
 
 def _random_share(vectors: DataFrame, salt: str, share: float) -> DataFrame:
     return vectors.where(uniform(salt, "id") < share)
 
 
-def _fit_cells(vectors: DataFrame, count: int, seeds: np.ndarray) -> np.ndarray:
+def _fit_cells(recipes: DataFrame, rebuild: Rebuild, count: int, seeds: np.ndarray) -> np.ndarray:
     """Cell directions. Random seeds put more cells where there are more vectors, which keeps them even."""
     cells = np.unique(seeds, axis=0)
-    with cached_points(_random_share(vectors, "cells", TRAINING_VECTORS_PER_CELL * len(cells) / count)) as blocks:
+    sample = _random_share(recipes, "cells", TRAINING_VECTORS_PER_CELL * len(cells) / count)
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray]]:
+        return ((unit_rows(rebuild(batch["recipe"])),) for batch in batches)
+
+    with cached_blocks(sample.select("recipe"), to_blocks) as blocks:
         for _ in range(CELL_ITERATIONS):
             cells = unit_rows(measure_centers(blocks, [cells])[0].means)
     return cells
@@ -70,16 +107,18 @@ def _nearest_cells(vectors: np.ndarray, cells: np.ndarray, count: int) -> np.nda
     return nearest
 
 
-def _cells_to_visit(vectors: DataFrame, probes: pa.Table, cells: np.ndarray, search: Search, recall: float) -> int:
+def _cells_to_visit(
+    recipes: DataFrame, rebuild: Rebuild, probes: pa.Table, cells: np.ndarray, search: Search, recall: float
+) -> int:
     """How many cells hold a `recall` share of the probes' true neighbours, which one pass finds."""
     queries = probes.rename_columns(["query_id", "vector"])
-    with broadcasted(vectors.sparkSession, (queries, cells)) as shared:
+    with broadcasted(recipes.sparkSession, (queries, cells)) as shared:
 
         def exact_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asking, directions = shared.value
             visit_order = (-to_matrix(asking["vector"]) @ directions.T).argsort(axis=1).argsort(axis=1)
             for offered in merged_batches(batches, CALIBRATION_BATCH_ROWS):
-                index = CandidateIndex(offered, search)
+                index = CandidateIndex(_expanded(rebuild, offered), search)
                 for found in index.best(asking):
                     neighbours = index.vectors[index.ids.to_numpy().searchsorted(found["match_id"].to_numpy())]
                     homes = _nearest_cells(neighbours, directions, 1)[:, 0]
@@ -87,34 +126,35 @@ def _cells_to_visit(vectors: DataFrame, probes: pa.Table, cells: np.ndarray, sea
                     yield found.append_column("visits", pa.array(visit_order[askers, homes] + 1))
 
         schema = "query_id bigint, place int, match_id bigint, score double, visits bigint"
-        neighbours = merge_matches(vectors.toDF("match_id", "vector").mapInArrow(exact_neighbours, schema), search)
+        candidates = recipes.selectExpr("id AS match_id", "recipe")
+        neighbours = merge_matches(candidates.mapInArrow(exact_neighbours, schema), search)
         visits = neighbours.toArrow()["visits"].to_numpy()
     return int(np.quantile(visits, recall, method="higher"))
 
 
-def _route(vectors: DataFrame, cells: np.ndarray, visits: int) -> DataFrame:
-    with broadcasted(vectors.sparkSession, cells) as shared:
+def _route(recipes: DataFrame, rebuild: Rebuild, cells: np.ndarray, visits: int) -> DataFrame:
+    with broadcasted(recipes.sparkSession, cells) as shared:
 
         @F.arrow_udf("array<int>")
         def nearest(values: pa.Array) -> pa.Array:
-            return to_lists(_nearest_cells(to_matrix(values), shared.value, visits))
+            return to_lists(_nearest_cells(unit_rows(rebuild(values)), shared.value, visits))
 
-        return checkpointed(vectors.withColumn("cells", nearest("vector")))
+        return checkpointed(recipes.withColumn("cells", nearest("recipe")))
 
 
-def _search_cells(routed: DataFrame, search: Search, tasks: int) -> DataFrame:
+def _search_cells(routed: DataFrame, rebuild: Rebuild, search: Search, tasks: int) -> DataFrame:
     """Search inside the visited cells. Crowded cells are tiled, so no group exceeds `GROUP_ROWS`."""
-    visitors = routed.select(F.col("id").alias("query_id"), "vector", F.explode("cells").alias("cell"))
+    visitors = routed.select(F.col("id").alias("query_id"), "recipe", F.explode("cells").alias("cell"))
     # Of many equal vectors, one more than k is enough to fill every list that they belong on.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("match_id"))
-    filed = routed.selectExpr("id AS match_id", "vector", "cells[0] AS cell")
-    members = filed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k + 1).drop("copy_no")
+    copy_no = F.row_number().over(Window.partitionBy("fingerprint", "cell").orderBy("match_id"))
+    filed = routed.selectExpr("id AS match_id", "recipe", "fingerprint", "cells[0] AS cell")
+    first = filed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k + 1)
+    members = first.drop("copy_no", "fingerprint")
 
     kept = f"least(count_if(visit = 0), {search.k + 1} * approx_count_distinct(fingerprint) FILTER (WHERE visit = 0))"
     # One row per cell, and the cells' far larger directions fit the memory budget.
     tiling = F.broadcast(
-        routed.select(F.xxhash64("vector").alias("fingerprint"), "cells")
-        .select("fingerprint", F.posexplode("cells").alias("visit", "cell"))
+        routed.select("fingerprint", F.posexplode("cells").alias("visit", "cell"))
         .groupBy("cell")
         .agg(F.expr(f"1 + count(*) DIV {GROUP_ROWS} AS blocks"), F.expr(f"1 + {kept} DIV {GROUP_ROWS} AS shards"))
     )
@@ -126,45 +166,54 @@ def _search_cells(routed: DataFrame, search: Search, tasks: int) -> DataFrame:
         ["cell", "block", "shard"],
         search,
         tasks,
+        partial(_expanded, rebuild),
     )
     return merge_matches(matches, search)
 
 
-def approximate_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, recall: float = 0.9) -> DataFrame:
+def approximate_neighbours(
+    vectors: DataFrame, dimensions: int, k: int = 5, recall: float = 0.9, rebuild: Rebuild | None = None
+) -> DataFrame:
     """`query_id, place, match_id, score` for each non-zero vector of `id, vector` rows.
 
     Every score is a true cosine, and about a `recall` share of the rows belong to the true `k` nearest.
+    With `rebuild`, the rows also have a `recipe`, from which that function gets exactly their vector.
     """
     spark = vectors.sparkSession
     search = Search(k, "dot", skip_self=True, rough=True)
-    units = _unit_vectors(vectors)
-    queries, candidates = units.toDF("query_id", "vector"), units.toDF("match_id", "vector")
-    count = units.count()
+    if rebuild is None:
+        vectors, rebuild = vectors.withColumn("recipe", F.col("vector")), to_matrix
+    recipes = _stored_recipes(vectors)
+    candidates, count = _unit_vectors(recipes, rebuild, "match_id"), recipes.count()
     if count <= k + 1:
-        return top_matches(queries, candidates, search)
+        return top_matches(_unit_vectors(recipes, rebuild, "query_id"), candidates, search)
     cell_count = max(min(MIN_CELLS, count // MIN_CELL_SIZE), math.ceil(count / CELL_SIZE))
     require_budget(spark, 16 * cell_count * dimensions, f"An index of {cell_count} cells")
 
     wanted = max(cell_count, CALIBRATION_VECTORS)
-    drawn = _random_share(units, "seeds", 1.5 * wanted / count).toArrow().sort_by("id")
+    drawn = _unit_vectors(_random_share(recipes, "seeds", 1.5 * wanted / count), rebuild, "id").toArrow().sort_by("id")
     shuffled = np.random.default_rng(0).permutation(len(drawn))
-    cells = _fit_cells(units, count, to_matrix(drawn["vector"])[shuffled[:cell_count]])
+    cells = _fit_cells(recipes, rebuild, count, to_matrix(drawn["vector"])[shuffled[:cell_count]])
     probes = drawn.take(np.sort(shuffled[:CALIBRATION_VECTORS]))
-    visits = _cells_to_visit(units, probes, cells, search, min(1, recall / InvertedIndex.RECALL))
+    visits = _cells_to_visit(recipes, rebuild, probes, cells, search, min(1, recall / InvertedIndex.RECALL))
     tasks = task_count(spark, count * visits, MIN_CELL_SIZE, MAX_TASK_VISITS)
-    found = checkpointed(_search_cells(_route(units, cells, visits), replace(search, index=InvertedIndex), tasks))
+    routed = _route(recipes, rebuild, cells, visits)
+    found = checkpointed(_search_cells(routed, rebuild, replace(search, index=InvertedIndex), tasks))
 
     # A vector whose cells were nearly empty has too short a list, and is searched exactly.
     complete = found.where(F.col("place") == k)
-    lonely = checkpointed(queries.select("query_id").join(complete, "query_id", "left_anti"))
+    lonely = checkpointed(recipes.selectExpr("id AS query_id").join(complete, "query_id", "left_anti"))
     if lonely.isEmpty():
         return found
-    exact = top_matches(queries.join(lonely, "query_id", "left_semi"), candidates, search)
+    queries = _unit_vectors(recipes.join(lonely.toDF("id"), "id", "left_semi"), rebuild, "query_id")
+    exact = top_matches_of_few(queries, candidates, search)
     return found.join(lonely, "query_id", "left_anti").unionByName(exact)
 
 
 def related_articles(titles: DataFrame, word_vectors: DataFrame, k: int = 5, dimensions: int = DIMENSIONS) -> DataFrame:
     """`title_id, place, related_id, cosine`. An article is a distinct text and goes by its lowest id."""
     articles = titles.groupBy("title").agg(F.min("title_id").alias("title_id"))
-    vectors = title_vectors(articles, word_vectors, dimensions).selectExpr("title_id AS id", "vector")
-    return approximate_neighbours(vectors, dimensions, k).toDF("title_id", "place", "related_id", "cosine")
+    embedded, rebuild = with_recipes(title_vectors(articles, word_vectors, dimensions), word_vectors, dimensions)
+    vectors = embedded.selectExpr("title_id AS id", "vector", "recipe")
+    neighbours = approximate_neighbours(vectors, dimensions, k, rebuild=rebuild)
+    return neighbours.toDF("title_id", "place", "related_id", "cosine")

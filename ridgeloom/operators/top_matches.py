@@ -7,7 +7,7 @@ shards' winners are merged.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from ridgeloom.functions.arrays import first_copies, merged_batches, row_dots, slabs, take_best, to_matrix, unit_rows
 from ridgeloom.functions.sampling import bucket, every_bucket
 from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.runtime import checkpointed, measure_bytes, memory_budget
+from ridgeloom.runtime import checkpointed, collect_if_small, measure_bytes, memory_budget
 
 METRICS = ("dot", "cosine", "euclidean")
 
@@ -33,6 +33,9 @@ COSINE_SCALE = 1e9
 # Queries are searched this many at a time, so that each distinct needle is matched seldom.
 BATCH_QUERIES = 50_000
 
+# Candidates that stay where they are get searched this many at a time.
+BATCH_CANDIDATES = 4096
+
 # An index that skips candidates holds at most this many bytes of them, so that no budget changes what it finds.
 INDEX_BYTES = 64 * 2**20
 
@@ -161,10 +164,18 @@ def _result_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
 
 
 def search_groups(
-    queries: DataFrame, candidates: DataFrame, keys: Sequence[str], search: Search, tasks: int
+    queries: DataFrame,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    search: Search,
+    tasks: int,
+    expand: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
-    """Search the queries of each group among the same group's candidates. The caller bounds the groups."""
-    schema = _result_schema(queries.drop(*keys), candidates)
+    """Search the queries of each group among the same group's candidates. The caller bounds the groups.
+
+    Rows may have a short `recipe` instead of their `vector`, which `expand` then restores after the shuffle.
+    """
+    schema = _result_schema((queries.drop("recipe") if expand else queries).drop(*keys), candidates)
     nothing = to_arrow_schema(schema).empty_table()
     query_columns, candidate_columns = queries.drop(*keys).columns, candidates.drop(*keys).columns
 
@@ -173,6 +184,8 @@ def search_groups(
         offered = group.select(candidate_columns).filter(group["match_id"].is_valid())
         if not asking.num_rows or not offered.num_rows:
             return nothing
+        if expand:
+            asking, offered = expand(asking), expand(offered)
         return pa.Table.from_batches(search.over(offered).best(asking.sort_by("query_id")))
 
     both = queries.unionByName(candidates, allowMissingColumns=True)
@@ -251,3 +264,21 @@ def top_matches(
     `excluded` lists `query_id, match_id` pairs that do not count. Both apply before the best are taken.
     """
     return Matcher(candidates, search)(queries, excluded)
+
+
+def top_matches_of_few(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
+    """`top_matches` for far fewer queries than candidates.
+
+    Queries within the memory budget are broadcast, so that the candidates are neither moved nor held together.
+    """
+    few = collect_if_small(queries)
+    if few is None:
+        return top_matches(queries, candidates, search)
+    shared = queries.sparkSession.sparkContext.broadcast(few)
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_CANDIDATES):
+                yield from search.over(pa.table(batch.slice(start, BATCH_CANDIDATES))).best(shared.value)
+
+    return merge_matches(candidates.mapInArrow(search_partition, _result_schema(queries, candidates)), search)

@@ -147,6 +147,33 @@ def title_vectors(titles: DataFrame, word_vectors: DataFrame, dimensions: int =
     return title_embedder(word_vectors, dimensions)(titles)
 
 
+def with_recipes(
+    titles: DataFrame, word_vectors: DataFrame, dimensions: int = DIMENSIONS
+) -> tuple[DataFrame, Callable[[pa.Array], np.ndarray]]:
+    """Add a `recipe` to the rows of `title_vectors`, and return them with what turns recipes into those vectors.
+
+    Where the word vectors can be broadcast, a recipe is the title's word numbers and then its number of tokens,
+    which is far less to store and shuffle. Otherwise it is the vector itself.
+    """
+    small = collect_if_small(word_vectors["word", "vector"])
+    if small is None:
+        return titles.withColumn("recipe", F.col("vector")), to_matrix
+    shared = titles.sparkSession.sparkContext.broadcast(_as_arrays(small, dimensions))
+
+    @F.arrow_udf("array<int>")
+    def recipe(token_lists: pa.Array) -> pa.Array:
+        positions, known, lengths = _number_tokens(token_lists, shared.value[0])
+        offsets = np.append(0, (known + 1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.insert(positions, known.cumsum(), lengths))
+
+    def rebuild(recipes: pa.Array) -> np.ndarray:
+        numbers, sizes = pc.list_flatten(recipes).to_numpy(), pc.list_value_length(recipes).to_numpy()
+        lasts = sizes.cumsum() - 1
+        return _mean_vectors(shared.value[1], np.delete(numbers, lasts), sizes - 1, numbers[lasts])
+
+    return titles.withColumn("recipe", recipe(tokens("title"))), rebuild
+
+
 @contextmanager
 def cached_title_vectors(titles: DataFrame, word_vectors: DataFrame, dimensions: int = DIMENSIONS) -> Iterator[Blocks]:
     """The vectors of `title_vectors` as points for k-means.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridgeloom.jobs import resumable
 from ridgeloom.jobs.topics import label_new_titles
-from ridgeloom.operators import kmeans
+from ridgeloom.operators import kmeans, related
 from ridgeloom.operators.cell_index import InvertedIndex
 from ridgeloom.operators.kmeans import cached_points, fit_kmeans
 from ridgeloom.operators.related import approximate_neighbours
@@ -21,7 +21,7 @@ from ridgeloom.operators.skip_gram import SkipGramSettings, fit_word_vectors, tr
 from ridgeloom.operators.top_matches import Search
 from ridgeloom.operators.topics import label_centers
 from ridgeloom.plans import inputs, recommender, topics
-from ridgeloom.runtime import CHECKPOINT_SETTING, MEMORY_BUDGET_SETTING
+from ridgeloom.runtime import CHECKPOINT_SETTING, MEMORY_BUDGET_SETTING, measure_bytes
 from ridgeloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_table, load, read_written, to_pandas
@@ -266,6 +266,16 @@ def test_related_titles_do_not_depend_on_the_budget(spark, tables, budget):
         assert_same_table(topics.related_titles_approx(spark, tables), expected)
 
 
+def test_related_titles_shuffle_word_numbers_and_find_what_whole_vectors_do(spark, small_tables, monkeypatch):
+    titles, words = (read_table(spark, small_tables, name) for name in ("headlines", "word_vectors"))
+    shuffled, search = [], related.search_groups
+    monkeypatch.setattr(related, "search_groups", lambda *given: shuffled.extend(given[:2]) or search(*given))
+    found = related.related_articles(titles, words).toArrow()
+    assert [measure_bytes(side) < 200 * side.count() for side in shuffled] == [True, True]
+    vectors = related.title_vectors(titles.groupBy("title").agg(F.min("title_id").alias("id")), words)
+    assert_same_table(approximate_neighbours(vectors, 100).toDF(*found.column_names), found, tolerance=0)
+
+
 def test_small_cells_inside_a_task_find_most_neighbours():
     random = np.random.default_rng(0)
     vectors = brute_force.directions(random.normal(size=(40, 20)).repeat(200, axis=0) + random.normal(size=(8000, 20)))
