@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ridgeloom.functions.arrays import mix_bits, to_binaries, to_lists, to_matrix, whole_groups
+from ridgeloom.functions.arrays import mix_bits, slabs, to_binaries, to_lists, to_matrix, whole_groups
 from ridgeloom.functions.sampling import bucket
 from ridgeloom.functions.text import tokens
 from ridgeloom.operators.words import DIMENSIONS, MIN_COUNT, word_counts
-from ridgeloom.runtime import checkpointed, scratch_folder
+from ridgeloom.runtime import checkpointed, scratch_folder, small_batches
 from ridgeloom.sources.tables import write_table
 
 MIN_PHASES = 3
@@ -34,7 +34,7 @@ MAX_BLOCK_TOKENS = 250_000
 MAX_BLOCKS = 16_384
 STEP_TOKENS = 128
 NOISE_RATIO = 5
-MERGED_ROWS = 20_000
+MERGED_ROWS = 4_000
 WEIGHTS = "id bigint, weights binary"
 
 
@@ -61,7 +61,10 @@ def _starting_weights(ids: np.ndarray, settings: SkipGramSettings) -> np.ndarray
     """For each word, a tiny vector of its own, followed by one of about unit length for its role as a context."""
     salts = np.random.default_rng(settings.seed).integers(2**63, size=2 * settings.dimensions, dtype=np.uint64)
     scales = np.repeat([1 / settings.dimensions, math.sqrt(12 / settings.dimensions)], settings.dimensions)
-    return ((mix_bits(ids.view(np.uint64)[:, None] ^ salts) - 0.5) * scales).astype(np.float32)
+    weights = np.empty((len(ids), len(salts)), np.float32)
+    for slab in slabs(*weights.shape):
+        weights[slab] = (mix_bits(ids[slab].view(np.uint64)[:, None] ^ salts) - 0.5) * scales
+    return weights
 
 
 def _descend(weights: np.ndarray, words: np.ndarray, sentences: np.ndarray, window: int, rates: tuple) -> None:
@@ -93,15 +96,20 @@ def _descend(weights: np.ndarray, words: np.ndarray, sentences: np.ndarray, wind
 
 def _train_block(window: int, rates: tuple[float, float], titles: pa.Table, known: pa.Table) -> pa.Table:
     """How a block changes the weights of its words, and how nearly it has `settled` each of them on its own."""
-    titles, known = titles.sort_by("draw"), known.sort_by("id")
+    stored, places = known["weights"], known["id"].to_numpy().argsort(kind="stable").argsort()
+    titles, known = titles.sort_by("draw"), known.drop_columns("weights").sort_by("id")
     sentences = titles["ids"].combine_chunks()
     rows = pc.index_in(sentences.flatten(), known["id"].combine_chunks())
     words, owners = rows.drop_null().to_numpy(), sentences.value_parent_indices().filter(rows.is_valid()).to_numpy()
-    before = to_matrix(known["weights"], np.float32)
-    after = before.copy()
-    _descend(after, words, owners, window, rates)
+    # The weights are unpacked a slab at a time, so that the block needs only one working copy of them.
+    weights = np.empty((len(known), to_matrix(stored[:1], np.float32).shape[1]), np.float32)
+    for slab in slabs(*weights.shape):
+        weights[places[slab]] = to_matrix(stored[slab], np.float32)
+    _descend(weights, words, owners, window, rates)
+    for slab in slabs(*weights.shape):
+        weights[places[slab]] -= to_matrix(stored[slab], np.float32)
     settled = np.minimum(1.0, np.mean(rates) * np.bincount(words, minlength=len(known)))
-    changes = to_binaries(after - before) if len(known) else known["weights"]
+    changes = to_binaries(weights) if len(known) else stored
     return pa.table({"id": known["id"], "weights": changes, "block": known["block"], "settled": settled})
 
 
@@ -154,6 +162,7 @@ def fit_word_vectors(titles: DataFrame, settings: SkipGramSettings = SkipGramSet
     weights = vocabulary.select("id", start("id").alias("weights"))
     window = settings.window if settings.context == "title" else 0
     rates = np.linspace(settings.step, 0, settings.passes * phases + 1).tolist()
-    for number, span in enumerate(zip(rates, rates[1:])):
-        weights = _train_phase(weights, dealt.where(F.col("phase") == number % phases), blocks, window, span)
+    with small_batches(titles.sparkSession):
+        for number, span in enumerate(zip(rates, rates[1:])):
+            weights = _train_phase(weights, dealt.where(F.col("phase") == number % phases), blocks, window, span)
     return vocabulary.join(weights, "id").select("word", "occurrences", own_vector("weights").alias("vector"))

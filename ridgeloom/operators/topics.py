@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridgeloom.operators.kmeans import center_assigner
 from ridgeloom.operators.lookup import lookup_join
-from ridgeloom.operators.top_matches import Search, top_matches
+from ridgeloom.operators.top_matches import Search, top_matches, top_matches_of_few
 from ridgeloom.operators.words import DIMENSIONS, title_embedder
 from ridgeloom.runtime import checkpointed, in_parallel
 
@@ -33,7 +33,7 @@ def label_centers(
 
     `skip` passes over that many of the very nearest words.
     """
-    matches = top_matches(
+    matches = top_matches_of_few(
         centers.selectExpr("cluster_id AS query_id", "center AS vector"),
         word_vectors.selectExpr("word AS match_id", "vector"),
         Search(k + skip, "cosine"),

@@ -67,7 +67,9 @@ def look_up_words(words: DataFrame, word_vectors: DataFrame, dimensions: int = D
 
 def _as_arrays(word_vectors: pa.Table, dimensions: int) -> tuple[pa.Array, np.ndarray]:
     matrix = to_matrix(word_vectors["vector"]).reshape(len(word_vectors), dimensions)
-    return word_vectors["word"].combine_chunks(), matrix
+    # Every worker holds a copy, and trained vectors lose nothing in single precision.
+    single = matrix.astype(np.float32)
+    return word_vectors["word"].combine_chunks(), single if np.array_equal(single, matrix) else matrix
 
 
 def _number_tokens(token_lists: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,7 +84,8 @@ def _mean_vectors(matrix: np.ndarray, positions: np.ndarray, known: np.ndarray,
     means = np.zeros((len(known), matrix.shape[1]))
     for group, members in equal_length_groups(known, matrix.shape[1]):
         # Adding in a fixed order gives the same bits for the same words in any order.
-        means[group] = matrix.take(np.sort(positions[members]).T, axis=0).sum(axis=0) / lengths[group, None]
+        terms = matrix.take(np.sort(positions[members]).T, axis=0).astype(np.float64, copy=False)
+        means[group] = terms.sum(axis=0) / lengths[group, None]
     return means
 
 

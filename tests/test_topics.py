@@ -1,6 +1,7 @@
 """Word vectors, k-means, related titles and the topic jobs."""
 
 import os
+import pickle
 import subprocess
 import sys
 from collections import Counter
@@ -20,6 +21,7 @@ from ridgeloom.operators.related import approximate_neighbours
 from ridgeloom.operators.skip_gram import SkipGramSettings, fit_word_vectors, training_layout
 from ridgeloom.operators.top_matches import Search
 from ridgeloom.operators.topics import label_centers
+from ridgeloom.operators.words import title_vectors
 from ridgeloom.plans import inputs, recommender, topics
 from ridgeloom.runtime import CHECKPOINT_SETTING, MEMORY_BUDGET_SETTING, measure_bytes
 from ridgeloom.sources.tables import read_table
@@ -240,6 +242,20 @@ def test_warm_start_goes_on_after_a_stop(spark, tables, tmp_path, monkeypatch):
     np.testing.assert_allclose(np.stack(resumed.center), plain_refit(tables, 4)[1], atol=1e-9)
 
 
+def test_workers_get_no_vocabulary_to_name_topics_and_a_compact_one_to_embed(spark, monkeypatch):
+    words = spark.range(0, 9000, 1, 1).selectExpr("string(id) AS word", "array_repeat(double(id), 50) AS vector")
+    centers = spark.range(1).selectExpr("id AS cluster_id", "array_repeat(1D, 50) AS center")
+    titles = spark.range(1).selectExpr("id AS title_id", "'1 4' AS title")
+    sent, share = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(pickle.dumps(value)) or share(value))
+    assert label_centers(centers, words).first().topic == "1 10 100 1000 1001"
+    assert max(map(len, sent)) < 100_000
+    assert title_vectors(titles, words, 50).first().vector == [2.5] * 50
+    assert max(map(len, sent)) < 9000 * 50 * 5
+    thirds = words.selectExpr("word", "transform(vector, value -> value / 3) AS vector")
+    assert title_vectors(titles, thirds, 50).first().vector == [(1 / 3 + 4 / 3) / 2] * 50
+
+
 def assert_mostly_nearest(found, ids, vectors):
     """`found` has the columns id, place, neighbour and cosine, in that order."""
     found = found.set_axis(["id", "place", "other", "cosine"], axis=1).sort_values(["id", "place"])
@@ -272,7 +288,7 @@ def test_related_titles_shuffle_word_numbers_and_find_what_whole_vectors_do(spar
     monkeypatch.setattr(related, "search_groups", lambda *given: shuffled.extend(given[:2]) or search(*given))
     found = related.related_articles(titles, words).toArrow()
     assert [measure_bytes(side) < 200 * side.count() for side in shuffled] == [True, True]
-    vectors = related.title_vectors(titles.groupBy("title").agg(F.min("title_id").alias("id")), words)
+    vectors = title_vectors(titles.groupBy("title").agg(F.min("title_id").alias("id")), words)
     assert_same_table(approximate_neighbours(vectors, 100).toDF(*found.column_names), found, tolerance=0)
 
 
