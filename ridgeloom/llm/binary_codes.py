@@ -76,7 +76,10 @@ class HammingIndex:
                 tables, found, key_bits = 0, np.zeros(TRIAL_PAIRS, bool), key_bits - 1
             found |= flipped(tables * key_bits, (tables + 1) * key_bits) == 0
             tables += 1
-        planes = directions @ np.hstack(rotations)[:, : max(FILTER_BITS, tables * key_bits)]
+        # Codes fill whole bytes, so that packing adds no constant bits.
+        code_bits = 8 * math.ceil(max(FILTER_BITS, tables * key_bits) / 8)
+        flipped(0, code_bits)
+        planes = directions @ np.hstack(rotations)[:, :code_bits]
         return cls(mean, planes, tables, key_bits, radius, float(found.mean()))
 
     def encode(self, units: np.ndarray) -> np.ndarray:
