@@ -2,6 +2,7 @@
 
 import io
 import re
+import tracemalloc
 from contextlib import redirect_stdout
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.arrays import unpack, whole_groups
-from ridgeloom.operators.als import AlsStart, als_trainer, fit_als
+from ridgeloom.operators.als import AlsStart, ShuffleTrainer, _letter, _open_mail, als_trainer, fit_als
 from ridgeloom.operators.factor_model import join_actuals
 from ridgeloom.operators.gram import gram_matrix
 from ridgeloom.operators.lookup import lookup_join
@@ -160,6 +161,61 @@ def test_a_large_training_task_works_in_small_blocks_and_sends_its_equations_onc
         assert sent[0] == 1
 
 
+def test_a_training_task_holds_the_equations_of_its_movies_once(spark, monkeypatch):
+    movies, rank = 100_000, 8
+    ratings = spark.range(2 * movies).selectExpr("id DIV 20 AS user_id", f"id % {movies} AS movie_id", "3D AS rating")
+    peak, map_blocks = spark.sparkContext.accumulator(0), Blocks.map
+
+    def map_traced(self, to_rows, schema, merge=None):
+        def traced(results):
+            tracemalloc.start()
+            yield from merge(results)
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return map_blocks(self, to_rows, schema, traced if merge else iter)
+
+    monkeypatch.setattr("ridgeloom.operators.ratings.MIN_TASK_RATINGS", 2 * movies)
+    monkeypatch.setattr(Blocks, "map", map_traced)
+    assert fit_als(ratings, rank, iterations=1).movies.count() == movies
+    equation_bytes = 4 * movies * (rank + 1) * (rank + 2)
+    assert equation_bytes < peak.value < 2 * equation_bytes
+
+
+def test_a_shuffled_block_holds_the_vectors_of_its_partners_once(spark):
+    users, rank, reg = 100_000, 32, 0.1
+    ratings = spark.range(users).selectExpr("id AS user_id", "id DIV 10 AS movie_id", "3D AS rating")
+    cells = ShuffleTrainer.of(ratings, users).cells["movie"].toArrow().to_batches()
+
+    def mail():
+        yield from cells
+        # Some of these users have rated nothing in the block.
+        for ids in np.split(np.random.default_rng(0).permutation(users + 100) - 50, 50):
+            yield _letter(0, "vectors", ids, np.outer(1 + ids // 10 % 3, np.ones(rank)))
+
+    tracemalloc.start()
+    try:
+        _, movie_ids, [vectors] = _open_mail([(rank, reg)], mail())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    levels = 1 + movie_ids % 3
+    assert movie_ids.tolist() == list(range(users // 10))
+    np.testing.assert_allclose(vectors, np.outer(3 * levels / (rank * levels**2 + reg), np.ones(rank)))
+    assert peak < 1.6 * 8 * users * rank
+
+
+@pytest.mark.parametrize("busy_ratings", [0, 1, 1000])
+def test_shuffled_blocks_without_owners_change_nothing(spark, budget, monkeypatch, busy_ratings):
+    pairs = "if(id < 40, id, 0) AS user_id", "if(id < 40, 0, id % 3) AS movie_id"
+    ratings = spark.range(50).selectExpr(*pairs, "double(id % 7) AS rating")
+    expected = fit_als(ratings, iterations=2).to_table().toArrow()
+    monkeypatch.setattr("ridgeloom.operators.als.task_count", lambda *_: 6)
+    monkeypatch.setattr("ridgeloom.operators.als.BUSY_RATINGS_PER_BLOCK", busy_ratings)
+    with budget(100):
+        assert_same_table(fit_als(ratings, iterations=2).to_table(), expected)
+
+
 def test_cached_blocks_reach_python_a_few_at_a_time(spark, configured):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     with configured({setting: 1}):
