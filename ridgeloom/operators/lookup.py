rating_gram_matrix: shuffle the ratings once, by user

Symptom: The query wrote and read 358 MB of shuffle for 33 MB of ratings (5 million rows).
Evidence: Every rating moved twice: 119 MB by user and movie to find the latest one, then 57 MB by user for the products.
Fix: Partition by user once, and pick the latest ratings and multiply them in those partitions. Repeats of very busy users are merged first, so that none overloads a task; finding those users costs an extra scan of two columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 581 -> 487 s, shuffle 2.34 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.48 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2500 -> 1714 s, shuffle 12.16 -> 4.34 GB, spill 2.29 -> 0.00 GB, read 1.99 -> 2.85 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 1007 -> 336 MB; with hot keys, at 1 GB of input CPU 488 -> 419 s, shuffle 1.78 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.78 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.sampling import bucket, every_bucket
@@ -28,6 +28,16 @@ def _salts_by_key(facts: DataFrame, key: str) -> dict[int, int]:
     return {value: math.ceil(count / piece_size) for value, count in common.items() if count > piece_size}
 
 
+def hot_rows(facts: DataFrame, column: str) -> Column | None:
+    """A non-null condition for the values of `column` that fill over a quarter of an even task; None without any.
+
+    They are found in a sample, so use it only to decide where rows meet.
+    """
+    key = f"xxhash64(`{column}`)"
+    hot = [value for value, pieces in _salts_by_key(facts, key).items() if pieces > PIECES_PER_TASK / 4]
+    return F.expr(key).isin(hot) if hot else None
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Send the rows of a hot key to a different task for each partition that they come from.
 

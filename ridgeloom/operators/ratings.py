@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeloom.functions.vectors import is_finite
-from ridgeloom.operators.lookup import lookup_join
+from ridgeloom.operators.lookup import hot_rows, lookup_join
 from ridgeloom.runtime import checkpointed, task_count
 
 SPLITS = ("train", "validation", "test")
@@ -36,10 +36,20 @@ def in_splits(splits: DataFrame, *names: str) -> DataFrame:
     return splits.where(F.col("split_name").isin(*names))
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's current rating of each movie: the latest valid one, and the higher of simultaneous ones."""
-    # This aggregate sorts, and a sort is far faster when its first key alone tells the groups apart.
-    pairs = valid_ratings(ratings).groupBy(F.hash("user_id", "movie_id"), "user_id", "movie_id")
+def latest_ratings(ratings: DataFrame, by_user: bool = False) -> DataFrame:
+    """Each user's current rating of each movie: the latest valid one, and the higher of simultaneous ones.
+
+    `by_user` partitions the result by user, which spares a later step per user a shuffle of its own. The repeats of
+    very busy users are then merged beforehand, so that they bring a task no more rows than there are movies.
+    """
+    valid = valid_ratings(ratings)
+    if by_user:
+        if (busy := hot_rows(valid, "user_id")) is not None:
+            valid = valid.where(~busy).union(latest_ratings(ratings.where(busy)))
+        pairs = valid.repartition("user_id").groupBy("user_id", "movie_id")
+    else:
+        # This aggregate sorts, and a sort is far faster when its first key alone tells the groups apart.
+        pairs = valid.groupBy(F.hash("user_id", "movie_id"), "user_id", "movie_id")
     latest = pairs.agg(F.expr("max(struct(ts, rating)) AS latest"))
     return latest.select("user_id", "movie_id", "latest.rating", "latest.ts")
 

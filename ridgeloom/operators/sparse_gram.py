@@ -46,12 +46,23 @@ def _add_products(triangle: np.ndarray, starts: np.ndarray, rows: np.ndarray, co
         np.add.at(triangle, starts[columns[entries]].repeat(counts) + columns[partners], amounts)
 
 
+def _number_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace row ids by numbers in order of appearance, so that several sorted partitions read as one."""
+    last_number, last_id = 0, None
+    for batch in filter(len, batches):
+        ids = batch["row"]
+        numbers = ids.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+        numbers += last_number + (ids[0].as_py() != last_id)
+        last_number, last_id = numbers[-1], ids[-1].as_py()
+        yield batch.set_column(0, "row", pa.array(numbers))
+
+
 def _by_triangles(entries: DataFrame, column_ids: np.ndarray, entry_count: int) -> DataFrame:
     spark, starts = entries.sparkSession, _line_starts(len(column_ids))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triangle = np.zeros(starts[-1], np.complex128)
-        for block in whole_groups(batches, "row", BLOCK_ENTRIES):
+        for block in whole_groups(_number_rows(batches), "row", BLOCK_ENTRIES):
             rows, columns, values = (column.to_numpy() for column in block.columns)
             _add_products(triangle, starts, rows, column_ids.searchsorted(columns), values)
         for chunk, cells in enumerate(np.split(triangle, range(CHUNK_CELLS, len(triangle), CHUNK_CELLS))):
@@ -69,8 +80,9 @@ def _by_triangles(entries: DataFrame, column_ids: np.ndarray, entry_count: int)
         yield pa.record_batch(pairs | {"rows": total.real[filled].astype(np.int64), "cell": total.imag[filled]})
 
     tasks = task_count(spark, entry_count, MIN_TASK_ENTRIES, MAX_TASK_ENTRIES)
-    by_row = entries.repartition(tasks, "row").sortWithinPartitions("row", "column")
-    partials = by_row.mapInArrow(multiply, "chunk int, cells binary")
+    if entry_count > entries.rdd.getNumPartitions() * MAX_TASK_ENTRIES:
+        entries = entries.repartition(tasks, "row").sortWithinPartitions("row", "column")
+    partials = entries.coalesce(tasks).mapInArrow(multiply, "chunk int, cells binary")
     adders = min(tasks, math.ceil(starts[-1] / CHUNK_CELLS))
     return partials.repartitionById(adders, "chunk").groupBy("chunk").applyInArrow(add_up, RESULT)
 
@@ -96,10 +108,11 @@ def sparse_gram(entries: DataFrame, row: str, column: str, value: str) -> DataFr
     """`i, j, rows, cell` for the columns `i <= j` that share a row: how many they share, and their dot product.
 
     `entries` has integer ids and at most one value per row and column. So even the fullest row is no
-    longer than the diagonal of the result.
+    longer than the diagonal of the result. Entries that are already partitioned by row stay where they are.
     """
     typed = (F.col(row).cast("bigint"), F.col(column).cast("bigint"), F.col(value).cast("double"))
-    entries = checkpointed(entries.select(*typed).toDF("row", "column", "value"))
+    by_row = entries.select(*typed).toDF("row", "column", "value").repartition("row")
+    entries = checkpointed(by_row.sortWithinPartitions("row", "column"))
     too_wide = math.isqrt(2 * memory_budget(entries.sparkSession) // CELL_BYTES)
     columns = entries.groupBy("column").count().orderBy("column").limit(too_wide).toArrow()
     if not 0 < len(columns) < too_wide:

@@ -79,5 +79,6 @@ def linear_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """For each pair of movies, the users who rated both and the sum of the products of their ratings."""
-    cells = sparse_gram(latest_ratings(read_table(spark, folder, "ratings")), "user_id", "movie_id", "rating")
+    entries = latest_ratings(read_table(spark, folder, "ratings"), by_user=True)
+    cells = sparse_gram(entries, "user_id", "movie_id", "rating")
     return cells.toDF("movie_a", "movie_b", "user_count", "cell")

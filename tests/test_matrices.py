@@ -11,7 +11,8 @@ from ridgeloom.operators.partials import sum_to_array
 from ridgeloom.operators.ridge import SingularSystemError, leave_one_out, normal_equations
 from ridgeloom.operators.sparse_gram import sparse_gram
 from ridgeloom.plans import matrices
-from ridgeloom.sources.tables import read_table
+from ridgeloom.runtime import frame_from_rows
+from ridgeloom.sources.tables import SCHEMAS, read_table
 from ridgeloom.sources.text import MalformedInputError
 from tests import brute_force
 from tests.support import assert_same_table, load, read_written, to_pandas
@@ -131,6 +132,46 @@ def test_sparse_products_with_a_heavy_row_match_brute_force(spark, width):
     assert_same_table(found, pa.table(expected.set_axis(found.columns, axis=1)))
 
 
+@pytest.mark.parametrize("max_task_entries", [10**6, 10])
+def test_sparse_rows_stay_apart_in_a_task_with_several_partitions(spark, configured, monkeypatch, max_task_entries):
+    random = np.random.default_rng(0)
+    dense = random.normal(size=(60, 9)) * (random.random((60, 9)) < 0.6)
+    users, movies = dense.nonzero()
+    entries = pd.DataFrame({"user": 2**62 + users, "movie": movies, "value": dense[users, movies]})
+    monkeypatch.setattr("ridgeloom.operators.sparse_gram.BLOCK_ENTRIES", 10)
+    monkeypatch.setattr("ridgeloom.operators.sparse_gram.MAX_TASK_ENTRIES", max_task_entries)
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}
+    with configured(batches | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = sparse_gram(spark.createDataFrame(entries), "user", "movie", "value").toArrow()
+    (i, j), filled = np.triu_indices(9), (dense != 0).astype(np.int64)
+    expected = {"i": i, "j": j, "rows": (filled.T @ filled)[i, j], "cell": (dense.T @ dense)[i, j]}
+    assert_same_table(found, pa.table(expected))
+
+
+@pytest.fixture
+def gram_of(spark, tmp_path):
+    def gram(ratings):
+        frame_from_rows(spark, ratings, SCHEMAS["ratings"]).write.parquet(f"{tmp_path}/ratings.parquet")
+        return sorted(map(tuple, matrices.rating_gram_matrix(spark, str(tmp_path)).collect()))
+
+    return gram
+
+
+@pytest.mark.parametrize("size", [10, 10**6])
+def test_only_the_latest_valid_rating_of_a_pair_is_multiplied(gram_of, budget, size):
+    repeated = [(1, 1, 2.0, 5), (1, 1, 2.0, 5), (1, 1, 1.0, 5), (1, 1, 5.0, -4), (1, 1, 4.0, None), (1, 2, 0.0, 1)]
+    invalid = [(1, 1, None, 9), (1, 2, np.nan, 9), (3, 3, np.inf, 9)]
+    with budget(size):
+        assert gram_of([*repeated, *invalid, (2, 1, 3.0, None)]) == [(1, 1, 2, 13), (1, 2, 1, 0), (2, 2, 1, 0)]
+
+
+@pytest.mark.parametrize("size", [10, 10**6])
+def test_ratings_without_a_user_form_one_row(gram_of, budget, size):
+    ratings = [(None, 1, 2.0, 1), (None, 2, 1.0, 1), (None, 2, 3.0, 2), (1, 1, 1.0, 1)]
+    with budget(size):
+        assert gram_of(ratings) == [(1, 1, 2, 5), (1, 2, 1, 6), (2, 2, 1, 9)]
+
+
 def test_reduced_rows_follow_the_singular_vectors(spark, any_tables, output_of):
     out, given = output_of(matrices), load(any_tables, "matrix_rows").to_pandas()
     reduced = to_pandas(matrices.matrix_reduction_job(spark, any_tables)).merge(given)

@@ -18,7 +18,7 @@ from ridgeloom.operators.factor_model import join_actuals
 from ridgeloom.operators.gram import gram_matrix
 from ridgeloom.operators.lookup import lookup_join
 from ridgeloom.operators.partials import Blocks, cached_blocks, sum_to_array
-from ridgeloom.operators.ratings import valid_ratings
+from ridgeloom.operators.ratings import latest_ratings, valid_ratings
 from ridgeloom.operators.top_matches import CandidateIndex, Search, top_matches
 from ridgeloom.plans.registry import all_queries
 from ridgeloom.runtime import CHECKPOINT_SETTING, collect_if_small, scratch_folder
@@ -40,6 +40,15 @@ def cluster_session(settings):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
+@pytest.fixture
+def plans_of(spark, monkeypatch):
+    """Runs a query, and returns the plans of its checkpoints and of its result as one text."""
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+    return lambda name, folder: plan_of(QUERIES[name](spark, folder)) + "".join(plans)
+
+
 @pytest.mark.parametrize(
     "name",
     ["genre_candidates", "recommend_by_genre", "recommend_unseen", "similar_movies", "label_topics", "cluster_wssse"],
@@ -96,6 +105,22 @@ def test_the_rows_of_a_hot_pair_are_built_by_many_tasks(spark):
     assert rows(joined.groupBy("rating").count()) == [(0, 701 * 351 + 99), (1, 701 * 350 + 100)]
 
 
+def test_ratings_are_shuffled_once_for_their_gram_matrix(plans_of, odd_tables):
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans_of("rating_gram_matrix", odd_tables)) == ["user_id"]
+
+
+@pytest.mark.parametrize("busy_user", ["-1", "NULL"])
+def test_the_repeats_of_a_busy_user_are_merged_before_they_meet_in_one_task(spark, configured, monkeypatch, busy_user):
+    pair = f"if(id % 3 = 0, {busy_user}, id DIV 10) AS user_id", "id % 7 AS movie_id"
+    ratings = spark.range(90_000).selectExpr(*pair, "double(id % 11) AS rating", "id % 1000 AS ts")
+    dealt, repartition = [], type(ratings).repartition
+    monkeypatch.setattr(type(ratings), "repartition", lambda *given: dealt.append(repartition(*given)) or dealt[-1])
+    with configured(SHUFFLE_EVERYTHING):
+        assert_same_table(latest_ratings(ratings, by_user=True), latest_ratings(ratings))
+        sizes = [size for _, size in rows(dealt[0].groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
 def test_only_the_candidates_that_match_a_genre_are_scored(monkeypatch):
     scored, merits = [], CandidateIndex._merits
     monkeypatch.setattr(CandidateIndex, "_merits", lambda self, x: scored.append(self.ids.tolist()) or merits(self, x))
