rating_gram_matrix: send partial sums without cell positions

Symptom: With the ratings shuffled once, the query still wrote and read 249 MB of shuffle for 33 MB of ratings.
Evidence: 182 MB of it were the six tasks' partial results, with a position and a floating-point count beside every sum.
Fix: Send the counts as small integers and the sums of the filled cells. The counts already tell which cells those are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 581 -> 487 s, shuffle 2.34 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.48 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2500 -> 1714 s, shuffle 12.16 -> 4.34 GB, spill 2.29 -> 0.00 GB, read 1.99 -> 2.85 GB, longest task 53 -> 36 s, peak JVM execution memory of a task 1007 -> 336 MB; with hot keys, at 1 GB of input CPU 488 -> 419 s, shuffle 1.78 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.78 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -1,8 +1,8 @@
 """The Gram matrix of a sparse matrix, without a self-join that would shuffle every pair of entries.
 
 While the whole result fits the memory budget, each task adds the products of its own rows into one dense triangle,
-and only the filled cells of those triangles are shuffled. For a wider matrix, the JVM expands each row's pairs into
-a partial aggregate. A long row is first cut into pieces, and each pair of pieces goes to a task of its own.
+and shuffles only its counts and the sums of its filled cells. For a wider matrix, the JVM expands each row's pairs
+into a partial aggregate. A long row is first cut into pieces, and each pair of pieces goes to a task of its own.
 """
 
 import math
@@ -66,13 +66,17 @@ def _by_triangles(entries: DataFrame, column_ids: np.ndarray, entry_count: int)
             rows, columns, values = (column.to_numpy() for column in block.columns)
             _add_products(triangle, starts, rows, column_ids.searchsorted(columns), values)
         for chunk, cells in enumerate(np.split(triangle, range(CHUNK_CELLS, len(triangle), CHUNK_CELLS))):
-            if len(filled := np.flatnonzero(cells.real).astype(np.int32)):
-                yield pa.record_batch({"chunk": pa.array([chunk], pa.int32()), "cells": [pack(filled, cells[filled])]})
+            if highest := int(cells.real.max()):
+                # The counts also tell which cells are filled; a list of their positions would barely compress.
+                counts, sums = cells.real.astype(np.min_scalar_type(highest)), cells.imag[cells.real > 0]
+                yield pa.record_batch({"chunk": pa.array([chunk], pa.int32()), "cells": [pack(counts, sums)]})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CHUNK_CELLS, np.complex128)
-        for places, cells in (unpack(packed) for batch in batches for packed in batch["cells"]):
-            total[places] += cells
+        for counts, sums in (unpack(packed) for batch in batches for packed in batch["cells"]):
+            places = np.flatnonzero(counts)
+            total.real[places] += counts[places]
+            total.imag[places] += sums
         filled = np.flatnonzero(total.real)
         positions = key[0].as_py() * CHUNK_CELLS + filled
         lines = starts.searchsorted(positions, "right") - 1

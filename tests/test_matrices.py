@@ -15,7 +15,7 @@ from ridgeloom.runtime import frame_from_rows
 from ridgeloom.sources.tables import SCHEMAS, read_table
 from ridgeloom.sources.text import MalformedInputError
 from tests import brute_force
-from tests.support import assert_same_table, load, read_written, to_pandas
+from tests.support import assert_same_table, load, read_written, shuffled_bytes, to_pandas
 
 SCHEMA = "x array<double>, y double"
 
@@ -148,6 +148,21 @@ def test_sparse_rows_stay_apart_in_a_task_with_several_partitions(spark, configu
     assert_same_table(found, pa.table(expected))
 
 
+def test_a_triangle_is_shuffled_without_the_positions_of_its_cells(spark):
+    entries = spark.range(200).selectExpr("0 AS user", "id AS movie", "id / 7 AS value")
+    found = sparse_gram(entries, "user", "movie", "value")
+    assert len(found.collect()) == 20_100
+    assert 0 < shuffled_bytes(found._jdf.queryExecution().executedPlan()) < 10 * 20_100
+
+
+@pytest.mark.parametrize("users", [255, 256, 65_536])
+def test_a_triangle_keeps_high_counts_and_sums_of_zero(spark, monkeypatch, users):
+    entries = spark.range(2 * users).selectExpr("id DIV 2 AS user", "id % 2 AS movie", "id % 2 AS value")
+    monkeypatch.setattr("ridgeloom.operators.sparse_gram.MIN_TASK_ENTRIES", 2 * users)
+    found = sorted(sparse_gram(entries, "user", "movie", "value").collect())
+    assert found == [(0, 0, users, 0), (0, 1, users, 0), (1, 1, users, users)]
+
+
 @pytest.fixture
 def gram_of(spark, tmp_path):
     def gram(ratings):
