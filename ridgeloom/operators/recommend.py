top5_ranking_quality: group each user's movies once for all models

Symptom: The query wrote 130 MB and read 140 MB of shuffle for 38 MB of input.
Evidence: Ratings moved by user and movie (45 MB), again by user for each model's seen movies (2 x 28 MB), and likes and top-five lists moved to be counted and joined (13 MB).
Fix: Collect each user's seen and liked movies in one aggregate, drop users who like nothing, and keep that partitioning, so only user vectors still move. seen_and_liked now returns a row per user, not per pair. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 524 -> 534 s, shuffle 1.43 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 369 -> 102 MB; at 6 GB of input CPU 2026 -> 1336 s, shuffle 9.52 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 570 -> 106 MB; with hot keys, at 1 GB of input CPU 726 -> 489 s, shuffle 1.13 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 302 -> 102 MB.

@@ -118,21 +118,32 @@ def favourites_of_centers(centers: DataFrame, movies: DataFrame, k: int = LIST_L
 
 
 def seen_and_liked(splits: DataFrame) -> DataFrame:
-    """`user_id, movie_id, seen` for pairs rated outside 'test', and, as not seen, for others liked in it."""
+    """`user_id, seen, liked`: the movies rated outside 'test', and others liked in it, for users who like any.
+
+    Both are sets, so even the busiest user sends no more ids from a task than there are movies.
+    """
     telling = splits.where(f"split_name != 'test' OR rating >= {LIKED_FROM}")
-    return telling.groupBy("user_id", "movie_id").agg(F.expr("any(split_name != 'test') AS seen"))
+    users = telling.selectExpr("user_id", "movie_id", "split_name = 'test' AS in_test").groupBy("user_id")
+    tastes = users.agg(
+        F.expr("collect_set(movie_id) FILTER (WHERE NOT in_test) AS seen"),
+        F.expr("collect_set(movie_id) FILTER (WHERE in_test) AS liked"),
+        # Sets skip nulls, but a missing id counts as one more movie.
+        F.expr("every(in_test) FILTER (WHERE movie_id IS NULL) AS likes_null"),
+    )
+    liked = "array_except(if(likes_null, array_append(liked, NULL), liked), seen) AS liked"
+    return tastes.selectExpr("user_id", "seen", liked).where("size(liked) > 0")
 
 
-def ranking_quality(model: FactorModel, pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """One row of `user_count, hit_count, precision, recall`, given the `seen_and_liked` pairs.
+def ranking_quality(model: FactorModel, tastes: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """One row of `user_count, hit_count, precision, recall`, given the users' `seen_and_liked` movies.
 
     Each known user who likes a movie gets a list of unseen movies; a liked movie on it is a hit.
     """
-    liked = _pairs(pairs.where("NOT seen"))
-    queries = _user_queries(model.users).join(liked.groupBy("query_id").agg(F.count("*").alias("likes")), "query_id")
-    lists = top_matches(queries, _candidates(model.movies), Search(k), excluded=_pairs(pairs.where("seen")))
-    hits = lists.join(liked, ["query_id", "match_id"], "left_semi").selectExpr("true AS is_hit", "likes")
-    return hits.union(queries.selectExpr("false", "likes")).selectExpr(
+    queries = _user_queries(model.users.join(tastes.select("user_id", "liked"), "user_id"))
+    seen = _pairs(tastes.selectExpr("user_id", "explode(seen) AS movie_id"))
+    lists = top_matches(queries, _candidates(model.movies), Search(k), excluded=seen)
+    hits = lists.where("array_contains(liked, match_id)").selectExpr("true AS is_hit", "size(liked) AS likes")
+    return hits.union(queries.selectExpr("false", "size(liked)")).selectExpr(
         "count_if(NOT is_hit) AS user_count",
         "count_if(is_hit) AS hit_count",
         f"try_divide(count_if(is_hit), {k} * count_if(NOT is_hit)) AS precision",

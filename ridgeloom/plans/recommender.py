@@ -13,7 +13,7 @@ from ridgeloom.operators.rating_bias import fit_rating_bias
 from ridgeloom.operators.ratings import SPLITS, in_splits
 from ridgeloom.plans import inputs
 from ridgeloom.plans.inputs import FACTOR_REG, RIDGE_REG, SAVED_RANKS, SERVED_MODEL
-from ridgeloom.runtime import checkpointed, frame_from_rows, in_parallel, scratch_folder
+from ridgeloom.runtime import checkpointed, fixed_partitions, frame_from_rows, in_parallel, scratch_folder
 from ridgeloom.sources.movie_files import MOVIES_FILE, RATINGS_FILE
 from ridgeloom.sources.tables import read_table
 
@@ -181,10 +181,11 @@ def recommend_all_users_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def top5_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How often each saved model's five best unseen movies hold ones that the user liked in the test."""
-    pairs = checkpointed(recommend.seen_and_liked(inputs.rating_splits(spark, folder)))
+    with fixed_partitions(spark):
+        tastes = checkpointed(recommend.seen_and_liked(inputs.rating_splits(spark, folder)))
 
     def quality(name: str) -> DataFrame:
-        return recommend.ranking_quality(inputs.saved_model(spark, folder, name), pairs).select(F.lit(name), "*")
+        return recommend.ranking_quality(inputs.saved_model(spark, folder, name), tastes).select(F.lit(name), "*")
 
     rows = reduce(DataFrame.union, in_parallel(spark, (partial(quality, name) for name in SAVED_RANKS)))
     return rows.toDF("model_name", "user_count", "hit_count", "precision_at_5", "recall_at_5")

@@ -25,6 +25,7 @@ LOCAL_PARTITION_BYTES = 2**19
 MAX_PARALLEL_ACTIONS = 6
 ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SMALL_BATCH_BYTES = 4 * 2**20
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +55,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def fixed_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let checkpoints made inside the block remember their partitioning, which those of adaptive plans forget."""
+    adaptive = spark.conf.get(ADAPTIVE_SETTING)
+    spark.conf.set(ADAPTIVE_SETTING, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE_SETTING, adaptive)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached for the duration of the block. One that the caller has cached stays so."""

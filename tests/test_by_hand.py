@@ -4,6 +4,9 @@ import math
 
 import pytest
 
+from ridgeloom.operators.factor_model import FactorModel, side_schema
+from ridgeloom.operators.ratings import split_ratings
+from ridgeloom.operators.recommend import ranking_quality, seen_and_liked
 from ridgeloom.plans import flights, recommender
 from ridgeloom.runtime import frame_from_rows
 from ridgeloom.sources.tables import SCHEMAS
@@ -73,6 +76,21 @@ def test_liked_movies_count_even_if_a_model_lacks_them(result_of):
     assert result_of(recommender.top5_ranking_quality) == [("rank12", 1, 1, 0.2, 0.5), ("rank8", 2, 2, 0.2, 0.75)]
 
 
+@pytest.mark.parametrize("size", [40, 10**6])
+def test_ranking_quality_with_missing_ids_repeats_and_empty_lists(spark, budget, size):
+    # User 1 likes movie 1 and one without an id, which user 2 has seen. User 3 likes only that one, user 4 has
+    # seen all that the model knows, and user 5 likes nothing new.
+    liked = [(1, 1), (1, 1), (1, None), (1, None), (2, 1), (2, None), (3, None), (4, 9), (5, 1), (None, 1)]
+    seen = [(2, None), (4, 1), (4, 2), (4, 2), (5, 1), (None, 2)]
+    ratings = [(*pair, 4.0, ts) for ts, pairs in ((TEST, liked), (TRAIN, seen)) for pair in pairs]
+    splits = split_ratings(frame_from_rows(spark, ratings, SCHEMAS["ratings"]))
+    users = frame_from_rows(spark, [(user, [1.0]) for user in (1, 2, 3, 4, 5, None)], side_schema("user"))
+    movies = frame_from_rows(spark, [(1, [1.0]), (2, [2.0])], side_schema("movie"))
+    with budget(size):
+        quality = ranking_quality(FactorModel(1, users, movies), seen_and_liked(splits))
+        assert rows(quality) == [(4, 2, 2 / 20, (1 / 2 + 1) / 4)]
+
+
 def test_a_rating_counts_once_in_each_current_genre(result_of):
     assert result_of(recommender.rmse_by_genre) == [
         ("Comedy", 2, 2, math.sqrt((1 + 4) / 2)),

@@ -121,6 +121,15 @@ def test_the_repeats_of_a_busy_user_are_merged_before_they_meet_in_one_task(spar
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_ratings_are_shuffled_once_to_judge_all_models(spark, plans_of, odd_tables, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plans = plans_of("top5_ranking_quality", odd_tables)
+    shuffled = re.findall(r"Exchange hashpartitioning.*?Scan \w+ ?\[(.*?)]", plans, re.DOTALL)
+    [columns] = [columns for columns in shuffled if "model_name" not in columns]
+    assert "rating" in columns and not re.search(r"BroadcastHashJoin \[(user|query)_id", plans)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_only_the_candidates_that_match_a_genre_are_scored(monkeypatch):
     scored, merits = [], CandidateIndex._merits
     monkeypatch.setattr(CandidateIndex, "_merits", lambda self, x: scored.append(self.ids.tolist()) or merits(self, x))
